@@ -1,0 +1,78 @@
+"""A small ReLU network for two classes, and one pass of Adam over one shard of its training rows."""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import pairwise
+
+import numpy as np
+
+_LEARNING_RATE = 0.002
+_WEIGHT_DECAY = 0.001
+_DECAY_FIRST, _DECAY_SECOND, _EPSILON = 0.9, 0.999, 1e-8
+
+
+@dataclass(frozen=True)
+class Network:
+    """Layer `sizes` from the input to the single output, and all weights and biases as one vector."""
+
+    sizes: tuple[int, ...]
+    parameters: np.ndarray
+
+    @staticmethod
+    def initial(sizes: tuple[int, ...], seed: int) -> "Network":
+        """Glorot-uniform weights and zero biases."""
+        generator = np.random.default_rng(seed)
+        network = Network(sizes, np.zeros(sum((n + 1) * m for n, m in pairwise(sizes)), np.float32))
+        for weights, _ in network.layers():
+            weights[:] = generator.uniform(-1, 1, weights.shape) * np.sqrt(6 / sum(weights.shape))
+        return network
+
+    def layers(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each layer's weights and biases, as views of the parameters."""
+        start = 0
+        for inputs, outputs in pairwise(self.sizes):
+            layer = self.parameters[start : start + (inputs + 1) * outputs].reshape(inputs + 1, outputs)
+            start += layer.size
+            yield layer[:-1], layer[-1]
+
+    def _activations(self, features: np.ndarray) -> list[np.ndarray]:
+        activations = [features.astype(np.float32, copy=False)]
+        for depth, (weights, biases) in enumerate(self.layers(), 2):
+            signal = activations[-1] @ weights + biases
+            activations.append(signal if depth == len(self.sizes) else np.maximum(signal, 0))
+        return activations
+
+    def logits(self, features: np.ndarray) -> np.ndarray:
+        """The log odds of class 1 for each row."""
+        return self._activations(features)[-1][:, 0].astype(np.float64)
+
+    def gradient(self, features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """The gradient of the mean log loss, laid out like the parameters."""
+        *inputs, logits = self._activations(features)
+        error = (probabilities(logits) - labels[:, None]) / len(labels)
+        parts = []
+        for depth, (weights, _) in reversed(list(enumerate(self.layers()))):
+            parts = [(inputs[depth].T @ error).ravel(), error.sum(axis=0), *parts]
+            error = error @ weights.T * (inputs[depth] > 0) if depth else None
+        return np.concatenate(parts)
+
+
+def probabilities(logits: np.ndarray) -> np.ndarray:
+    """The logistic function, in a form that cannot overflow."""
+    return (1 + np.tanh(logits / 2)) / 2
+
+
+def adam_pass(
+    sizes: tuple[int, ...], state: np.ndarray, steps_before: int, minibatches: Iterator[tuple[np.ndarray, np.ndarray]]
+) -> np.ndarray:
+    """Advance `state` (the parameters and Adam's two moment estimates) by one step per minibatch."""
+    state = state.astype(np.float32)
+    parameters, first, second = state
+    network = Network(sizes, parameters)
+    for step, (features, labels) in enumerate(minibatches, steps_before + 1):
+        gradient = network.gradient(features, labels) + _WEIGHT_DECAY * parameters
+        first += (1 - _DECAY_FIRST) * (gradient - first)
+        second += (1 - _DECAY_SECOND) * (gradient * gradient - second)
+        rate = _LEARNING_RATE * (1 - _DECAY_SECOND**step) ** 0.5 / (1 - _DECAY_FIRST**step)
+        parameters -= rate * first / (np.sqrt(second) + _EPSILON)
+    return state
