@@ -117,7 +117,9 @@ class SparseRows:
         pair = np.repeat(np.arange(len(theirs)), other.lengths[theirs])
         cells, values = self._by_cell
         found, positions = find(cells, other.columns[entries] * len(self) + mine[pair])
-        a, b = np.zeros(len(entries)), other.values[entries]
-        a[found] = values[positions]
-        dots, gaps, matched = (np.bincount(pair, terms, len(theirs)) for terms in (a * b, (a - b) ** 2, a * a))
-        return dots, gaps + np.maximum(self.squares[mine] - matched, 0)
+        a, b = values[positions], other.values[entries[found]]
+        dots, gaps, a_shared, b_shared = (
+            np.bincount(pair[found], terms, len(theirs)) for terms in (a * b, (a - b) ** 2, a * a, b * b)
+        )
+        unshared = (self.squares[mine] - a_shared) + (other.squares[theirs] - b_shared)
+        return dots, gaps + np.maximum(unshared, 0)

@@ -1,5 +1,6 @@
 """Joins that broadcast only what has been measured, and that stay balanced when one key dominates."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,7 +12,8 @@ from tastemill.sources.storage import checkpoint
 
 BROADCAST_SETTING = "spark.tastemill.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 * 2**20
-_HOT_KEY_SHARE = 0.001
+_MOST_HOT_KEYS = 100
+_PIECES_PER_PARTITION = 64
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -67,20 +69,27 @@ def materialize(df: DataFrame) -> Sized:
     return measure(checkpoint(df))
 
 
+def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many pieces a row's key is to be cut, so that each is a small part of a shuffle partition."""
+    key_hash = F.xxhash64(*keys)
+    sketch = F.call_function("approx_top_k", key_hash, F.lit(_MOST_HOT_KEYS))
+    total, hottest = rows.agg(F.count("*"), sketch).collect()[0]
+    pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION
+    salts = {key: math.ceil(count * pieces / total) for key, count in hottest if count * pieces > total}
+    by_key = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values()))).cast("map<bigint, bigint>")
+    return F.coalesce(by_key[key_hash], F.lit(1))
+
+
 def lookup(rows: DataFrame, table: DataFrame | Sized, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, in which a key may be arbitrarily frequent, to a `table` with few rows per key.
 
-    A small table is broadcast. Otherwise the rows of each hot key are dealt over all shuffle partitions
-    and only the table's rows for those keys are replicated. `how` is an inner or any left join type.
+    A small table is broadcast. Otherwise hot keys are found by a sketch and salted in proportion to their
+    share, and only the table's rows for those keys are replicated. `how` is an inner or any left join.
     """
     table = table if isinstance(table, Sized) else materialize(table)
     if table.is_small:
         return rows.join(table.for_join(), list(keys), how)
-
-    key_hash = F.xxhash64(*keys)
-    hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_KEY_SHARE).collect()[0][0]
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(key_hash.isin(hot_hashes), partitions).otherwise(1).cast("bigint")
+    salts = _salt_count(rows, keys)
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
-    replicated = table.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1)))
+    replicated = table.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(replicated.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -1,21 +1,9 @@
-"""Ready-made jobs.
+"""Ready-made jobs, which `registry` lists.
 
-Every public function in the modules of `JOB_MODULES` takes a session and the folder that holds the input
-tables, and returns its result as a DataFrame. A job that stores tables also takes an `output_dir`;
-without one it writes to a new folder inside `spark.checkpoint.dir`.
+A job takes a session and the folder that holds the input tables, and returns its result as a DataFrame.
+One that stores tables also takes an `output_dir`; without it, it writes to a new folder inside
+`spark.checkpoint.dir`.
 
 A module's `*_sql` neighbour states the same results in plain SQL, for DuckDB. These statements document
 the jobs, and the tests compare the two.
 """
-
-JOB_MODULES = (
-    "catalogue",
-    "crawl",
-    "ratings",
-    "features",
-    "recommendations",
-    "evaluation",
-    "learning",
-    "reports",
-    "streams",
-)

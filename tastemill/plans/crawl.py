@@ -103,4 +103,6 @@ def scrape_recipes_to_csv(spark: SparkSession, data_dir: str, output_dir: str |
     """Export the twelve-column recipe CSV, one row per entry of the URL list that has been fetched."""
     records = fetches.current_values(good_pages(spark, data_dir), [*RECORD_FIELDS, "category_status"])
     listed = lookup(read_table(spark, data_dir, "crawl_urls"), as_export_text(records), ["url"])
-    return export_csv(listed.select(*RECORD_FIELDS, "url"), f"{output_folder(spark, output_dir)}/scraped_csv")
+    exported = export_csv(listed.select(*RECORD_FIELDS, "url"), f"{output_folder(spark, output_dir)}/scraped_csv")
+    # Every missing value has a placeholder, so an empty field can only be empty text.
+    return exported.fillna("")

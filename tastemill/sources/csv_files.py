@@ -16,7 +16,8 @@ INDEX_COLUMNS = ("Unnamed: 0", "_c0")
 # Inferred column types from the narrowest to the widest.
 TYPE_LADDER = ("empty", "bigint", "double", "string")
 
-_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
+# Quotes are doubled. Unless the second option says so too, the reader takes NUL for an escape character.
+_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "header": True, "encoding": "UTF-8"}
 _VERBATIM = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -48,7 +49,7 @@ def read_csv(spark: SparkSession, paths: str | list[str], schema: str | None = N
     Columns are taken by name. Without a `schema`, types are inferred from all rows in an extra pass.
     """
     text = spark.read.csv(paths, multiLine=True, **_DIALECT).drop(*INDEX_COLUMNS)
-    columns = {name: text[position] for position, name in enumerate(text.columns)}
+    columns = {name: F.col(f"`{name.replace('`', '``')}`") for name in text.columns}
     if schema:
         kinds = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
     else:
