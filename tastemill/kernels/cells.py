@@ -1,8 +1,8 @@
-"""Dividing vectors into cells of similar ones, and bounding the distance from a query to a cell.
+"""Dividing vectors into cells of similar ones, and bounding how good a cell can be for a query.
 
 Only a vector's `outline` is used: its tags, then the lengths of its tag blocks, the length of its text
-block, and its numerics. Two vectors are at least as far apart as these lengths and numerics are, and
-each tag in which they differ adds to that. The text itself can only add more.
+block, and its numerics. Without the tags, an outline is as long as its vector, and the dot product of two
+outlines is at least that of the vectors, even after leaving out the blocks whose tags differ.
 """
 
 from collections.abc import Iterator
@@ -12,6 +12,10 @@ from typing import Self
 
 import numpy as np
 
+from tastemill.kernels.nearest import COSINE
+
+_TINY = 1e-100
+
 
 def _best_cut(sample: np.ndarray, n_tags: int) -> tuple[int, float] | None:
     """Cut near the median, on a tag while tags are mixed and on the widest other coordinate after that."""
@@ -23,12 +27,39 @@ def _best_cut(sample: np.ndarray, n_tags: int) -> tuple[int, float] | None:
     return axis, float(values[np.argmin(np.abs(np.cumsum(counts)[:-1] - len(sample) / 2))])
 
 
-def least_squared_distance(outlines: np.ndarray, low: np.ndarray, high: np.ndarray, n_tags: int) -> np.ndarray:
-    """A lower bound on the squared distance to any vector whose outline lies between `low` and `high`."""
-    gaps = np.maximum(np.maximum(low - outlines, outlines - high), 0)
-    lengths = slice(n_tags, 2 * n_tags)
-    other_tag = (gaps[:, :n_tags] > 0) * 2 * outlines[:, lengths] * low[..., lengths]
-    return np.square(gaps[:, n_tags:]).sum(axis=1) + other_tag.sum(axis=1)
+def _dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.einsum("...i,...i->...", a, b)
+
+
+def _greatest_cosine(directions: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """An upper bound on direction . x / |x| over all x in the box.
+
+    The best x is a multiple of the direction, clipped to the box, and a few steps usually find it. The
+    tangent plane there tells what any other x could gain, so the bound holds even if they do not.
+    """
+    best = np.clip(directions, low, high)
+    for _ in range(2):
+        clipped = best * ((best == low) | (best == high))
+        scale = (_dot(clipped, clipped) + _TINY) / np.maximum(_dot(clipped, directions), _TINY)
+        best = np.clip(directions * scale[:, None], low, high)
+    unit = best / np.sqrt(_dot(best, best) + _TINY)[:, None]
+    reached = np.maximum(_dot(directions, unit), 0)
+    slope = directions - reached[:, None] * unit
+    gain = np.maximum(_dot(slope, np.where(slope > 0, high, low)), 0)
+    shortest = np.linalg.norm(np.clip(0, low, high), axis=-1)
+    return np.minimum(reached + gain / np.maximum(shortest, _TINY), np.sqrt(_dot(directions, directions)))
+
+
+def least_cost(outlines: np.ndarray, low: np.ndarray, high: np.ndarray, n_tags: int, metric: str) -> np.ndarray:
+    """A lower bound on each query's cost for any vector whose outline lies between `low` and `high`."""
+    tags, shapes = outlines[:, :n_tags], outlines[:, n_tags:]
+    can_match = shapes.copy()
+    can_match[:, :n_tags] *= (low[..., :n_tags] <= tags) & (tags <= high[..., :n_tags])
+    low, high = low[..., n_tags:], high[..., n_tags:]
+    if metric == COSINE:
+        return -_greatest_cosine(can_match, low, high) / np.sqrt(_dot(shapes, shapes) + _TINY)
+    closest = np.clip(can_match, low, high)
+    return _dot(shapes, shapes) + _dot(closest, closest - 2 * can_match)
 
 
 @dataclass
@@ -68,12 +99,9 @@ class CellTree:
         lows, highs = zip(*([half.box for half in self.halves] or [boxes[self.cell]]))
         self.box = np.min(lows, axis=0), np.max(highs, axis=0)
 
-    def within_reach(
-        self, outlines: np.ndarray, squared_radii: np.ndarray, rows: np.ndarray
-    ) -> Iterator[tuple[int, np.ndarray]]:
-        """Each cell with those of the `rows` whose radius reaches it."""
-        rows = rows[least_squared_distance(outlines[rows], *self.box, self.n_tags) <= squared_radii[rows]]
-        if len(rows) and not self.halves:
-            yield self.cell, rows
-        for half in self.halves if len(rows) else ():
-            yield from half.within_reach(outlines, squared_radii, rows)
+    def promising(self, outlines: np.ndarray, metric: str, limits: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Two arrays that pair each of the `rows` with every cell that may hold a vector within its limit."""
+        rows = rows[least_cost(outlines[rows], *self.box, self.n_tags, metric) <= limits[rows]]
+        if self.halves and len(rows):
+            return np.hstack([half.promising(outlines, metric, limits, rows) for half in self.halves])
+        return np.array([rows, np.full_like(rows, self.cell or 0)], np.int32)

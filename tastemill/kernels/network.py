@@ -6,7 +6,7 @@ from itertools import pairwise
 
 import numpy as np
 
-_LEARNING_RATE = 0.002
+_LEARNING_RATE = 0.006
 _WEIGHT_DECAY = 0.001
 _DECAY_FIRST, _DECAY_SECOND, _EPSILON = 0.9, 0.999, 1e-8
 
@@ -36,14 +36,14 @@ class Network:
             yield layer[:-1], layer[-1]
 
     def _activations(self, features: np.ndarray) -> list[np.ndarray]:
-        activations = [features.astype(np.float32, copy=False)]
+        activations = [features]
         for depth, (weights, biases) in enumerate(self.layers(), 2):
             signal = activations[-1] @ weights + biases
             activations.append(signal if depth == len(self.sizes) else np.maximum(signal, 0))
         return activations
 
     def logits(self, features: np.ndarray) -> np.ndarray:
-        """The log odds of class 1 for each row."""
+        """The log odds of class 1 for each row, computed in the precision of the features."""
         return self._activations(features)[-1][:, 0].astype(np.float64)
 
     def gradient(self, features: np.ndarray, labels: np.ndarray) -> np.ndarray:

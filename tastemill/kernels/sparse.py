@@ -7,8 +7,11 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 
-# A column goes through dense matrix multiplication if at least one pair of rows in this many shares it.
+# Dense multiplication pays off for a column shared by one pair of rows in 250, or held by one row in 100.
 _DENSE_FROM_ONE_IN = 250
+_COMMON_FROM_ONE_IN = 100
+
+_COLUMN_BITS = 44
 
 
 def blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
@@ -43,6 +46,11 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def lists_by_row(rows: np.ndarray, values: pa.Array | np.ndarray, n_rows: int) -> pa.Array:
+    """A column of `n_rows` lists, in which each value goes to the list named in the ascending `rows`."""
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(n_rows + 1)).astype(np.int32), values)
+
+
 class SparseRows:
     """Row `rows[i]` has `values[i]` in column `columns[i]`. Entries are grouped by row."""
 
@@ -82,6 +90,11 @@ class SparseRows:
         order, _, firsts, counts = self._by_column
         return order[ranges(firsts[used], counts[used])], counts[used]
 
+    def over(self, columns: np.ndarray) -> Self:
+        """The rows with only the given ascending columns, renumbered from 0."""
+        kept, places = find(columns, self.columns)
+        return type(self)(np.bincount(self.rows[kept], minlength=len(self)), places, self.values[kept])
+
     def dense(self, columns: np.ndarray) -> np.ndarray:
         """The rows as a dense matrix over the given columns."""
         present, used = find(self.used_columns, columns)
@@ -102,10 +115,32 @@ class SparseRows:
         np.add.at(products.reshape(-1), cells, np.repeat(self.values[left], repeats) * other.values[right])
         return products
 
+    def scatter(self, columns: np.ndarray, mean: np.ndarray) -> np.ndarray:
+        """The sum of the outer products of the centred rows over the ascending `columns`.
+
+        Common columns are centred and multiplied by BLAS. A rare column is multiplied only with the rows
+        that have it, and centred afterwards.
+        """
+        rows = self.over(columns)
+        places = rows.columns
+        is_common = np.bincount(places, minlength=len(columns)) * _COMMON_FROM_ONE_IN >= len(self)
+        rare = np.flatnonzero(~is_common[places])
+        owners = rows.rows[rare]
+        left, right = np.repeat(rare, rows.lengths[owners]), ranges(rows.starts[owners], rows.lengths[owners])
+        # A pair of rare columns is met from both ends, so each meeting adds half.
+        products = rows.values[left] * rows.values[right] * np.where(is_common[places[right]], 1, 0.5)
+        half = np.outer(len(self) * mean / 2 - np.bincount(places, rows.values, len(columns)), mean)
+        np.add.at(half.reshape(-1), places[left] * len(columns) + places[right], products)
+        scatter, common = half + half.T, np.flatnonzero(is_common)
+        centred = rows.dense(common) - mean[common]
+        scatter[np.ix_(common, common)] = centred.T @ centred
+        return scatter
+
     @cached_property
     def _by_cell(self) -> tuple[np.ndarray, np.ndarray]:
-        order = self._by_column[0]
-        return (self.columns * len(self) + self.rows)[order], self.values[order]
+        cells = self.rows << _COLUMN_BITS | self.columns
+        order = np.argsort(cells, kind="stable")
+        return cells[order], self.values[order]
 
     def compare(self, mine: np.ndarray, other: Self, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The dot products and squared distances of chosen pairs of rows.
@@ -116,7 +151,7 @@ class SparseRows:
         entries = ranges(other.starts[theirs], other.lengths[theirs])
         pair = np.repeat(np.arange(len(theirs)), other.lengths[theirs])
         cells, values = self._by_cell
-        found, positions = find(cells, other.columns[entries] * len(self) + mine[pair])
+        found, positions = find(cells, mine[pair] << _COLUMN_BITS | other.columns[entries])
         a, b = values[positions], other.values[entries[found]]
         dots, gaps, a_shared, b_shared = (
             np.bincount(pair[found], terms, len(theirs)) for terms in (a * b, (a - b) ** 2, a * a, b * b)

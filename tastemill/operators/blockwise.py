@@ -19,7 +19,8 @@ SearchKernel = Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterator[pa.Record
 TILE_SETTING = "spark.tastemill.tileRows"
 _DEFAULT_TILE_ROWS = 8192
 _PAIRS_PER_TASK = 500_000_000
-_SUM_FAN_IN = 16
+_BYTES_PER_MERGE = 512 * 2**20
+_MOST_ARRAYS_PER_MERGE = 32
 
 
 def _tile_rows(df: DataFrame) -> int:
@@ -90,10 +91,11 @@ def sum_arrays(
 
     partials = stored.mapInArrow(per_partition, "part bigint, total binary")
     parts = stored.rdd.getNumPartitions()
-    while parts > _SUM_FAN_IN:
-        parts = math.ceil(parts / _SUM_FAN_IN)
+    fan_in = min(max(_BYTES_PER_MERGE // (8 * math.prod(shape)), 2), _MOST_ARRAYS_PER_MERGE)
+    while parts > fan_in:
+        parts = math.ceil(parts / fan_in)
         partials = (
-            partials.withColumn("branch", F.floor(F.col("part") / _SUM_FAN_IN))
+            partials.withColumn("branch", F.floor(F.col("part") / fan_in))
             .repartition(parts, "branch")
             .groupBy("branch")
             .applyInArrow(lambda key, group: packed(key[0].as_py(), unpacked(group)), partials.schema)

@@ -7,8 +7,11 @@ from tastemill.functions.draws import DEFAULT_SEED, random_fraction
 from tastemill.operators.joins import lookup
 from tastemill.operators.ordering import top_per_group
 from tastemill.operators.recommenders import LIST_LENGTH, Recommender
+from tastemill.session import tasks_for
 from tastemill.sources.storage import checkpoint
 
+_OFFERS_PER_TASK = 2_000_000
+
 
 def diversify(
     recommender: Recommender,
@@ -32,7 +35,9 @@ def diversify(
         .withColumn("is_repeat", F.rank().over(Window.partitionBy("seed_id", "title").orderBy("original_rank")) > 1)
     )
     luck = random_fraction(seed, "diversify", "user_id", "id")
-    offers = checkpoint(lookup(recommender.seeds.rows, pools, ["seed_id"]).withColumn("luck", luck))
+    tasks = tasks_for(pools.sparkSession, recommender.seeds.count * pool_size, _OFFERS_PER_TASK)
+    users = recommender.seeds.rows.repartition(tasks, "user_id")
+    offers = checkpoint(lookup(users, pools, ["seed_id"]).withColumn("luck", luck))
     fit = F.struct("is_repeat", F.col("shortfall") + F.col("luck") * max_loss, "user_id")
     titles = offers.groupBy("title").agg(
         F.count_if(F.col("original_rank") <= k).alias("crowd"), F.min_by("user_id", fit).alias("sponsor")

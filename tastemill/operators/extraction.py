@@ -12,13 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tastemill.functions import jsonld
-from tastemill.functions.numbers import (
-    first_decimal,
-    parse_count,
-    parse_stars,
-    round_significant,
-    shortest_decimal,
-)
+from tastemill.functions.numbers import first_decimal, parse_count, parse_stars, round_significant, shortest_decimal
 from tastemill.kernels.markup import Field, PageReader, Selector
 from tastemill.operators.cleaning import fill_defaults
 

@@ -1,9 +1,4 @@
-"""Recipes as vectors: plain word counts, or a hybrid of ingredients, category, cuisine and numbers.
-
-A vector table has an `id` and four arrays: `terms` and `weights` (the sparse text block, by ascending
-feature number), `tags` (the feature number of each one-hot value, or NO_TAG) and `numerics` (z-scores).
-Vectors stay sparse, so their size does not grow with the vocabulary.
-"""
+"""Recipes as vectors: plain word counts, or a hybrid of ingredients, category, cuisine and numbers."""
 
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
@@ -13,113 +8,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.text import combined_text, terms
-from tastemill.operators.joins import Sized, broadcast_limit, measure
+from tastemill.operators.joins import Sized, lookup, measure
 from tastemill.operators.ordering import number_in_order
-from tastemill.session import concurrently, tasks_for
+from tastemill.operators.vectors import NO_TAG, NUMERIC_BLOCK, TAG_BLOCKS, TEXT_BLOCK, unit_length
+from tastemill.operators.vocabulary import MIN_DOC_FREQ, fit_vocabulary, idf, tally_words
+from tastemill.session import concurrently
 from tastemill.sources.storage import load, store
 from tastemill.sources.tables import NUMERIC_FIELDS, literal_table
 
-MIN_DOC_FREQ = 2
-NO_TAG = -1
-
-# The blocks of a hybrid vector. A feature's name is its block, a colon and its term, value or column.
-BLOCKS = ("ingr", "cat", "cuisine", "num")
-TAG_BLOCKS = {"cat": "category", "cuisine": "cuisine"}
-
-_RECIPES_PER_TASK = 250_000
-_BYTES_PER_COMMON_FEATURE = 128
-
-
-def idf(doc_freq: Column, n_recipes: int) -> Column:
-    """Smoothed inverse document frequency. Unlike MLlib's, it is 1, not 0, for a term in every recipe."""
-    return F.log((1.0 + n_recipes) / (1 + doc_freq)) + 1
-
-
-def without_stop_words(df: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Drop the rows whose `term` is a stop word. Meant for rows that are already one per term."""
-    return df.join(stop_words.select(F.col("word").alias("term")), "term", "left_anti")
-
-
-def document_frequencies(recipes: DataFrame, text: Column, weight: Column | None = None) -> DataFrame:
-    """Per `term`, the number `doc_freq` of recipes that hold it, or the sum of their `weight`."""
-    holders = recipes.withColumn("term", F.explode(F.array_distinct(terms(text)))).groupBy("term")
-    return holders.agg((F.count("*") if weight is None else F.sum(weight)).alias("doc_freq"))
-
-
-def term_counts(recipes: DataFrame, text: Column) -> DataFrame:
-    """How often each `term` occurs in each recipe, before any term is dropped."""
-    tokens = recipes.select("id", F.explode(terms(text)).alias("term"))
-    return tokens.groupBy("id", "term").agg(F.count("*").alias("occurrences"))
-
-
-def ingredient_statistics(recipes: DataFrame, stop_words: DataFrame, min_df: int = MIN_DOC_FREQ) -> DataFrame:
-    """The ingredient vocabulary with each term's `doc_freq`, `total_count` and `idf`."""
-    counts = term_counts(recipes, F.col("ingredients")).groupBy("term")
-    statistics = counts.agg(F.count("*").alias("doc_freq"), F.sum("occurrences").alias("total_count"))
-    kept = without_stop_words(statistics.where(F.col("doc_freq") >= min_df), stop_words)
-    return kept.withColumn("idf", idf(F.col("doc_freq"), recipes.count()))
-
-
-def _number_by_frequency(dictionary: DataFrame, key: str) -> Sized:
-    return number_in_order(dictionary.orderBy(F.desc("doc_freq"), key), "feature_no")
-
-
-def _translate(tokens: DataFrame, dictionary: Sized, key: str, how: str) -> DataFrame:
-    """Join tokens to a dictionary that is numbered by falling frequency.
-
-    A dictionary too large to broadcast is cut in two. Its head holds every hot key and is broadcast;
-    only tokens of the long tail, where no key is frequent, go through a shuffle.
-    """
-    if dictionary.is_small:
-        return tokens.join(dictionary.for_join(), key, how)
-    is_common = F.col("feature_no") < broadcast_limit(tokens.sparkSession) // _BYTES_PER_COMMON_FEATURE
-    head = measure(dictionary.rows.where(is_common)).for_join()
-    tail = dictionary.rows.where(~is_common).hint("merge")
-    return tokens.join(head, key).unionByName(tokens.join(head, key, "left_anti").join(tail, key, how))
-
-
-def squared_length(values: Column | str) -> Column:
-    """The sum of squares of an array."""
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value)
-
-
-def _unit_length(values: Column) -> Column:
-    return F.aggregate(
-        values,
-        F.lit(0.0),
-        lambda total, value: total + value * value,
-        lambda total: F.transform(values, lambda value: value / F.sqrt(total)),
-    )
-
 
 class WordCounts:
     """Term counts over all fields of a recipe, for terms that at least `min_df` recipes hold."""
 
     def __init__(self, recipes: DataFrame, stop_words: DataFrame, min_df: int = MIN_DOC_FREQ):
-        self._recipes = recipes
-        frequent = document_frequencies(recipes, combined_text()).where(F.col("doc_freq") >= min_df)
-        self._dictionary = _number_by_frequency(without_stop_words(frequent, stop_words), "term")
+        self._words = recipes.select("id", terms(combined_text()).alias("words"))
+        vocabulary = fit_vocabulary(recipes, combined_text(), stop_words, min_df).withColumn("weight", F.lit(1.0))
+        self._vocabulary = number_in_order(vocabulary.orderBy(F.desc("doc_freq"), "term"), "feature_no")
 
     def counts(self) -> DataFrame:
         """One row of `id`, `term` and `occurrences` per recipe and vocabulary term that it holds."""
-        known = _translate(term_counts(self._recipes, combined_text()), self._dictionary, "term", "inner")
-        return known.select("id", "term", "occurrences")
+        entries = F.inline(F.arrays_zip("terms", F.col("weights").cast("array<bigint>")))
+        return tally_words(self._words, self._vocabulary, "term").select("id", entries.alias("term", "occurrences"))
 
     def vectors(self) -> DataFrame:
         """The counts as a vector table. A recipe without vocabulary terms has the zero vector."""
-        entry = F.when(F.isnotnull("feature_no"), F.struct("feature_no", "occurrences"))
-        return (
-            _translate(term_counts(self._recipes, combined_text()), self._dictionary, "term", "left")
-            .groupBy("id")
-            .agg(F.sort_array(F.collect_list(entry)).alias("text"))
-            .select(
-                "id",
-                F.col("text.feature_no").alias("terms"),
-                F.col("text.occurrences").cast("array<double>").alias("weights"),
-                F.array().cast("array<bigint>").alias("tags"),
-                F.array().cast("array<double>").alias("numerics"),
-            )
-        )
+        unused = {"tags": F.array().cast("array<bigint>"), "numerics": F.array().cast("array<double>")}
+        return tally_words(self._words, self._vocabulary, "feature_no").withColumns(unused)
 
 
 @dataclass(frozen=True)
@@ -142,27 +56,12 @@ def fit_scales(recipes: DataFrame, columns: Sequence[str] = NUMERIC_FIELDS) -> t
     return size, tuple(Scale(name, mean or 0.0, std or 0.0) for name, (mean, std) in zip(columns, fitted))
 
 
-def _tokens(recipes: DataFrame, carry: Sequence[str], words: Column) -> DataFrame:
-    """One row per tag and per word of each recipe. The tags come first, so `slot` tells them apart."""
-    prefixes = F.lit([f"{block}:" for block in (*TAG_BLOCKS, "ingr")])
-    values = F.concat(F.array(*TAG_BLOCKS.values()), words)
-    return (
-        recipes.select(*carry, F.posexplode(values).alias("slot", "value"))
-        .withColumn("slot", F.least("slot", F.lit(len(TAG_BLOCKS))))
-        .select(*carry, "slot", F.concat(prefixes[F.col("slot")], "value").alias("feature"))
-    )
-
-
-def _is_term() -> Column:
-    return F.col("slot") == len(TAG_BLOCKS)
-
-
 @dataclass(frozen=True)
 class HybridSpace:
     """A fitted hybrid representation: TF-IDF of ingredients, one-hot tags and standardized numbers.
 
-    The `dictionary` lists every term, category and cuisine as `feature`, `feature_no`, `doc_freq` and
-    `weight` (the idf of a term, 1 for a tag). It remains a table, because it grows with the catalogue.
+    The `dictionary` gives the `block`, `term`, `doc_freq` and `feature_no` of every ingredient term,
+    category and cuisine. It remains a table, because it grows with the catalogue.
     """
 
     dictionary: Sized
@@ -178,18 +77,20 @@ class HybridSpace:
         min_df: int = MIN_DOC_FREQ,
     ) -> Self:
         """Fit on recipes that have ingredients, tags and the `numerics` columns."""
-        n_recipes, scales = fit_scales(recipes, numerics)
-        stop_features = stop_words.select(F.concat(F.lit("ingr:"), "word").alias("feature"))
-        weight = F.when(_is_term(), idf(F.col("doc_freq"), n_recipes)).otherwise(1.0)
-        dictionary = (
-            _tokens(recipes, [], F.array_distinct(terms(F.col("ingredients"))))
-            .groupBy("slot", "feature")
+        words = fit_vocabulary(recipes, F.col("ingredients"), stop_words, min_df)
+        tags = [F.col(column).alias(block) for block, column in TAG_BLOCKS.items()]
+        entries = (
+            recipes.unpivot([], tags, "block", "term")
+            .groupBy("block", "term")
             .agg(F.count("*").alias("doc_freq"))
-            .where(~_is_term() | (F.col("doc_freq") >= min_df))
-            .join(stop_features, "feature", "left_anti")
-            .select("feature", "doc_freq", weight.alias("weight"))
+            .unionByName(words.withColumn("block", F.lit(TEXT_BLOCK)))
         )
-        return cls(_number_by_frequency(dictionary, "feature"), scales, n_recipes)
+        dictionary, (n_recipes, scales) = concurrently(
+            recipes.sparkSession,
+            lambda: number_in_order(entries.orderBy(F.desc("doc_freq"), "block", "term"), "feature_no"),
+            lambda: fit_scales(recipes, numerics),
+        )
+        return cls(dictionary, scales, n_recipes)
 
     def save(self, folder: str) -> None:
         """Store the fit as two tables, `dictionary` and `scales`."""
@@ -208,61 +109,47 @@ class HybridSpace:
         n_recipes, scales = load(spark, folder, "scales").collect()[0]
         return cls(measure(load(spark, folder, "dictionary")), tuple(Scale(*row) for row in scales), n_recipes)
 
-    def _encode(self, recipes: DataFrame, label: str, carry: Sequence[str]) -> DataFrame:
-        """Vectors whose features are identified by the dictionary column `label`; unseen tags are null."""
-        numerics = {f"z{number}": scale.z_score() for number, scale in enumerate(self.scales)}
-        keys = ["id", *carry, *numerics]
-        # Both aggregations below reuse this partitioning, so the far more numerous tokens stay in place.
-        by_id = recipes.repartition(tasks_for(recipes.sparkSession, self.n_recipes, _RECIPES_PER_TASK), "id")
-        tokens = _tokens(by_id.withColumns(numerics), keys, terms(F.col("ingredients")))
-        code = F.when(F.isnotnull("weight"), F.col(label)).alias("code")
-        term = F.when(_is_term() & F.isnotnull("code"), F.struct("code", "weight"))
-        tags = [F.max(F.when(F.col("slot") == slot, F.col("code"))) for slot in range(len(TAG_BLOCKS))]
-        return (
-            _translate(tokens, self.dictionary, "feature", "left")
-            .groupBy(*keys, "slot", code)
-            .agg(F.sum("weight").alias("weight"))
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list(term)).alias("text"), F.array(*tags).alias("tags"))
-            .select(
-                "id",
-                *carry,
-                F.col("text.code").alias("terms"),
-                _unit_length(F.col("text.weight")).alias("weights"),
-                "tags",
-                F.array(*numerics).cast("array<double>").alias("numerics"),
-            )
-        )
-
-    def vectors(self, recipes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-        """The vector table of any recipes. Terms and tags that the fit has not seen are ignored."""
-        encoded = self._encode(recipes, "feature_no", carry)
-        return encoded.withColumn("tags", F.transform("tags", lambda tag: F.coalesce(tag, F.lit(NO_TAG))))
+    def _block(self, block: str, *columns: Column | str) -> Sized:
+        rows = self.dictionary.rows.where(F.col("block") == block).select(*columns)
+        return self.dictionary.narrowed(rows) if self.dictionary.is_small else measure(rows)
+
+    def _with_text(self, recipes: DataFrame, keep: Sequence[Column | str], code: str) -> DataFrame:
+        weight = idf(F.col("doc_freq"), self.n_recipes).alias("weight")
+        words = recipes.select("id", *keep, terms(F.col("ingredients")).alias("words"))
+        tallied = tally_words(words, self._block(TEXT_BLOCK, "term", "feature_no", weight), code)
+        return tallied.withColumn("weights", unit_length("weights"))
+
+    def vectors(self, recipes: DataFrame, carry: Sequence[str] = (), spell_terms: bool = False) -> DataFrame:
+        """The vector table of any recipes. Terms and tags that the fit has not seen are ignored.
+
+        With `spell_terms`, `terms` holds the words themselves in place of their feature numbers.
+        """
+        numerics = F.array(*(scale.z_score() for scale in self.scales)).cast("array<double>").alias("numerics")
+        keep = [*dict.fromkeys([*carry, *TAG_BLOCKS.values()]), numerics]
+        encoded = self._with_text(recipes, keep, "term" if spell_terms else "feature_no")
+        for block, column in TAG_BLOCKS.items():
+            levels = self._block(block, F.col("term").alias(column), F.col("feature_no").alias(f"{block}_no"))
+            encoded = lookup(encoded, levels, [column], "left")
+        tags = F.array(*(F.coalesce(f"{block}_no", F.lit(NO_TAG)) for block in TAG_BLOCKS))
+        return encoded.select("id", *carry, "terms", "weights", tags.alias("tags"), "numerics")
+
+    def term_weights(self, recipes: DataFrame) -> DataFrame:
+        """The text block alone: one row of `id`, `term` and TF-IDF `weight` per term that a recipe holds."""
+        entries = F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight")
+        return self._with_text(recipes, [], "term").select("id", entries)
 
     def named_features(self, recipes: DataFrame) -> DataFrame:
-        """The same vectors in readable form: one row of `id`, `feature` and `value` per entry."""
-        names = F.concat("terms", "tags", F.lit([f"num:{scale.column}" for scale in self.scales]))
+        """The vectors in readable form: one row of `id`, `feature` ('block:name') and `value` per entry."""
+        tag_names = (
+            F.when(F.col("tags")[slot] != NO_TAG, F.concat(F.lit(f"{block}:"), column))
+            for slot, (block, column) in enumerate(TAG_BLOCKS.items())
+        )
+        names = F.concat(
+            F.transform("terms", lambda term: F.concat(F.lit(f"{TEXT_BLOCK}:"), term)),
+            F.array(*tag_names),
+            F.lit([f"{NUMERIC_BLOCK}:{scale.column}" for scale in self.scales]),
+        )
         values = F.concat("weights", F.lit([1.0] * len(TAG_BLOCKS)), "numerics")
         entries = F.inline(F.arrays_zip(names, values)).alias("feature", "value")
-        return self._encode(recipes, "feature", []).select("id", entries).dropna(subset="feature")
-
-
-def without_block(vectors: DataFrame, block: str) -> DataFrame:
-    """Hybrid vectors with one of the `BLOCKS` emptied and all other values unchanged."""
-    if block in TAG_BLOCKS:
-        others = [F.col("tags")[slot] for slot, name in enumerate(TAG_BLOCKS) if name != block]
-        return vectors.withColumn("tags", F.array(*others))
-    emptied = {"ingr": ("terms", "weights"), "num": ("numerics",)}[block]
-    return vectors.withColumns({name: F.slice(name, 1, 0) for name in emptied})
-
-
-def as_sparse(vectors: DataFrame) -> DataFrame:
-    """Lay the blocks side by side as `columns` and `values`: numerics first, then tags and terms."""
-    width = F.size("numerics")
-    tags = F.array_remove("tags", NO_TAG)
-    columns = F.concat(
-        F.transform("numerics", lambda _, position: position.cast("bigint")),
-        F.transform(F.concat(tags, "terms"), lambda feature_no: feature_no + width),
-    )
-    values = F.concat("numerics", F.array_repeat(F.lit(1.0), F.size(tags)), "weights")
-    return vectors.withColumns({"columns": columns, "values": values}).drop("terms", "weights", "tags", "numerics")
+        vectors = self.vectors(recipes, carry=list(TAG_BLOCKS.values()), spell_terms=True)
+        return vectors.select("id", entries).dropna(subset="feature")

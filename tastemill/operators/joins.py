@@ -34,8 +34,8 @@ class Sized:
         return self.bytes <= broadcast_limit(self.rows.sparkSession)
 
     def for_join(self) -> DataFrame:
-        """The rows, marked for broadcast if they are small and left to a shuffle join if not."""
-        return F.broadcast(self.rows) if self.is_small else self.rows
+        """The rows, marked for broadcast if they are small. If not, no estimate of Spark's overrules that."""
+        return F.broadcast(self.rows) if self.is_small else self.rows.hint("merge")
 
     def narrowed(self, rows: DataFrame) -> "Sized":
         """Pass these bounds on to `rows` that were derived from the measured ones without growing."""

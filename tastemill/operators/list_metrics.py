@@ -18,7 +18,7 @@ from tastemill.operators.joins import lookup, materialize
 from tastemill.sources.storage import checkpoint
 from tastemill.sources.tables import literal_table
 
-_LARGEST_PANEL = 2000
+_USERS_PER_TILE = 1000
 
 
 def share_of_catalogue(n_titles: Column | str, n_recipes: int) -> Column:
@@ -93,20 +93,28 @@ def user_similarity(lists: DataFrame, group: str) -> DataFrame:
 
 
 def panel_similarity(lists: DataFrame, group: str) -> DataFrame:
-    """The similarity of the lists of every two users of a small evaluation panel.
+    """The similarity of the top-k lists of every two users of an evaluation panel.
 
-    The result has a row for each ordered pair, so it makes sense for a panel only, and larger inputs are
-    refused. `user_similarity` serves any number of users.
+    The result itself has a row for each ordered pair, so this is for panels; `user_similarity` serves any
+    number of users. A large panel is cut into tiles, so that no task compares more than one tile's users.
     """
     sets = materialize(lists.groupBy(group, "user_id").agg(F.collect_set("title").alias("titles")))
-    if sets.count > _LARGEST_PANEL:
-        raise ValueError(f"{sets.count} lists would give up to {math.perm(sets.count, 2)} pairs; use user_similarity")
-    others = sets.narrowed(sets.rows.toDF(group, "user_b", "titles_b"))
+    parts = max(1, math.ceil(sets.count / _USERS_PER_TILE))
+    tile = [group, "part_a", "part_b"]
+
+    def side(own: str, other: str) -> DataFrame:
+        return (
+            sets.rows.toDF(group, f"user_{own}", f"titles_{own}")
+            .withColumn(f"part_{own}", F.pmod(F.hash(f"user_{own}"), F.lit(parts)))
+            .withColumn(f"part_{other}", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+            .repartition(parts * parts, *tile)
+        )
+
     shared = F.size(F.array_intersect("titles_a", "titles_b"))
     similarity = shared / F.sqrt(F.size("titles_a") * F.size("titles_b"))
     return (
-        sets.rows.toDF(group, "user_a", "titles_a")
-        .join(others.for_join(), group)
+        side("a", "b")
+        .join(side("b", "a").hint("merge"), tile)
         .where(F.col("user_a") != F.col("user_b"))
         .select(group, "user_a", "user_b", shared.alias("n_shared"), similarity.alias("similarity"))
     )

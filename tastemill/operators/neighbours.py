@@ -16,13 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.draws import DEFAULT_SEED, random_fraction
-from tastemill.kernels.cells import CellTree, least_squared_distance
+from tastemill.kernels.cells import CellTree, least_cost
 from tastemill.kernels.nearest import COSINE, HIT_SCHEMA, best_hits
-from tastemill.kernels.sparse import to_matrix
+from tastemill.kernels.sparse import lists_by_row, to_matrix
 from tastemill.operators.blockwise import SearchKernel, fits_one_scan, search_by_cell, search_by_scan
-from tastemill.operators.features import NO_TAG, as_sparse, squared_length
 from tastemill.operators.joins import Sized, lookup, materialize
 from tastemill.operators.ordering import SCORE_DECIMALS, top_per_group
+from tastemill.operators.vectors import NO_TAG, as_sparse, squared_length
 from tastemill.session import concurrently
 from tastemill.sources.storage import checkpoint
 from tastemill.sources.tables import literal_table
@@ -31,7 +31,10 @@ _VECTOR = ("id", "columns", "values")
 _MAX_CELLS = 16_384
 _SAMPLED_PER_CELL = 64
 _CALIBRATION_QUERIES = 600
-_RADIUS_MARGIN = 1e-8
+_COST_MARGIN = 1e-8
+
+# Two unit texts without a shared term are at squared distance 2, so more slack than that is never due.
+_MOST_SLACK = 2.0
 
 
 def _kernel(metrics: Sequence[str], k: int) -> SearchKernel:
@@ -46,146 +49,149 @@ def _sample(df: DataFrame, share: float, purpose: str) -> DataFrame:
     return df.where(random_fraction(DEFAULT_SEED, purpose, "id") < share)
 
 
-def _outline(metric: str) -> Column:
-    """The coordinates by which vectors are divided into cells; see `kernels.cells`.
-
-    For cosine similarity they are those of the unit vector, where squared distance is 2 - 2 * cosine.
-    """
-    tag_lengths = F.transform("tags", lambda tag: (tag != NO_TAG).cast("double"))
-    shape = F.concat(tag_lengths, F.array(F.sqrt(squared_length("weights"))), "numerics")
-    if metric == COSINE:
-        lengths = F.array_repeat(F.sqrt(squared_length(shape)), F.size("tags") + F.size("numerics") + 1)
-        shape = F.zip_with(shape, lengths, lambda value, length: F.when(length > 0, value / length).otherwise(0.0))
-    return F.concat(F.col("tags").cast("array<double>"), shape)
-
-
 def _fingerprint() -> Column:
     """128 hash bits that identify a vector's content."""
     parts = ("terms", "weights", "tags", "numerics")
-    return F.concat_ws(":", F.xxhash64(*parts), F.xxhash64(F.lit("again"), *parts))
+    return F.concat_ws(":", F.xxhash64(*parts), F.xxhash64(F.lit("again"), *parts)).alias("fingerprint")
 
 
-def _first_copies(vectors: DataFrame, metric: str, copies: int) -> DataFrame:
-    """The `copies` lowest ids of every distinct vector, in sparse form and with their outline."""
-    kept = top_per_group(vectors.withColumn("fingerprint", _fingerprint()), ["fingerprint"], ["id"], copies)
-    outlined = kept.withColumns({"outline": _outline(metric), "n_tags": F.size("tags")})
-    return checkpoint(as_sparse(outlined).select(*_VECTOR, "fingerprint", "outline", "n_tags"))
+def _first_copies(vectors: DataFrame, copies: int) -> DataFrame:
+    """The `copies` lowest ids of every distinct vector, in sparse form and with the outline of `kernels.cells`."""
+    outline = F.concat(
+        F.col("tags").cast("array<double>"),
+        F.transform("tags", lambda tag: (tag != NO_TAG).cast("double")),
+        F.array(F.sqrt(squared_length("weights"))),
+        "numerics",
+    )
+    kept = top_per_group(vectors.select("*", _fingerprint()), ["fingerprint"], ["id"], copies)
+    outlined = kept.withColumns({"outline": outline, "n_tags": F.size("tags")})
+    return as_sparse(outlined).select(*_VECTOR, "fingerprint", "outline", "n_tags", F.col("rank").alias("copy_no"))
 
 
-class _CellSearch:
+class _Cells:
     """Non-empty items divided into cells, each with the box that encloses its outlines."""
 
-    def __init__(self, items: DataFrame, n_items: int, metric: str, k: int):
-        self._metric, self._k = metric, k
+    def __init__(self, items: DataFrame, n_items: int):
         # Larger cells mean fewer visits per query, but more wasted comparisons per visit.
-        n_cells = min(math.ceil(math.sqrt(n_items) / 4), _MAX_CELLS)
+        n_cells = min(math.ceil(math.sqrt(n_items) / 3), _MAX_CELLS)
         sampled = _sample(items, n_cells * _SAMPLED_PER_CELL / n_items, "cells")
         sample = sampled.select("id", "outline", "n_tags").toArrow().sort_by("id")
         outlines = to_matrix(sample["outline"])
-        self._tree = CellTree.fit(outlines, sample["n_tags"][0].as_py(), _SAMPLED_PER_CELL)
-        self._items = checkpoint(self._with_cell(items).select(*_VECTOR, "outline", "cell"))
+        self.tree = CellTree.fit(outlines, sample["n_tags"][0].as_py(), _SAMPLED_PER_CELL)
+        self.items = self.place(items)
         axes = [F.col("outline")[axis] for axis in range(outlines.shape[1])]
-        extents = self._items.groupBy("cell").agg(F.array(*map(F.min, axes)), F.array(*map(F.max, axes)))
-        self._boxes = {cell: (np.array(low), np.array(high)) for cell, low, high in extents.collect()}
-        self._tree.enclose(self._boxes)
+        extents = self.items.groupBy("cell").agg(F.array(*map(F.min, axes)), F.array(*map(F.max, axes)))
+        self.boxes = {cell: (np.array(low), np.array(high)) for cell, low, high in extents.collect()}
+        self.tree.enclose(self.boxes)
 
-    def _with_cell(self, vectors: DataFrame) -> DataFrame:
-        tree = self._tree
+    def place(self, vectors: DataFrame) -> DataFrame:
+        """The vectors, checkpointed, with the `cell` in which each lies."""
+        tree = self.tree
 
         @F.arrow_udf("int")
         def cell_of(outlines: pa.Array) -> pa.Array:
             return pa.array(tree.cells_of(to_matrix(outlines)))
 
-        return vectors.withColumn("cell", cell_of("outline"))
+        return checkpoint(vectors.withColumn("cell", cell_of("outline")))
+
+
+class _CellSearch:
+    """The search of `cells` for the best `k` hits under one metric."""
+
+    def __init__(self, cells: _Cells, metric: str, k: int):
+        self._cells, self._metric, self._k = cells, metric, k
+        self._kernel = _kernel([metric], k)
+        n_tags = cells.tree.n_tags
+        text = F.pow(F.col("outline")[2 * n_tags], 2)
+        whole = squared_length(F.slice("outline", n_tags + 1, F.size("outline")))
+        self._text_share = F.zeroifnull(F.try_divide(text, whole)) if metric == COSINE else text
 
     def _visit(self, visits: DataFrame) -> DataFrame:
-        items = self._items.select(*_VECTOR, "cell")
-        return search_by_cell(visits, items, _kernel([self._metric], self._k), HIT_SCHEMA)
+        return search_by_cell(visits, self._cells.items.select(*_VECTOR, "cell"), self._kernel, HIT_SCHEMA)
 
     def _further_visits(self, queries: DataFrame) -> DataFrame:
-        """One row per query and cell, other than its own, that lies within its squared `radius`."""
-        tree, passed_on = self._tree, [*_VECTOR, "worst_cost"]
+        """One row per query and cell, other than its own, that may hold a hit within its `limit`."""
+        tree, metric, passed_on = self._cells.tree, self._metric, [*_VECTOR, "worst_cost"]
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                own, outlines = batch["cell"].to_numpy(), to_matrix(batch["outline"])
-                cells = [[] for _ in own]
-                for cell, rows in tree.within_reach(outlines, batch["radius"].to_numpy(), np.arange(len(own))):
-                    for row in rows[own[rows] != cell].tolist():
-                        cells[row].append(cell)
-                yield batch.select(passed_on).append_column("cells", pa.array(cells, pa.list_(pa.int32())))
+                own, limits = batch["cell"].to_numpy(), batch["limit"].to_numpy()
+                rows, cells = tree.promising(to_matrix(batch["outline"]), metric, limits, np.arange(len(own)))
+                visits = np.flatnonzero(cells != own[rows])
+                visits = visits[np.argsort(rows[visits])]
+                to_visit = lists_by_row(rows[visits], cells[visits], len(own))
+                yield batch.select(passed_on).append_column("cells", to_visit)
 
         schema = "id bigint, columns array<bigint>, values array<double>, worst_cost double, cells array<int>"
         return checkpoint(queries.mapInArrow(route, schema)).select(*passed_on, F.explode("cells").alias("cell"))
 
-    def _text_share(self) -> Column:
-        return F.pow(F.col("outline")[2 * self._tree.n_tags], 2)
-
-    def _affordable_slack(self, queries: DataFrame, recall: float) -> float:
-        """By how much, per unit of text, radii can shrink while `recall` of true neighbours stay in reach.
-
-        The exact bound assumes that a cell holds the query's very text, which it hardly ever does. How
-        much less may be assumed is measured by an exact search for a random sample of the queries.
+    def _true_cells(self, queries: DataFrame) -> Sized:
+        """For a random sample of the queries (`id`), the `true_cell` of each neighbour that a scan finds."""
+        sample = materialize(_sample(queries, _CALIBRATION_QUERIES / queries.count(), "calibration").select(*_VECTOR))
+        items = self._cells.items.select(*_VECTOR)
+        if fits_one_scan(sample):
+            hits = search_by_scan(sample, items, self._kernel, HIT_SCHEMA)
+        else:
+            in_one_cell = (side.withColumn("cell", F.lit(0)) for side in (sample.rows, items))
+            hits = search_by_cell(*in_one_cell, self._kernel, HIT_SCHEMA)
+        k_per_sampled_query = _best(hits, self._k).where(F.col("id") != F.col("query_id"))
+        located = self._cells.items.join(F.broadcast(k_per_sampled_query), "id")
+        return materialize(located.selectExpr("query_id AS id", "cell AS true_cell"))
+
+    def _affordable_slack(self, queries: DataFrame, true_cells: Sized, recall: float) -> float:
+        """By how much, per unit of text, limits can fall while `recall` of the true neighbours are found.
+
+        The exact bound assumes that a cell holds the query's very text, which it hardly ever does.
         """
-        sample = materialize(_sample(queries, _CALIBRATION_QUERIES / queries.count(), "calibration"))
-        if not fits_one_scan(sample):
-            return 0.0
-        kernel = _kernel([self._metric], self._k)
-        truth = _best(search_by_scan(sample, self._items.select(*_VECTOR), kernel, HIT_SCHEMA), self._k)
-        askers = sample.rows.select(
-            F.col("id").alias("query_id"), F.col("cell").alias("own"), "outline", "radius"
-        ).withColumn("text", self._text_share())
-        k_per_sampled_query = truth.where(F.col("id") != F.col("query_id")).join(askers, "query_id")
-        pairs = self._items.select("id", "cell").join(F.broadcast(k_per_sampled_query), "id").toArrow()
+        columns = ["cell", "true_cell", "limit", self._text_share.alias("text"), "outline"]
+        pairs = queries.join(true_cells.for_join(), "id").select(columns).toArrow()
         if not len(pairs):
             return 0.0
-        cells, own, radii, text = (pairs[name].to_numpy() for name in ("cell", "own", "radius", "text"))
-        low, high = map(np.array, zip(*(self._boxes[cell] for cell in cells)))
-        spare = radii - least_squared_distance(to_matrix(pairs["outline"]), low, high, self._tree.n_tags)
-        # Texts without a shared term are at squared distance 2 per unit; more slack than that is never due.
-        slack = np.divide(spare, text, out=np.full(len(pairs), 2.0), where=(text > 0) & (cells != own))
-        return float(np.clip(np.quantile(slack, 1 - recall, method="lower") - _RADIUS_MARGIN, 0, 2))
-
-    def search(self, queries: DataFrame, recall: float) -> DataFrame:
-        """The best hits of every query: first from its own cell, then from all others within reach."""
-        placed = checkpoint(self._with_cell(queries))
-        at_home = checkpoint(_best(self._visit(placed.select(*_VECTOR, "cell")), self._k))
-        last = at_home.where(F.col("rank") == self._k).selectExpr("query_id AS id", "cost AS worst_cost")
-        squared_distance = 2 + 2 * F.col("worst_cost") if self._metric == COSINE else F.col("worst_cost")
-        bounded = (
-            placed.join(last, "id", "left")
-            .fillna({"worst_cost": math.inf})
-            .withColumn("radius", squared_distance + _RADIUS_MARGIN)
+        own, cells, limits, text = (column.to_numpy() for column in pairs.columns[:4])
+        low, high = map(np.array, zip(*(self._cells.boxes[cell] for cell in cells)))
+        spare = limits - least_cost(to_matrix(pairs["outline"]), low, high, self._cells.tree.n_tags, self._metric)
+        slack = np.divide(spare, text, out=np.full(len(pairs), _MOST_SLACK), where=(text > 0) & (cells != own))
+        return float(np.clip(np.quantile(slack, 1 - recall, method="lower") - _COST_MARGIN, 0, _MOST_SLACK))
+
+    def run(self, queries: DataFrame, recall: float) -> DataFrame:
+        """The best hits of every placed query: first from its own cell, then from all other promising ones."""
+        at_home, true_cells = concurrently(
+            queries.sparkSession,
+            lambda: checkpoint(_best(self._visit(queries.select(*_VECTOR, "cell")), self._k)),
+            lambda: self._true_cells(queries) if recall < 1 else None,
         )
-        if recall < 1:
-            slack = self._affordable_slack(bounded, recall)
-            bounded = bounded.withColumn("radius", F.col("radius") - slack * self._text_share())
+        last = at_home.where(F.col("rank") == self._k).selectExpr("query_id AS id", "cost AS worst_cost")
+        bounded = queries.join(last, "id", "left").fillna({"worst_cost": math.inf})
+        bounded = bounded.withColumn("limit", F.col("worst_cost") + _COST_MARGIN)
+        if true_cells:
+            slack = self._affordable_slack(bounded, true_cells, recall)
+            bounded = bounded.withColumn("limit", F.col("limit") - slack * self._text_share)
         return _best(at_home.drop("rank").unionByName(self._visit(self._further_visits(bounded))), self._k)
 
 
-def _search_cells(queries: DataFrame, items: DataFrame, metric: str, k: int, recall: float) -> DataFrame:
+def _search_cells(queries: DataFrame, items: DataFrame, metrics: Sequence[str], k: int, recall: float) -> DataFrame:
     """Search once per distinct query vector, so that a large group of copies costs no more than one.
 
     Of equal items only the `k` lowest ids take part: ties go to the lower id, so no other can be a hit.
     """
     spark = items.sparkSession
-    candidates, askers = concurrently(
-        spark, lambda: _first_copies(items, metric, k), lambda: _first_copies(queries, metric, 1)
-    )
+    candidates = checkpoint(_first_copies(items, k))
     n_items = candidates.count()
     if not n_items:
         return literal_table(spark, HIT_SCHEMA)
+    cells = _Cells(candidates, n_items)
+    askers = cells.items.where(F.col("copy_no") == 1) if queries is items else cells.place(_first_copies(queries, 1))
+    searches = (partial(_CellSearch(cells, metric, k).run, askers, recall) for metric in metrics)
+    hit = ("id", "cost", "score")
     lists = (
-        _CellSearch(candidates, n_items, metric, k)
-        .search(askers, recall)
+        reduce(DataFrame.unionByName, concurrently(spark, *searches))
         .groupBy("metric", "query_id")
-        .agg(F.collect_list(F.struct("id", "cost", "score")).alias("hits"))
+        .agg(F.collect_list(F.struct(*hit)).alias("hits"))
         .join(askers.select(F.col("id").alias("query_id"), "fingerprint"), "query_id")
         .select("fingerprint", "metric", "hits.id", "hits.cost", "hits.score")
     )
-    copies = queries.select(F.col("id").alias("query_id"), _fingerprint().alias("fingerprint"))
-    hits = F.inline(F.arrays_zip("id", "cost", "score"))
-    return lookup(copies, lists, ["fingerprint"]).select("metric", "query_id", hits)
+    copies = queries.select(F.col("id").alias("query_id"), _fingerprint())
+    return lookup(copies, lists, ["fingerprint"]).select("metric", "query_id", F.inline(F.arrays_zip(*hit)))
 
 
 def nearest(
@@ -206,7 +212,6 @@ def nearest(
         shipped = queries.narrowed(as_sparse(queries.rows).select(*_VECTOR))
         hits = search_by_scan(shipped, as_sparse(items).select(*_VECTOR), _kernel(metrics, k + 1), HIT_SCHEMA)
     else:
-        searches = [partial(_search_cells, queries.rows, items, metric, k + 1, recall) for metric in metrics]
-        hits = reduce(DataFrame.unionByName, concurrently(items.sparkSession, *searches))
+        hits = _search_cells(queries.rows, items, metrics, k + 1, recall)
     others = hits.where(F.col("id") != F.col("query_id"))
     return _best(others, k).select("metric", "query_id", "rank", "id", "score")

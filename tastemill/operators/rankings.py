@@ -42,6 +42,24 @@ def best_titles(
     return ranked.select(*within, "rank", "title", "rating_avg", "rating_val")
 
 
+def best_titles_by_votes(recipes: DataFrame, k: int = 10, prior_votes: int = 25) -> DataFrame:
+    """The `k` best titles by `score`: the mean of all their votes and of `prior_votes` average ones.
+
+    This needs no threshold. A title with few votes stays near the catalogue's mean, however good they are.
+    """
+    voted = recipes.where((F.col("rating_val") > 0) & F.col("rating_avg").between(0, MAX_STARS))
+    stars, votes = F.sum(F.col("rating_avg") * F.col("rating_val")), F.sum("rating_val")
+    average = voted.agg(stars / votes).scalar()
+    totals = voted.groupBy("title").agg(stars.alias("stars"), votes.alias("rating_val"))
+    scored = totals.select(
+        "title",
+        ((F.col("stars") + average * prior_votes) / (F.col("rating_val") + prior_votes)).alias("score"),
+        (F.col("stars") / F.col("rating_val")).alias("rating_avg"),
+        "rating_val",
+    )
+    return top(scored, [F.round("score", SCORE_DECIMALS).desc(), "title"], k).select("rank", *scored.columns)
+
+
 def most_popular(recipes: DataFrame, measures: Sequence[str] = POPULARITY_MEASURES) -> DataFrame:
     """The title with most recipes ('rows') and the one with most ratings ('votes'); the least title on ties."""
     totals = recipes.groupBy("title").agg(*(_popularity(measure).alias(measure) for measure in measures))

@@ -6,29 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.joins import Sized, materialize
-from tastemill.sources.storage import checkpoint
 
-_LEVELS_PER_CONSOLIDATION = 8
+_HOPS_PER_CHECKPOINT = 6
+
+
+def _advance(wave: DataFrame, targets: Sized, reached: Sized) -> DataFrame:
+    """The recipes of a wave and those one link further, with their best paths, except those reached before."""
+    itself_and_targets = F.posexplode(F.concat(F.array("id"), F.coalesce("targets", F.array())))
+    path = F.struct((F.col("hops") + F.least("link_no", F.lit(1))).alias("hops"), "start_id")
+    return (
+        wave.join(targets.for_join(), "id", "left")
+        .select("hops", "start_id", itself_and_targets.alias("link_no", "id"))
+        .groupBy("id")
+        .agg(F.min(path).alias("path"))
+        .select("id", "path.*")
+        .join(reached.for_join(), "id", "left_anti")
+    )
 
 
 def hops_from(starts: DataFrame, links: DataFrame) -> DataFrame:
-    """Every `id` reachable from the distinct ids in `starts` along `links` (`id` to `neighbour_id`).
+    """Every `id` reachable from the distinct ids in `starts` along `links`, of which each `id` has a few.
 
-    `hops` is the length of a shortest path and `start_id` the lowest start at that distance. Each level
-    is one join of the last level's new recipes to the links; the search runs until a level is empty.
+    `hops` is the length of a shortest path and `start_id` the lowest start at that distance. Each hop is
+    one join. Progress is checkpointed every few hops, and the search goes on until a hop finds nothing new.
     """
-    links = checkpoint(links.select("id", "neighbour_id"))
-    frontier = reached = materialize(starts.select("id", F.lit(0).alias("hops"), F.col("id").alias("start_id")))
-    for hops in count(1):
-        frontier = materialize(
-            links.join(frontier.for_join(), "id")
-            .groupBy(F.col("neighbour_id").alias("id"))
-            .agg(F.lit(hops).alias("hops"), F.min("start_id").alias("start_id"))
-            .join(reached.for_join(), "id", "left_anti")
-        )
-        if not frontier.count:
+    targets = materialize(links.groupBy("id").agg(F.collect_list("neighbour_id").alias("targets")))
+    reached = materialize(starts.select("id", F.lit(0).alias("hops"), F.col("id").alias("start_id")))
+    for depth in count(0, _HOPS_PER_CHECKPOINT):
+        wave = reached.rows.where(F.col("hops") == depth)
+        if wave.isEmpty():
             return reached.rows
-        rows = reached.rows.union(frontier.rows)
-        if hops % _LEVELS_PER_CONSOLIDATION == 0:
-            rows = checkpoint(rows.repartition("id"))
-        reached = Sized(rows, reached.count + frontier.count, reached.bytes + frontier.bytes)
+        for _ in range(_HOPS_PER_CHECKPOINT):
+            wave = _advance(wave, targets, reached)
+        reached = materialize(reached.rows.union(wave).repartition("id"))

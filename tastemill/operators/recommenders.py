@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from tastemill.functions.text import strip
 from tastemill.kernels.nearest import COSINE, EUCLIDEAN
 from tastemill.operators import list_metrics
-from tastemill.operators.features import HybridSpace, WordCounts, without_block
+from tastemill.operators.features import HybridSpace, WordCounts
 from tastemill.operators.joins import Sized, lookup, materialize
 from tastemill.operators.neighbours import nearest
 from tastemill.operators.titles import exact_titles, match_closest, match_exactly
+from tastemill.operators.vectors import block_products, vector_length, without_block
 from tastemill.session import concurrently
 from tastemill.sources.storage import checkpoint
 
@@ -101,6 +102,10 @@ class Recommender:
         """The `id` of every recipe that is somebody's seed."""
         return self.seeds.narrowed(self.seeds.rows.select(F.col("seed_id").alias("id")).dropna().distinct())
 
+    def seed_vectors(self) -> Sized:
+        """The vectors of the distinct seeds."""
+        return materialize(self.vectors.join(self.distinct_seeds().for_join(), "id", "left_semi"))
+
     def per_seed(
         self,
         attributes: Sequence[str] = (),
@@ -110,10 +115,9 @@ class Recommender:
         recall: float = 1.0,
     ) -> DataFrame:
         """Each distinct seed's list per metric, optionally drawn only from the ids in `among`."""
-        queries = materialize(self.vectors.join(self.distinct_seeds().for_join(), "id", "left_semi"))
         candidates = self.vectors if among is None else self.vectors.join(among.select("id"), "id", "left_semi")
         described = self.recipes.select("id", *attributes) if attributes else None
-        hits = similar_recipes(queries, candidates, described, k, metrics, recall)
+        hits = similar_recipes(self.seed_vectors(), candidates, described, k, metrics, recall)
         return hits.withColumnRenamed("query_id", "seed_id")
 
     def lists(self, attributes: Sequence[str] = (), keep_unanswered: bool = False, **options) -> DataFrame:
@@ -148,6 +152,20 @@ class Recommender:
         shown = ["title", "category", "cuisine", "rating_avg"]
         return self.lists(shown, k=k).select("user_id", "rank", "id", *shown, F.col("score").alias("similarity"))
 
+    def explained(self, k: int = LIST_LENGTH) -> DataFrame:
+        """Each user's most similar recipes, with the similarity split into one `from_<block>` per block."""
+        vector = F.struct("terms", "weights", "tags", "numerics", vector_length().alias("length"))
+        queries = self.seed_vectors()
+        hits = similar_recipes(queries, self.vectors, self.vectors.select("id", vector.alias("hit")), k)
+        seeds = queries.narrowed(queries.rows.select(F.col("id").alias("query_id"), vector.alias("seed")))
+        shares = {
+            f"from_{block}": product / (F.col("seed.length") * F.col("hit.length"))
+            for block, product in block_products(F.col("seed"), F.col("hit")).items()
+        }
+        per_seed = hits.join(seeds.for_join(), "query_id").withColumns(shares).drop("seed", "hit")
+        lists = lookup(self.seeds.rows, per_seed.withColumnRenamed("query_id", "seed_id"), ["seed_id"])
+        return lists.select("user_id", "rank", "seed_id", "id", F.col("score").alias("similarity"), *shares)
+
     def by_distance(self, k: int = LIST_LENGTH) -> DataFrame:
         """Each user's nearest recipes with their stripped title."""
         return self.lists(["title"], k=k, metrics=(EUCLIDEAN,)).select(

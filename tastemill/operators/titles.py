@@ -14,6 +14,7 @@ CUTOFF = 0.6
 
 # Texts longer than this skip the typo join, whose cost is quadratic in the length, and are searched for.
 _LONGEST_FOR_TYPO_JOIN = 256
+_QUERIES_WORTH_A_TYPO_JOIN = 1000
 _LENGTH_BAND_GROWTH = 1.05
 
 
@@ -28,7 +29,8 @@ def exact_titles(recipes: DataFrame, ignore_case: bool = True) -> DataFrame:
 def match_exactly(requests: DataFrame, column: str, titles: DataFrame, ignore_case: bool = True) -> DataFrame:
     """Add the columns of `exact_titles` for the untrimmed text in `column`. A miss has 0 `n_matches`."""
     keyed = requests.withColumn("title_key", F.lower(column) if ignore_case else F.col(column))
-    asked_for = titles.join(keyed.select("title_key").distinct(), "title_key")
+    # If the keys are few, Spark moves this join below the grouping of titles, and only matches are shuffled.
+    asked_for = titles.join(materialize(keyed.select("title_key").distinct()).for_join(), "title_key", "left_semi")
     return lookup(keyed, asked_for, ["title_key"], "left").drop("title_key").fillna({"n_matches": 0})
 
 
@@ -93,7 +95,7 @@ def closest_titles(
     floor = F.lit(max(cutoff, search_from))
     unsettled = materialize(compared.where(F.isnull("id")).select("query", floor.alias("floor")))
 
-    if tolerance or not fits_one_scan(unsettled):
+    if tolerance or unsettled.count >= _QUERIES_WORTH_A_TYPO_JOIN or not fits_one_scan(unsettled):
         near = checkpoint(_single_typo_matches(unsettled.rows, titles)).where(F.col("ratio") >= cutoff)
         to_beat = near.groupBy("query").agg((F.max("ratio") + tolerance).alias("to_beat"))
         # At best, a title that the typo join missed is the query with two more characters.

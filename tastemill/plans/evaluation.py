@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.operators import list_metrics
-from tastemill.operators.features import BLOCKS
 from tastemill.operators.joins import measure
 from tastemill.operators.reach import hops_from
 from tastemill.operators.recommenders import KNN, VECTOR_SPACE, neighbour_table
+from tastemill.operators.vectors import BLOCKS
 from tastemill.plans.inputs import (
     ALL_USERS,
     TEST_PANEL,
@@ -29,6 +29,19 @@ def evaluate_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommender.evaluate(recommender.by_method())
 
 
+def recommended_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The titles behind each hybrid recommender's coverage, with how many users get each and how high."""
+    lists = hybrid_recommender(spark, data_dir, ALL_USERS).by_method()
+    return lists.groupBy("method", "title").agg(
+        F.count_distinct("user_id").alias("n_users"), F.min("rank").alias("best_rank")
+    )
+
+
+def recommendation_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each test user gets each recipe: the similarity from ingredients, category, cuisine and numbers."""
+    return hybrid_recommender(spark, data_dir, TEST_PANEL).explained()
+
+
 def user_pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alike the lists of every two test users are, for both hybrid recommenders."""
     return list_metrics.panel_similarity(hybrid_recommender(spark, data_dir, TEST_PANEL).by_method(), "method")

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.text import combined_text
 from tastemill.operators.cleaning import TEXT_FIELDS, drop_missing
-from tastemill.operators.features import HybridSpace, WordCounts, fit_scales, ingredient_statistics
+from tastemill.operators.features import HybridSpace, WordCounts, fit_scales
 from tastemill.operators.levels import one_hot
 from tastemill.operators.revisions import by_revision
+from tastemill.operators.vocabulary import ingredient_statistics
 from tastemill.plans.inputs import complete_recipes, hybrid_catalogue, stop_words, text_catalogue
 from tastemill.session import concurrently, spread
 from tastemill.sources.storage import output_folder, store

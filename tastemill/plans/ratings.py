@@ -37,6 +37,11 @@ def top_rated_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.best_titles(grouped, within=["dimension", "group_value"])
 
 
+def top_rated_by_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best titles when every vote counts alike and titles with few votes are held near the average."""
+    return rankings.best_titles_by_votes(complete_recipes(spark, data_dir))
+
+
 def most_popular_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title that most recipes carry, and the title that has collected most ratings."""
     return rankings.most_popular(complete_recipes(spark, data_dir))

@@ -32,6 +32,16 @@ SELECT dimension, group_value, (row_number() OVER (PARTITION BY dimension, group
 FROM totals QUALIFY rank <= 10
 """
 
+TOP_RATED_BY_VOTES = f"""
+WITH totals AS (
+    SELECT title, sum(rating_avg * rating_val) AS stars, sum(rating_val)::BIGINT AS votes
+    FROM {COMPLETE_RECIPES} WHERE rating_val > 0 AND rating_avg BETWEEN 0 AND 5 GROUP BY title),
+scored AS (SELECT *, (stars + 25 * sum(stars) OVER () / sum(votes) OVER ()) / (votes + 25) AS score FROM totals)
+SELECT (row_number() OVER (ORDER BY round(score, 9) DESC, title))::INT AS rank, title, score,
+    stars / votes AS rating_avg, votes AS rating_val
+FROM scored QUALIFY rank <= 10
+"""
+
 MOST_POPULAR_TITLE = " UNION ALL ".join(
     f"""(
     SELECT '{measure}' AS measure, title, {total}::BIGINT AS total

@@ -5,17 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tastemill.plans import (
-    catalogue,
-    crawl,
-    evaluation,
-    features,
-    learning,
-    ratings,
-    recommendations,
-    reports,
-    streams,
-)
+from tastemill.plans import catalogue, crawl, evaluation, features, learning, ratings, recommendations, reports, streams
 
 JOB_MODULES = (catalogue, crawl, ratings, features, recommendations, evaluation, learning, reports, streams)
 

@@ -13,8 +13,9 @@ from tastemill.operators.features import HybridSpace
 from tastemill.operators.recommenders import Recommender
 from tastemill.operators.splits import with_split
 from tastemill.plans.catalogue_run import CatalogueRun, RunStopped
-from tastemill.plans.inputs import TEST_PANEL, stop_words
-from tastemill.session import concurrently
+from tastemill.plans.crawl import scraped_to_recipes
+from tastemill.plans.inputs import ALL_USERS, TEST_PANEL, stop_words
+from tastemill.session import concurrently, spread
 from tastemill.sources import deliveries
 from tastemill.sources.storage import output_folder, store
 from tastemill.sources.tables import literal_table, read_table
@@ -90,9 +91,8 @@ def similar_recipes_report(spark: SparkSession, data_dir: str, output_dir: str |
     recipes = drop_missing(_delivered_recipes(spark, data_dir), TEXT_FIELDS)
     recommender = Recommender.word_counts(users, recipes, stop_words(spark, data_dir))
     store(users.join(recommender.unmatched(), "user_id"), output_dir, "titles_not_found")
-    lists = recommender.lists(["title"], keep_unanswered=True).select(
-        "user_id", "rank", "id", display_title(F.col("title")).alias("display_title"), F.col("score").alias("similarity")
-    )
+    title, similarity = display_title(F.col("title")).alias("display_title"), F.col("score").alias("similarity")
+    lists = recommender.lists(["title"], keep_unanswered=True).select("user_id", "rank", "id", title, similarity)
     return store(lists, output_dir, "similar_recipes")
 
 
@@ -106,6 +106,15 @@ def hybrid_recommender_report(spark: SparkSession, data_dir: str, output_dir: st
     return store(recommender.evaluate(lists), output_dir, "recommender_metrics")
 
 
+def scraped_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """From crawled pages to the ten most similar pages for every user, with the address to link to."""
+    output_dir = output_folder(spark, output_dir)
+    recipes = spread(drop_missing(scraped_to_recipes(spark, data_dir, output_dir)), "id")
+    recommender = Recommender.hybrid(read_table(spark, data_dir, ALL_USERS), recipes, stop_words(spark, data_dir))
+    lists = recommender.lists(["title", "url"]).withColumnRenamed("score", "similarity")
+    return store(lists.select("user_id", "rank", "id", "title", "url", "similarity"), output_dir, "similar_pages")
+
+
 def tasty_predictor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From the CSV deliveries to a tasty classifier over all hybrid features, and its test accuracy.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tastemill.operators.ordering import number_in_order
-from tastemill.session import scan_tasks
+from tastemill.session import scan_tasks, spread
 from tastemill.sources.csv_files import narrowest_type, typed, without_missing_token
 from tastemill.sources.tables import NUMERIC_FIELDS, RECIPE_FIELDS
 
@@ -58,34 +58,40 @@ def _split_header(files: DataFrame) -> DataFrame:
     )
 
 
-def _explode_records(split: DataFrame) -> DataFrame:
-    """One row per record with its `fields`; a file without records keeps one row with nulls."""
-    records = split.withColumn("n_columns", F.size("header")).select(
-        "*", F.posexplode_outer("records").alias("record_no", "record")
+def _split_records(files: DataFrame) -> DataFrame:
+    """One row per `record` with facts about its header; a file without records keeps one row with nulls."""
+    described = _split_header(files).select(
+        "file_id",
+        F.size("header").alias("n_columns"),
+        F.array(*(F.array_position("header", name).cast("int") - 1 for name in RECIPE_FIELDS)).alias("positions"),
+        F.arrays_overlap("header", F.lit(["", "Unnamed: 0"])).alias("has_index"),
+        "records",
     )
+    return described.select("*", F.posexplode_outer("records").alias("record_no", "record")).drop("records")
+
+
+def _split_fields(records: DataFrame) -> DataFrame:
     # A generator keeps later filters from being pushed below the split, which would repeat it.
     with_fields = records.withColumn("fields", F.explode(F.array(_fields(F.col("record")))))
     return with_fields.withColumn("accepted", F.array_size("fields") == F.col("n_columns"))
 
 
-def parse_records(files: DataFrame) -> DataFrame:
-    """Every record with facts about its header and, if it is `accepted`, the recipe fields as text.
-
-    A record is accepted if it has as many fields as the header; otherwise `record` keeps its text.
-    `accepted` is null in the single row that stands for a file without records.
-    """
-    split = _split_header(files).withColumns(
-        {
-            "positions": F.array(*(F.array_position("header", name).cast("int") - 1 for name in RECIPE_FIELDS)),
-            "has_index": F.arrays_overlap("header", F.lit(["", "Unnamed: 0"])),
-        }
-    )
+def _pick_fields(records: DataFrame) -> DataFrame:
     texts = {
         name: F.when(F.col("accepted"), _unquote(F.get("fields", F.col("positions")[number])))
         for number, name in enumerate(RECIPE_FIELDS)
     }
     rejection = {"record": F.when(~F.col("accepted"), F.col("record")), "n_fields": F.array_size("fields")}
-    return _explode_records(split).withColumns(texts | rejection).drop("header", "records", "fields")
+    return _split_fields(records).withColumns(texts | rejection).drop("fields")
+
+
+def parse_records(files: DataFrame) -> DataFrame:
+    """Every record with facts about its header and, if it is `accepted`, the recipe fields as text.
+
+    A record is accepted if it has as many fields as the header; otherwise `record` keeps its text.
+    `accepted` is null in the single row that stands for a file without records. Nothing is shuffled.
+    """
+    return _pick_fields(_split_records(files))
 
 
 def accepted_recipes(records: DataFrame) -> DataFrame:
@@ -101,10 +107,10 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 
 def records_in_order(files: DataFrame) -> DataFrame:
-    """The rows of `parse_records` sorted by file and position. Only whole files need to be sorted for that."""
-    deliveries = files.select("file_id", "csv_text")
-    ranged = deliveries.repartitionByRange(scan_tasks(deliveries), "file_id")
-    return parse_records(ranged.sortWithinPartitions("file_id"))
+    """The rows of `parse_records` sorted by file and position, with a huge file dealt over many tasks."""
+    order = ["file_id", "record_no"]
+    ranged = _split_records(spread(files, "file_id")).repartitionByRange(scan_tasks(files), *order)
+    return _pick_fields(ranged.sortWithinPartitions(*order))
 
 
 def numbered_recipes(ordered_records: DataFrame) -> DataFrame:
@@ -132,11 +138,10 @@ def audit(files: DataFrame) -> DataFrame:
 
 def infer_schemas(files: DataFrame) -> DataFrame:
     """One row per file and column with its name and the narrowest type that holds all its values."""
-    split = _split_header(files)
     name = F.when(F.col("name") == "", F.format_string("Unnamed: %d", "column_no")).otherwise(F.col("name"))
-    columns = split.select("file_id", F.posexplode("header").alias("column_no", "name"))
+    columns = _split_header(files).select("file_id", F.posexplode("header").alias("column_no", "name"))
     types = (
-        _explode_records(split)
+        _split_fields(_split_records(files))
         .where("accepted")
         .select("file_id", F.posexplode("fields").alias("column_no", "field"))
         .withColumn("text", _unquote(F.col("field")))

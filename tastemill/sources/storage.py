@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _MARKER = "_COMMITTED"
-_VERSION_FOLDER = re.compile(r"v(\d+)-[0-9a-f]+")
 _setup_lock = threading.Lock()
 
 
@@ -51,9 +50,9 @@ class _Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def names_in(self, folder: str) -> list[str]:
-        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else ()
-        return [entry.getPath().getName() for entry in entries]
+    def folders_holding(self, pattern: str) -> list[str]:
+        """The names of the folders in which the files that match a glob pattern lie."""
+        return [match.getPath().getParent().getName() for match in self._system.globStatus(self._path(pattern)) or ()]
 
     def touch(self, path: str) -> None:
         self._system.createNewFile(self._path(path))
@@ -109,9 +108,8 @@ class StoredTable:
 
     def versions(self) -> dict[int, str]:
         """The folders of the finished versions, by ascending version number."""
-        names = filter(None, map(_VERSION_FOLDER.fullmatch, self._files.names_in(self.path)))
-        folders = sorted((int(name[1]), f"{self.path}/{name[0]}") for name in names)
-        return {number: folder for number, folder in folders if self._files.exists(f"{folder}/{_MARKER}")}
+        names = sorted(self._files.folders_holding(f"{self.path}/v[0-9]*-*/{_MARKER}"))
+        return {int(name[1:].partition("-")[0]): f"{self.path}/{name}" for name in names}
 
     def current_folder(self) -> str:
         """The folder of the latest finished version."""
@@ -138,7 +136,7 @@ class StoredTable:
 
     def write_once(self, number: int, df: DataFrame) -> None:
         """Store `df` as version `number`, unless that version is finished already."""
-        if number not in self.versions():
+        if not self._files.folders_holding(f"{self.path}/v{number:08d}-*/{_MARKER}"):
             with self.new_version(number) as folder:
                 df.write.parquet(folder)
 

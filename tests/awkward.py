@@ -80,7 +80,8 @@ def _revisions(draw):
         (12, 100, at(80), at(80), *gone),
     ]
     times = [(at(draw.randint(0, 50)), at(draw.randint(0, 99))) for _ in range(30)]
-    plain = [(20 + n, draw.choice([200, 203, 9003, 9004]), *t, False, *_random_fields(draw)) for n, t in enumerate(times)]
+    ids = [200, 203, 9003, 9004]
+    plain = [(20 + n, draw.choice(ids), *t, False, *_random_fields(draw)) for n, t in enumerate(times)]
     return odd + plain + odd[:4]
 
 
@@ -191,7 +192,8 @@ def _shown(draw):
 def tables():
     draw = random.Random(7)
     typed = ["Copied pie", "Copied pie", "copied PIE", "Copeid pie", "Lentil soup", "LENTIL STEW", "Lentil stew"]
-    typed += ["soup x", "Padded", "éclair " + "very long " * 12, "Endless", "Broken row", "zzz", "rice " * 200, "", None]
+    typed += ["soup x", "Padded", "éclair " + "very long " * 12, "Endless", "Broken row"]
+    typed += ["zzz", "rice " * 200, "", None]
     users = [(f"user{n}", title) for n, title in enumerate(typed)]
     requests = [(n, None if n % 3 else "user1", title, at(n), at(41 * n % 100)) for n, title in enumerate(typed * 2)]
     fetches = _fetches(draw)

@@ -46,6 +46,9 @@ class Element:
     def ancestors(self):
         return [self.parent, *self.parent.ancestors()] if self.parent else []
 
+    def is_inside(self, tag, css_class=None):
+        return any(ancestor.is_a(tag, css_class) for ancestor in self.ancestors())
+
     def text(self):
         parts = [] if self.tag in ("script", "style") else self.children
         return "".join(part.strip() if isinstance(part, str) else part.text() for part in parts)
@@ -114,10 +117,10 @@ def _category(scripts):
 
 def page_values(html):
     page = parse_html(html)
-    in_list = [li for li in page.find("li") if any(a.is_a("ul", "ssrcss-1ynsflq-UnorderedList") for a in li.ancestors())]
-    links = [a for a in page.find("a", "ssrcss-jx182a-InlineLink") if any(e.tag == "dd" for e in a.ancestors())]
-    items, tags = [li.text() for li in in_list], [a.text() for a in links]
-    spans = [s for s in page.find("span") if "recipe-rating" in [a.attributes.get("data-testid") for a in s.ancestors()]]
+    items = [li.text() for li in page.find("li") if li.is_inside("ul", "ssrcss-1ynsflq-UnorderedList")]
+    tags = [a.text() for a in page.find("a", "ssrcss-jx182a-InlineLink") if a.is_inside("dd")]
+    blocks = {div for div in page.find("div") if div.attributes.get("data-testid") == "recipe-rating"}
+    spans = [span for span in page.find("span") if blocks & set(span.ancestors())]
     places = [[c for c in span.parent.children if getattr(c, "tag", "") == "span"].index(span) for span in spans]
     score, count = (first_text([s for s, place in zip(spans, places) if place == n]) or "" for n in (0, 2))
     stars = Decimal((re.findall(r"[0-9]+(?:\.[0-9]+)?", score) or [0])[0])
@@ -271,7 +274,8 @@ class Catalogue:
             if len(found) == k:
                 break
             if self.recipes[row]["id"] != seed_id and among(self.recipes[row]):
-                found.append(self.recipes[row] | {"rank": len(found) + 1, "score": float(scores[row]), "seed_id": seed_id})
+                place = {"rank": len(found) + 1, "score": float(scores[row]), "seed_id": seed_id}
+                found.append(self.recipes[row] | place)
         return found
 
     def lists(self, users, **options):

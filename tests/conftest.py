@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 import pytest
@@ -7,7 +8,10 @@ from tastemill.operators.blockwise import TILE_SETTING
 from tastemill.operators.joins import BROADCAST_SETTING
 from tastemill.session import build_session
 from tests import awkward
-from tests.support import Tables, write_tables
+from tests.support import Outcome, Tables, write_tables
+
+# No job may depend on the session's time zone, so the tests run in one that is far from UTC.
+_TIME_ZONE = "Asia/Kathmandu"
 
 
 def pytest_addoption(parser):
@@ -20,15 +24,16 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "tables" in metafunc.fixturenames:
-        metafunc.parametrize("tables", metafunc.config.getoption("tables").split(","), indirect=True)
+        fixed = metafunc.definition.get_closest_marker("on_tables")
+        names = fixed.args if fixed else metafunc.config.getoption("tables").split(",")
+        metafunc.parametrize("tables", names, indirect=True)
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(local_cores=4, settings={"spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
-    # No job may depend on the session's time zone, so the tests run in one that is far from UTC.
-    session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    session.conf.set("spark.sql.session.timeZone", _TIME_ZONE)
     yield session
     session.stop()
 
@@ -49,6 +54,27 @@ def tables(request, table_sets):
     return table_sets(request.param)
 
 
+@pytest.fixture(scope="session")
+def started_jobs(request, spark, table_sets, tmp_path_factory):
+    """The jobs of all selected tests, started side by side, because on small tables each mostly waits."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", _TIME_ZONE)
+    pool, futures = ThreadPoolExecutor(5), {}
+    for test in request.session.items:
+        if "outcome" in test.fixturenames:
+            given = test.callspec.params
+            arguments = given["job"], session, table_sets(given["tables"]).folder, str(tmp_path_factory.mktemp("out"))
+            futures[test.nodeid] = pool.submit(Outcome, *arguments)
+    yield futures
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def outcome(request, started_jobs, job, tables):
+    """What `job` returned and stored when run on `tables`."""
+    return started_jobs[request.node.nodeid].result()
+
+
 @pytest.fixture
 def at_scale(spark):
     """Shrink the limits, so that small tables take the code paths of very large ones."""

@@ -1,5 +1,6 @@
 """Making input tables and comparing results."""
 
+import inspect
 import math
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -7,8 +8,10 @@ from datetime import UTC, datetime
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
+from tastemill.sources.storage import load
 from tastemill.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -39,6 +42,23 @@ class Tables:
             return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+class Outcome:
+    """The `rows` and `columns` that one run of a job returned, and the folder that it wrote to."""
+
+    def __init__(self, job, spark, data_dir, output_dir):
+        options = {"output_dir": output_dir} if "output_dir" in inspect.signature(job).parameters else {}
+        result = job(spark, data_dir, **options)
+        self.rows, self.columns, self.folder, self._spark = rows_of(result), result.columns, output_dir, spark
+
+    def stored(self, name):
+        return load(self._spark, self.folder, name)
+
+
+def runs(*jobs):
+    """Decorate a test that checks the `outcome` of each of these jobs."""
+    return pytest.mark.parametrize("job", jobs)
+
+
 def write_tables(folder, **rows_by_table):
     """Write every input table from tuples; those not given are empty."""
     folder.mkdir(exist_ok=True)

@@ -16,10 +16,10 @@ from tastemill.operators.extraction import (
     as_export_text,
     extract,
 )
-from tastemill.plans import crawl
+from tastemill.plans import crawl, reports
 from tests import awkward
-from tests.brute_force import first_text, good_pages, page_values, parse_html, pick
-from tests.support import assert_same_rows
+from tests.brute_force import FIELDS, Catalogue, first_text, good_pages, page_values, parse_html, pick, stop_words
+from tests.support import assert_same_rows, runs
 
 # Made-up scraps of markup, to be glued together in any order.
 _SCRAPS = [
@@ -33,13 +33,11 @@ def _latest_by_url(tables):
     return {page["url"]: page for page in good_pages(tables)}
 
 
-@pytest.mark.parametrize(
-    "job",
-    [crawl.extract_recipes, crawl.page_text_fields, crawl.page_jsonld_category, crawl.page_diet_flags, crawl.page_ratings],
+@runs(
+    crawl.extract_recipes, crawl.page_text_fields, crawl.page_jsonld_category, crawl.page_diet_flags, crawl.page_ratings
 )
-def test_page_values_equal_those_read_from_a_tree(spark, tables, job):
-    result = job(spark, tables.folder)
-    assert_same_rows(result, pick(good_pages(tables), *result.columns))
+def test_page_values_equal_those_read_from_a_tree(tables, outcome):
+    assert_same_rows(outcome.rows, pick(good_pages(tables), *outcome.columns))
 
 
 @settings(max_examples=500, deadline=None)
@@ -55,33 +53,38 @@ def test_hostile_markup_takes_linear_time(scrap):
     assert PageReader([Field("text", Selector("dd"))]).read("<dd>x</dd>" + scrap * 200_000) == ["x"]
 
 
-def test_ingredient_items(spark, tables):
+@runs(crawl.page_ingredient_items)
+def test_ingredient_items(tables, outcome):
     expected = [(page["page_id"], *item) for page in good_pages(tables) for item in enumerate(page["items"], 1)]
-    assert_same_rows(crawl.page_ingredient_items(spark, tables.folder), expected)
+    assert_same_rows(outcome.rows, expected)
 
 
-def test_general_pages(spark, tables):
+@runs(crawl.select_from_pages)
+def test_general_pages(tables, outcome):
     expected = []
     for row in tables.rows("pages"):
         page = parse_html(row["html"])
-        items, links = ([e for e in page.find(tag) if any(a.tag == "nav" for a in e.ancestors())] for tag in ("li", "a"))
+        items, links = ([e for e in page.find(tag) if e.is_inside("nav")] for tag in ("li", "a"))
         texts = first_text(page.find("h1")), first_text(page.find("div", "ad"))
         joined = ", ".join(item.text() for item in items) if items else None
-        expected.append((row["page_id"], *texts, joined, len(items), links[0].attributes.get("href") if links else None))
-    assert_same_rows(crawl.select_from_pages(spark, tables.folder), expected)
+        link = links[0].attributes.get("href") if links else None
+        expected.append((row["page_id"], *texts, joined, len(items), link))
+    assert_same_rows(outcome.rows, expected)
 
 
-def test_field_coverage(spark, tables):
+@runs(crawl.extraction_field_coverage)
+def test_field_coverage(tables, outcome):
     counts = defaultdict(Counter)
     for page in good_pages(tables):
         host = re.split("[/?#]", page["url"].partition("://")[2])[0].lower()
         found = [f"n_{name}" for name in RECORD_FIELDS if page[name] not in (None, "")]
         counts[host, page["fetched_at"].date()].update(["n_pages", *found])
-    result = crawl.extraction_field_coverage(spark, tables.folder)
-    assert_same_rows(result, [(*key, *(found[name] for name in result.columns[2:])) for key, found in counts.items()])
+    expected = [(*key, *(found[name] for name in outcome.columns[2:])) for key, found in counts.items()]
+    assert_same_rows(outcome.rows, expected)
 
 
-def test_rating_changes(spark, tables):
+@runs(crawl.page_rating_changes)
+def test_rating_changes(tables, outcome):
     expected, last = [], {}
     for page in good_pages(tables):
         now, before = (page["stars"], page["rating_count"]), last.get(page["url"])
@@ -89,22 +92,36 @@ def test_rating_changes(spark, tables):
             change = (before[0], now[1] - before[1]) if before else (None, None)
             expected.append((page["page_id"], page["url"], page["fetched_at"], *now, *change))
             last[page["url"]] = now
-    assert_same_rows(crawl.page_rating_changes(spark, tables.folder), expected)
+    assert_same_rows(outcome.rows, expected)
 
 
-def test_scraped_pages_as_recipes(spark, tables):
+def _scraped_recipes(tables):
     first_ids, expected = {}, []
     for page in sorted(good_pages(tables), key=lambda page: page["page_id"]):
         first_ids.setdefault(page["url"], page["page_id"])
     for url, page in _latest_by_url(tables).items():
-        hours, minutes = (re.findall(f"([0-9]+) *{unit}", (page["total_time"] or "").lower()) for unit in ("hour", "min"))
+        time = (page["total_time"] or "").lower()
+        hours, minutes = (re.findall(f"([0-9]+) *{unit}", time) for unit in ("hour", "min"))
         total = int([*hours, 0][0]) * 60 + int([*minutes, 0][0])
         (values,) = pick([page], "title", "ingredients", "category", "cuisine", "stars", "rating_count")
         expected.append((first_ids[url], url, *values, total if (hours or minutes) and total < 2**63 else None))
-    assert_same_rows(crawl.scraped_to_recipes(spark, tables.folder), expected)
+    return expected
 
 
-def test_top_rated_by_diet(spark, tables):
+@runs(crawl.scraped_to_recipes)
+def test_scraped_pages_as_recipes(tables, outcome):
+    assert_same_rows(outcome.rows, _scraped_recipes(tables))
+
+
+@runs(reports.scraped_recommendations)
+def test_recommendations_from_scraped_pages(tables, outcome):
+    recipes = [dict(zip(("id", "url", *FIELDS), recipe)) for recipe in _scraped_recipes(tables)]
+    hits = Catalogue.hybrid(recipes, stop_words(tables)).lists(tables.rows("user_likes"))
+    assert_same_rows(outcome.rows, pick(hits, "user_id", "rank", "id", "title", "url", "score"))
+
+
+@runs(crawl.top_rated_by_diet)
+def test_top_rated_by_diet(tables, outcome):
     pages = defaultdict(lambda: defaultdict(list))
     for page in _latest_by_url(tables).values():
         if page["title"] and page["stars"] and (page["rating_count"] or 0) >= 5:
@@ -115,10 +132,11 @@ def test_top_rated_by_diet(spark, tables):
         totals = [(t, fmean(p["stars"] for p in ps), sum(p["rating_count"] for p in ps)) for t, ps in titles.items()]
         totals.sort(key=lambda total: (-round(total[1], 9), -total[2], total[0]))
         expected += [(tag, rank, *total) for rank, total in enumerate(totals[:10], 1)]
-    assert_same_rows(crawl.top_rated_by_diet(spark, tables.folder), expected)
+    assert_same_rows(outcome.rows, expected)
 
 
-def test_scraped_export(spark, tables):
+@runs(crawl.scrape_recipes_to_csv)
+def test_scraped_export(tables, outcome):
     def text(page, name):
         value = None if name == "cuisine" else page[name]
         if value is None:
@@ -128,7 +146,7 @@ def test_scraped_export(spark, tables):
     latest = _latest_by_url(tables)
     pages = [latest[row["url"]] for row in tables.rows("crawl_urls") if row["url"] in latest]
     expected = [[text(page, name) for name in (*RECORD_FIELDS, "url")] for page in pages]
-    assert_same_rows(crawl.scrape_recipes_to_csv(spark, tables.folder), expected)
+    assert_same_rows(outcome.rows, expected)
 
 
 def test_export_text_of_a_page_with_nothing_but_a_cuisine(spark):

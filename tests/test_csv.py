@@ -7,21 +7,22 @@ from tastemill.sources.csv_files import export_csv, read_csv
 from tastemill.sources.storage import StoredTable, load
 from tests.awkward import BOM, NBSP, at
 from tests.brute_force import FIELDS, MISSING, NUMBER, csv_fields, csv_value, delivered_recipes, split_csv
-from tests.support import assert_same_rows, write_tables
+from tests.support import assert_same_rows, runs, write_tables
 
 
 def _files(tables):
     return [(file["file_id"], *split_csv(file["csv_text"])) for file in tables.rows("recipe_files")]
 
 
-def test_ingest_types_numbers_and_quarantines(spark, tables, tmp_path):
-    assert_same_rows(catalogue.recipe_csv_ingest(spark, tables.folder, str(tmp_path)), delivered_recipes(tables))
+@runs(catalogue.recipe_csv_ingest)
+def test_ingest_types_numbers_and_quarantines(tables, outcome):
+    assert_same_rows(outcome.rows, delivered_recipes(tables))
     rejected = [
         (file_id, f"{len(record)} fields where the header has {len(header)}")
         for file_id, header, _, records in _files(tables)
         for record in records
     ]
-    assert_same_rows(load(spark, str(tmp_path), "quarantine").select("file_id", "reason"), rejected)
+    assert_same_rows(outcome.stored("quarantine").select("file_id", "reason"), rejected)
 
 
 def test_rerun_of_ingest_adds_nothing_and_broken_quoting_stays_in_its_file(spark, tmp_path):
@@ -34,7 +35,8 @@ def test_rerun_of_ingest_adds_nothing_and_broken_quoting_stays_in_its_file(spark
     assert_same_rows(load(spark, output, "quarantine").select("file_id", "record"), [(1, '"never closed,x,y')])
 
 
-def test_audit(spark, tables):
+@runs(catalogue.recipe_file_audit)
+def test_audit(tables, outcome):
     expected = []
     for file_id, header, accepted, rejected in _files(tables):
         records = [csv_fields(header, record).items() for record in accepted]
@@ -42,10 +44,11 @@ def test_audit(spark, tables):
         complete = sum(all(csv_value(*field) is not None for field in record) for record in records)
         of_header = len(header), bool({"", "Unnamed: 0"} & set(header)), len(set(FIELDS) - set(header))
         expected.append((file_id, *of_header, len(accepted + rejected), len(rejected), bad, complete))
-    assert_same_rows(catalogue.recipe_file_audit(spark, tables.folder), expected)
+    assert_same_rows(outcome.rows, expected)
 
 
-def test_schema_inference(spark, tables):
+@runs(catalogue.recipe_csv_infer_schema)
+def test_schema_inference(tables, outcome):
     def kind(values):
         if all(re.fullmatch(" *[+-]?[0-9]+ *", value) and -(2**63) <= int(value) < 2**63 for value in values):
             return "bigint" if values else "empty"
@@ -56,7 +59,7 @@ def test_schema_inference(spark, tables):
         for number, name in enumerate(header):
             values = [record[number] for record in accepted if record[number] not in MISSING]
             expected.append((file_id, number, name or f"Unnamed: {number}", kind(values), len(values)))
-    assert_same_rows(catalogue.recipe_csv_infer_schema(spark, tables.folder), expected)
+    assert_same_rows(outcome.rows, expected)
 
 
 def test_export_survives_a_trip_through_spark_and_through_another_reader(spark, tmp_path):

@@ -1,6 +1,7 @@
 import math
 import random
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,8 +55,8 @@ def test_plain_decimal_is_the_shortest_text_that_reads_back(spark):
 
 
 def test_stripping_punctuation_is_optional(spark):
-    stripped = _apply(spark, lambda c: text.clean_ingredients(c, strip_punctuation=True), "string", ["Sun-dried (2), É"])
-    assert stripped == ["sundried 2, é"]
+    stripping = partial(text.clean_ingredients, strip_punctuation=True)
+    assert _apply(spark, stripping, "string", ["Sun-dried (2), É"]) == ["sundried 2, é"]
 
 
 def test_category_statuses(spark):

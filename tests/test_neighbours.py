@@ -5,11 +5,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tastemill.kernels.cells import least_cost
 from tastemill.kernels.nearest import COSINE, EUCLIDEAN
 from tastemill.kernels.sparse import SparseRows
 from tastemill.operators.blockwise import TILE_SETTING
-from tastemill.operators.features import BLOCKS, HybridSpace, without_block
+from tastemill.operators.features import HybridSpace
 from tastemill.operators.neighbours import nearest
+from tastemill.operators.vectors import BLOCKS, without_block
 from tastemill.plans.inputs import hybrid_catalogue, stop_words
 from tastemill.sources.storage import checkpoint
 from tastemill.sources.tables import literal_table
@@ -59,6 +61,26 @@ def test_sparse_products_equal_dense_ones(n_left, n_right, seed):
     assert np.allclose(squared_distances, ((left[mine] - right[theirs]) ** 2).sum(axis=1))
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.integers(0, 2), st.integers(1, 6), st.integers(0, 2**32))
+def test_no_vector_of_a_cell_beats_the_cells_bound(n_tags, n_items, seed):
+    generator = np.random.default_rng(seed)
+
+    def draw(size):
+        tags = generator.integers(-1, 3, (size, n_tags))
+        text = generator.random((size, 2)) * generator.integers(2, size=(size, 1))
+        numerics = generator.standard_cauchy((size, 2)) * generator.integers(2, size=(size, 1))
+        vectors = np.hstack([np.eye(4)[tags][..., :3].reshape(size, -1), text, numerics])
+        return vectors, np.hstack([tags, tags >= 0, np.linalg.norm(text, axis=1, keepdims=True), numerics])
+
+    (queries, outlines), (items, cell) = draw(50), draw(n_items)
+    lengths = np.outer(np.linalg.norm(queries, axis=1), np.linalg.norm(items, axis=1)).clip(1e-300)
+    costs = {COSINE: -queries @ items.T / lengths, EUCLIDEAN: ((queries[:, None] - items) ** 2).sum(axis=2)}
+    for metric, cost in costs.items():
+        bound = least_cost(outlines, cell.min(axis=0), cell.max(axis=0), n_tags, metric)
+        assert (bound <= cost.min(axis=1) + 1e-9 * (1 + np.abs(bound))).all()
+
+
 def test_the_metrics_can_disagree_and_a_zero_vector_is_similar_to_nothing(spark):
     items = _points(spark, {1: [10.0, 0.0], 2: [1.0, 1.5], 3: [0.0, 0.0]})
     hits = nearest(_points(spark, {0: [1.0, 0.0]}), items, metrics=_METRICS).orderBy("metric", "rank").collect()

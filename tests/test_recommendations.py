@@ -1,15 +1,15 @@
 import math
+from collections import defaultdict
 from itertools import combinations, permutations
 from statistics import fmean
 
 import pytest
 
 from tastemill.plans import evaluation, recommendations
-from tastemill.sources.storage import load
 from tests import brute_force
 from tests.awkward import SIX_RECIPES
 from tests.brute_force import Catalogue, hybrid_catalogue, list_metrics, pick, sets_by_user, stop_words
-from tests.support import assert_same_rows, rows_of, write_tables
+from tests.support import assert_same_rows, runs, write_tables
 
 
 def test_lists_of_a_catalogue_small_enough_to_work_out_by_hand(spark, tmp_path):
@@ -22,40 +22,44 @@ def test_lists_of_a_catalogue_small_enough_to_work_out_by_hand(spark, tmp_path):
     assert_same_rows(hybrid, cosine + distance, 1e-6)
 
 
-def test_cosine_lists(spark, tables):
+@runs(recommendations.recommend_cosine)
+def test_cosine_lists(tables, outcome):
     hits = hybrid_catalogue(tables).lists(tables.rows("test_users"))
     expected = pick(hits, "user_id", "rank", "id", "title", "category", "cuisine", "rating_avg", "score")
-    assert_same_rows(recommendations.recommend_cosine(spark, tables.folder), expected)
+    assert_same_rows(outcome.rows, expected)
 
 
-def test_nearest_neighbour_lists(spark, tables):
+@runs(recommendations.recommend_knn)
+def test_nearest_neighbour_lists(tables, outcome):
     hits = hybrid_catalogue(tables).lists_by_method(tables.rows("test_users"))["knn"]
     expected = pick(hits, "user_id", "rank", "id", "title", "score")
-    assert_same_rows(recommendations.recommend_knn(spark, tables.folder), expected)
+    assert_same_rows(outcome.rows, expected)
 
 
-def test_tasty_only_lists_are_filtered_before_ranking(spark, tables):
+@runs(recommendations.recommend_tasty_only)
+def test_tasty_only_lists_are_filtered_before_ranking(tables, outcome):
     def is_tasty(recipe):
         return recipe["rating_val"] >= 5 and recipe["rating_avg"] > 4.2
 
     hits = hybrid_catalogue(tables).lists(tables.rows("test_users"), among=is_tasty)
     expected = pick(hits, "user_id", "rank", "id", "title", "rating_avg", "rating_val", "score")
-    assert_same_rows(recommendations.recommend_tasty_only(spark, tables.folder), expected)
+    assert_same_rows(outcome.rows, expected)
 
 
-def test_lists_of_all_users_and_the_unmatched(spark, tables, tmp_path):
+@runs(recommendations.recommend_for_users)
+def test_lists_of_all_users_and_the_unmatched(tables, outcome):
     catalogue, users = hybrid_catalogue(tables), tables.rows("user_likes")
     hits = [hit | {"method": method} for method, hits in catalogue.lists_by_method(users).items() for hit in hits]
-    result = recommendations.recommend_for_users(spark, tables.folder, str(tmp_path))
-    assert_same_rows(result, pick(hits, *result.columns))
+    assert_same_rows(outcome.rows, pick(hits, *outcome.columns))
     unmatched = [user for user in users if catalogue.seed(user["liked_title"]) is None]
-    assert_same_rows(load(spark, str(tmp_path), "unmatched_users"), pick(unmatched, "user_id"))
+    assert_same_rows(outcome.stored("unmatched_users"), pick(unmatched, "user_id"))
 
 
-def test_approximate_lists_have_true_distances_and_high_recall(spark, tables):
+@runs(recommendations.approx_knn_for_users)
+def test_approximate_lists_have_true_distances_and_high_recall(tables, outcome):
     catalogue = hybrid_catalogue(tables)
     exact = catalogue.lists(tables.rows("user_likes"), metric="euclidean")
-    found = rows_of(recommendations.approx_knn_for_users(spark, tables.folder))
+    found = outcome.rows
     assert_same_rows(pick(found, "user_id", "rank", "seed_id"), pick(exact, "user_id", "rank", "seed_id"))
     radius = {hit["seed_id"]: hit["score"] for hit in exact}
     distances = {seed: catalogue.scores(seed, "euclidean") for seed in radius}
@@ -64,19 +68,21 @@ def test_approximate_lists_have_true_distances_and_high_recall(spark, tables):
     assert sum(distance <= radius[seed] + 1e-6 for seed, _, distance in pairs) >= 0.9 * len(pairs)
 
 
-def test_approximate_neighbour_table_has_high_recall(spark, tables):
+@runs(recommendations.approx_recipe_neighbours)
+def test_approximate_neighbour_table_has_high_recall(tables, outcome):
     catalogue = hybrid_catalogue(tables)
     exact = [hit for recipe_id in catalogue.row_of for hit in catalogue.best(recipe_id)]
-    found = rows_of(recommendations.approx_recipe_neighbours(spark, tables.folder))
+    found = outcome.rows
     assert_same_rows(pick(found, "id", "rank"), pick(exact, "seed_id", "rank"))
     least = {hit["seed_id"]: hit["score"] for hit in exact}
     assert sum(row["similarity"] >= least[row["id"]] - 1e-9 for row in found) >= 0.9 * len(found)
 
 
-def test_diversified_lists_cover_more_at_a_bounded_loss(spark, tables):
+@runs(recommendations.recommend_diversified)
+def test_diversified_lists_cover_more_at_a_bounded_loss(tables, outcome):
     catalogue = hybrid_catalogue(tables)
     plain = catalogue.lists(tables.rows("user_likes"))
-    varied = rows_of(recommendations.recommend_diversified(spark, tables.folder))
+    varied = outcome.rows
     assert_same_rows(pick(varied, "user_id", "rank", "seed_id"), pick(plain, "user_id", "rank", "seed_id"))
     assert len(set(pick(varied, "user_id", "id"))) == len(varied)
     best = {(hit["user_id"], hit["rank"]): hit["score"] for hit in plain}
@@ -88,7 +94,8 @@ def test_diversified_lists_cover_more_at_a_bounded_loss(spark, tables):
         assert fmean(losses) < 0.02
 
 
-def test_refresh_reports_changes_and_leaves_only_the_new_lists(spark, tables, tmp_path):
+@runs(recommendations.recommendations_refresh)
+def test_refresh_reports_changes_and_leaves_only_the_new_lists(tables, outcome):
     revised = Catalogue.hybrid(brute_force.revised_recipes(tables), stop_words(tables))
     old, new = (
         {(hit["user_id"], hit["id"]): hit["rank"] for hit in catalogue.lists(tables.rows("test_users"))}
@@ -101,25 +108,48 @@ def test_refresh_reports_changes_and_leaves_only_the_new_lists(spark, tables, tm
         return "dropped" if key in old else "added"
 
     expected = [(*key, old.get(key), new.get(key), change(key)) for key in old | new]
-    assert_same_rows(recommendations.recommendations_refresh(spark, tables.folder, str(tmp_path)), expected)
-    assert_same_rows(load(spark, str(tmp_path), "cosine_lists").select("user_id", "id"), list(new))
+    assert_same_rows(outcome.rows, expected)
+    assert_same_rows(outcome.stored("cosine_lists").select("user_id", "id"), list(new))
 
 
-def test_metrics_equal_those_from_comparing_all_pairs(spark, tables):
+@runs(evaluation.evaluate_recommenders)
+def test_metrics_equal_those_from_comparing_all_pairs(tables, outcome):
     expected = brute_force.evaluation(hybrid_catalogue(tables), tables.rows("user_likes"))
-    assert_same_rows(evaluation.evaluate_recommenders(spark, tables.folder), expected)
+    assert_same_rows(outcome.rows, expected)
 
 
-def test_user_pair_similarity(spark, tables):
+@runs(evaluation.recommended_titles)
+def test_recommended_titles(tables, outcome):
+    entries = defaultdict(list)
+    for method, hits in hybrid_catalogue(tables).lists_by_method(tables.rows("user_likes")).items():
+        for hit in hits:
+            entries[method, hit["title"]].append(hit)
+    expected = [(*key, len(sets_by_user(hits)), min(hit["rank"] for hit in hits)) for key, hits in entries.items()]
+    assert_same_rows(outcome.rows, expected)
+
+
+@runs(evaluation.recommendation_explanations)
+def test_similarity_is_split_by_block(tables, outcome):
+    catalogue, expected = hybrid_catalogue(tables), []
+    for hit in pick(catalogue.lists(tables.rows("test_users")), "user_id", "rank", "seed_id", "id", "score"):
+        a, b = (catalogue.row_of[recipe_id] for recipe_id in hit[2:4])
+        lengths = math.hypot(*catalogue.matrix[a]) * math.hypot(*catalogue.matrix[b])
+        expected.append((*hit, *(block[a] @ block[b] / lengths for block in catalogue.blocks.values())))
+    assert_same_rows(outcome.rows, expected)
+
+
+@runs(evaluation.user_pair_similarity)
+def test_user_pair_similarity(tables, outcome):
     expected = [
         (method, user_a, user_b, len(a & b), len(a & b) / math.sqrt(len(a) * len(b)))
         for method, hits in hybrid_catalogue(tables).lists_by_method(tables.rows("test_users")).items()
         for (user_a, a), (user_b, b) in permutations(sets_by_user(hits).items(), 2)
     ]
-    assert_same_rows(evaluation.user_pair_similarity(spark, tables.folder), expected)
+    assert_same_rows(outcome.rows, expected)
 
 
-def test_agreement_between_recommenders(spark, tables):
+@runs(evaluation.recommender_agreement)
+def test_agreement_between_recommenders(tables, outcome):
     users = tables.rows("test_users")
     by_words = Catalogue.word_counts(tables.rows("recipes"), stop_words(tables)).lists(users)
     lists = {"bow": by_words} | hybrid_catalogue(tables).lists_by_method(users)
@@ -128,20 +158,22 @@ def test_agreement_between_recommenders(spark, tables):
         for (user,) in pick(users, "user_id"):
             a, b = (sets_by_user(lists[method], "id").get(user, set()) for method in methods)
             expected.append((user, *methods, len(a), len(b), len(a & b), len(a & b) / len(a | b) if a | b else None))
-    assert_same_rows(evaluation.recommender_agreement(spark, tables.folder), expected)
+    assert_same_rows(outcome.rows, expected)
 
 
-def test_leaving_out_feature_blocks(spark, tables):
+@runs(evaluation.feature_block_ablation)
+def test_leaving_out_feature_blocks(tables, outcome):
     catalogue, users = hybrid_catalogue(tables), tables.rows("test_users")
     full, expected = set(pick(catalogue.lists(users), "user_id", "id")), []
     for block in ("none", "ingr", "cat", "cuisine", "num"):
         hits = catalogue.without(block).lists(users)
         kept = len(full & set(pick(hits, "user_id", "id")))
         expected.append((block, kept, *list_metrics(hits, len(catalogue.recipes))[2:]))
-    assert_same_rows(evaluation.feature_block_ablation(spark, tables.folder), expected)
+    assert_same_rows(outcome.rows, expected)
 
 
-def test_reach(spark, tables):
+@runs(evaluation.recommendation_reach)
+def test_reach(tables, outcome):
     catalogue = hybrid_catalogue(tables)
     starts = {catalogue.seed(user["liked_title"]) for user in tables.rows("test_users")} - {None}
     reached, queue = {start: (0, start) for start in starts}, sorted(starts)
@@ -151,4 +183,4 @@ def test_reach(spark, tables):
                 reached[hit["id"]] = reached[recipe_id][0] + 1, reached[recipe_id][1]
                 queue.append(hit["id"])
     expected = [(recipe_id, *reached.get(recipe_id, (None, None))) for recipe_id in catalogue.row_of]
-    assert_same_rows(evaluation.recommendation_reach(spark, tables.folder), expected)
+    assert_same_rows(outcome.rows, expected)

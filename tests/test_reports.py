@@ -11,7 +11,7 @@ from tastemill.plans.catalogue_run import STAGES, CatalogueRun
 from tastemill.plans.registry import JOBS
 from tastemill.sources.storage import load
 from tests.brute_force import Catalogue, delivered_recipes, evaluation, having, pick, stop_words
-from tests.support import assert_same_rows, rows_of, write_tables
+from tests.support import assert_same_rows, rows_of, runs, write_tables
 from tests.test_statistics import assert_plausible_interval
 
 
@@ -20,8 +20,9 @@ def _as_tables(tables, folder):
     return write_tables(folder / "delivered", recipes=[recipe.values() for recipe in delivered_recipes(tables)])
 
 
-def test_rating_report(spark, tables, tmp_path):
-    (row,) = rows_of(reports.rating_report(spark, tables.folder, str(tmp_path)))
+@runs(reports.rating_report)
+def test_rating_report(tables, outcome, tmp_path):
+    (row,) = outcome.rows
     recipes, delivered = having(delivered_recipes(tables)), _as_tables(tables, tmp_path)
     values, titles = [recipe["rating_avg"] for recipe in recipes], Counter(recipe["title"] for recipe in recipes)
     assert (row["n_recipes"], row["n_significant"]) == (len(recipes), sum(r["rating_val"] >= 5 for r in recipes))
@@ -31,38 +32,43 @@ def test_rating_report(spark, tables, tmp_path):
     assert row["most_popular"] == min(titles, key=lambda title: (-titles[title], title))
     assert (1, row["top_title"]) in pick(delivered.sql(ratings_sql.TOP_RATED), "rank", "title")
     for name in ("top_rated", "log_rating_histogram", "log_rating_density", "title_rating_scatter"):
-        assert_same_rows(load(spark, str(tmp_path), name), delivered.sql(getattr(ratings_sql, name.upper())))
+        assert_same_rows(outcome.stored(name), delivered.sql(getattr(ratings_sql, name.upper())))
 
 
-def test_rating_spread_report(spark, tables, tmp_path):
-    delivered, output = _as_tables(tables, tmp_path), str(tmp_path)
-    assert_same_rows(reports.rating_spread_report(spark, tables.folder, output), delivered.sql(ratings_sql.RATING_BOX_STATS))
-    assert_same_rows(load(spark, output, "scatter_points"), delivered.sql(ratings_sql.RATING_SCATTER_POINTS))
+@runs(reports.rating_spread_report)
+def test_rating_spread_report(tables, outcome, tmp_path):
+    delivered = _as_tables(tables, tmp_path)
+    assert_same_rows(outcome.rows, delivered.sql(ratings_sql.RATING_BOX_STATS))
+    assert_same_rows(outcome.stored("scatter_points"), delivered.sql(ratings_sql.RATING_SCATTER_POINTS))
     rated = having(delivered_recipes(tables), ("rating_avg", "rating_val"))
-    assert load(spark, output, "row_counts").first()[1:3] == (len(delivered_recipes(tables)), len(rated))
+    assert outcome.stored("row_counts").first()[1:3] == (len(delivered_recipes(tables)), len(rated))
 
 
-def test_similar_recipes_report(spark, tables, tmp_path):
+@runs(reports.similar_recipes_report)
+def test_similar_recipes_report(tables, outcome):
     catalogue, users = Catalogue.word_counts(delivered_recipes(tables), stop_words(tables)), tables.rows("test_users")
     hits = [hit | {"title": hit["title"][:40] + "..." * (len(hit["title"]) > 40)} for hit in catalogue.lists(users)]
     missed = [user for user in users if catalogue.seed(user["liked_title"]) is None]
-    expected = pick(hits, "user_id", "rank", "id", "title", "score") + [(u["user_id"], 0, None, None, None) for u in missed]
-    assert_same_rows(reports.similar_recipes_report(spark, tables.folder, str(tmp_path)), expected)
-    assert_same_rows(load(spark, str(tmp_path), "titles_not_found"), missed)
+    expected = pick(hits, "user_id", "rank", "id", "title", "score")
+    expected += [(user["user_id"], 0, None, None, None) for user in missed]
+    assert_same_rows(outcome.rows, expected)
+    assert_same_rows(outcome.stored("titles_not_found"), missed)
 
 
-def test_hybrid_recommender_report(spark, tables):
+@runs(reports.hybrid_recommender_report)
+def test_hybrid_recommender_report(tables, outcome):
     expected = evaluation(Catalogue.hybrid(delivered_recipes(tables), stop_words(tables)), tables.rows("test_users"))
-    assert_same_rows(reports.hybrid_recommender_report(spark, tables.folder), expected)
+    assert_same_rows(outcome.rows, expected)
 
 
-def test_predictor_with_the_rating_among_its_features(spark, tables, tmp_path):
-    rows = rows_of(reports.tasty_predictor(spark, tables.folder, str(tmp_path)))
+@runs(reports.tasty_predictor)
+def test_predictor_with_the_rating_among_its_features(tables, outcome):
+    rows = outcome.rows
     reliable = [recipe for recipe in having(delivered_recipes(tables)) if recipe["rating_val"] >= 5]
     assert_same_rows(pick(rows, "id", "is_tasty"), [(r["id"], int(r["rating_avg"] > 4.2)) for r in reliable])
     correct = [row["predicted"] == row["is_tasty"] for row in rows if row["split"] == "test"]
     assert len(correct) == math.ceil(len(rows) / 5)
-    assert load(spark, str(tmp_path), "test_accuracy").first().accuracy == pytest.approx(np.mean(correct))
+    assert outcome.stored("test_accuracy").first().accuracy == pytest.approx(np.mean(correct))
     assert len(rows) < 1000 or np.mean(correct) >= 0.82
 
 
@@ -82,6 +88,7 @@ def test_a_stopped_build_resumes_to_the_tables_of_the_single_jobs(spark, table_s
 def test_a_build_checks_its_input_before_writing(spark, tmp_path):
     data, output = write_tables(tmp_path / "in"), tmp_path / "out"
     pq.write_table(pa.table({"id": ["1"], "title": ["Pie"]}), f"{data.folder}/recipes.parquet")
-    with pytest.raises(ValueError, match="id should be bigint but is string; ingredients should be string but is absent"):
+    problems = "id should be bigint but is string; ingredients should be string but is absent"
+    with pytest.raises(ValueError, match=problems):
         reports.catalogue_build(spark, data.folder, str(output))
     assert not output.exists()

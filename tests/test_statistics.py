@@ -16,11 +16,12 @@ from tastemill.sources.storage import load
 from tastemill.sources.tables import literal_table
 from tests.awkward import SIX_RECIPES
 from tests.brute_force import having
-from tests.support import assert_same_rows, rows_of, write_tables
+from tests.support import assert_same_rows, rows_of, runs, write_tables
 
 
 def _rated(spark, pairs):
-    return literal_table(spark, "id bigint, rating_val bigint, rating_avg double", [(n, *p) for n, p in enumerate(pairs)])
+    rows = [(recipe_id, *pair) for recipe_id, pair in enumerate(pairs)]
+    return literal_table(spark, "id bigint, rating_val bigint, rating_avg double", rows)
 
 
 def assert_plausible_interval(row, values, sample_size):
@@ -37,7 +38,8 @@ def test_figures_of_a_table_small_enough_to_work_out_by_hand(spark, tmp_path):
     data = write_tables(tmp_path / "in", recipes=SIX_RECIPES).folder
     best = [(1, "Lentil soup ", 4.2, 5), (2, "Tomato pasta", 4.0, 101), (3, "Lentil stew", 4.0, 16)]
     assert_same_rows(ratings.top_rated(spark, data), best)
-    assert_same_rows(ratings.most_popular_title(spark, data), [("rows", "Lentil stew", 2), ("votes", "Tomato pasta", 101)])
+    popular = [("rows", "Lentil stew", 2), ("votes", "Tomato pasta", 101)]
+    assert_same_rows(ratings.most_popular_title(spark, data), popular)
     by_votes = title_points(complete_recipes(spark, data), measure="votes", max_mean=4.1)
     assert_same_rows(by_votes, [("Lentil stew", 4.0, 16, True), ("Tomato pasta", 4.0, 101, True)])
     catalogue.clean_recipes(spark, data, str(tmp_path))
@@ -68,9 +70,10 @@ def test_a_constant_side_has_no_correlation(spark):
     assert_same_rows(count_correlations(_rated(spark, [(n, 0.1) for n in (1, 2, 3)])), [(3, None, None, None)])
 
 
-def test_sketched_quantiles_are_close_in_rank(spark, tables):
+@runs(ratings.approx_recipe_quantiles)
+def test_sketched_quantiles_are_close_in_rank(tables, outcome):
     recipes = having(tables.rows("recipes"))
-    rows = rows_of(ratings.approx_recipe_quantiles(spark, tables.folder))
+    rows = outcome.rows
     assert len(rows) == 15 * len({recipe["category"] for recipe in recipes})
     for row in rows:
         values = sorted(recipe[row["column_name"]] for recipe in recipes if recipe["category"] == row["category"])
@@ -80,9 +83,10 @@ def test_sketched_quantiles_are_close_in_rank(spark, tables):
         assert first - slack <= len(values) * row["permille"] / 1000 <= last + slack
 
 
-def test_resamples_have_the_right_size_mean_and_spread(spark, tables):
+@runs(ratings.bootstrap_means)
+def test_resamples_have_the_right_size_mean_and_spread(tables, outcome):
     rating = {recipe["id"]: recipe["rating_avg"] for recipe in having(tables.rows("recipes"))}
-    rows = rows_of(ratings.bootstrap_means(spark, tables.folder))
+    rows = outcome.rows
     size = min(100, len(rating))
     assert sorted(row["replicate"] for row in rows) == list(range(1, 1001))
     for row in rows:
@@ -123,14 +127,15 @@ def test_draws_ignore_the_layout_and_equal_values_give_exact_bounds(spark):
     assert_same_rows(constant, [(7, 7, 0.1, 0.1, 0.1)], tolerance=0)
 
 
-def test_estimated_coverage_is_close(spark, tables):
+@runs(evaluation.approx_list_coverage)
+def test_estimated_coverage_is_close(tables, outcome):
     seen = defaultdict(lambda: (set(), set()))
     for entry in tables.rows("shown_lists"):
         for period in (str(entry["shown_at"].date()), "all") if entry["title"] is not None else ():
             titles, users = seen[entry["recommender"], period]
             titles.add(entry["title"])
             users.add(entry["user_id"])
-    rows = rows_of(evaluation.approx_list_coverage(spark, tables.folder))
+    rows = outcome.rows
     assert len(rows) == len(seen)
     for row in rows:
         exact = tuple(map(len, seen[row["recommender"], row["period"]]))
@@ -147,7 +152,7 @@ def test_personalization_is_exact_at_its_extremes(spark):
     assert [metrics[name].personalization for name in ("alike", "apart", "single", "unused")] == [0, 1, 1, 1]
 
 
-def test_pairs_are_listed_for_panels_only(spark):
-    crowd = spark.range(5000).selectExpr("'knn' AS method", "string(id) AS user_id", "'Pie' AS title")
-    with pytest.raises(ValueError, match="user_similarity"):
-        list_metrics.panel_similarity(crowd, "method")
+def test_a_panel_of_several_tiles_has_every_pair_once(spark):
+    panel = spark.range(1200).selectExpr("'knn' AS method", "string(id) AS user_id", "string(id % 2) AS title")
+    pairs = list_metrics.panel_similarity(panel, "method").groupBy("n_shared").count()
+    assert_same_rows(pairs, [(0, 1200 * 600), (1, 1200 * 599)])

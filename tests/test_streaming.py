@@ -14,7 +14,7 @@ from tastemill.streaming.crawl import FetchOutcomes
 from tastemill.streaming.jobs import arrival_batches
 from tastemill.streaming.serving import ListMetrics, RequestAnswers
 from tests.brute_force import delivered_recipes, good_pages, having, pick, split_csv
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of, runs
 
 _JOBS = {
     "STREAM_FETCH_OUTCOMES": lambda spark, data, out: FetchOutcomes(spark, out),
@@ -33,19 +33,21 @@ def latest_records(tables):
     return pick(latest.values(), "url", "page_id", "fetched_at", "first_fetched_at", *RECORD_FIELDS)
 
 
-def test_every_fetch_lands_once_among_the_records_or_the_failures(spark, tables, tmp_path):
-    records = streams.stream_extract_recipes(spark, tables.folder, str(tmp_path))
+@runs(streams.stream_extract_recipes)
+def test_every_fetch_lands_once_among_the_records_or_the_failures(spark, tables, outcome):
     pages = [page | {"fetch_day": page["fetched_at"].date()} for page in good_pages(tables)]
-    assert_same_rows(records, pick(pages, *records.columns))
-    failures = StoredTable(spark, f"{tmp_path}/failures").read_all()
-    assert_same_rows(records.select("page_id").union(failures.select("page_id")), pick(tables.rows("recipe_pages"), "page_id"))
+    assert_same_rows(outcome.rows, pick(pages, *outcome.columns))
+    failures = StoredTable(spark, f"{outcome.folder}/failures").read_all()
+    assert_same_rows(pick(outcome.rows + rows_of(failures), "page_id"), pick(tables.rows("recipe_pages"), "page_id"))
 
 
-def test_the_scraped_catalogue_holds_each_urls_latest_record(spark, tables):
-    assert_same_rows(streams.stream_scraped_catalogue(spark, tables.folder), latest_records(tables))
+@runs(streams.stream_scraped_catalogue)
+def test_the_scraped_catalogue_holds_each_urls_latest_record(tables, outcome):
+    assert_same_rows(outcome.rows, latest_records(tables))
 
 
-def test_statistics_of_a_watched_csv_folder(spark, tables, tmp_path):
+@runs(streams.stream_csv_rating_stats)
+def test_statistics_of_a_watched_csv_folder(spark, tables, outcome):
     by_category, expected = defaultdict(list), []
     for recipe in having(delivered_recipes(tables)):
         by_category[recipe["category"]].append(recipe)
@@ -53,9 +55,9 @@ def test_statistics_of_a_watched_csv_folder(spark, tables, tmp_path):
         values = [recipe["rating_avg"] for recipe in recipes]
         moments = fmean(values), stdev(values) if len(values) > 1 else None, min(values), max(values)
         expected.append((category, len(values), sum(recipe["rating_val"] >= 5 for recipe in recipes), *moments))
-    assert_same_rows(streams.stream_csv_rating_stats(spark, tables.folder, str(tmp_path)), expected)
+    assert_same_rows(outcome.rows, expected)
     rejected = sum(len(split_csv(file["csv_text"])[2]) for file in tables.rows("recipe_files"))
-    assert StoredTable(spark, f"{tmp_path}/quarantine").read_all().count() == rejected
+    assert StoredTable(spark, f"{outcome.folder}/quarantine").read_all().count() == rejected
 
 
 @pytest.mark.parametrize("name", _JOBS)
@@ -79,7 +81,8 @@ def test_a_crash_after_storing_a_batch_doubles_nothing(spark, table_sets, tmp_pa
 def test_revisions_may_come_backwards_and_repeatedly(spark, table_sets):
     tables = table_sets("awkward")
     recipes = read_table(spark, tables.folder, "recipes")
-    catalogue, vocabulary = RevisedCatalogue(spark, recipes), Vocabulary(spark, recipes, stop_words(spark, tables.folder))
+    catalogue = RevisedCatalogue(spark, recipes)
+    vocabulary = Vocabulary(spark, recipes, stop_words(spark, tables.folder))
     early, late = arrival_batches(read_table(spark, tables.folder, "recipe_revisions"), "arrived_at", 2)
     for batch_no, batch in enumerate([late, early, late]):
         catalogue.apply(batch, batch_no)

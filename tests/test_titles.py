@@ -10,7 +10,7 @@ from tastemill.operators.titles import closest_titles
 from tastemill.plans import recommendations
 from tastemill.sources.tables import literal_table
 from tests.brute_force import closest_title, hybrid_catalogue
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, runs
 
 _TEXTS = st.lists(st.text("ab c🍲", max_size=8) | st.text("abc", min_size=60, max_size=80), unique=True, max_size=8)
 
@@ -34,12 +34,13 @@ def test_the_bounds_never_hide_the_best_title(queries, titles):
     assert _best(queries, titles) == {q: best for q in queries if (best := closest_title(q, titles))}
 
 
-def test_users_get_the_best_title(spark, tables):
+@runs(recommendations.fuzzy_match_title)
+def test_users_get_the_best_title(tables, outcome):
     catalogue, expected = hybrid_catalogue(tables), []
     for user in tables.rows("user_likes"):
         ratio, title = catalogue.closest(user["liked_title"]) or (None, None)
         expected.append((user["user_id"], title, ratio, catalogue.seed(user["liked_title"])))
-    assert_same_rows(recommendations.fuzzy_match_title(spark, tables.folder), expected)
+    assert_same_rows(outcome.rows, expected)
 
 
 def test_matching_stays_exact_for_more_queries_than_one_scan_takes(spark, at_scale):
@@ -55,11 +56,12 @@ def test_matching_stays_exact_for_more_queries_than_one_scan_takes(spark, at_sca
     assert_same_rows(closest_titles(asked, recipes), expected)
 
 
-def test_approximate_matches_are_within_the_tolerance(spark, tables):
+@runs(recommendations.approx_fuzzy_match)
+def test_approximate_matches_are_within_the_tolerance(tables, outcome):
     catalogue, requests = hybrid_catalogue(tables), {}
     for request in tables.rows("title_requests"):
         requests.setdefault(request["query_title"], set()).add(request["request_id"])
-    rows = rows_of(recommendations.approx_fuzzy_match(spark, tables.folder))
+    rows = outcome.rows
     counted = sorted((query, len(ids)) for query, ids in requests.items() if query)
     assert sorted((row["query_title"], row["n_requests"]) for row in rows) == counted
     for row in rows:
