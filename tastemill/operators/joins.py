@@ -89,7 +89,9 @@ def lookup(rows: DataFrame, table: DataFrame | Sized, keys: Sequence[str], how:
     table = table if isinstance(table, Sized) else materialize(table)
     if table.is_small:
         return rows.join(table.for_join(), list(keys), how)
+    # The checkpoint fixes each row's salt, so a retried task sends its rows where the first attempt did.
+    rows = checkpoint(rows.withColumn("_salt", F.xxhash64(F.monotonically_increasing_id())))
     salts = _salt_count(rows, keys)
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    dealt = rows.withColumn("_salt", F.pmod("_salt", salts))
     replicated = table.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(replicated.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -49,7 +49,7 @@ def best_titles_by_votes(recipes: DataFrame, k: int = 10, prior_votes: int = 25)
     """
     voted = recipes.where((F.col("rating_val") > 0) & F.col("rating_avg").between(0, MAX_STARS))
     stars, votes = F.sum(F.col("rating_avg") * F.col("rating_val")), F.sum("rating_val")
-    average = voted.agg(stars / votes).scalar()
+    average = voted.agg(stars / F.sum(F.col("rating_val").cast("double"))).scalar()
     totals = voted.groupBy("title").agg(stars.alias("stars"), votes.alias("rating_val"))
     scored = totals.select(
         "title",

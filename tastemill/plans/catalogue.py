@@ -68,8 +68,8 @@ def recipe_csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def recipe_revisions_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the logged revisions, batch by batch, into a stored copy of the recipe table.
 
-    Run again on the same `output_dir`, it goes on after the last batch that was stored.
+    Run again on the same `output_dir`, it goes on after the last stored batch, with any newer revisions too.
     """
     catalogue = RevisedCatalogue(spark, read_table(spark, data_dir, "recipes"), output_dir)
-    catalogue.apply_in_batches(read_table(spark, data_dir, "recipe_revisions"))
+    catalogue.backfill(read_table(spark, data_dir, "recipe_revisions"))
     return catalogue.result()

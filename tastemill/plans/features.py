@@ -78,5 +78,5 @@ def vocabulary_refresh(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Update stored term counts with each batch of revisions, and show the terms that enter or leave."""
     recipes = spread(read_table(spark, data_dir, "recipes"), "id")
     vocabulary = Vocabulary(spark, recipes, stop_words(spark, data_dir), output_dir)
-    vocabulary.apply_in_batches(read_table(spark, data_dir, "recipe_revisions"))
+    vocabulary.backfill(read_table(spark, data_dir, "recipe_revisions"))
     return vocabulary.changes_since(0)

@@ -9,8 +9,13 @@ from tastemill.plans.inputs_sql import (
     term_counts,
 )
 
+_PLAIN_RATING = r"""CASE
+    WHEN rating_avg::VARCHAR LIKE '%e%'
+        THEN regexp_replace(rating_avg::VARCHAR::DECIMAL(38, 20)::VARCHAR, '(\.\d+?)0*$', '\1')
+    WHEN isfinite(rating_avg) THEN rating_avg::VARCHAR END"""
+
 COMBINED_FEATURE_TEXT = f"""
-SELECT id, concat_ws(' ', 'title_' || title, 'rating_' || if(isfinite(rating_avg), rating_avg, NULL),
+SELECT id, concat_ws(' ', 'title_' || title, 'rating_' || {_PLAIN_RATING},
     'reviews_' || rating_val, 'time_' || total_time, 'cat_' || category, 'cuisine_' || cuisine,
     'ingr_' || replace(ingredients, ',', ' ')) AS combined_text
 FROM {TEXT_RECIPES}

@@ -45,6 +45,14 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
     return builder.config(map=settings or {}).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: dict[str, str | int]) -> SparkSession:
+    """A session with the same configuration but for `settings`, which leaves the given one as it is."""
+    session = spark.newSession()
+    for key, value in (dict(spark.conf.getAll.items() - session.conf.getAll.items()) | settings).items():
+        session.conf.set(key, value)
+    return session
+
+
 def tasks_for(spark: SparkSession, work: float, work_per_task: float) -> int:
     """Enough tasks to use every core and to keep each task's share of the work bounded."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(work / work_per_task))

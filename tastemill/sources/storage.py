@@ -141,8 +141,8 @@ class StoredTable:
                 df.write.parquet(folder)
 
     def read(self) -> DataFrame:
-        """The rows of the latest finished version."""
-        return self.read_folders([self.current_folder()])
+        """The rows of the latest finished version. Until there is one, a table with a schema is empty."""
+        return self.read_folders([] if self.schema and not self.versions() else [self.current_folder()])
 
     def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The current rows, which are built and stored first if there is no finished version."""

@@ -7,7 +7,7 @@ from tastemill.functions.times import utc_date
 from tastemill.operators.extraction import RECORD_FIELDS, extract
 from tastemill.operators.fetches import hourly_outcomes, is_good_fetch, latest_per_url
 from tastemill.session import concurrently, spread
-from tastemill.sources.storage import StoredTable, checkpoint
+from tastemill.sources.storage import StoredTable
 from tastemill.streaming.jobs import FolderJob
 from tastemill.streaming.merged_table import MergedTable
 
@@ -30,7 +30,8 @@ class RecordExtraction(_CrawlJob):
         super().__init__(spark, output_dir)
         schema = f"page_id bigint, fetch_day date, {_RECORD_DDL}, url string"
         self.records = StoredTable(spark, f"{self.output_dir}/records", schema)
-        self.failures = StoredTable(spark, f"{self.output_dir}/failures")
+        schema = "page_id bigint, url string, fetched_at timestamp, http_status int, fetch_error string"
+        self.failures = StoredTable(spark, f"{self.output_dir}/failures", schema)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         fetch_day = utc_date(F.col("fetched_at")).alias("fetch_day")
@@ -52,6 +53,8 @@ class FetchOutcomes(_CrawlJob):
     There is no watermark, because a fetch counts however late it is stored. The state is one row per hour.
     """
 
+    keeps_state = True
+
     _COUNTS = ("n_fetches", "n_good", "n_http_error", "n_no_answer", "n_no_body")
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
@@ -67,8 +70,7 @@ class FetchOutcomes(_CrawlJob):
         return hourly_outcomes(stream)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        # The state store commits only if the batch is evaluated, which a retried `apply` alone would skip.
-        self.hours.apply(batch_no, checkpoint(batch))
+        self.hours.apply(batch_no, batch)
 
     def result(self) -> DataFrame:
         return self.hours.read()

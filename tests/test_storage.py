@@ -65,3 +65,15 @@ def test_merged_table_survives_replays_restarts_and_compaction(spark, tmp_path):
     assert_same_rows(reopened().read(before=1), [(0, 2), (1, 1), (2, 1), (3, 1)])
     assert_same_rows(reopened().rows_for(measure(ones(2).select("key")), before=2), [(0, 3), (1, 2)])
     assert len(list((tmp_path / "snapshots").iterdir())) == 2
+
+
+def test_merged_table_refuses_to_read_a_state_that_it_has_pruned(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), "key bigint, n bigint", ["key"], compact_every=1)
+    one = spark.range(1).selectExpr("id AS key", "1L AS n")
+    table.initialize(one)
+    for batch_no in range(3):
+        table.apply(batch_no, one)
+    assert_same_rows(table.read(), [(0, 4)])
+    assert_same_rows(table.read(before=2), [(0, 3)])
+    with pytest.raises(ValueError, match="no longer stored"):
+        table.read(before=0)

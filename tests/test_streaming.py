@@ -75,7 +75,17 @@ def test_a_crash_after_storing_a_batch_doubles_nothing(spark, table_sets, tmp_pa
     with pytest.raises(StreamingQueryException, match="power cut"):
         job.backfill(log)
     restarted = _JOBS[name](spark, tables.folder, str(tmp_path))
-    assert_same_rows(restarted.backfill(log), tables.sql(getattr(streams_sql, name)))
+    restarted.backfill(log)
+    assert_same_rows(restarted.result(), tables.sql(getattr(streams_sql, name)))
+
+
+def test_a_second_backfill_takes_only_what_the_log_has_gained(spark, table_sets, tmp_path):
+    tables = table_sets("awkward")
+    log = read_table(spark, tables.folder, "recipe_pages")
+    for so_far in (arrival_batches(log, "stored_at")[0], log, log):
+        job = FetchOutcomes(spark, str(tmp_path))
+        job.backfill(so_far, batches=2)
+    assert_same_rows(job.result(), tables.sql(streams_sql.STREAM_FETCH_OUTCOMES))
 
 
 def test_revisions_may_come_backwards_and_repeatedly(spark, table_sets):
