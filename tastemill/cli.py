@@ -59,7 +59,8 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result = store(result, arguments.output, f"results/{arguments.job}")
     if arguments.csv:
         export_csv(result, arguments.csv)
-    result.show(arguments.show, truncate=40)
+    leading = result.columns.index("rank") + 1 if "rank" in result.columns else 1
+    result.orderBy(result.columns[:leading]).show(arguments.show, truncate=40)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -18,8 +18,9 @@ _TINY = 1e-100
 
 
 def _best_cut(sample: np.ndarray, n_tags: int) -> tuple[int, float] | None:
-    """Cut near the median, on a tag while tags are mixed and on the widest other coordinate after that."""
+    """Cut near the median, on a tag while tags are mixed and on the widest of the numerics after that."""
     varies = np.ptp(sample, axis=0) > 1e-9
+    varies[n_tags : 2 * n_tags + 1] = False
     if not varies.any():
         return None
     axis = int(np.argmax(varies) if varies[:n_tags].any() else np.argmax(sample.var(axis=0) * varies))

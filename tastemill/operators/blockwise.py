@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tastemill.operators.joins import Sized
@@ -54,7 +54,8 @@ def search_by_cell(queries: DataFrame, items: DataFrame, kernel: SearchKernel, s
     tasks = tasks_for(spark, sum(q * i for _, q, i in sizes), _PAIRS_PER_TASK)
     tile = ["cell", "query_part", "item_part"]
 
-    def in_tiles(df: DataFrame, own: str, other: str):
+    def in_tiles(df: DataFrame, own: str, other: str) -> GroupedData:
+        # Both sides may stem from one table. The aliases give each its own columns, which a cogroup needs.
         return (
             df.join(grid, "cell")
             .withColumn(f"{own}_part", F.pmod(F.xxhash64("id"), F.col(f"{own}_parts")).cast("int"))

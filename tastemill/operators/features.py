@@ -13,7 +13,7 @@ from tastemill.operators.ordering import number_in_order
 from tastemill.operators.vectors import NO_TAG, NUMERIC_BLOCK, TAG_BLOCKS, TEXT_BLOCK, unit_length
 from tastemill.operators.vocabulary import MIN_DOC_FREQ, fit_vocabulary, idf, tally_words
 from tastemill.session import concurrently
-from tastemill.sources.storage import load, store
+from tastemill.sources.storage import StoredFit
 from tastemill.sources.tables import NUMERIC_FIELDS, literal_table
 
 
@@ -57,7 +57,7 @@ def fit_scales(recipes: DataFrame, columns: Sequence[str] = NUMERIC_FIELDS) -> t
 
 
 @dataclass(frozen=True)
-class HybridSpace:
+class HybridSpace(StoredFit):
     """A fitted hybrid representation: TF-IDF of ingredients, one-hot tags and standardized numbers.
 
     The `dictionary` gives the `block`, `term`, `doc_freq` and `feature_no` of every ingredient term,
@@ -92,22 +92,16 @@ class HybridSpace:
         )
         return cls(dictionary, scales, n_recipes)
 
-    def save(self, folder: str) -> None:
-        """Store the fit as two tables, `dictionary` and `scales`."""
-        spark = self.dictionary.rows.sparkSession
+    def as_tables(self, spark: SparkSession) -> dict[str, DataFrame]:
         schema = "n_recipes bigint, scales array<struct<column: string, mean: double, std: double>>"
         scales = literal_table(spark, schema, [(self.n_recipes, [astuple(scale) for scale in self.scales])])
-        concurrently(
-            spark,
-            lambda: store(self.dictionary.rows, folder, "dictionary"),
-            lambda: store(scales, folder, "scales"),
-        )
+        return {"dictionary": self.dictionary.rows, "scales": scales}
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        """Read a fit stored by `save`."""
-        n_recipes, scales = load(spark, folder, "scales").collect()[0]
-        return cls(measure(load(spark, folder, "dictionary")), tuple(Scale(*row) for row in scales), n_recipes)
+    def from_folder(cls, spark: SparkSession, folder: str) -> Self:
+        n_recipes, scales = spark.read.parquet(f"{folder}/scales").collect()[0]
+        dictionary = measure(spark.read.parquet(f"{folder}/dictionary"))
+        return cls(dictionary, tuple(Scale(*row) for row in scales), n_recipes)
 
     def _block(self, block: str, *columns: Column | str) -> Sized:
         rows = self.dictionary.rows.where(F.col("block") == block).select(*columns)

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,8 +65,10 @@ def measure(stored: DataFrame) -> Sized:
 
 
 def materialize(df: DataFrame) -> Sized:
-    """Checkpoint and measure rows that are costly to compute."""
-    return measure(checkpoint(df))
+    """Checkpoint rows that are costly to compute, and measure them on the way."""
+    observation = Observation()
+    rows = checkpoint(df.observe(observation, F.count("*").alias("count"), total_bytes(df).alias("bytes")))
+    return Sized(rows, **observation.get)
 
 
 def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:

@@ -84,7 +84,7 @@ class CatalogueRun:
             self._spark,
             lambda: space.named_features(self._recipes).write.mode("append").parquet(folder),
             lambda: space.vectors(self._recipes).write.parquet(f"{folder}/_fit/vectors"),
-            lambda: space.save(f"{folder}/_fit"),
+            lambda: space.write(self._spark, f"{folder}/_fit"),
         )
 
     @cached_property

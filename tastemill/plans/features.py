@@ -61,7 +61,7 @@ def hybrid_features(spark: SparkSession, data_dir: str, output_dir: str | None =
     features, _ = concurrently(
         spark,
         lambda: store(space.named_features(recipes), output_dir, "hybrid_features"),
-        lambda: space.save(f"{output_dir}/feature_fit"),
+        lambda: space.save(spark, f"{output_dir}/feature_fit"),
     )
     return features
 
@@ -69,7 +69,7 @@ def hybrid_features(spark: SparkSession, data_dir: str, output_dir: str | None =
 def featurize_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The features of new and changed recipes under the stored fit, comparable with the catalogue's."""
     fit_dir = f"{output_folder(spark, output_dir)}/feature_fit"
-    HybridSpace.fit(hybrid_catalogue(spark, data_dir), stop_words(spark, data_dir)).save(fit_dir)
+    HybridSpace.fit(hybrid_catalogue(spark, data_dir), stop_words(spark, data_dir)).save(spark, fit_dir)
     revisions = by_revision(read_table(spark, data_dir, "recipe_revisions"))
     return HybridSpace.load(spark, fit_dir).named_features(revisions).withColumnRenamed("id", "revision_id")
 

@@ -19,18 +19,17 @@ FROM title_requests LEFT JOIN {_TITLES} ON title_key = lower(query_title)
 
 
 def word_count_lists(seeds: str) -> str:
-    """`seed_id`, `id`, `title`, `similarity` and `rank` for every `seed_id` in the table `seeds`."""
+    """`seed_id`, `id`, `similarity` and `rank` for every `seed_id` in the table `seeds`."""
     return f"""(
     WITH unit AS (
         SELECT id, term, occurrences / sqrt(sum(occurrences * occurrences) OVER (PARTITION BY id)) AS value
         FROM ({BOW_COUNT_VECTORS})),
-    dots AS (
-        SELECT a.id AS seed_id, b.id, sum(a.value * b.value) AS dot FROM unit a JOIN unit b USING (term)
-        WHERE a.id IN (SELECT seed_id FROM {seeds}) GROUP BY ALL),
-    pairs AS (
-        SELECT seed_id, id, title, coalesce(dot, 0) AS similarity
-        FROM (SELECT DISTINCT seed_id FROM {seeds}) JOIN {TEXT_RECIPES} ON id <> seed_id
-        LEFT JOIN dots USING (seed_id, id))
+    asked AS MATERIALIZED (SELECT DISTINCT seed_id FROM {seeds} WHERE seed_id IS NOT NULL),
+    asked_terms AS MATERIALIZED (SELECT seed_id, term, value FROM asked JOIN unit ON id = seed_id),
+    products AS (
+        SELECT seed_id, id, a.value * b.value AS product FROM asked_terms a JOIN unit b USING (term)
+        UNION ALL SELECT seed_id, id, 0 FROM asked, {TEXT_RECIPES}),
+    pairs AS (SELECT seed_id, id, sum(product) AS similarity FROM products WHERE id <> seed_id GROUP BY ALL)
     SELECT *, {_RANK} AS rank FROM pairs QUALIFY rank <= 10)"""
 
 
@@ -48,7 +47,8 @@ def _hybrid_lists(seed_features: str) -> str:
 
 RECOMMEND_BOW = f"""
 WITH seeds AS (SELECT user_id, seed_id FROM user_likes JOIN {_TITLES} ON title_key = lower(liked_title))
-SELECT user_id, rank, seed_id, id, title, similarity FROM seeds JOIN {word_count_lists("seeds")} USING (seed_id)
+SELECT user_id, rank, seed_id, id, title, similarity
+FROM seeds JOIN {word_count_lists("seeds")} USING (seed_id) JOIN recipes USING (id)
 """
 
 ALL_RECIPE_NEIGHBOURS = f"""

@@ -4,12 +4,17 @@ import re
 import tempfile
 import threading
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tastemill.session import concurrently
+
 _MARKER = "_COMMITTED"
 _setup_lock = threading.Lock()
 
@@ -54,6 +59,9 @@ class _Files:
         """The names of the folders in which the files that match a glob pattern lie."""
         return [match.getPath().getParent().getName() for match in self._system.globStatus(self._path(pattern)) or ()]
 
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
     def touch(self, path: str) -> None:
         self._system.createNewFile(self._path(path))
 
@@ -78,6 +86,12 @@ class _Files:
             self._system.delete(self._path(self._made.pop(0)), True)
 
 
+def ensure_folder(spark: SparkSession, path: str) -> str:
+    """Return `path`, after creating that folder if it is absent."""
+    _Files(spark, path).make_folder(path)
+    return path
+
+
 def create_once(spark: SparkSession, parent: str, name: str, write: Callable[[str], None]) -> str:
     """Return the folder `parent/name`. If it is absent, `write` fills a hidden one that is then renamed."""
     files, folder = _Files(spark, parent), f"{parent}/{name}"
@@ -167,3 +181,31 @@ def store(df: DataFrame, output_dir: str | None, name: str) -> DataFrame:
 def load(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """The current rows of the output table `name`."""
     return StoredTable(spark, f"{output_dir}/{name}").read()
+
+
+class StoredFit(ABC):
+    """Fitted state that is stored as several tables in one version, so that they always belong together."""
+
+    @abstractmethod
+    def as_tables(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """The state as named tables."""
+
+    @classmethod
+    @abstractmethod
+    def from_folder(cls, spark: SparkSession, folder: str) -> Self:
+        """The state whose tables lie in the subfolders of `folder` that have their names."""
+
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Write the tables into a folder that the caller commits."""
+        tables = self.as_tables(spark).items()
+        concurrently(spark, *(partial(table.write.parquet, f"{folder}/{name}") for name, table in tables))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the state at `path`, replacing any earlier one."""
+        with StoredTable(spark, path).new_version() as folder:
+            self.write(spark, folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The state that was last saved at `path`."""
+        return cls.from_folder(spark, StoredTable(spark, path).current_folder())

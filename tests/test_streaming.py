@@ -101,12 +101,12 @@ def test_revisions_may_come_backwards_and_repeatedly(spark, table_sets):
     assert_same_rows(vocabulary.changes_since(0), tables.sql(features_sql.VOCABULARY_REFRESH))
 
 
-def test_a_running_job_picks_up_new_files(spark, table_sets, tmp_path):
+def test_a_running_job_picks_up_new_files(spark, table_sets):
     tables, job = table_sets("awkward"), FetchOutcomes(spark)
-    query = job.start(str(tmp_path), interval="100 milliseconds")
+    query = job.start(interval="100 milliseconds")
     try:
         for batch in arrival_batches(read_table(spark, tables.folder, "recipe_pages"), "stored_at"):
-            job.deliver(batch, str(tmp_path))
+            job.deliver(batch, job.inbox)
             query.processAllAvailable()
     finally:
         query.stop()
