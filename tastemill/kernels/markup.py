@@ -6,7 +6,7 @@ scripts and styles hold no elements and give no text.
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -18,13 +18,15 @@ from tastemill.functions.text import WHITE_SPACE
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 _TAG_BODY = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
+_COMMENT = r"!--.*?(?:-->|\Z)"
+_RAW_ELEMENT = rf"(script|style)(?=[\s/>])({_TAG_BODY})>(.*?)(?:</\1(?=[\s/>])[^>]*+>|\Z)"
+_TAG = rf"(/?)([a-z][^\s/>]*+)({_TAG_BODY})>"
+_DECLARATION_OR_CUT_OFF_TAG = r"[!?/a-z][^>]*+>?"
 _MARKUP = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)"
-    rf"|(script|style)(?=[\s/>])({_TAG_BODY})>(.*?)(?:</\1(?=[\s/>])[^>]*+>|\Z)"
-    rf"|(/?)([a-z][^\s/>]*+)({_TAG_BODY})>"
-    r"|[!?/a-z][^>]*+>?)",
-    re.ASCII | re.DOTALL | re.IGNORECASE,
+    f"<(?:{_COMMENT}|{_RAW_ELEMENT}|{_TAG}|{_DECLARATION_OR_CUT_OFF_TAG})", re.ASCII | re.DOTALL | re.IGNORECASE
 )
+# Splitting a page at its markup gives a piece of text, then the groups above, then text again, and so on.
+_STRIDE = _MARKUP.groups + 1
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
 
@@ -38,9 +40,10 @@ class Selector:
     nth: int | None = None
     inside: "Selector | None" = None
 
-    def accepts(self, attributes: dict[str, str]) -> bool:
+    def accepts(self, tag: str, attributes: dict[str, str]) -> bool:
+        """Whether a start tag fits, leaving aside where the element lies."""
         has_class = self.css_class is None or self.css_class in attributes.get("class", "").split()
-        return has_class and (self.attribute is None or self.attribute in attributes.items())
+        return tag == self.tag and has_class and (self.attribute is None or self.attribute in attributes.items())
 
 
 @dataclass(frozen=True)
@@ -56,89 +59,98 @@ class Field:
     every: bool = False
 
 
-@dataclass
+@dataclass(eq=False)
+class _Step:
+    """A selector, or one that it must lie inside, with what it has matched on the current page."""
+
+    selector: Selector
+    outer: "_Step | None"
+    matches: "list[_Match]"
+    n_open: int = 0
+
+
+@dataclass(slots=True)
 class _Match:
+    """An element that matched `steps`. Its text is in the pieces from `first_piece` up to `end_piece`."""
+
+    steps: list[_Step]
     attributes: dict[str, str]
     source: str | None
     first_piece: int
     end_piece: int | None = None
 
+    def close(self, piece: int) -> None:
+        self.end_piece = piece
+        for step in self.steps:
+            step.n_open -= 1
+
+    def value(self, attribute: str | None, pieces: list[str]) -> str | None:
+        if attribute:
+            return self.attributes.get(attribute)
+        if self.source is not None:
+            return self.source
+        inner = pieces[self.first_piece : self.end_piece]
+        return "".join([unescape(piece).strip(WHITE_SPACE) for piece in inner if piece])
+
 
 class PageReader:
     """Reads a fixed list of fields from page after page."""
 
     def __init__(self, fields: Sequence[Field]):
-        self._fields = fields
-        self._steps: list[tuple[Selector, int | None]] = []
-        self._field_steps = [self._add_step(field.selector) for field in fields]
-        self._tags = {selector.tag for selector, _ in self._steps}
-        self._examine = lru_cache(maxsize=4096)(self._candidate_steps)
-
-    def _add_step(self, selector: Selector) -> int:
-        """Number a selector and those it must lie inside, so that matching needs only list lookups."""
-        self._steps.append((selector, self._add_step(selector.inside) if selector.inside else None))
-        return len(self._steps) - 1
-
-    def _candidate_steps(self, tag: str, body: str) -> tuple[dict[str, str], list]:
+        self._steps: list[_Step] = []
+        self._fields = [(field, self._add_step(field.selector)) for field in fields]
+        self._tags = {step.selector.tag for step in self._steps}
+        # Pages of one site repeat the same start tags over and over.
+        self._examine = lru_cache(maxsize=4096)(self._attributes_and_steps)
+
+    def _add_step(self, selector: Selector) -> _Step:
+        self._steps.append(_Step(selector, selector.inside and self._add_step(selector.inside), []))
+        return self._steps[-1]
+
+    def _attributes_and_steps(self, tag: str, body: str) -> tuple[dict[str, str], list[_Step]]:
         attributes = {name.lower(): unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(body)}
-        return attributes, [
-            (step, selector.nth, outer)
-            for step, (selector, outer) in enumerate(self._steps)
-            if selector.tag == tag and selector.accepts(attributes)
-        ]
-
-    def _find(self, tokens: list[str | None]) -> list[list[_Match]]:
-        """The matches of every step in document order."""
-        found: list[list[_Match]] = [[] for _ in self._steps]
-        open_steps = [0] * len(self._steps)
-        open_tags: Counter[str] = Counter()
-        siblings: Counter[tuple[int, str]] = Counter()
-        stack = [("", 0, (), None)]
-        groups = (tokens[group :: _MARKUP.groups + 1] for group in range(1, _MARKUP.groups + 1))
-        for piece, (raw_tag, raw_body, source, is_end, tag, body) in enumerate(zip(*groups), 1):
+        return attributes, [step for step in self._steps if step.selector.accepts(tag, attributes)]
+
+    def _open(self, tag: str, body: str, source: str | None, nth: int, piece: int) -> _Match | None:
+        """Record an element, the `nth` of its tag among its siblings, with every step that it matches."""
+        attributes, candidates = self._examine(tag, body)
+        steps = [s for s in candidates if s.selector.nth in (None, nth) and (not s.outer or s.outer.n_open)]
+        match = _Match(steps, attributes, source, piece) if steps else None
+        for step in steps:
+            step.matches.append(match)
+            step.n_open += 1
+        return match
+
+    def _walk(self, tokens: list[str | None]) -> None:
+        """Go through the tags of a page. An element is known by the number of the text piece that follows."""
+        stack, open_tags, siblings = [("", 0, None)], defaultdict(int), defaultdict(int)
+        tags = zip(*(tokens[group::_STRIDE] for group in range(1, _STRIDE)))
+        for piece, (raw_tag, raw_body, source, closes, tag, body) in enumerate(tags, 1):
             tag = (tag or raw_tag or "").lower()
-            if tag and not is_end:
-                steps, match = (), None
+            if tag and not closes:
+                match = None
                 if tag in self._tags:
-                    attributes, candidates = self._examine(tag, body or raw_body or "")
-                    position = siblings[stack[-1][1], tag] = siblings[stack[-1][1], tag] + 1
-                    match = _Match(attributes, source, piece)
-                    steps = [
-                        step
-                        for step, nth, outer in candidates
-                        if nth in (None, position) and (outer is None or open_steps[outer])
-                    ]
-                    for step in steps:
-                        found[step].append(match)
-                        open_steps[step] += 1
-                stack.append((tag, piece, steps, match))
+                    family = stack[-1][1], tag
+                    siblings[family] += 1
+                    match = self._open(tag, body or raw_body or "", source, siblings[family], piece)
+                stack.append((tag, piece, match))
                 open_tags[tag] += 1
-                is_end = raw_tag or tag in _VOID
-            closed = None
-            while is_end and closed != tag and open_tags[tag]:
-                closed, _, steps, match = stack.pop()
+                closes = raw_tag or tag in _VOID
+            while closes and open_tags[tag]:
+                closed, _, match = stack.pop()
                 open_tags[closed] -= 1
-                for step in steps:
-                    open_steps[step] -= 1
-                    match.end_piece = piece
-        return found
+                closes = closed != tag
+                if match:
+                    match.close(piece)
 
     def read(self, html: str | None) -> list[str | list[str | None] | None]:
         """One value per field. An element's text joins its stripped text pieces without a separator."""
+        for step in self._steps:
+            step.matches, step.n_open = [], 0
         tokens = _MARKUP.split(html or "")
-        pieces = tokens[:: _MARKUP.groups + 1]
-        found = self._find(tokens)
-
-        def value(field: Field, match: _Match) -> str | None:
-            if field.attribute:
-                return match.attributes.get(field.attribute)
-            if match.source is not None:
-                return match.source
-            inner = pieces[match.first_piece : match.end_piece]
-            return "".join([unescape(piece).strip(WHITE_SPACE) for piece in inner if piece])
-
-        def result(field: Field, matches: list[_Match]) -> str | list[str | None] | None:
-            values = (value(field, match) for match in matches)
-            return list(values) if field.every else next(values, None)
-
-        return [result(field, found[step]) for field, step in zip(self._fields, self._field_steps)]
+        self._walk(tokens)
+        pieces, result = tokens[::_STRIDE], []
+        for field, step in self._fields:
+            values = (match.value(field.attribute, pieces) for match in step.matches)
+            result.append(list(values) if field.every else next(values, None))
+        return result

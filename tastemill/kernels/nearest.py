@@ -15,6 +15,7 @@ HIT_SCHEMA = "metric string, query_id bigint, id bigint, cost double, score doub
 
 _QUERY_BLOCK = 1024
 _ITEM_BLOCK = 2048
+_RELATIVE_ERROR = 1e-14
 
 
 def _inverse_lengths(vectors: SparseRows) -> np.ndarray:
@@ -49,14 +50,18 @@ class _Shortlist:
         similarities = np.divide(dots, lengths, out=np.zeros(len(rows)), where=lengths > 0).clip(-1, 1)
         return 0.0 - similarities.round(self._decimals), similarities
 
+    def _contenders(self, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The queries and item rows of the pairs that may be as good as a query's last hit after rounding."""
+        n_items, unbounded = costs.shape[1], np.isinf(self._limits)
+        if n_items >= self._k and unbounded.any():
+            self._limits[unbounded] = np.partition(costs[unbounded], self._k - 1)[:, self._k - 1]
+        margin = 2 * 10.0**-self._decimals + _RELATIVE_ERROR * (self._queries.squares + np.abs(self._limits))
+        return np.divmod(np.flatnonzero(costs <= (self._limits + margin)[:, None]), n_items)
+
     def offer(self, ids: np.ndarray, items: SparseRows, dots: np.ndarray) -> None:
         """Merge in the items that can still enter a list. Ties go to the lower id."""
         costs = self._estimate(dots, items)
-        unbounded = np.isinf(self._limits)
-        if len(items) >= self._k and unbounded.any():
-            self._limits[unbounded] = np.partition(costs[unbounded], self._k - 1)[:, self._k - 1]
-        margin = 2 * 10.0**-self._decimals
-        queries, rows = np.divmod(np.flatnonzero(costs <= (self._limits + margin)[:, None]), len(items))
+        queries, rows = self._contenders(costs)
         offered = np.empty(len(rows), self._hits.dtype)
         offered["query"], offered["id"] = queries, ids[rows]
         offered["cost"] = costs[queries, rows].round(self._decimals)

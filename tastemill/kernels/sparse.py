@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from functools import cached_property
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +51,15 @@ def lists_by_row(rows: np.ndarray, values: pa.Array | np.ndarray, n_rows: int) -
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(n_rows + 1)).astype(np.int32), values)
 
 
+class _ColumnIndex(NamedTuple):
+    """The `entries` in column order, and the distinct `columns` with where each starts and its count."""
+
+    entries: np.ndarray
+    columns: np.ndarray
+    starts: np.ndarray
+    counts: np.ndarray
+
+
 class SparseRows:
     """Row `rows[i]` has `values[i]` in column `columns[i]`. Entries are grouped by row."""
 
@@ -75,20 +84,19 @@ class SparseRows:
         return np.bincount(self.rows, self.values * self.values, len(self)).astype(np.float64)
 
     @cached_property
-    def _by_column(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The entries in column order, and the distinct columns with their first entry and entry count."""
+    def _by_column(self) -> _ColumnIndex:
         order = np.argsort(self.columns, kind="stable")
-        return order, *np.unique(self.columns[order], return_index=True, return_counts=True)
+        return _ColumnIndex(order, *np.unique(self.columns[order], return_index=True, return_counts=True))
 
     @property
     def used_columns(self) -> np.ndarray:
         """The columns that have an entry, ascending."""
-        return self._by_column[1]
+        return self._by_column.columns
 
     def _entries_of(self, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The entries of the columns at the given positions of `used_columns`, and how many each has."""
-        order, _, firsts, counts = self._by_column
-        return order[ranges(firsts[used], counts[used])], counts[used]
+        index = self._by_column
+        return index.entries[ranges(index.starts[used], index.counts[used])], index.counts[used]
 
     def over(self, columns: np.ndarray) -> Self:
         """The rows with only the given ascending columns, renumbered from 0."""
@@ -106,7 +114,7 @@ class SparseRows:
     def dots(self, other: Self) -> np.ndarray:
         """The matrix of dot products: common columns by BLAS, rare ones entry by entry."""
         shared, mine, theirs = np.intersect1d(self.used_columns, other.used_columns, True, True)
-        pairs = self._by_column[3][mine] * other._by_column[3][theirs]
+        pairs = self._by_column.counts[mine] * other._by_column.counts[theirs]
         common = pairs * _DENSE_FROM_ONE_IN >= len(self) * len(other)
         products = self.dense(shared[common]) @ other.dense(shared[common]).T
         left, counts = self._entries_of(mine[~common])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tastemill.kernels.matching import MATCH_SCHEMA, best_matches, similarity_ratio
 from tastemill.operators.blockwise import fits_one_scan, search_by_cell, search_by_scan
 from tastemill.operators.joins import Sized, lookup, materialize
-from tastemill.session import spread
+from tastemill.session import concurrently, spread
 from tastemill.sources.storage import checkpoint
 
 CUTOFF = 0.6
@@ -43,18 +43,28 @@ def _typo_keys(text: Column) -> Column:
 def _single_typo_matches(queries: DataFrame, titles: DataFrame) -> DataFrame:
     """Score the titles that equal a query once at most one character is deleted from each."""
 
-    def keyed(df: DataFrame, text: str) -> DataFrame:
-        short = df.where(F.length(text) <= _LONGEST_FOR_TYPO_JOIN + (text == "title"))
-        return short.withColumn("key", F.explode(_typo_keys(F.col(text))))
+    def keyed(df: DataFrame, text: str, longest: int) -> DataFrame:
+        return df.where(F.length(text) <= longest).withColumn("key", F.explode(_typo_keys(F.col(text))))
 
     @F.arrow_udf("double")
     def ratio(title: pa.Array, query: pa.Array) -> pa.Array:
         return pa.array(map(similarity_ratio, title.to_pylist(), query.to_pylist()), pa.float64())
 
-    pairs = keyed(titles, "title").join(keyed(queries.select("query"), "query"), "key").drop("key").distinct()
+    asked = materialize(keyed(queries.select("query"), "query", _LONGEST_FOR_TYPO_JOIN))
+    pairs = keyed(titles, "title", _LONGEST_FOR_TYPO_JOIN + 1).join(asked.for_join(), "key").drop("key").distinct()
     return pairs.select("query", ratio("title", "query").alias("ratio"), "title", "id")
 
 
+def _still_open(queries: DataFrame, typo_matches: DataFrame, tolerance: float) -> DataFrame:
+    """The queries for which another title may beat their typo matches, with the `floor` that it must reach."""
+    to_beat = typo_matches.groupBy("query").agg((F.max("ratio") + tolerance).alias("to_beat"))
+    raised = queries.join(to_beat, "query", "left").select("query", F.greatest("floor", "to_beat").alias("floor"))
+    # At best, a title that the typo join missed is the query with two more characters.
+    length = F.length("query")
+    ceiling = F.when(length <= _LONGEST_FOR_TYPO_JOIN, length / (length + 1)).otherwise(1.0)
+    return raised.where(F.col("floor") <= ceiling)
+
+
 def _length_band(length: Column) -> Column:
     return F.floor(F.log(_LENGTH_BAND_GROWTH, length + 1)).cast("int")
 
@@ -89,21 +99,20 @@ def closest_titles(
     greatest title. The result is exact unless `tolerance` accepts a match that close to the best one,
     or `search_from` excuses the last step from looking for matches weaker than that.
     """
-    titles = spread(checkpoint(recipes.groupBy("title").agg(F.min("id").alias("id"))), "title")
-    compared = queries.where(F.col("query") != "").join(titles, F.col("query") == F.col("title"), "left")
-    found = compared.dropna(subset="id").select("query", F.lit(1.0).alias("ratio"), "title", "id")
+    titles, asked = concurrently(
+        queries.sparkSession,
+        lambda: checkpoint(recipes.groupBy("title").agg(F.min("id").alias("id"))),
+        lambda: materialize(queries.where(F.col("query") != "")),
+    )
+    equal = titles.join(asked.for_join(), F.col("query") == F.col("title"))
+    found = equal.select("query", F.lit(1.0).alias("ratio"), "title", "id")
     floor = F.lit(max(cutoff, search_from))
-    unsettled = materialize(compared.where(F.isnull("id")).select("query", floor.alias("floor")))
+    unsettled = materialize(asked.rows.join(found, "query", "left_anti").withColumn("floor", floor))
 
+    titles = spread(titles, "title")
     if tolerance or unsettled.count >= _QUERIES_WORTH_A_TYPO_JOIN or not fits_one_scan(unsettled):
         near = checkpoint(_single_typo_matches(unsettled.rows, titles)).where(F.col("ratio") >= cutoff)
-        to_beat = near.groupBy("query").agg((F.max("ratio") + tolerance).alias("to_beat"))
-        # At best, a title that the typo join missed is the query with two more characters.
-        length = F.length("query")
-        ceiling = F.when(length <= _LONGEST_FOR_TYPO_JOIN, length / (length + 1)).otherwise(1.0)
-        raised = unsettled.rows.join(to_beat, "query", "left").withColumn("floor", F.greatest("floor", "to_beat"))
-        unsettled = materialize(raised.where(F.col("floor") <= ceiling).drop("to_beat"))
-        found = found.unionByName(near)
+        found, unsettled = found.unionByName(near), materialize(_still_open(unsettled.rows, near, tolerance))
 
     best = found.unionByName(_search(unsettled, titles)).groupBy("query")
     return best.agg(F.max(F.struct("ratio", "title", "id")).alias("best")).select(
