@@ -13,6 +13,15 @@ from tests.support import Outcome, Tables, write_tables
 # No job may depend on the session's time zone, so the tests run in one that is far from UTC.
 _TIME_ZONE = "Asia/Kathmandu"
 
+# Thousands of tiny stages gain nothing from the JVM's optimizing compiler or from a record of past stages.
+_SETTINGS = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms4g",
+    "spark.ui.retainedJobs": "50",
+    "spark.ui.retainedStages": "50",
+    "spark.sql.ui.retainedExecutions": "20",
+}
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -31,7 +40,7 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(local_cores=4, settings={"spark.driver.memory": "6g"})
+    session = build_session(local_cores=4, settings=_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     session.conf.set("spark.sql.session.timeZone", _TIME_ZONE)
     yield session
