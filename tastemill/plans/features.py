@@ -1,7 +1,6 @@
 """The recipe representations that the recommenders and the classifier work on."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tastemill.functions.text import combined_text
 from tastemill.operators.cleaning import TEXT_FIELDS, drop_missing
@@ -36,9 +35,7 @@ def ingredient_vocabulary(spark: SparkSession, data_dir: str, output_dir: str |
 def ingredient_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF weight of each ingredient term in each recipe, scaled to unit length per recipe."""
     recipes = hybrid_catalogue(spark, data_dir)
-    features = HybridSpace.fit(recipes, stop_words(spark, data_dir)).named_features(recipes)
-    term = F.substring_index("feature", ":", -1).alias("term")
-    return features.where(F.col("feature").startswith("ingr:")).select("id", term, F.col("value").alias("weight"))
+    return HybridSpace.fit(recipes, stop_words(spark, data_dir), numerics=()).term_weights(recipes)
 
 
 def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,11 @@
 import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import Any
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Jobs give the same results without these settings; they only make them cheaper.
@@ -49,7 +51,9 @@ def session_with(spark: SparkSession, settings: dict[str, str | int]) -> SparkSe
     """A session with the same configuration but for `settings`, which leaves the given one as it is."""
     session = spark.newSession()
     for key, value in (dict(spark.conf.getAll.items() - session.conf.getAll.items()) | settings).items():
-        session.conf.set(key, value)
+        # A repeated getOrCreate() can leave settings behind that only count at start-up, and Spark refuses those.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
     return session
 
 
