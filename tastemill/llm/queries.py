@@ -70,7 +70,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document's toxicity and give its offending spans, learning from labels outside the held-out fifth."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     labelled = with_label(docs.where(~held_out()), data_dir, "toxic").withColumn("toxic", F.col("toxic") == 1)
-    tagged = toxicity.ToxicityTagger.fit(toxicity.label_tokens(labelled)).tag(docs)
+    tagged = toxicity.ToxicityTagger.fit(toxicity.label_tokens(labelled)).calibrated(labelled).tag(docs)
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
     return tagged.select("doc_id", held_out(), "score", predicted, "spans")
 

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -21,6 +21,10 @@ from tastemill.operators.ordering import top_per_group
 THRESHOLD = 0.5
 _SEQUENCE_TOKENS = 24
 
+# Until labels say otherwise, one span makes a document toxic, whatever its length.
+_PRIOR_WEIGHING = (4.0, 0.0, 0.0)
+_PRIOR_STRENGTH = 0.5
+
 
 def tokens_of(text: Column) -> Column:
     """The runs of letters and digits in a text, lower-cased."""
@@ -38,7 +42,7 @@ def _in_sequences(items: Column) -> Column:
 
 
 def offending_words(
-    labelled: DataFrame, min_precision: float = 0.8, min_share: float = 0.002, max_words: int = 2000
+    labelled: DataFrame, min_precision: float = 0.7, min_share: float = 0.002, max_words: int = 2000
 ) -> list[str]:
     """The words that explain why documents are labelled `toxic`, counted over all labelled documents.
 
@@ -97,11 +101,21 @@ def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return rows, starts - origins, ends - origins, hashes
 
 
+def _amounts(expected_tokens: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
+    """What a document's spans are weighed by: a constant, their expected number of tokens, and the text's length."""
+    return np.column_stack([np.ones(len(n_tokens)), np.log(expected_tokens + 0.1), np.log((n_tokens + 1) / 200)])
+
+
+def _logistic(values: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(values / 2)) / 2
+
+
 @dataclass(frozen=True)
 class ToxicityTagger:
     """Finds toxic spans. A document is one chain of tokens, each tagged clean or toxic."""
 
     field: ChainField
+    weighing: tuple[float, ...] = _PRIOR_WEIGHING
 
     @classmethod
     def fit(cls, sequences: DataFrame, max_sequences: int = 20_000, seed: int = DEFAULT_SEED) -> Self:
@@ -122,6 +136,24 @@ class ToxicityTagger:
         is_first = np.diff(drawn.value_parent_indices().to_numpy()[places], prepend=-1) > 0
         return cls(ChainField.fit(hashes, is_first, tags.fill_null(False).cast(pa.int64()).to_numpy()[places]))
 
+    def calibrated(self, labelled: DataFrame) -> Self:
+        """Learn from all documents labelled `toxic` or not how many toxic tokens make a text of some length toxic.
+
+        A stray word in a long text then no longer condemns it. This is a logistic regression on the documents with a
+        span, which Spark first counts in cells of a logarithmic grid.
+        """
+        tagged = self.tag(labelled.dropna(subset="toxic"), keep=["toxic"]).where(F.size("spans") > 0)
+        grid = [F.pow(2, F.round(4 * F.log2(name)) / 4).alias(name) for name in ("expected_tokens", "n_tokens")]
+        cells = sorted(tagged.groupBy(*grid).agg(F.count_if("toxic"), F.count("*")).collect())
+        expected_tokens, n_tokens, toxic, documents = np.array(cells, float).reshape(-1, 4).T
+        amounts, weighing = _amounts(expected_tokens, n_tokens), np.array(_PRIOR_WEIGHING)
+        # Steps by this bound on the curvature never overshoot (Böhning and Lindsay, 1988).
+        step = np.linalg.inv(amounts.T * documents @ amounts / 4 + _PRIOR_STRENGTH * np.eye(3))
+        for _ in range(2000):
+            errors = documents * _logistic(amounts @ weighing) - toxic
+            weighing -= step @ (errors @ amounts + _PRIOR_STRENGTH * (weighing - _PRIOR_WEIGHING))
+        return replace(self, weighing=tuple(weighing))
+
     def _tag(self, texts: pa.Array) -> list[pa.Array]:
         rows, starts, ends, hashes = _tokenize(texts)
         is_first = np.diff(rows, prepend=-1) > 0
@@ -135,15 +167,17 @@ class ToxicityTagger:
             [starts[opens], ends[closes], np.maximum.reduceat(marginals, opens)], ["start", "end", "probability"]
         )
         bounds = np.searchsorted(rows[opens], np.arange(len(texts) + 1))
-        expected = np.bincount(rows, marginals, len(texts)).astype(float)
-        return [pa.array(scores), pa.array(expected), pa.ListArray.from_arrays(bounds, spans)]
+        amounts = np.bincount(rows, marginals, len(texts)).astype(float), np.bincount(rows, minlength=len(texts))
+        scores *= _logistic(_amounts(*amounts) @ self.weighing)
+        return [pa.array(scores), *map(pa.array, amounts), pa.ListArray.from_arrays(bounds, spans)]
 
     def tag(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-        """One row per input row: the `keep` columns, `score`, `expected_tokens` and `spans`.
+        """One row per input row: the `keep` columns, `score`, `expected_tokens`, `n_tokens` and `spans`.
 
-        `score` is the highest marginal probability that a token of the whole text is toxic, and `expected_tokens`
-        the sum of the marginals. A span is a run of tokens from 0.5 up, with `start` and exclusive `end` in code
-        points. A text that is null or has no token scores 0. Only the text counts, so ids may be null or repeated.
+        `expected_tokens` is the sum of the marginal probabilities that a token of the whole text is toxic, and `score`
+        the highest of them, weighed by that sum. A span is a run of tokens from 0.5 up, with `start` and exclusive
+        `end` in code points. A text that is null or has no token scores 0. Ids may be null or repeated.
         """
-        schema = "score double, expected_tokens double, spans array<struct<start:bigint,end:bigint,probability:double>>"
+        spans = "array<struct<start:bigint,end:bigint,probability:double>>"
+        schema = f"score double, expected_tokens double, n_tokens bigint, spans {spans}"
         return batches.map_last_column(batches.texts_of(docs, *keep), self._tag, schema)
