@@ -123,7 +123,9 @@ def scan_licenses(
     notices = listed.select("content", F.explode("passages").alias("text")).withColumn("passage", F.md5("text"))
     matches = closest_templates(notices.select("passage", "text").dropDuplicates(["passage"]), templates)
     matched = lookup(
-        notices.select("content", "passage"), matches.where(F.col("similarity") >= min_similarity), ["passage"]
+        notices.select("content", "passage").distinct(),
+        matches.where(F.col("similarity") >= min_similarity),
+        ["passage"],
     )
     own = matched.withColumn("stated_in", F.lit("")).groupBy(F.col("content").alias("key")).agg(_best().alias("own"))
     stated = attach(listed.drop("passages"), F.col("content"), own, hot_keys=True)
