@@ -21,19 +21,22 @@ class WordCounts:
     """Term counts over all fields of a recipe, for terms that at least `min_df` recipes hold."""
 
     def __init__(self, recipes: DataFrame, stop_words: DataFrame, min_df: int = MIN_DOC_FREQ):
-        self._words = recipes.select("id", terms(combined_text()).alias("words"))
+        self._words = recipes.withColumn("words", terms(combined_text()))
         vocabulary = fit_vocabulary(recipes, combined_text(), stop_words, min_df).withColumn("weight", F.lit(1.0))
         self._vocabulary = number_in_order(vocabulary.orderBy(F.desc("doc_freq"), "term"), "feature_no")
 
     def counts(self) -> DataFrame:
         """One row of `id`, `term` and `occurrences` per recipe and vocabulary term that it holds."""
         entries = F.inline(F.arrays_zip("terms", F.col("weights").cast("array<bigint>")))
-        return tally_words(self._words, self._vocabulary, "term").select("id", entries.alias("term", "occurrences"))
+        tallied = tally_words(self._words.select("id", "words"), self._vocabulary, "term")
+        return tallied.select("id", entries.alias("term", "occurrences"))
 
-    def vectors(self) -> DataFrame:
+    def vectors(self, carry: Sequence[str] = ()) -> DataFrame:
         """The counts as a vector table. A recipe without vocabulary terms has the zero vector."""
         unused = {"tags": F.array().cast("array<bigint>"), "numerics": F.array().cast("array<double>")}
-        return tally_words(self._words, self._vocabulary, "feature_no").withColumns(unused)
+        return tally_words(
+            self._words.select("id", *carry, "words"), self._vocabulary, "feature_no"
+        ).withColumns(unused)
 
 
 @dataclass(frozen=True)
@@ -50,8 +53,11 @@ class Scale:
 
 
 def fit_scales(recipes: DataFrame, columns: Sequence[str] = NUMERIC_FIELDS) -> tuple[int, tuple[Scale, ...]]:
-    """The number of recipes and the scale of each column, from one pass."""
-    moments = (F.array(F.avg(name), F.stddev_pop(name)) for name in columns)
+    """The number of recipes and the scale of each column, from one pass.
+
+    A column is constant if its extremes are equal. Its computed deviation could be rounding noise and not 0.
+    """
+    moments = (F.array(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name))) for name in columns)
     size, *fitted = recipes.agg(F.count("*"), *moments).collect()[0]
     return size, tuple(Scale(name, mean or 0.0, std or 0.0) for name, (mean, std) in zip(columns, fitted))
 
