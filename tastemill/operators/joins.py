@@ -1,6 +1,7 @@
 """Joins that broadcast only what has been measured, and that stay balanced when one key dominates."""
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tastemill.session import shuffle_partitions
 from tastemill.sources.storage import checkpoint
 
 BROADCAST_SETTING = "spark.tastemill.broadcastBytes"
@@ -76,7 +78,7 @@ def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:
     key_hash = F.xxhash64(*keys)
     sketch = F.call_function("approx_top_k", key_hash, F.lit(_MOST_HOT_KEYS))
     total, hottest = rows.agg(F.count("*"), sketch).collect()[0]
-    pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION
+    pieces = shuffle_partitions(rows.sparkSession) * _PIECES_PER_PARTITION
     salts = {key: math.ceil(count * pieces / total) for key, count in hottest if count * pieces > total}
     by_key = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values()))).cast("map<bigint, bigint>")
     return F.coalesce(by_key[key_hash], F.lit(1))
@@ -86,14 +88,15 @@ def lookup(rows: DataFrame, table: DataFrame | Sized, keys: Sequence[str], how:
     """Join `rows`, in which a key may be arbitrarily frequent, to a `table` with few rows per key.
 
     A small table is broadcast. Otherwise hot keys are found by a sketch and salted in proportion to their
-    share, and only the table's rows for those keys are replicated. `how` is an inner or any left join.
+    share, and only the table's rows for those keys are replicated. The salt is a hash of the row, so rows should
+    carry something that tells them apart. `how` is an inner or any left join.
     """
     table = table if isinstance(table, Sized) else materialize(table)
     if table.is_small:
         return rows.join(table.for_join(), list(keys), how)
-    # The checkpoint fixes each row's salt, so a retried task sends its rows where the first attempt did.
-    rows = checkpoint(rows.withColumn("_salt", F.xxhash64(F.monotonically_increasing_id())))
+    # A retried task must send its rows where the first attempt did, so no computed float goes into the salt.
+    exact = [rows[name] for name, kind in rows.dtypes if not re.search("double|float|map<|variant", kind)]
     salts = _salt_count(rows, keys)
-    dealt = rows.withColumn("_salt", F.pmod("_salt", salts))
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(F.lit("salt"), *exact), salts))
     replicated = table.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(replicated.hint("merge"), [*keys, "_salt"], how).drop("_salt")

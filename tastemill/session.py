@@ -10,6 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+STATE_SETTING = "spark.tastemill.statePartitions"
+
 # Jobs give the same results without these settings; they only make them cheaper.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -62,6 +64,16 @@ def tasks_for(spark: SparkSession, work: float, work_per_task: float) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(work / work_per_task))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions into which the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """Into how many parts a continuous job cuts what it remembers. It is fixed when the job first starts."""
+    return int(spark.conf.get(STATE_SETTING, str(spark.sparkContext.defaultParallelism)))
+
+
 def scan_tasks(scan: DataFrame) -> int:
     """The number of tasks that suits a file scan: its own splits, but at least one per core."""
     return tasks_for(scan.sparkSession, scan.rdd.getNumPartitions(), 1)
