@@ -3,7 +3,7 @@
 Pairs are scored as matrix products inside tasks, and only the best few per query become rows. A few
 queries are answered in one scan of the items. For many queries the items are divided into cells, and a
 query visits only the cells that can hold something better than what it found in its own. Either way
-the result is exact, unless a `recall` below 1 is asked for.
+the result is exact. A `recall` below 1 always takes the cells, and visits fewer of them.
 """
 
 import math
@@ -29,6 +29,7 @@ from tastemill.sources.tables import literal_table
 
 _VECTOR = ("id", "columns", "values")
 _MAX_CELLS = 16_384
+_ITEMS_PER_CELL = 512
 _SAMPLED_PER_CELL = 64
 _CALIBRATION_QUERIES = 600
 _COST_MARGIN = 1e-8
@@ -73,7 +74,7 @@ class _Cells:
 
     def __init__(self, items: DataFrame, n_items: int):
         # Larger cells mean fewer visits per query, but more wasted comparisons per visit.
-        n_cells = min(math.ceil(math.sqrt(n_items) / 3), _MAX_CELLS)
+        n_cells = min(math.ceil(max(math.sqrt(n_items) / 3, n_items / _ITEMS_PER_CELL)), _MAX_CELLS)
         sampled = _sample(items, n_cells * _SAMPLED_PER_CELL / n_items, "cells")
         sample = sampled.select("id", "outline", "n_tags").toArrow().sort_by("id")
         outlines = to_matrix(sample["outline"])
@@ -208,7 +209,7 @@ def nearest(
     With `recall` below 1, about that share of the true neighbours is found; scores are always true.
     """
     queries = queries if isinstance(queries, Sized) else materialize(queries)
-    if fits_one_scan(queries):
+    if recall == 1 and fits_one_scan(queries):
         shipped = queries.narrowed(as_sparse(queries.rows).select(*_VECTOR))
         hits = search_by_scan(shipped, as_sparse(items).select(*_VECTOR), _kernel(metrics, k + 1), HIT_SCHEMA)
     else:

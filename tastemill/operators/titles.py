@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from tastemill.kernels.matching import MATCH_SCHEMA, best_matches, similarity_ratio
 from tastemill.operators.blockwise import fits_one_scan, search_by_cell, search_by_scan
 from tastemill.operators.joins import Sized, lookup, materialize
-from tastemill.session import concurrently, spread
+from tastemill.session import shuffle_partitions, spread
 from tastemill.sources.storage import checkpoint
 
 CUTOFF = 0.6
 
 # Texts longer than this skip the typo join, whose cost is quadratic in the length, and are searched for.
 _LONGEST_FOR_TYPO_JOIN = 256
+_QUERIES_WORTH_A_JOIN = 64
 _QUERIES_WORTH_A_TYPO_JOIN = 1000
 _LENGTH_BAND_GROWTH = 1.05
 
@@ -85,6 +86,18 @@ def _search(queries: Sized, titles: DataFrame) -> DataFrame:
     )
 
 
+def _settle_by_joins(asked: Sized, titles: DataFrame, cutoff: float, tolerance: float) -> DataFrame:
+    """Matches among which each query's best one is. Only the queries that joins leave open are searched for."""
+    equal = titles.join(asked.for_join(), F.col("query") == F.col("title"))
+    found = equal.select("query", F.lit(1.0).alias("ratio"), "title", "id")
+    unsettled = materialize(asked.rows.join(asked.narrowed(found.select("query")).for_join(), "query", "left_anti"))
+    titles = spread(titles, "title")
+    if tolerance or unsettled.count >= _QUERIES_WORTH_A_TYPO_JOIN or not fits_one_scan(unsettled):
+        near = checkpoint(_single_typo_matches(unsettled.rows, titles)).where(F.col("ratio") >= cutoff)
+        found, unsettled = found.unionByName(near), materialize(_still_open(unsettled.rows, near, tolerance))
+    return found.unionByName(_search(unsettled, titles))
+
+
 def closest_titles(
     queries: DataFrame,
     recipes: DataFrame,
@@ -95,27 +108,17 @@ def closest_titles(
     """For each distinct `query`, the `matched_title` of greatest `ratio` and its `id`, if that reaches `cutoff`.
 
     Queries are settled in three steps of rising cost: by equality; by an equi-join that finds single
-    typing errors; and by a search in which the best ratio so far rules out most titles. Ties go to the
-    greatest title. The result is exact unless `tolerance` accepts a match that close to the best one,
-    or `search_from` excuses the last step from looking for matches weaker than that.
+    typing errors; and by a search in which the best ratio so far rules out most titles. A handful of
+    queries skip the joins. Ties go to the greatest title. The result is exact unless `tolerance` accepts a match
+    that close to the best one, or `search_from` excuses the last step from looking for matches weaker than that.
     """
-    titles, asked = concurrently(
-        queries.sparkSession,
-        lambda: checkpoint(recipes.groupBy("title").agg(F.min("id").alias("id"))),
-        lambda: materialize(queries.where(F.col("query") != "")),
-    )
-    equal = titles.join(asked.for_join(), F.col("query") == F.col("title"))
-    found = equal.select("query", F.lit(1.0).alias("ratio"), "title", "id")
-    floor = F.lit(max(cutoff, search_from))
-    unsettled = materialize(asked.rows.join(found, "query", "left_anti").withColumn("floor", floor))
-
-    titles = spread(titles, "title")
-    if tolerance or unsettled.count >= _QUERIES_WORTH_A_TYPO_JOIN or not fits_one_scan(unsettled):
-        near = checkpoint(_single_typo_matches(unsettled.rows, titles)).where(F.col("ratio") >= cutoff)
-        found, unsettled = found.unionByName(near), materialize(_still_open(unsettled.rows, near, tolerance))
-
-    best = found.unionByName(_search(unsettled, titles)).groupBy("query")
-    return best.agg(F.max(F.struct("ratio", "title", "id")).alias("best")).select(
+    titles = recipes.groupBy("title").agg(F.min("id").alias("id"))
+    asked = materialize(queries.where(F.col("query") != "").withColumn("floor", F.lit(max(cutoff, search_from))))
+    if not tolerance and not search_from and asked.count < _QUERIES_WORTH_A_JOIN and fits_one_scan(asked):
+        found = _search(asked, titles.repartition(shuffle_partitions(titles.sparkSession), "title"))
+    else:
+        found = _settle_by_joins(asked, checkpoint(titles), cutoff, tolerance)
+    return found.groupBy("query").agg(F.max(F.struct("ratio", "title", "id")).alias("best")).select(
         "query", F.col("best.title").alias("matched_title"), "best.ratio", "best.id"
     )
 

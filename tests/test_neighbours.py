@@ -126,6 +126,16 @@ def test_approximate_search_by_cells_reaches_its_recall(spark, table_sets, small
     assert len(found) == len(truth) and 0.94 < recall < 1
 
 
+def test_approximate_search_does_not_depend_on_the_memory_settings(spark, table_sets, request):
+    vectors = _vectors(spark, table_sets("sf0.001"))
+    roomy = rows_of(nearest(vectors, vectors, recall=0.9))
+    assert sorted(brute_force.pick(roomy, "query_id", "id")) != sorted(
+        nearest(vectors, vectors).select("query_id", "id").collect()
+    )
+    request.getfixturevalue("at_scale")
+    assert_same_rows(nearest(vectors, vectors, recall=0.9), roomy, tolerance=0)
+
+
 def test_no_items_give_no_hits(spark, at_scale):
     queries = _points(spark, {n: [float(n)] for n in range(50)})
     assert nearest(queries, queries.where("id < 0")).count() == 0
