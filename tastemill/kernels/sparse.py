@@ -7,9 +7,8 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 
-# Dense multiplication pays off for a column shared by one pair of rows in 250, or held by one row in 100.
+# Dense multiplication pays off for a column shared by one pair of rows in 250.
 _DENSE_FROM_ONE_IN = 250
-_COMMON_FROM_ONE_IN = 100
 
 _COLUMN_BITS = 44
 
@@ -123,26 +122,20 @@ class SparseRows:
         np.add.at(products.reshape(-1), cells, np.repeat(self.values[left], repeats) * other.values[right])
         return products
 
-    def scatter(self, columns: np.ndarray, mean: np.ndarray) -> np.ndarray:
-        """The sum of the outer products of the centred rows over the ascending `columns`.
+    def minus(self, columns: np.ndarray, amounts: np.ndarray) -> Self:
+        """The rows with an amount taken from every entry that they have in each of the ascending `columns`."""
+        found, places = find(columns, self.columns)
+        values = self.values.copy()
+        values[found] -= amounts[places]
+        return type(self)(self.lengths, self.columns, values)
 
-        Common columns are centred and multiplied by BLAS. A rare column is multiplied only with the rows
-        that have it, and centred afterwards.
-        """
-        rows = self.over(columns)
-        places = rows.columns
-        is_common = np.bincount(places, minlength=len(columns)) * _COMMON_FROM_ONE_IN >= len(self)
-        rare = np.flatnonzero(~is_common[places])
-        owners = rows.rows[rare]
-        left, right = np.repeat(rare, rows.lengths[owners]), ranges(rows.starts[owners], rows.lengths[owners])
-        # A pair of rare columns is met from both ends, so each meeting adds half.
-        products = rows.values[left] * rows.values[right] * np.where(is_common[places[right]], 1, 0.5)
-        half = np.outer(len(self) * mean / 2 - np.bincount(places, rows.values, len(columns)), mean)
-        np.add.at(half.reshape(-1), places[left] * len(columns) + places[right], products)
-        scatter, common = half + half.T, np.flatnonzero(is_common)
-        centred = rows.dense(common) - mean[common]
-        scatter[np.ix_(common, common)] = centred.T @ centred
-        return scatter
+    def transposed(self, columns: np.ndarray) -> Self:
+        """The given columns as rows."""
+        present, used = find(self.used_columns, columns)
+        entries, counts = self._entries_of(used)
+        lengths = np.zeros(len(columns), np.int64)
+        lengths[present] = counts
+        return type(self)(lengths, self.rows[entries], self.values[entries])
 
     @cached_property
     def _by_cell(self) -> tuple[np.ndarray, np.ndarray]:

@@ -3,9 +3,7 @@
 import math
 from collections.abc import Callable, Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -19,8 +17,6 @@ SearchKernel = Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterator[pa.Record
 TILE_SETTING = "spark.tastemill.tileRows"
 _DEFAULT_TILE_ROWS = 8192
 _PAIRS_PER_TASK = 500_000_000
-_BYTES_PER_MERGE = 512 * 2**20
-_MOST_ARRAYS_PER_MERGE = 32
 
 
 def _tile_rows(df: DataFrame) -> int:
@@ -70,35 +66,3 @@ def search_by_cell(queries: DataFrame, items: DataFrame, kernel: SearchKernel, s
         return pa.Table.from_batches(found) if found else pa.table({})
 
     return in_tiles(queries, "query", "item").cogroup(in_tiles(items, "item", "query")).applyInArrow(search, schema)
-
-
-def sum_arrays(
-    stored: DataFrame, terms: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]], shape: tuple[int, ...]
-) -> np.ndarray:
-    """Add up the equally shaped arrays that `terms` yields for each partition of checkpointed rows.
-
-    Partial sums are merged in a tree, so only a few are ever in one place, and in a fixed order, so the
-    result does not depend on which task finishes first.
-    """
-
-    def packed(part: int, arrays: Iterable[np.ndarray]) -> pa.Table:
-        return pa.table({"part": [part], "total": [sum(arrays, np.zeros(shape)).tobytes()]})
-
-    def unpacked(partials: pa.Table) -> Iterator[np.ndarray]:
-        return (np.frombuffer(total.as_buffer()).reshape(shape) for total in partials.sort_by("part")["total"])
-
-    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from packed(TaskContext.get().partitionId(), terms(batches)).to_batches()
-
-    partials = stored.mapInArrow(per_partition, "part bigint, total binary")
-    parts = stored.rdd.getNumPartitions()
-    fan_in = min(max(_BYTES_PER_MERGE // (8 * math.prod(shape)), 2), _MOST_ARRAYS_PER_MERGE)
-    while parts > fan_in:
-        parts = math.ceil(parts / fan_in)
-        partials = (
-            partials.withColumn("branch", F.floor(F.col("part") / fan_in))
-            .repartition(parts, "branch")
-            .groupBy("branch")
-            .applyInArrow(lambda key, group: packed(key[0].as_py(), unpacked(group)), partials.schema)
-        )
-    return sum(unpacked(partials.toArrow()), np.zeros(shape))
