@@ -1,41 +1,48 @@
 """Breadth-first search over the links from recipes to their recommendations."""
 
-from itertools import count
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.joins import Sized, materialize
+from tastemill.sources.storage import checkpoint
 
-_HOPS_PER_CHECKPOINT = 6
+_MOST_LOOSE_LEVELS = 6
+_BYTES_PER_ID = 8
 
 
-def _advance(wave: DataFrame, targets: Sized, reached: Sized) -> DataFrame:
-    """The recipes of a wave and those one link further, with their best paths, except those reached before."""
-    itself_and_targets = F.posexplode(F.concat(F.array("id"), F.coalesce("targets", F.array())))
-    path = F.struct((F.col("hops") + F.least("link_no", F.lit(1))).alias("hops"), "start_id")
-    return (
-        wave.join(targets.for_join(), "id", "left")
-        .select("hops", "start_id", itself_and_targets.alias("link_no", "id"))
-        .groupBy("id")
-        .agg(F.min(path).alias("path"))
-        .select("id", "path.*")
-        .join(reached.for_join(), "id", "left_anti")
-    )
+def _together(levels: list[Sized]) -> Sized:
+    rows = reduce(DataFrame.union, (level.rows for level in levels))
+    return Sized(rows, sum(level.count for level in levels), sum(level.bytes for level in levels))
+
+
+def _next_level(frontier: Sized, targets: DataFrame, most_links: int, reached: Sized) -> DataFrame:
+    """The recipes one link beyond the frontier that were not reached before. A small frontier moves no other rows."""
+    steps = targets.join(frontier.for_join(), "id").select(F.explode("targets").alias("id"), "hops", "start_id")
+    known = reached.narrowed(reached.rows.select("id"))
+    most_steps = frontier.count * most_links
+    ends = Sized(steps.select("id"), most_steps, most_steps * _BYTES_PER_ID)
+    if ends.is_small and not known.is_small:
+        known = ends.narrowed(known.rows.join(ends.for_join(), "id", "left_semi"))
+    fresh = steps.join(known.for_join(), "id", "left_anti")
+    return fresh.groupBy("id").agg((F.min("hops") + 1).alias("hops"), F.min("start_id").alias("start_id"))
 
 
 def hops_from(starts: DataFrame, links: DataFrame) -> DataFrame:
     """Every `id` reachable from the distinct ids in `starts` along `links`, of which each `id` has a few.
 
-    `hops` is the length of a shortest path and `start_id` the lowest start at that distance. Each hop is
-    one join. Progress is checkpointed every few hops, and the search goes on until a hop finds nothing new.
+    `hops` is the length of a shortest path and `start_id` the lowest start at that distance. Each hop expands only
+    the recipes that the last one found and stores them as a level of its own, until a hop finds nothing new.
     """
-    targets = materialize(links.groupBy("id").agg(F.collect_list("neighbour_id").alias("targets")))
-    reached = materialize(starts.select("id", F.lit(0).alias("hops"), F.col("id").alias("start_id")))
-    for depth in count(0, _HOPS_PER_CHECKPOINT):
-        wave = reached.rows.where(F.col("hops") == depth)
-        if wave.isEmpty():
-            return reached.rows
-        for _ in range(_HOPS_PER_CHECKPOINT):
-            wave = _advance(wave, targets, reached)
-        reached = materialize(reached.rows.union(wave).repartition("id"))
+    targets = checkpoint(links.groupBy("id").agg(F.collect_list("neighbour_id").alias("targets")))
+    most_links = targets.agg(F.max(F.size("targets"))).first()[0] or 0
+    frontier = materialize(starts.select("id", F.lit(0).alias("hops"), F.col("id").alias("start_id")))
+    levels = [frontier]
+    while frontier.count:
+        frontier = materialize(_next_level(frontier, targets, most_links, _together(levels)))
+        levels = sorted([*levels, frontier], key=lambda level: -level.count)
+        if len(levels) >= 2 * _MOST_LOOSE_LEVELS:
+            smallest = _together(levels[_MOST_LOOSE_LEVELS:])
+            levels[_MOST_LOOSE_LEVELS:] = [materialize(smallest.rows.hint("rebalance"))]
+    return _together(levels).rows
