@@ -17,6 +17,11 @@ SCORE_DECIMALS = 9
 _POSITION_MASK = 2**33 - 1
 
 
+def position_in_partition() -> Column:
+    """A row's position from 0 among the rows of its partition."""
+    return F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
+
+
 def _slice_start(totals: dict[int, int]) -> Column:
     """The total of all slices before a row's own. There is one slice per partition."""
     starts = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
@@ -25,8 +30,7 @@ def _slice_start(totals: dict[int, int]) -> Column:
 
 def number_in_order(ordered: DataFrame, name: str = "row_no") -> Sized:
     """Number the rows of a totally sorted frame from 0, without gaps and without another shuffle."""
-    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    frozen = checkpoint(ordered.withColumns({"_slice": F.spark_partition_id(), name: position}))
+    frozen = checkpoint(ordered.withColumns({"_slice": F.spark_partition_id(), name: position_in_partition()}))
     slices = frozen.groupBy("_slice").agg(F.count("*"), total_bytes(frozen)).collect()
     counts = {number: count for number, count, _ in slices}
     numbered = frozen.withColumn(name, F.col(name) + _slice_start(counts)).drop("_slice")

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tastemill.operators import cleaning
 from tastemill.plans.inputs import complete_recipes
-from tastemill.session import concurrently, spread
+from tastemill.session import spread
 from tastemill.sources import deliveries
 from tastemill.sources.csv_files import export_csv
-from tastemill.sources.storage import StoredTable, checkpoint, output_folder, store
+from tastemill.sources.imports import store_deliveries
+from tastemill.sources.storage import StoredTable, output_folder, store
 from tastemill.sources.tables import read_table
 from tastemill.streaming.catalogue import RevisedCatalogue
 
@@ -46,13 +47,7 @@ def recipe_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     output_dir = output_folder(spark, output_dir)
     with StoredTable(spark, f"{output_dir}/landing").new_version() as landing:
         deliveries.write_folder(spread(read_table(spark, data_dir, "recipe_files"), "file_id"), landing)
-    records = checkpoint(deliveries.records_in_order(deliveries.read_folder(spark.read, landing)))
-    recipes, _ = concurrently(
-        spark,
-        lambda: store(deliveries.numbered_recipes(records), output_dir, "recipes"),
-        lambda: store(deliveries.rejected_records(records), output_dir, "quarantine"),
-    )
-    return recipes
+    return store_deliveries(deliveries.read_folder(spark.read, landing), output_dir)
 
 
 def recipe_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """Folders of CSV files that all share one header. For files that differ, see `deliveries`."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastemill.functions.numbers import is_decimal, parse_double, parse_integer, parse_whole
-from tastemill.sources.storage import StoredTable
+from tastemill.sources.storage import publish
 
 # Field values that stand for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN", "nan", "None")
@@ -59,15 +59,24 @@ def read_csv(spark: SparkSession, paths: str | list[str], schema: str | None = N
     return text.select(*(typed(columns.get(name, absent), kind).alias(name) for name, kind in kinds.items()))
 
 
+def write_csv(df: DataFrame, folder: str) -> None:
+    """Write UTF-8 CSV files with a header into a new folder. Null, NaN and empty text become empty fields."""
+    blanked = {name: F.nanvl(name, F.lit(None)) for name, kind in df.dtypes if kind == "double"}
+    df.withColumns(blanked).write.csv(folder, emptyValue="", lineSep="\n", **_DIALECT, **_VERBATIM)
+
+
 def export_csv(df: DataFrame, path: str) -> DataFrame:
-    """Publish `df` as UTF-8 CSV with a header, replacing any earlier export, and return it read back.
+    """Publish `df` as CSV files in `path/current`, in place of any earlier export, and return it read back.
 
-    Null, NaN and empty text become empty fields and come back as null; all else comes back exactly.
-    Nothing is written if there are no rows.
+    Empty fields come back as null; all else comes back exactly. Nothing is published if there are no rows.
     """
-    if df.isEmpty():
-        return df
-    blanked = {name: F.nanvl(name, F.lit(None)) for name, kind in df.dtypes if kind == "double"}
-    with StoredTable(df.sparkSession, path).new_version() as folder:
-        df.withColumns(blanked).write.csv(folder, emptyValue="", lineSep="\n", **_DIALECT, **_VERBATIM)
+
+    def write(folder: str) -> bool:
+        written = Observation()
+        write_csv(df.observe(written, F.count("*").alias("rows")), folder)
+        return written.get["rows"] > 0
+
+    folder = publish(df.sparkSession, path, write)
+    if folder is None:
+        return df.limit(0)
     return df.sparkSession.read.csv(folder, df.schema, multiLine=True, lineSep="\n", **_DIALECT, **_VERBATIM)

@@ -19,6 +19,8 @@ from tastemill.sources.tables import NUMERIC_FIELDS, RECIPE_FIELDS
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
 _RECORD = rf"(?:\A\x{{FEFF}})?+({_FIELD}(?:,{_FIELD})*+)\r?(?:\n|\z)"
 
+REJECTED_SCHEMA = "file_id bigint, record_no int, record string, reason string"
+
 _SHELVES_PER_CORE = 8
 
 

@@ -4,14 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.operators.ordering import number_in_order
-from tastemill.sources.deliveries import numbered_recipes, records_in_order
+from tastemill.session import concurrently
+from tastemill.sources.deliveries import numbered_recipes, records_in_order, rejected_records
+from tastemill.sources.large_csv import as_deliveries
+from tastemill.sources.storage import checkpoint, store
 
 
 def _numbered_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     """The matching files below `path`, numbered by path. Bytes that are not UTF-8 become U+FFFD."""
     files = spark.read.load(path, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     text = F.make_valid_utf8(F.col("content").cast("string")).alias("text")
-    return number_in_order(files.select("path", "modificationTime", text).orderBy("path")).rows
+    numbers = number_in_order(files.select("path").orderBy("path"))
+    return files.select("path", "modificationTime", text).join(numbers.for_join(), "path")
 
 
 def csv_deliveries(spark: SparkSession, path: str) -> DataFrame:
@@ -24,9 +28,21 @@ def csv_deliveries(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def csv_recipes(spark: SparkSession, path: str) -> DataFrame:
-    """The `recipes` table for a recipe CSV file or a folder of them, with ids in order of file and record."""
-    return numbered_recipes(records_in_order(csv_deliveries(spark, path)))
+def store_deliveries(files: DataFrame, output_dir: str) -> DataFrame:
+    """Store the records of CSV deliveries as `recipes`, numbered in order, and the rejected ones as `quarantine`."""
+    records = checkpoint(records_in_order(files))
+    recipes, _ = concurrently(
+        files.sparkSession,
+        lambda: store(numbered_recipes(records), output_dir, "recipes"),
+        lambda: store(rejected_records(records), output_dir, "quarantine"),
+    )
+    return recipes
+
+
+def import_recipes(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
+    """Do `store_deliveries` for one recipe CSV file of any size, or for the `*.csv` files below a folder."""
+    own_name = path.rstrip("/").rpartition("/")[2]
+    return store_deliveries(as_deliveries(spark, path, f"{{*.csv,{own_name}}}"), output_dir)
 
 
 def saved_pages(spark: SparkSession, path: str) -> DataFrame:

@@ -5,8 +5,10 @@ import tempfile
 import threading
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Container, Iterable, Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from functools import partial
 from typing import Self
 
@@ -57,7 +59,11 @@ class _Files:
 
     def folders_holding(self, pattern: str) -> list[str]:
         """The names of the folders in which the files that match a glob pattern lie."""
-        return [match.getPath().getParent().getName() for match in self._system.globStatus(self._path(pattern)) or ()]
+        return [path.split("/")[-2] for path in self.matching(pattern)]
+
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern."""
+        return [match.getPath().toString() for match in self._system.globStatus(self._path(pattern)) or ()]
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
@@ -82,8 +88,13 @@ class _Files:
 
     def keep_latest(self, count: int) -> None:
         """Of the folders made through `new_folder`, remove all but the last `count`."""
-        while len(self._made) > count:
-            self._system.delete(self._path(self._made.pop(0)), True)
+        self.remove_own(self._made[: max(len(self._made) - count, 0)])
+
+    def remove_own(self, folders: Iterable[str]) -> None:
+        """Remove those of the folders that were made through `new_folder`, and leave the others alone."""
+        for folder in set(self._made).intersection(folders):
+            self._system.delete(self._path(folder), True)
+            self._made.remove(folder)
 
 
 def ensure_folder(spark: SparkSession, path: str) -> str:
@@ -92,6 +103,11 @@ def ensure_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """What lies directly in a folder, which may be absent."""
+    return _Files(spark, path).matching(f"{path}/*")
+
+
 def create_once(spark: SparkSession, parent: str, name: str, write: Callable[[str], None]) -> str:
     """Return the folder `parent/name`. If it is absent, `write` fills a hidden one that is then renamed."""
     files, folder = _Files(spark, parent), f"{parent}/{name}"
@@ -102,6 +118,26 @@ def create_once(spark: SparkSession, parent: str, name: str, write: Callable[[st
     return folder
 
 
+def publish(spark: SparkSession, path: str, write: Callable[[str], bool]) -> str | None:
+    """Let `write` fill a hidden folder beside `path`, which becomes `path/current` if it returns true.
+
+    What was current before is kept, under `path/_earlier`, where readers of the folder do not look.
+    """
+    files, (parent, slash, name) = _Files(spark, path), path.rstrip("/").rpartition("/")
+    with files.new_folder(f"{parent}{slash}_{name}") as staging:
+        is_wanted = write(staging)
+    if not is_wanted:
+        files.remove_own([staging])
+        return None
+    current, earlier = f"{path}/current", f"{path}/_earlier"
+    files.make_folder(path)
+    if files.exists(current):
+        files.make_folder(earlier)
+        files.rename(current, f"{earlier}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+    files.rename(staging, current)
+    return current
+
+
 class StoredTable:
     """A table stored as numbered versions, each in a folder of its own.
 
@@ -148,11 +184,25 @@ class StoredTable:
             df.write.parquet(folder)
         return self.spark.read.schema(df.schema).parquet(folder)
 
-    def write_once(self, number: int, df: DataFrame) -> None:
+    def write_once(self, number: int, df: DataFrame, partition_by: str | None = None) -> None:
         """Store `df` as version `number`, unless that version is finished already."""
         if not self._files.folders_holding(f"{self.path}/v{number:08d}-*/{_MARKER}"):
             with self.new_version(number) as folder:
-                df.write.parquet(folder)
+                df.write.parquet(folder, partitionBy=partition_by)
+
+    def partitions(self) -> dict[int, list[str]]:
+        """The subfolders, named `column=value`, of each finished version."""
+        by_version = defaultdict(list)
+        for path in self._files.matching(f"{self.path}/v[0-9]*-*/*=*"):
+            version, name = path.split("/")[-2:]
+            by_version[f"{self.path}/{version}"].append(name)
+        return {
+            number: [f"{folder}/{name}" for name in by_version[folder]] for number, folder in self.versions().items()
+        }
+
+    def discard(self, numbers: Container[int]) -> None:
+        """Remove those of the given versions that this object wrote itself."""
+        self._files.remove_own(folder for number, folder in self.versions().items() if number in numbers)
 
     def read(self) -> DataFrame:
         """The rows of the latest finished version. Until there is one, a table with a schema is empty."""

@@ -47,6 +47,15 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>",
 }
 
+# In the logged tables, rows that are equal in these columns are repeated deliveries of one row.
+LOG_KEYS = {
+    "recipe_revisions": ("revision_id",),
+    "recipe_files": ("file_id",),
+    "recipe_pages": ("page_id",),
+    "title_requests": ("request_id",),
+    "shown_lists": ("list_id", "list_rank"),
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""

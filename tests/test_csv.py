@@ -3,8 +3,12 @@ import random
 import re
 
 from tastemill.plans import catalogue
+from tastemill.session import session_with
 from tastemill.sources.csv_files import export_csv, read_csv
-from tastemill.sources.storage import StoredTable, load
+from tastemill.sources.deliveries import numbered_recipes, records_in_order
+from tastemill.sources.imports import import_recipes
+from tastemill.sources.large_csv import as_deliveries
+from tastemill.sources.storage import load
 from tests.awkward import BOM, NBSP, at
 from tests.brute_force import FIELDS, MISSING, NUMBER, csv_fields, csv_value, delivered_recipes, split_csv
 from tests.support import assert_same_rows, runs, write_tables
@@ -84,7 +88,9 @@ def test_export_writes_nothing_without_rows_and_replaces_an_earlier_one(spark, t
     assert not path.exists()
     export_csv(spark.range(5), str(path))
     export_csv(spark.range(2), str(path))
-    assert_same_rows(read_csv(spark, StoredTable(spark, str(path)).current_folder()), [(0,), (1,)])
+    assert_same_rows(read_csv(spark, f"{path}/current"), [(0,), (1,)])
+    assert spark.read.csv(str(path), header=True, recursiveFileLookup=True).count() == 2
+    assert list(tmp_path.iterdir()) == [path]
 
 
 def test_reading_a_file_from_another_tool(spark, tmp_path):
@@ -94,3 +100,37 @@ def test_reading_a_file_from_another_tool(spark, tmp_path):
     assert inferred.dtypes == [("title", "string"), ("rating.avg", "double"), ("rating_val", "bigint")]
     assert_same_rows(inferred, [('Say "pie" ', 4.5, None), (None, 4.0, 12)])
     assert_same_rows(read_csv(spark, str(path), "rating_val double, cuisine string"), [(None, None), (12.0, None)])
+
+
+def test_a_large_file_is_cut_between_records_whatever_its_quotes_hold(spark, tmp_path):
+    draw = random.Random(2)
+    pieces = ['"', ",", "\n", "\r\n", "\n\n", " ", "a", "é🍲", "\\", '\n7,"looks like",a record\n', "x\n" * 9]
+    rows = [["t" + "".join(draw.choices(pieces, k=draw.randrange(5))) for _ in range(2)] for _ in range(1500)]
+    with (tmp_path / "export.txt").open("w", encoding="utf-8", newline="") as file:
+        file.write(BOM + "\n" * 7)
+        csv.writer(file).writerows([("", "title", "cuisine"), *((0, *row) for row in rows)])
+        file.write('0,9" pan,x\n\n0,last,"no\nbreak"')
+    rows += [['9" pan', "x"], ["last", "no\nbreak"]]
+    in_small_splits = session_with(spark, {"spark.sql.files.maxPartitionBytes": 5000})
+    parts = as_deliveries(in_small_splits, f"{tmp_path}/export.txt", lines_per_run=3)
+    assert max(len(part.csv_text) for part in parts.collect()) < 500
+    imported = numbered_recipes(records_in_order(parts)).select("id", "title", "cuisine")
+    assert_same_rows(imported, [(n, *row) for n, row in enumerate(rows)])
+
+
+def test_an_import_keeps_the_files_of_a_folder_apart_and_can_be_rerun(spark, tmp_path):
+    # The first file is corrupted on purpose.
+    texts = {
+        "a.csv": 'title,cuisine\n"never closed,x,y\n',
+        "b.csv": "title",
+        "c.csv": "",
+        "d.csv": "cuisine,title\nNA,Pie",
+        "notes.txt": "title\nNo",
+    }
+    (tmp_path / "in").mkdir()
+    for name, text in texts.items():
+        (tmp_path / "in" / name).write_text(text)
+    assert import_recipes(spark, f"{tmp_path}/in/b.csv", f"{tmp_path}/out").count() == 0
+    import_recipes(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert_same_rows(load(spark, f"{tmp_path}/out", "recipes").select("id", "title", "cuisine"), [(0, "Pie", None)])
+    assert_same_rows(load(spark, f"{tmp_path}/out", "quarantine").select("record"), [('"never closed,x,y',)])
