@@ -7,7 +7,7 @@ from tastemill.functions.times import utc_date
 from tastemill.operators.extraction import RECORD_FIELDS, extract
 from tastemill.operators.fetches import hourly_outcomes, is_good_fetch, latest_per_url
 from tastemill.session import concurrently, spread
-from tastemill.sources.storage import StoredTable
+from tastemill.streaming.append_table import AppendTable
 from tastemill.streaming.jobs import FolderJob
 from tastemill.streaming.merged_table import MergedTable
 
@@ -29,9 +29,9 @@ class RecordExtraction(_CrawlJob):
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
         schema = f"page_id bigint, fetch_day date, {_RECORD_DDL}, url string"
-        self.records = StoredTable(spark, f"{self.output_dir}/records", schema)
+        self.records = AppendTable(spark, f"{self.output_dir}/records", schema)
         schema = "page_id bigint, url string, fetched_at timestamp, http_status int, fetch_error string"
-        self.failures = StoredTable(spark, f"{self.output_dir}/failures", schema)
+        self.failures = AppendTable(spark, f"{self.output_dir}/failures", schema)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         fetch_day = utc_date(F.col("fetched_at")).alias("fetch_day")
@@ -39,12 +39,12 @@ class RecordExtraction(_CrawlJob):
         failures = batch.where(~is_good_fetch()).select("page_id", "url", "fetched_at", "http_status", "fetch_error")
         concurrently(
             self.spark,
-            lambda: self.records.write_once(batch_no, records),
-            lambda: self.failures.write_once(batch_no, failures),
+            lambda: self.records.append(batch_no, records),
+            lambda: self.failures.append(batch_no, failures),
         )
 
     def result(self) -> DataFrame:
-        return self.records.read_all()
+        return self.records.read()
 
 
 class FetchOutcomes(_CrawlJob):

@@ -7,7 +7,8 @@ from pyspark.sql.streaming import DataStreamReader
 from tastemill.operators.cleaning import drop_missing, is_significant
 from tastemill.session import concurrently, spread
 from tastemill.sources import deliveries
-from tastemill.sources.storage import StoredTable, checkpoint
+from tastemill.sources.storage import checkpoint
+from tastemill.streaming.append_table import AppendTable
 from tastemill.streaming.jobs import FolderJob
 from tastemill.streaming.merged_table import MergedTable
 
@@ -43,7 +44,7 @@ class CategoryRatings(FolderJob):
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
         self.moments = MergedTable(spark, f"{self.output_dir}/moments", _MOMENT_SCHEMA, ["category"], _merge_moments)
-        self.quarantine = StoredTable(spark, f"{self.output_dir}/quarantine")
+        self.quarantine = AppendTable(spark, f"{self.output_dir}/quarantine", deliveries.REJECTED_SCHEMA)
 
     def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         return deliveries.read_folder(reader, inbox)
@@ -68,7 +69,7 @@ class CategoryRatings(FolderJob):
         concurrently(
             self.spark,
             lambda: self.moments.apply(batch_no, moments),
-            lambda: self.quarantine.write_once(batch_no, deliveries.rejected_records(records)),
+            lambda: self.quarantine.append(batch_no, deliveries.rejected_records(records)),
         )
 
     def result(self) -> DataFrame:

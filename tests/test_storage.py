@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 
 from tastemill.operators.joins import measure
 from tastemill.sources.storage import StoredTable, create_once, shared_folder
+from tastemill.streaming.append_table import AppendTable
 from tastemill.streaming.merged_table import MergedTable
 from tests.support import assert_same_rows
 
@@ -64,7 +65,7 @@ def test_merged_table_survives_replays_restarts_and_compaction(spark, tmp_path):
     assert_same_rows(reopened().read(), [(0, 4), (1, 3), (2, 2), (3, 1)])
     assert_same_rows(reopened().read(before=1), [(0, 2), (1, 1), (2, 1), (3, 1)])
     assert_same_rows(reopened().rows_for(measure(ones(2).select("key")), before=2), [(0, 3), (1, 2)])
-    assert len(list((tmp_path / "snapshots").iterdir())) == 2
+    assert len(list(tmp_path.glob("snapshots/*/v*"))) == 2
 
 
 def test_merged_table_refuses_to_read_a_state_that_it_has_pruned(spark, tmp_path):
@@ -77,3 +78,24 @@ def test_merged_table_refuses_to_read_a_state_that_it_has_pruned(spark, tmp_path
     assert_same_rows(table.read(before=2), [(0, 3)])
     with pytest.raises(ValueError, match="no longer stored"):
         table.read(before=0)
+
+
+def test_a_batch_of_one_row_reads_and_rewrites_one_bucket(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), "key bigint, n bigint", ["key"], compact_every=1)
+    table.initialize(spark.range(100).selectExpr("id AS key", "1L AS n"))
+    one = spark.range(1).selectExpr("id AS key", "1L AS n")
+    for batch_no in range(5):
+        table.apply(batch_no, one)
+    assert [len(list(version.glob("bucket=*"))) for version in sorted(tmp_path.glob("snapshots/*/v*"))] == [4, 1, 1, 1]
+    assert len(table.rows_for(measure(one.select("key"))).inputFiles()) == 1
+    assert_same_rows(table.read(), [(key, 1 if key else 6) for key in range(100)])
+
+
+def test_appended_pieces_are_folded_and_survive_replays_and_restarts(spark, tmp_path):
+    for batches in [0, 1, 1], [1, 2, 3, 4, 5, 6, 7], [7, 8]:
+        table = AppendTable(spark, str(tmp_path), "id bigint", fold_every=2)
+        for batch_no in batches:
+            table.append(batch_no, spark.range(batch_no, batch_no + 1, numPartitions=1))
+            assert_same_rows(table.read(), [(n,) for n in range(batch_no + 1)])
+            assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == (batch_no + 1).bit_count()
+    assert not list(tmp_path.glob("level-0/group-1/v*"))

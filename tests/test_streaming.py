@@ -7,12 +7,14 @@ from pyspark.errors import StreamingQueryException
 from tastemill.operators.extraction import RECORD_FIELDS
 from tastemill.plans import catalogue_sql, features_sql, streams, streams_sql
 from tastemill.plans.inputs import complete_recipes, stop_words, text_catalogue
-from tastemill.sources.storage import StoredTable
-from tastemill.sources.tables import read_table
+from tastemill.session import STATE_SETTING, session_with
+from tastemill.sources.tables import SCHEMAS, literal_table, read_table
+from tastemill.streaming.append_table import AppendTable
 from tastemill.streaming.catalogue import RevisedCatalogue, TitleRatings, Vocabulary
 from tastemill.streaming.crawl import FetchOutcomes
 from tastemill.streaming.jobs import arrival_batches
 from tastemill.streaming.serving import ListMetrics, RequestAnswers
+from tests.awkward import at
 from tests.brute_force import delivered_recipes, good_pages, having, pick, split_csv
 from tests.support import assert_same_rows, rows_of, runs
 
@@ -37,7 +39,7 @@ def latest_records(tables):
 def test_every_fetch_lands_once_among_the_records_or_the_failures(spark, tables, outcome):
     pages = [page | {"fetch_day": page["fetched_at"].date()} for page in good_pages(tables)]
     assert_same_rows(outcome.rows, pick(pages, *outcome.columns))
-    failures = StoredTable(spark, f"{outcome.folder}/failures").read_all()
+    failures = AppendTable(spark, f"{outcome.folder}/failures", "page_id bigint").read()
     assert_same_rows(pick(outcome.rows + rows_of(failures), "page_id"), pick(tables.rows("recipe_pages"), "page_id"))
 
 
@@ -57,7 +59,7 @@ def test_statistics_of_a_watched_csv_folder(spark, tables, outcome):
         expected.append((category, len(values), sum(recipe["rating_val"] >= 5 for recipe in recipes), *moments))
     assert_same_rows(outcome.rows, expected)
     rejected = sum(len(split_csv(file["csv_text"])[2]) for file in tables.rows("recipe_files"))
-    assert StoredTable(spark, f"{outcome.folder}/quarantine").read_all().count() == rejected
+    assert AppendTable(spark, f"{outcome.folder}/quarantine", "file_id bigint").read().count() == rejected
 
 
 @pytest.mark.parametrize("name", _JOBS)
@@ -88,6 +90,16 @@ def test_a_second_backfill_takes_only_what_the_log_has_gained(spark, table_sets,
     assert_same_rows(job.result(), tables.sql(streams_sql.STREAM_FETCH_OUTCOMES))
 
 
+def test_a_second_backfill_takes_rows_with_equal_or_earlier_arrival_once(spark, tmp_path):
+    session = session_with(spark, {STATE_SETTING: 2})
+    fetches = [(n, "url", at(0), at(hour), 200, None, "") for n, hour in enumerate([1, 5, 4, 5, 6, 0])]
+    for so_far in (2, 6, 6):
+        job = FetchOutcomes(session, str(tmp_path))
+        job.backfill(literal_table(session, SCHEMAS["recipe_pages"], fetches[:so_far]), batches=2)
+        assert job.result().first().n_fetches == so_far
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == 2
+
+
 def test_revisions_may_come_backwards_and_repeatedly(spark, table_sets):
     tables = table_sets("awkward")
     recipes = read_table(spark, tables.folder, "recipes")
