@@ -1,26 +1,47 @@
 """Re-ranking all users' lists together, for wider coverage at a bounded cost in relevance."""
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemill.functions.draws import DEFAULT_SEED, random_fraction
-from tastemill.operators.joins import lookup
+from tastemill.functions.draws import DEFAULT_SEED, random_fraction, random_index
+from tastemill.operators.joins import lookup, materialize
 from tastemill.operators.ordering import top_per_group
 from tastemill.operators.recommenders import LIST_LENGTH, Recommender
 from tastemill.session import tasks_for
 from tastemill.sources.storage import checkpoint
 
 _OFFERS_PER_TASK = 2_000_000
+_POOL_GROWTH = 4
+
+
+def _pools(recommender: Recommender, k: int, size: int, max_loss: float) -> DataFrame:
+    """Each seed's recipes within `max_loss` of its kth: `size` of them, or more until there are `k` for each user."""
+    users = recommender.seeds.rows.dropna(subset="seed_id").groupBy("seed_id").agg(F.count("*").alias("n_users"))
+    growing, pools, found = materialize(users), [], 0
+    kth = F.min(F.when(F.col("rank") <= k, F.col("score"))).over(Window.partitionBy("seed_id"))
+    while growing.count or not pools:
+        hits = replace(recommender, seeds=growing).per_seed(["title"], k=size).withColumn("kth", kth)
+        pools.append(checkpoint(hits.where((F.col("rank") > found) & (F.col("score") >= F.col("kth") - max_loss))))
+        full = pools[-1].where(F.col("rank") == size)
+        growing = materialize(growing.rows.where(F.col("n_users") * k > size).join(full, "seed_id", "left_semi"))
+        found, size = size, size * _POOL_GROWTH
+    return reduce(DataFrame.union, pools)
 
 
 def diversify(
     recommender: Recommender,
     k: int = LIST_LENGTH,
-    pool_size: int = 50,
+    choices: int = 50,
     max_loss: float = 0.06,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Choose each user's `k` recipes from the `pool_size` most similar ones, favouring rarely shown titles.
+    """Choose each user's `k` recipes from `choices` similar ones, favouring rarely shown titles.
+
+    A user's choices are their seed's best `k` and a random stretch of the rest of its pool, which grows with the
+    seed's users. So the work per user is fixed, while many users of one seed spread over many recipes.
 
     Every title in any pool is offered to one user for whom it is a good fit, who gets a bonus for it.
     For the others it carries a penalty that grows with the number of plain lists that show it. The
@@ -28,16 +49,25 @@ def diversify(
     together span `max_loss`: no recipe displaces one that is more similar by more than that.
     """
     of_seed = Window.partitionBy("seed_id")
-    pools = (
-        recommender.per_seed(["title"], k=pool_size)
+    pools = materialize(
+        _pools(recommender, k, choices, max_loss)
         .withColumnsRenamed({"rank": "original_rank", "score": "similarity"})
         .withColumn("shortfall", F.max("similarity").over(of_seed) - F.col("similarity"))
         .withColumn("is_repeat", F.rank().over(Window.partitionBy("seed_id", "title").orderBy("original_rank")) > 1)
     )
     luck = random_fraction(seed, "diversify", "user_id", "id")
-    tasks = tasks_for(pools.sparkSession, recommender.seeds.count * pool_size, _OFFERS_PER_TASK)
-    users = recommender.seeds.rows.repartition(tasks, "user_id")
-    offers = checkpoint(lookup(users, pools, ["seed_id"]).withColumn("luck", luck))
+    tasks = tasks_for(pools.rows.sparkSession, recommender.seeds.count * choices, _OFFERS_PER_TASK)
+    sizes = pools.narrowed(pools.rows.groupBy("seed_id").agg(F.max("original_rank").alias("pool_size")))
+    place, beyond_k = F.col("place"), F.col("pool_size") - k
+    rank = F.when(place <= k, place).otherwise(
+        k + 1 + (place + random_index(beyond_k, seed, "stretch", "user_id")) % beyond_k
+    )
+    users = (
+        lookup(recommender.seeds.rows.repartition(tasks, "user_id"), sizes, ["seed_id"])
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.least("pool_size", F.lit(choices)))))
+        .select("user_id", "seed_id", rank.cast("int").alias("original_rank"))
+    )
+    offers = checkpoint(lookup(users, pools, ["seed_id", "original_rank"]).withColumn("luck", luck))
     fit = F.struct("is_repeat", F.col("shortfall") + F.col("luck") * max_loss, "user_id")
     titles = offers.groupBy("title").agg(
         F.count_if(F.col("original_rank") <= k).alias("crowd"), F.min_by("user_id", fit).alias("sponsor")

@@ -1,5 +1,9 @@
 """Matching typed titles to recipes, and recommending similar ones."""
 
+from collections.abc import Sequence
+from functools import partial, reduce
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +14,9 @@ from tastemill.operators.cleaning import drop_missing
 from tastemill.operators.diversity import diversify
 from tastemill.operators.features import HybridSpace
 from tastemill.operators.joins import materialize
-from tastemill.operators.recommenders import Recommender, list_changes, neighbour_table, similar_recipes
+from tastemill.operators.recommenders import LIST_LENGTH, Recommender, list_changes, neighbour_table, similar_recipes
 from tastemill.operators.revisions import apply_revisions, new_recipes
+from tastemill.operators.title_index import METHODS, TitleIndex
 from tastemill.plans.inputs import (
     ALL_USERS,
     TEST_PANEL,
@@ -54,28 +59,53 @@ def approx_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return queries.join(matches, "query", "left").withColumnRenamed("query", "query_title")
 
 
-def recommend_bow(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_bow(spark: SparkSession, data_dir: str, top_n: int = LIST_LENGTH) -> DataFrame:
     """For every user, the ten recipes whose words are most like those of the recipe they like."""
-    lists = word_count_recommender(spark, data_dir, ALL_USERS).lists(["title"])
+    lists = word_count_recommender(spark, data_dir, ALL_USERS).lists(["title"], k=top_n)
     return lists.select("user_id", "rank", "seed_id", "id", "title", F.col("score").alias("similarity"))
 
 
-def recommend_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_cosine(spark: SparkSession, data_dir: str, top_n: int = LIST_LENGTH) -> DataFrame:
     """For each test user, the ten recipes with the highest cosine similarity over the hybrid features."""
-    return hybrid_recommender(spark, data_dir, TEST_PANEL).by_cosine()
+    return hybrid_recommender(spark, data_dir, TEST_PANEL).by_cosine(top_n)
 
 
-def recommend_knn(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_knn(spark: SparkSession, data_dir: str, top_n: int = LIST_LENGTH) -> DataFrame:
     """For each test user, the ten nearest recipes by Euclidean distance over the hybrid features."""
-    return hybrid_recommender(spark, data_dir, TEST_PANEL).by_distance()
+    return hybrid_recommender(spark, data_dir, TEST_PANEL).by_distance(top_n)
 
 
-def recommend_for_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def recommend_for_users(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, top_n: int = LIST_LENGTH
+) -> DataFrame:
     """Store both hybrid recommenders' lists for all users, and the users whose title matched nothing."""
     output_dir = output_folder(spark, output_dir)
     recommender = hybrid_recommender(spark, data_dir, ALL_USERS)
     store(recommender.unmatched(), output_dir, "unmatched_users")
-    return store(recommender.by_method(), output_dir, "recommendations")
+    return store(recommender.by_method(top_n), output_dir, "recommendations")
+
+
+def stored_title_recommendations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lengths: Sequence[int] = (LIST_LENGTH, 25)
+) -> DataFrame:
+    """Store a `title_index` once, then answer the test users' titles from it by every method, at several lengths.
+
+    Rank 0 marks a title that was not found. `TitleIndex.load` and the `ask` command answer any other title.
+    """
+    path = f"{output_folder(spark, output_dir)}/title_index"
+    TitleIndex.build(
+        spread(read_table(spark, data_dir, "recipes"), "id"), stop_words(spark, data_dir)
+    ).save(spark, path)
+    index = TitleIndex.load(spark, path)
+    asked = read_table(spark, data_dir, TEST_PANEL).select(F.col("liked_title").alias("query_title"))
+
+    def answer(method: str, top_n: int) -> DataFrame:
+        lists = index.answer(asked, method, top_n)
+        return lists.select(
+            "query_title", F.lit(method).alias("method"), F.lit(top_n).alias("top_n"), *lists.columns[1:]
+        )
+
+    return reduce(DataFrame.union, concurrently(spark, *(partial(answer, *each) for each in product(METHODS, lengths))))
 
 
 def approx_knn_for_users(spark: SparkSession, data_dir: str) -> DataFrame:

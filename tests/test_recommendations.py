@@ -1,6 +1,7 @@
 import math
 from collections import defaultdict
 from itertools import combinations, permutations
+from itertools import product
 from statistics import fmean
 
 import pytest
@@ -94,6 +95,26 @@ def test_diversified_lists_cover_more_at_a_bounded_loss(tables, outcome):
         assert fmean(losses) < 0.02
 
 
+def test_the_pool_of_a_seed_grows_with_its_users(spark, tmp_path):
+    recipes = [(n, f"Pie {n}", "leek" if n < 300 else "kale", "Main", "Thai", 4.0, 5, 10) for n in range(400)]
+    data = write_tables(tmp_path, recipes=recipes, user_likes=[(f"user {n}", "Pie 0") for n in range(200)])
+    shown = {row.id for row in recommendations.recommend_diversified(spark, data.folder).collect()}
+    assert len(shown) > 250 and max(shown) < 300
+
+
+@runs(recommendations.stored_title_recommendations)
+def test_answers_from_the_stored_index_equal_those_of_a_fresh_fit(tables, outcome):
+    by_words, hybrid = Catalogue.word_counts(tables.rows("recipes"), stop_words(tables)), hybrid_catalogue(tables)
+    methods = ("bow", by_words, "cosine"), ("vector_space", hybrid, "cosine"), ("knn", hybrid, "euclidean")
+    titles, expected = {user["liked_title"] for user in tables.rows("test_users")} - {None}, []
+    for title, (method, catalogue, metric), top_n in product(titles, methods, (10, 25)):
+        hits = catalogue.lists([{"user_id": title, "liked_title": title}], metric=metric, k=top_n)
+        shown = [hit | {"title": hit["title"].strip()} if method == "knn" else hit for hit in hits]
+        rows = pick(shown, "rank", "seed_id", "id", "title", "score") or [(0, None, None, None, None)]
+        expected += [(title, method, top_n, *row) for row in rows]
+    assert_same_rows(outcome.rows, expected)
+
+
 @runs(recommendations.recommendations_refresh)
 def test_refresh_reports_changes_and_leaves_only_the_new_lists(tables, outcome):
     revised = Catalogue.hybrid(brute_force.revised_recipes(tables), stop_words(tables))
