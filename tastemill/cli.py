@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or make an input table from files."""
+"""The command line: list the jobs, run one, make an input table from files, or ask for recipes like a title."""
 
 import argparse
 import inspect
@@ -7,12 +7,21 @@ from collections.abc import Sequence
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemill.operators.recommenders import LIST_LENGTH, VECTOR_SPACE
+from tastemill.operators.title_index import METHODS, TitleIndex
 from tastemill.plans.registry import JOBS
 from tastemill.session import build_session
 from tastemill.sources import imports
 from tastemill.sources.csv_files import export_csv, read_csv
 from tastemill.sources.storage import store
-from tastemill.sources.tables import SCHEMAS, literal_table
+from tastemill.sources.tables import SCHEMAS, literal_table, read_table
+
+# The settings that some jobs take.
+_SETTINGS = {
+    "top_n": "length of recommendation lists (default 10)",
+    "threshold_ratings": "number of ratings from which a recipe's mean counts as reliable (default 5)",
+    "bins": "number of histogram bins (default 30)",
+}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -21,27 +30,39 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs")
 
     on_spark = argparse.ArgumentParser(add_help=False)
-    on_spark.add_argument("--data", required=True, help="folder of the input tables")
     on_spark.add_argument("--local-cores", type=int, help="run on this machine with so many cores")
+    on_tables = argparse.ArgumentParser(add_help=False, parents=[on_spark])
+    on_tables.add_argument("--data", required=True, help="folder of the input tables")
 
-    run = commands.add_parser("run", parents=[on_spark], help="run a job and show its first rows")
+    run = commands.add_parser("run", parents=[on_tables], help="run a job and show its first rows")
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--output", help="folder for the job's tables and its result")
     run.add_argument("--csv", help="folder to which the result is exported as CSV")
     run.add_argument("--show", type=int, default=20, help="number of rows to print")
+    for name, meaning in _SETTINGS.items():
+        run.add_argument(f"--{name.replace('_', '-')}", type=int, help=meaning)
 
-    load = commands.add_parser("import", parents=[on_spark], help="make an input table from files")
+    load = commands.add_parser("import", parents=[on_tables], help="make an input table from files")
     load.add_argument("table", choices=SCHEMAS)
     load.add_argument("source", help="CSV or HTML file or folder; for stop_words also 'english'")
+
+    index = commands.add_parser("index", parents=[on_tables], help="store what the recommenders need to answer titles")
+    index.add_argument("--index", required=True, help="folder for the index")
+
+    ask = commands.add_parser("ask", parents=[on_spark], help="show recipes like the given titles, from a stored index")
+    ask.add_argument("titles", nargs="+")
+    ask.add_argument("--index", required=True, help="folder of the index")
+    ask.add_argument("--method", choices=METHODS, default=VECTOR_SPACE)
+    ask.add_argument("--top-n", type=int, default=LIST_LENGTH, help=_SETTINGS["top_n"])
     return parser
 
 
-def _imported(spark: SparkSession, table: str, source: str) -> DataFrame:
+def _imported(spark: SparkSession, table: str, source: str, data_dir: str) -> DataFrame:
     match table, source:
         case "recipe_files", _:
             return imports.csv_deliveries(spark, source)
         case "recipes", _:
-            return imports.csv_recipes(spark, source)
+            return imports.import_recipes(spark, source, f"{data_dir}/imports")
         case "recipe_pages" | "pages", _:
             return imports.saved_pages(spark, source)
         case "stop_words", "english":
@@ -53,7 +74,12 @@ def _imported(spark: SparkSession, table: str, source: str) -> DataFrame:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
-    options = {"output_dir": arguments.output} if "output_dir" in inspect.signature(job).parameters else {}
+    accepted = inspect.signature(job).parameters
+    options = {name: getattr(arguments, name) for name in _SETTINGS if getattr(arguments, name) is not None}
+    if unknown := options.keys() - accepted.keys():
+        raise SystemExit(f"{arguments.job} has no setting {', '.join(sorted(unknown))}")
+    if "output_dir" in accepted:
+        options["output_dir"] = arguments.output
     result = job(spark, arguments.data, **options)
     if arguments.output:
         result = store(result, arguments.output, f"results/{arguments.job}")
@@ -63,13 +89,31 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     result.orderBy(result.columns[:leading]).show(arguments.show, truncate=40)
 
 
+def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    table = _imported(spark, arguments.table, arguments.source, arguments.data)
+    table.write.parquet(f"{arguments.data}/{arguments.table}.parquet")
+
+
+def _index(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    recipes, stop_words = (read_table(spark, arguments.data, name) for name in ("recipes", "stop_words"))
+    TitleIndex.build(recipes, stop_words).save(spark, arguments.index)
+
+
+def _ask(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    titles = literal_table(spark, "query_title string", [(title,) for title in arguments.titles])
+    lists = TitleIndex.load(spark, arguments.index).answer(titles, arguments.method, arguments.top_n)
+    for row in lists.orderBy("query_title", "rank").collect():
+        if row.rank <= 1:
+            print(f"{row.query_title}:" if row.rank else f"{row.query_title}: not found")
+        if row.rank:
+            print(f"{row.rank:4}  {row.score:7.4f}  {row.title} (id {row.id})")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
         for name, job in JOBS.items():
-            print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
-    elif arguments.command == "run":
-        _run(build_session(arguments.local_cores), arguments)
+            print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
     else:
-        table = _imported(build_session(arguments.local_cores), arguments.table, arguments.source)
-        table.write.parquet(f"{arguments.data}/{arguments.table}.parquet")
+        command = {"run": _run, "import": _import, "index": _index, "ask": _ask}[arguments.command]
+        command(build_session(arguments.local_cores), arguments)

@@ -20,6 +20,8 @@ RATING_BANDS = (("1-5", 0), ("6-10", 5), ("11-20", 10), ("21-50", 20), ("51-100"
 # Rating counts that are worth comparing as the threshold for a reliable mean.
 CANDIDATE_THRESHOLDS = (1, 5, 10, 25, 50, 100, 200, 500, 800)
 
+HISTOGRAM_BINS = 30
+
 _EDGE_TOLERANCE = 1e-12
 _FENCE_TOLERANCE = 1e-9
 _LEAST_DENSITY = 1e-12
@@ -32,7 +34,7 @@ def _weighted_mean(value: Column) -> Column:
 class LogCounts:
     """The distribution of ln(1 + count). The table is scanned once; charts use its frequency table."""
 
-    def __init__(self, df: DataFrame, column: str = "rating_val", bins: int = 30):
+    def __init__(self, df: DataFrame, column: str = "rating_val", bins: int = HISTOGRAM_BINS):
         counts = df.where(F.col(column) >= 0).groupBy(column).agg(F.count("*").alias("n"))
         self._counts = checkpoint(counts.select(F.log1p(column).alias("value"), "n"))
         self._bins = bins

@@ -192,3 +192,30 @@ def exposure(shown: DataFrame, recipes: DataFrame) -> DataFrame:
     )
     listed = recipes.groupBy("title").agg(F.count("*").alias("n_recipes"))
     return listed.join(seen, "title", "full").fillna(0, ["n_recipes", "n_shown", "n_users"])
+
+
+def relevance(entries: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per recommender: the share of entries and of lists with a hit, and the mean reciprocal rank of the first hit.
+
+    An entry is a hit if its user asked for its title, ignoring case, at any time after it was shown. Only a user's
+    last request for a title can matter, so the requests are reduced to those before the join.
+    """
+    wish = ["user_id", "title"]
+    last_asked = requests.groupBy("user_id", F.lower("query_title").alias("title")).agg(
+        F.max("requested_at").alias("asked_at")
+    )
+    shown = entries.select(
+        "recommender", "list_id", "list_rank", "shown_at", "user_id", F.lower("title").alias("title")
+    )
+    hit = F.when(F.col("asked_at") > F.col("shown_at"), F.col("list_rank"))
+    by_list = lookup(shown, last_asked.dropna(subset=wish), wish, "left").groupBy("recommender", "list_id")
+    lists = by_list.agg(F.sort_array(F.collect_set("list_rank")).alias("ranks"), F.collect_set(hit).alias("hits"))
+    n_entries, n_hits = F.sum(F.size("ranks")), F.sum(F.size("hits"))
+    return lists.groupBy("recommender").agg(
+        F.count("*").alias("n_lists"),
+        n_entries.alias("n_entries"),
+        n_hits.alias("n_hits"),
+        (n_hits / n_entries).alias("precision"),
+        F.avg(F.signum(F.size("hits"))).alias("hit_rate"),
+        F.avg(F.zeroifnull(1 / F.array_position("ranks", F.array_min("hits")))).alias("mean_reciprocal_rank"),
+    )

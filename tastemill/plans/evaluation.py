@@ -104,3 +104,8 @@ def list_personalization(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each title was shown, which reveals recipes never shown and retired titles still shown."""
     return list_metrics.exposure(shown_titles(spark, data_dir), complete_recipes(spark, data_dir))
+
+
+def list_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often users later asked for a title that a logged recommender had shown them, and how high it stood."""
+    return list_metrics.relevance(shown_titles(spark, data_dir), read_table(spark, data_dir, "title_requests"))

@@ -28,3 +28,20 @@ SELECT title, coalesce(n_recipes, 0) AS n_recipes, coalesce(n_shown, 0) AS n_sho
     coalesce(n_users, 0) AS n_users, best_rank
 FROM listed FULL JOIN seen USING (title)
 """
+
+LIST_RELEVANCE = """
+WITH entries AS (
+  SELECT DISTINCT recommender, list_id, list_rank, user_id, title, shown_at FROM shown_lists WHERE title IS NOT NULL
+), judged AS (
+  SELECT recommender, list_id, row_number() OVER (PARTITION BY recommender, list_id ORDER BY list_rank) AS place,
+         EXISTS (FROM title_requests r WHERE r.user_id = e.user_id AND lower(r.query_title) = lower(e.title)
+                 AND r.requested_at > e.shown_at) AS hit
+  FROM entries e
+), lists AS (
+  SELECT recommender, count(*) AS entries, count(*) FILTER (hit) AS hits, min(place) FILTER (hit) AS first_hit
+  FROM judged GROUP BY recommender, list_id
+)
+SELECT recommender, count(*) AS n_lists, sum(entries)::BIGINT AS n_entries, sum(hits)::BIGINT AS n_hits,
+       sum(hits) / sum(entries) AS "precision", count(first_hit) / count(*) AS hit_rate,
+       avg(coalesce(1 / first_hit, 0)) AS mean_reciprocal_rank
+FROM lists GROUP BY recommender"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.operators import bootstrap, distributions, quantiles, rankings
+from tastemill.operators.cleaning import MIN_RATINGS
 from tastemill.plans.inputs import complete_recipes, rated_recipes
 from tastemill.sources.storage import checkpoint
 from tastemill.sources.tables import NUMERIC_FIELDS
@@ -19,14 +20,14 @@ def approx_recipe_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quantiles.sketch_quantiles(complete_recipes(spark, data_dir), "category", NUMERIC_FIELDS, permilles)
 
 
-def title_rating_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_rating_totals(spark: SparkSession, data_dir: str, threshold_ratings: int = MIN_RATINGS) -> DataFrame:
     """Each title's mean rating and total number of ratings, over its recipes with five or more ratings."""
-    return rankings.title_totals(complete_recipes(spark, data_dir))
+    return rankings.title_totals(complete_recipes(spark, data_dir), min_ratings=threshold_ratings)
 
 
-def top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_rated(spark: SparkSession, data_dir: str, threshold_ratings: int = MIN_RATINGS) -> DataFrame:
     """The ten highest-rated titles, counting only recipes with five or more ratings."""
-    return rankings.best_titles(complete_recipes(spark, data_dir))
+    return rankings.best_titles(complete_recipes(spark, data_dir), min_ratings=threshold_ratings)
 
 
 def top_rated_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +73,9 @@ def bootstrap_ci_whole_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return bootstrap.whole_table_interval(complete_recipes(spark, data_dir), "rating_avg")
 
 
-def log_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_rating_histogram(spark: SparkSession, data_dir: str, bins: int = distributions.HISTOGRAM_BINS) -> DataFrame:
     """Recipes in 30 equal bins of ln(1 + number of ratings); the counts are too skewed for a linear scale."""
-    return distributions.LogCounts(complete_recipes(spark, data_dir)).histogram()
+    return distributions.LogCounts(complete_recipes(spark, data_dir), bins=bins).histogram()
 
 
 def log_rating_density(spark: SparkSession, data_dir: str) -> DataFrame:

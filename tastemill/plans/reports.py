@@ -1,6 +1,6 @@
 """Whole jobs that go from raw input to several stored tables."""
 
-from contextlib import suppress
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,13 +8,22 @@ from pyspark.sql import functions as F
 from tastemill.functions.text import display_title
 from tastemill.operators import classifier, distributions, quantiles, rankings
 from tastemill.operators.bootstrap import Resamples
-from tastemill.operators.cleaning import RATING_FIELDS, TEXT_FIELDS, drop_missing, is_significant, rule_counts
+from tastemill.operators.cleaning import (
+    MIN_RATINGS,
+    RATING_FIELDS,
+    TEXT_FIELDS,
+    drop_missing,
+    is_significant,
+    rule_counts,
+)
 from tastemill.operators.features import HybridSpace
-from tastemill.operators.recommenders import Recommender
+from tastemill.operators.recommenders import LIST_LENGTH, Recommender
 from tastemill.operators.splits import with_split
-from tastemill.plans.catalogue_run import CatalogueRun, RunStopped
+from tastemill.plans.catalogue_run import CatalogueRun
 from tastemill.plans.crawl import scraped_to_recipes
-from tastemill.plans.inputs import ALL_USERS, TEST_PANEL, stop_words
+from tastemill.plans.inputs import ALL_USERS, TEST_PANEL, hybrid_recommender, stop_words
+from tastemill.plans.learning import tasty_predictor_leak_free
+from tastemill.plans.ratings import log_rating_histogram, top_rated
 from tastemill.session import concurrently, spread
 from tastemill.sources import deliveries
 from tastemill.sources.storage import output_folder, store
@@ -134,10 +143,49 @@ def catalogue_build(spark: SparkSession, data_dir: str, output_dir: str | None =
     return build.status()
 
 
-def catalogue_run_resume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rehearse recovery on a storage system: stop the build in its fourth stage, then start it twice more."""
+def analysis_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    top_n: int = LIST_LENGTH,
+    threshold_ratings: int = MIN_RATINGS,
+    bins: int = distributions.HISTOGRAM_BINS,
+) -> DataFrame:
+    """Store the histogram, ranking, both hybrid lists and the classifier, with one's own settings.
+
+    `top_n` is the length of the lists, `threshold_ratings` the number of ratings from which the ranking and the
+    classifier trust a recipe, and `bins` the histogram's. Returns a digest: each bin's count, each ranked title's
+    ratings, each list entry's recipe, and the sizes of the classifier's training and test sets.
+    """
+    if min(top_n, bins) < 1:
+        raise ValueError("top_n and bins must be at least 1")
     output_dir = output_folder(spark, output_dir)
-    with suppress(RunStopped):
-        CatalogueRun(spark, data_dir, output_dir).run(should_stop=lambda stage: stage == "recommend_cosine")
-    CatalogueRun(spark, data_dir, output_dir).run()
-    return catalogue_build(spark, data_dir, output_dir)
+
+    def digest(name: str, table: DataFrame, item: str, position: str, value: str) -> DataFrame:
+        figures = f"{item} AS item", f"int({position}) AS position", f"bigint({value}) AS value"
+        return store(table, output_dir, name).selectExpr(f"'{name}' AS result", *figures)
+
+    def statistics() -> DataFrame:
+        histogram = digest("log_rating_histogram", log_rating_histogram(spark, data_dir, bins), "''", "bin_no", "n")
+        return histogram.union(
+            digest("top_rated", top_rated(spark, data_dir, threshold_ratings), "title", "rank", "rating_val")
+        )
+
+    def lists() -> DataFrame:
+        recommender = hybrid_recommender(spark, data_dir, TEST_PANEL)
+        by_cosine = digest("recommend_cosine", recommender.by_cosine(top_n), "user_id", "rank", "id")
+        return by_cosine.union(digest("recommend_knn", recommender.by_distance(top_n), "user_id", "rank", "id"))
+
+    def split_sizes() -> DataFrame:
+        predictions = tasty_predictor_leak_free(spark, data_dir, output_dir, threshold_ratings)
+        sizes = predictions.agg(*(F.count_if(F.col("split") == name).alias(name) for name in ("train", "test")))
+        return sizes.unpivot([], None, "item", "value").select(
+            F.lit("tasty_predictor_leak_free"), "item", F.lit(0), "value"
+        )
+
+    return reduce(DataFrame.union, concurrently(spark, statistics, lists, split_sizes))
+
+
+def configured_analysis_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """`analysis_run` in brief and with a high bar: lists of 5, at least 25 ratings, and 12 bins."""
+    return analysis_run(spark, data_dir, output_dir, top_n=5, threshold_ratings=25, bins=12)

@@ -7,10 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tastemill.plans import ratings_sql, reports
-from tastemill.plans.catalogue_run import STAGES, CatalogueRun
+from tastemill.plans.catalogue_run import STAGES, CatalogueRun, RunStopped
 from tastemill.plans.registry import JOBS
 from tastemill.sources.storage import load
-from tests.brute_force import Catalogue, delivered_recipes, evaluation, having, pick, stop_words
+from tests.brute_force import Catalogue, delivered_recipes, evaluation, having, hybrid_catalogue, pick, stop_words
 from tests.support import assert_same_rows, rows_of, runs, write_tables
 from tests.test_statistics import assert_plausible_interval
 
@@ -72,9 +72,32 @@ def test_predictor_with_the_rating_among_its_features(tables, outcome):
     assert len(rows) < 1000 or np.mean(correct) >= 0.82
 
 
+@pytest.mark.on_tables("sf0.001")
+@runs(reports.configured_analysis_run)
+def test_settings_reach_the_results_that_use_them(tables, outcome):
+    recipes, users = having(tables.rows("recipes")), tables.rows("test_users")
+    reliable = [recipe for recipe in recipes if recipe["rating_val"] >= 25]
+    counts, _ = np.histogram(np.log1p([r["rating_val"] for r in recipes if r["rating_val"] >= 0]), 12)
+    expected = [("log_rating_histogram", "", n, count) for n, count in enumerate(counts.tolist(), 1)]
+    ranking = tables.sql(ratings_sql.TOP_RATED.replace("rating_val >= 5", "rating_val >= 25"))
+    expected += [("top_rated", *row) for row in pick(ranking, "title", "rank", "rating_val")]
+    for name, metric in ("recommend_cosine", "cosine"), ("recommend_knn", "euclidean"):
+        lists = hybrid_catalogue(tables).lists(users, metric=metric, k=5)
+        expected += [(name, *row) for row in pick(lists, "user_id", "rank", "id")]
+    n_test = math.ceil(len(reliable) / 5)
+    expected += [
+        ("tasty_predictor_leak_free", "train", 0, len(reliable) - n_test),
+        ("tasty_predictor_leak_free", "test", 0, n_test),
+    ]
+    assert_same_rows(outcome.rows, expected)
+    assert outcome.stored("test_accuracy").first().n == n_test
+
+
 def test_a_stopped_build_resumes_to_the_tables_of_the_single_jobs(spark, table_sets, tmp_path):
     data, output = table_sets("awkward").folder, str(tmp_path)
-    status = rows_of(reports.catalogue_run_resume(spark, data, output).orderBy("stage_no"))
+    with pytest.raises(RunStopped):
+        CatalogueRun(spark, data, output).run(should_stop=lambda stage: stage == "recommend_cosine")
+    status = rows_of(reports.catalogue_build(spark, data, output).orderBy("stage_no"))
     assert pick(status, "stage", "finished_in_run") == list(zip(STAGES, (1, 1, 1, 2, 2)))
     for stage, n_rows in pick(status, "stage", "n_rows"):
         expected = rows_of(JOBS[stage](spark, data))
