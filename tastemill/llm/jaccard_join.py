@@ -15,8 +15,11 @@ from tastemill.llm import shingles
 from tastemill.llm.components import connected_components
 from tastemill.llm.rows import attach, one_row_per_id
 from tastemill.operators.joins import lookup, materialize
+from tastemill.session import shuffle_partitions
 from tastemill.sources.storage import checkpoint
 
+_SIZE_CLASS_GROWTH = 1.1
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -77,8 +80,11 @@ class JaccardJoin:
     def _count_overlaps(self, candidates: DataFrame) -> DataFrame:
         """Count the partial overlaps of distinct (`left`, `right`) pairs by fragment, sum them and keep the links."""
         ends = materialize(candidates.select("left", "right", F.explode(F.array("left", "right")).alias("id")))
-        sets = self.sets.select("id", "size", "segments")
-        fetched = sets.join(ends.for_join(), "id") if ends.is_small else lookup(ends.rows, sets, ["id"])
+        wanted = ends.narrowed(ends.rows.select("id").distinct())
+        sets = self.sets.select("id", "size", "segments").join(wanted.for_join(), "id", "left_semi")
+        # One set may be in most pairs, so the pairs are spread before it is copied to them.
+        spread = ends.rows.repartition(shuffle_partitions(candidates.sparkSession), "left", "right")
+        fetched = lookup(spread, sets, ["id"])
         segments = fetched.select("left", "right", "id", "size", F.explode("segments").alias("segment"))
         fragment = F.shiftright(F.col("segment")[0], shingles.FRAGMENT_SHIFT).alias("fragment")
 
@@ -134,9 +140,15 @@ class JaccardJoin:
         )
 
     def _central_candidates(self) -> DataFrame:
-        """Each set as `left`, with the set as `right` that has the fewest shingles of its own among those it meets."""
+        """Each set as `left`, with the most central set that it meets in its prefix as `right`.
+
+        A bucket's centre has the fewest shingles of its own among the sets of the usual size. Size matters because
+        an excerpt or a compilation has none of its own either, yet is similar to nothing.
+        """
         standing = F.struct((F.col("shared") / F.col("size")).alias("shared_part"), "id")
-        centres = self._prefixes().groupBy("rank").agg(F.max(standing).alias("centre"))
+        by_size = self._prefixes().groupBy("rank", F.floor(F.log(_SIZE_CLASS_GROWTH, "size")))
+        leaders = by_size.agg(F.count("*").alias("n"), F.max(standing).alias("leader")).groupBy("rank")
+        centres = leaders.agg(F.max(F.struct("n", "leader"))["leader"].alias("centre"))
         chosen = lookup(self._prefixes().select("id", "rank"), centres, ["rank"]).groupBy(F.col("id").alias("left"))
         return chosen.agg(F.max("centre")["id"].alias("right")).where(F.col("left") != F.col("right"))
 

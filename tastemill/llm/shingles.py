@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tastemill.llm import batches
+from tastemill.session import shuffle_partitions
 
 # A shingle's rank is one number: the binary logarithm of its document frequency, followed by 57 bits of its hash.
 _HASH_BITS = 57
@@ -156,9 +157,7 @@ def segmented_sets(docs: DataFrame, described: DataFrame, width: int, percent: i
     sampled = described.select(F.explode("sample").alias("hash")).groupBy("hash").count().where("count > 2")
     hot, counts = sampled.orderBy(F.desc("count"), "hash").limit(_MOST_HOT_SHINGLES).toArrow().columns
     total = described.agg(F.sum("n_shingles")).first()[0] or 0
-    slices = max(
-        int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / _SHINGLES_PER_SLICE)
-    )
+    slices = max(shuffle_partitions(docs.sparkSession), math.ceil(total / _SHINGLES_PER_SLICE))
     ranking = _Ranking(width, percent, slices, hot.combine_chunks(), counts.to_numpy() * _SAMPLE_EVERY)
 
     def by_part(parcels: DataFrame) -> GroupedData:

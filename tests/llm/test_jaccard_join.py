@@ -81,7 +81,9 @@ def test_a_large_group_of_near_copies_costs_few_pairs(spark, monkeypatch):
     monkeypatch.setattr(JaccardJoin, "_count_overlaps", counting)
     draw = random.Random(0)
     texts = [f"{edited(prose(150), 1, draw)} end{n}" for n in range(2000)]
-    assert {row["component_id"] for row in rows_of(JaccardJoin.of(texts_table(spark, texts)).components())} == {0}
+    excerpt, compilation = prose(80), f"{prose(150)} {prose(150, 1)}"
+    components = JaccardJoin.of(texts_table(spark, [*texts, excerpt, compilation, prose(150, 1)])).components()
+    assert {row["component_id"] for row in rows_of(components)} == {0, 2000, 2001, 2002}
     assert sum(counted) < 2 * len(texts)
 
 
