@@ -4,12 +4,15 @@ Each stage takes a session, the documents that the stage before it kept, and the
 return the columns of the documents table and drop any others. An empty input gives an empty output.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.llm import mixing, quality, queries, secrets
 from tastemill.llm.jaccard_join import drop_near_duplicates
 from tastemill.llm.pieces import PieceModel
+from tastemill.session import build_session
 from tastemill.sources.storage import output_folder, store
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -61,3 +64,17 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), folder, name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="folder for the result of each stage")
+    parser.add_argument("--local-cores", type=int, help="run on this machine with so many cores")
+    arguments = parser.parse_args()
+    encoded = run(build_session(arguments.local_cores), arguments.data, arguments.output)
+    encoded.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
