@@ -9,6 +9,7 @@ from tastemill.session import spread
 from tastemill.sources import deliveries
 from tastemill.sources.csv_files import export_csv
 from tastemill.sources.imports import store_deliveries
+from tastemill.sources.large_csv import as_deliveries
 from tastemill.sources.storage import StoredTable, output_folder, store
 from tastemill.sources.tables import read_table
 from tastemill.streaming.catalogue import RevisedCatalogue
@@ -47,7 +48,7 @@ def recipe_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     output_dir = output_folder(spark, output_dir)
     with StoredTable(spark, f"{output_dir}/landing").new_version() as landing:
         deliveries.write_folder(spread(read_table(spark, data_dir, "recipe_files"), "file_id"), landing)
-    return store_deliveries(deliveries.read_folder(spark.read, landing), output_dir)
+    return store_deliveries(as_deliveries(spark, landing, file=deliveries.landed_file_id()), output_dir)
 
 
 def recipe_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,8 @@ class CatalogueRun:
             with self._runs.new_version(run_no):
                 _log.info("Run %d builds %s", run_no, ", ".join(unfinished))
         for stage in unfinished:
+            for leftover in self._tables[stage].unfinished():
+                _log.warning("%s was left half written by a killed run. It is not used and can be deleted.", leftover)
             with self._tables[stage].new_version(run_no) as folder:
                 self._writers()[stage](folder)
                 if should_stop(stage):

@@ -2,10 +2,10 @@
 
 Spark's CSV reader applies one column order to a whole folder and does not tell a record's position. So
 each file is one row (`file_id`, `csv_text`) here, and is cut into records and fields by expressions.
-A malformed file can then never affect another one.
+A malformed file can then never affect another one. `large_csv` cuts files that are too large for one row.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -34,11 +34,15 @@ def write_folder(files: DataFrame, folder: str) -> None:
     shelved.write.mode("append").partitionBy("shelf", "file_id").text(folder)
 
 
-def read_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The deliveries at any depth of a folder, each in a `file_id=<id>/` of its own, as a table or a stream."""
-    file_id = F.regexp_extract("_metadata.file_path", r"/file_id=(-?\d+)/[^/]+$", 1).try_cast("bigint")
+def landed_file_id() -> Column:
+    """The id of the file that a scan is reading, if that lies in a `file_id=<id>/` of its own."""
+    return F.regexp_extract("_metadata.file_path", r"/file_id=(-?\d+)/[^/]+$", 1).try_cast("bigint")
+
+
+def read_folder(reader: DataStreamReader, folder: str) -> DataFrame:
+    """The deliveries at any depth of a folder as a stream of whole files."""
     files = reader.text(folder, wholetext=True, recursiveFileLookup=True)
-    return files.select(file_id.alias("file_id"), F.col("value").alias("csv_text"))
+    return files.select(landed_file_id().alias("file_id"), F.col("value").alias("csv_text"))
 
 
 def _fields(record: Column) -> Column:

@@ -29,12 +29,14 @@ def csv_deliveries(spark: SparkSession, path: str) -> DataFrame:
 
 
 def store_deliveries(files: DataFrame, output_dir: str) -> DataFrame:
-    """Store the records of CSV deliveries as `recipes`, numbered in order, and the rejected ones as `quarantine`."""
+    """Store the records of `as_deliveries` as `recipes`, numbered in order, and the rejected ones as `quarantine`."""
     records = checkpoint(records_in_order(files))
+    place = F.struct("file_id.split", "file_id.number", "record_no").alias("place")
+    rejected = rejected_records(records).select(F.col("file_id.file").alias("file_id"), place, "record", "reason")
     recipes, _ = concurrently(
         files.sparkSession,
         lambda: store(numbered_recipes(records), output_dir, "recipes"),
-        lambda: store(rejected_records(records), output_dir, "quarantine"),
+        lambda: store(rejected, output_dir, "quarantine"),
     )
     return recipes
 

@@ -25,10 +25,10 @@ def _joined(order: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "").alias("text")
 
 
-def _runs(spark: SparkSession, path: str, pattern: str, lines_per_run: int) -> DataFrame:
+def _runs(scan: DataFrame, file: Column, lines_per_run: int) -> DataFrame:
     """The `text` of consecutive lines, with a `run` of file, split and number that sorts in file order."""
-    lines = spark.read.text(path, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file"),
+    lines = scan.select(
+        file.alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         position_in_partition().alias("position"),
         F.concat(F.make_valid_utf8("value"), F.lit("\n")).alias("text"),
@@ -61,12 +61,15 @@ def _borders(runs: DataFrame) -> DataFrame:
     )
 
 
-def as_deliveries(spark: SparkSession, path: str, pattern: str = "*", lines_per_run: int = _LINES_PER_RUN) -> DataFrame:
+def as_deliveries(
+    spark: SparkSession, path: str, pattern: str = "*", file: Column | None = None, lines_per_run: int = _LINES_PER_RUN
+) -> DataFrame:
     """A CSV file, or the files of a folder that match `pattern`, as rows of `csv_text` in the order of `file_id`.
 
-    `file_id` holds the file's path and the place in it. Bytes that are not UTF-8 become U+FFFD.
+    `file_id` holds the `file`, by default its path, and the place in it. Bytes that are not UTF-8 become U+FFFD.
     """
-    runs = checkpoint(_runs(spark, path, pattern, lines_per_run))
+    scan = spark.read.text(path, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
+    runs = checkpoint(_runs(scan, F.col("_metadata.file_path") if file is None else file, lines_per_run))
     borrowed = F.struct(F.col("lender").alias("file_id"), F.left("text", "borrowed").alias("text"))
     own = F.struct(F.col("run").alias("file_id"), F.substr("text", F.col("borrowed") + 1).alias("text"))
     parts = runs.join(materialize(_borders(runs)).for_join(), "run").select("run", F.inline(F.array(borrowed, own)))

@@ -161,6 +161,11 @@ class StoredTable:
         names = sorted(self._files.folders_holding(f"{self.path}/v[0-9]*-*/{_MARKER}"))
         return {int(name[1:].partition("-")[0]): f"{self.path}/{name}" for name in names}
 
+    def unfinished(self) -> list[str]:
+        """The folders that killed writers have left. They are never read."""
+        folders = {f"{self.path}/{path.rpartition('/')[2]}" for path in self._files.matching(f"{self.path}/v[0-9]*-*")}
+        return sorted(folders.difference(self.versions().values()))
+
     def current_folder(self) -> str:
         """The folder of the latest finished version."""
         versions = self.versions()

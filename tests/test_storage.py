@@ -34,7 +34,7 @@ def test_the_files_of_a_killed_write_are_never_read(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.replace(spark.range(1))
     spark.range(5).write.parquet(f"{tmp_path}/v00000002-0123456789ab")
-    assert table.read().count() == 1
+    assert table.read().count() == 1 and table.unfinished() == [f"{tmp_path}/v00000002-0123456789ab"]
     assert table.replace(spark.range(3)).count() == table.read().count() == 3
 
 
