@@ -156,6 +156,16 @@ class JaccardJoin:
         """Every link between class representatives: `left` below `right`, their `overlap` and `jaccard`."""
         return self._count_overlaps(self._candidates(self._prefixes().withColumn("group", F.col("id"))))
 
+    def link_counts(self) -> DataFrame:
+        """The `members` with `n_links`, the number of other documents that each is linked to, copies included."""
+        classes = materialize(self.members.groupBy("class_id").agg(F.count("*").alias("copies")))
+        links = checkpoint(self.pairs().select("left", "right"))
+        both_ways = links.union(links.select("right", "left")).toDF("own", "class_id")
+        partners = lookup(both_ways, classes, ["class_id"]).select(F.col("own").alias("class_id"), "copies")
+        own_copies = classes.rows.select("class_id", F.col("copies") - 1)
+        counts = partners.union(own_copies).groupBy("class_id").agg(F.sum("copies").alias("n_links"))
+        return lookup(self.members, counts, ["class_id"]).select(*self.members.columns, "n_links")
+
     def components(self) -> DataFrame:
         """The `members` with `component_id`, the lowest id that each can reach over links.
 

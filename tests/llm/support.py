@@ -3,10 +3,11 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tastemill.sources.tables import literal_table
-from tests.support import rows_of
+from tests.support import rows_of, runs
 
 
 def words(text):
@@ -25,5 +26,10 @@ def texts_table(spark, texts, clashing=()):
     return literal_table(spark, "doc_id bigint, text string", rows).withColumns({name: F.lit("x") for name in clashing})
 
 
-def by_id(df, key="doc_id"):
-    return {row[key]: row for row in rows_of(df)}
+def by_id(rows, key="doc_id"):
+    return {row[key]: row for row in (rows if isinstance(rows, list) else rows_of(rows))}
+
+
+def runs_on_corpus(job, tables="sf0.01"):
+    """Decorate a test that checks the `outcome` of a job on one folder of TEST_DATA_DIR."""
+    return lambda test: pytest.mark.on_tables(tables)(runs(job)(test))

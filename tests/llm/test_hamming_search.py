@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tastemill.llm import queries
 from tastemill.llm.hamming_search import nearest_codes, sign_code
 from tastemill.sources.tables import literal_table
+from tests.llm.support import runs_on_corpus
 from tests.support import assert_same_rows
 
 CODES = "id bigint, code array<bigint>"
@@ -23,10 +24,11 @@ def coded(spark, vectors, bits):
     return table.select("id", sign_code(F.col("vector"), bits).alias("code"))
 
 
-def test_lists_of_the_embeddings_equal_brute_force(spark, data_dir):
+@runs_on_corpus(queries.nearest_embeddings)
+def test_lists_of_the_embeddings_equal_brute_force(outcome, data_dir):
     table = pq.read_table(f"{data_dir}/embeddings.parquet").to_pydict()
     expected = plain_lists(table["vec_id"], table["embedding"], [n for n in table["vec_id"] if n % 100 == 0], 10)
-    assert_same_rows(queries.nearest_embeddings(spark, data_dir), list(expected))
+    assert_same_rows(outcome.rows, list(expected))
 
 
 def test_long_clustered_and_repeated_codes_equal_brute_force_in_small_tiles(spark, at_scale):

@@ -8,7 +8,8 @@ from tastemill.llm import queries
 from tastemill.llm.components import connected_components
 from tastemill.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from tastemill.sources.tables import literal_table
-from tests.llm.support import by_id, prose, texts_table, words
+from tests.brute_force import pick
+from tests.llm.support import by_id, prose, runs_on_corpus, texts_table, words
 from tests.support import assert_same_rows, rows_of
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -37,9 +38,8 @@ def plain_components(nodes, links):
 
 def check_components(result, sets, percent=80):
     expected = plain_components(sets, plain_links(sets, percent))
-    assert_same_rows(
-        result.select("doc_id", "n_shingles", "component_id"), [(n, len(sets[n]), expected[n]) for n in sets]
-    )
+    found = pick(result if isinstance(result, list) else rows_of(result), "doc_id", "n_shingles", "component_id")
+    assert_same_rows(found, [(n, len(sets[n]), expected[n]) for n in sets])
 
 
 def edited(text, edits, draw):
@@ -50,9 +50,10 @@ def edited(text, edits, draw):
     return " ".join(tokens)
 
 
-def test_groups_of_the_corpus_equal_brute_force(spark, data_dir, documents):
+@runs_on_corpus(queries.near_duplicate_groups)
+def test_groups_of_the_corpus_equal_brute_force(outcome, documents):
     sets = plain_sets({row["doc_id"]: row["text"] for row in documents})
-    check_components(queries.near_duplicate_groups(spark, data_dir), sets)
+    check_components(outcome.rows, sets)
 
 
 @pytest.mark.parametrize("width, percent", [(5, 80), (1, 55)])
@@ -93,7 +94,10 @@ def test_odd_rows_have_defined_groups(spark):
     texts += ["x " * 5, "x " * 50, "x " * 4, long_text, long_text + " more"]
     rows = [*enumerate(texts), (3, "One two"), (5, "a lesser text"), (None, "One two"), (-(2**63), "two ONE")]
     docs = texts_table(spark, rows, clashing=("id", "key", "surplus", "component_id", "document"))
-    check_components(JaccardJoin.of(docs).components(), plain_sets(dict(enumerate(texts)) | {-(2**63): "two ONE"}))
+    join, sets = JaccardJoin.of(docs), plain_sets(dict(enumerate(texts)) | {-(2**63): "two ONE"})
+    check_components(join.components(), sets)
+    ends = [end for pair in plain_links(sets) for end in pair]
+    assert_same_rows(join.link_counts().select("doc_id", "n_links"), [(n, ends.count(n)) for n in sets])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id"), [(n,) for n in (None, -(2**63), 0, 1, 2, 3, 6, 7, 8, 10, 12, 13)])

@@ -10,7 +10,7 @@ from tastemill.llm.language import inverse_document_frequencies, learn_languages
 from tastemill.llm.sampling import sample_passages
 from tastemill.llm.softmax import Ftrl, SparseRows, fit_temperature, log_softmax
 from tastemill.sources.tables import literal_table
-from tests.llm.support import by_id, prose, texts_table
+from tests.llm.support import by_id, prose, runs_on_corpus, texts_table
 from tests.support import rows_of
 
 LABELLED = "doc_id bigint, text string, lang string"
@@ -56,8 +56,9 @@ def test_the_sample_is_bounded_balanced_and_reaches_the_ends_of_texts(spark):
     assert len(sample) <= 200 and min(letters["a"], letters["z"], letters["b"] / 2) > 30
 
 
-def test_held_out_documents_get_their_language(spark, data_dir, documents):
-    predicted = by_id(queries.language_predictions(spark, data_dir))
+@runs_on_corpus(queries.language_predictions)
+def test_held_out_documents_get_their_language(outcome, documents):
+    predicted = by_id(outcome.rows)
     assert all(row["held_out"] == (zlib.crc32(str(n).encode()) % 5 == 0) for n, row in predicted.items())
     tested = [(predicted[row["doc_id"]], row["lang"]) for row in documents if predicted[row["doc_id"]]["held_out"]]
     accuracy = np.mean([row["lang_pred"] == lang for row, lang in tested])

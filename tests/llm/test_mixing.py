@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastemill.llm import mixing, queries
 from tastemill.sources.tables import literal_table
-from tests.llm.support import by_id, words
+from tests.llm.support import by_id, runs_on_corpus, words
 from tests.support import rows_of
 
 
@@ -36,8 +36,9 @@ def check_standard_mix(rows, documents):
     assert all(abs(taken[source] - targets[source]) <= longest[source] / 2 for source in sizes)
 
 
-def test_the_standard_mix_meets_the_water_filling_targets(spark, data_dir, documents):
-    check_standard_mix(by_id(queries.source_mix(spark, data_dir)), documents)
+@runs_on_corpus(queries.source_mix)
+def test_the_standard_mix_meets_the_water_filling_targets(outcome, documents):
+    check_standard_mix(by_id(outcome.rows), documents)
 
 
 def test_odd_sources_and_any_partitioning_give_the_same_mix(spark, tmp_path, at_scale):

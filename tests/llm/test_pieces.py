@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tastemill.llm import queries
 from tastemill.llm.pieces import PieceModel
 from tastemill.llm.trie import DoubleArrayTrie
-from tests.llm.support import by_id, prose, texts_table
+from tests.llm.support import by_id, prose, runs_on_corpus, texts_table
 from tests.support import assert_same_rows
 
 
@@ -52,8 +52,9 @@ def test_the_best_path_beats_the_longest_match():
     assert tiny.encode_texts(pa.array(["abcd", "abcd ab", "é"])).to_pylist() == [[0, 3, 4], [0, 1, 5, 6], [0, 205, 179]]
 
 
-def test_encodings_score_as_high_as_those_of_the_library(spark, model, data_dir, documents):
-    library, encoded = as_library_model(model), by_id(queries.piece_encodings(spark, data_dir))
+@runs_on_corpus(queries.piece_encodings)
+def test_encodings_score_as_high_as_those_of_the_library(outcome, model, documents):
+    library, encoded = as_library_model(model), by_id(outcome.rows)
     same = 0
     for document in documents:
         row, expected = encoded[document["doc_id"]], library.encode(document["text"])

@@ -11,7 +11,7 @@ from tastemill.llm import queries
 from tastemill.llm.crf import ChainField
 from tastemill.llm.toxicity import ToxicityTagger, label_tokens, offending_words
 from tastemill.sources.tables import literal_table
-from tests.llm.support import by_id, prose, texts_table
+from tests.llm.support import by_id, prose, runs_on_corpus, texts_table
 from tests.support import rows_of
 
 LABELLED = "doc_id bigint, text string, toxic boolean"
@@ -69,10 +69,10 @@ def test_without_toxic_examples_nothing_is_found(spark):
     assert tagger.tag(docs.limit(0)).count() == 0
 
 
-def test_held_out_documents_are_classified_well(spark, data_dir):
-    larger = data_dir.replace("sf0.01", "sf0.1")
-    scored = queries.with_label(queries.toxicity_scores(spark, larger).where("held_out"), larger, "toxic")
-    # Some garbled documents kept their label but none of their offending words, so only intact ones can be judged.
-    intact = queries.with_label(scored, larger, "quality").where("quality = 1 OR toxic = 0")
-    hit_rates = dict(intact.groupBy("toxic").avg("predicted").collect())
-    assert hit_rates[1] >= 0.93 and hit_rates[0] <= 0.01
+@runs_on_corpus(queries.toxicity_scores, "sf0.1")
+def test_held_out_documents_are_classified_well(tables, outcome):
+    scored = by_id(outcome.rows)
+    tested = [label | scored[label["doc_id"]] for label in tables.rows("labels") if scored[label["doc_id"]]["held_out"]]
+    # Some garbled documents kept their label but none of their offending words, so only intact ones can be caught.
+    assert np.mean([row["predicted"] for row in tested if row["toxic"] and row["quality"]]) >= 0.93
+    assert np.mean([row["predicted"] for row in tested if not row["toxic"]]) <= 0.01
