@@ -10,6 +10,7 @@ from tastemill.operators.features import HybridSpace
 from tastemill.operators.fetches import is_good_fetch
 from tastemill.operators.recommenders import Recommender
 from tastemill.session import spread
+from tastemill.sources.storage import checkpoint
 from tastemill.sources.tables import read_table
 
 ALL_USERS, TEST_PANEL = "user_likes", "test_users"
@@ -25,14 +26,20 @@ def rated_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_missing(read_table(spark, data_dir, "recipes"), RATING_FIELDS)
 
 
+def _laid_out(scan: DataFrame) -> DataFrame:
+    """A small scan is spread over the cores once, not again by each step that reads it. A large one stays as it is."""
+    dealt = spread(scan, "id")
+    return scan if dealt is scan else checkpoint(dealt)
+
+
 def hybrid_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete recipes, laid out for text processing."""
-    return spread(complete_recipes(spark, data_dir), "id")
+    return _laid_out(complete_recipes(spark, data_dir))
 
 
 def text_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recipes with a title and ingredients, laid out for text processing."""
-    return spread(drop_missing(read_table(spark, data_dir, "recipes"), TEXT_FIELDS), "id")
+    return _laid_out(drop_missing(read_table(spark, data_dir, "recipes"), TEXT_FIELDS))
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
