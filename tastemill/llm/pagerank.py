@@ -23,23 +23,21 @@ def personalised_pagerank(
         edges.groupBy(*key).agg(F.sum("weight").alias("total"), F.ceil(F.count("*") / edges_per_part).alias("parts"))
     )
     part, passed = F.pmod(F.xxhash64("target"), "parts"), damping * F.col("weight") / F.col("total")
-    leaving = lookup(edges, degrees, key).select(
-        "walk", F.col("node").alias("origin"), part.alias("part"), F.col("target").alias("node"), passed.alias("passed")
-    )
-    links = checkpoint(lookup(leaving, degrees.drop("total"), key, "left"))
-    restarts = checkpoint(
-        lookup(seeds, degrees, key, "left").select(*key, "parts", F.col("weight").cast("double").alias("rank"))
-    )
-    ranks = restarts
-    for step in range(1, steps + 1):
-        every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
-        sent = ranks.select("walk", F.col("node").alias("origin"), "rank", every_part)
-        arrived = links.join(sent.hint("merge"), ["walk", "origin", "part"]).select(
-            *key, "parts", F.col("rank") * F.col("passed")
-        )
-        ranks = restarts.union(arrived).groupBy(*key, "parts").agg(F.sum("rank").alias("rank"))
-        if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
+    along_edges = lookup(edges, degrees, key).select(*key, part, "target", passed, F.lit(0.0))
+    # A restart is a move that gives a fixed amount. So each step is one join and one sum, which share a shuffle.
+    restarts = seeds.select(*key, F.lit(0), "node", F.lit(0.0), "weight")
+    moves = along_edges.union(restarts).toDF("walk", "origin", "origin_part", "node", "passed", "given")
+    moves = checkpoint(lookup(moves, degrees.drop("total"), key, "left").fillna({"parts": 1}))
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    received = F.sum(F.col("given") + F.col("passed") * F.zeroifnull("rank")).alias("rank")
+    with_ranks = moves.withColumn("rank", F.lit(0.0))
+    for remaining in reversed(range(steps + 1)):
+        ranks = with_ranks.withColumn("part", every_part).groupBy(*key, "part").agg(received)
+        if remaining % _STEPS_PER_CHECKPOINT == 0:
             ranks = checkpoint(ranks)
+        origin = ["walk", "origin", "origin_part"]
+        with_ranks = moves.join(ranks.toDF(*origin, "rank").hint("merge"), origin, "left")
+    ranks = ranks.where((F.col("part") == 0) & (F.col("rank") > 0))
     # What dead ends lose would restart at the seeds, which only scales all ranks of a walk alike.
     totals = ranks.groupBy("walk").agg(F.sum("rank").alias("total"))
     return lookup(ranks, totals, ["walk"]).select(*key, (F.col("rank") / F.col("total")).alias("rank"))
