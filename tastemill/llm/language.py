@@ -122,7 +122,8 @@ def learn_languages(
     labelled = docs.select("doc_id", "text", F.col("lang").alias("label"))
     labelled = labelled.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
     idf = inverse_document_frequencies(labelled)
-    sample = sample_passages(labelled, max_passages, _PASSAGE_LENGTH, seed).toArrow()
+    drawn = sample_passages(labelled, max_passages, _PASSAGE_LENGTH, seed)
+    sample = drawn.orderBy("draw", "label", "text").limit(max_passages).toArrow()
     if not len(sample):
         return LanguageIdentifier((), idf, np.zeros(0, np.intp), np.zeros((0, 1)), 1.0)
     sample = sample.take(np.random.default_rng(seed).permutation(len(sample)))

@@ -7,8 +7,8 @@ from tastemill.functions.draws import random_fraction
 from tastemill.operators.joins import lookup, materialize
 
 
-def sample_passages(labelled: DataFrame, most: int, length: int, seed: int) -> DataFrame:
-    """Draw at most `most` passages of up to `length` characters from (`doc_id`, `text`, `label`) rows.
+def sample_passages(labelled: DataFrame, count: int, length: int, seed: int) -> DataFrame:
+    """Draw about `count` passages of up to `length` characters from (`doc_id`, `text`, `label`) rows.
 
     Every part of every text can be drawn, and each label gets about the same share as far as its texts last.
     Returns `label`, `text` and the passage's random `draw`.
@@ -16,7 +16,7 @@ def sample_passages(labelled: DataFrame, most: int, length: int, seed: int) -> D
     passages = F.ceil(F.length("text") / length)
     labelled = labelled.select("doc_id", "label", "text").where(F.col("text") != "")
     totals = materialize(labelled.groupBy("label").agg(F.sum(passages).alias("total")))
-    draw = random_fraction(seed, "passage", "doc_id", "passage") * F.col("total") * totals.count / most
+    draw = random_fraction(seed, "passage", "doc_id", "passage") * F.col("total") * totals.count / count
     return (
         lookup(labelled, totals, ["label"])
         .withColumn("passage", F.explode(F.sequence(F.lit(0), passages - 1)))
@@ -24,6 +24,4 @@ def sample_passages(labelled: DataFrame, most: int, length: int, seed: int) -> D
         .select(
             "label", F.substr("text", F.col("passage") * length + 1, F.lit(length)).alias("text"), draw.alias("draw")
         )
-        .orderBy("draw", "label", "text")
-        .limit(most)
     )
