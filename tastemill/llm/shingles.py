@@ -25,7 +25,7 @@ _HASH_BITS = 57
 FRAGMENT_SHIFT = _HASH_BITS - 2
 PARITY_WORDS = 4
 
-_SHINGLES_PER_SLICE = 2_000_000
+_SHINGLES_PER_SLICE = 1_000_000
 _SAMPLE_EVERY = 64
 _MOST_HOT_SHINGLES = 100_000
 _PARCELS = "part int, count int, owners binary, values binary"
