@@ -10,13 +10,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemill.functions.draws import DEFAULT_SEED, random_bits
+from tastemill.functions.draws import DEFAULT_SEED, random_bits, random_fraction
 from tastemill.llm import batches
 from tastemill.llm.crf import ChainField
 from tastemill.llm.rows import let
 from tastemill.llm.sampling import sample_passages
 from tastemill.operators.joins import lookup
-from tastemill.operators.ordering import top_per_group
 
 THRESHOLD = 0.5
 _SEQUENCE_TOKENS = 24
@@ -43,8 +42,8 @@ def _in_sequences(items: Column) -> Column:
 
 def offending_words(
     labelled: DataFrame, min_precision: float = 0.7, min_share: float = 0.002, max_words: int = 2000
-) -> list[str]:
-    """The words that explain why documents are labelled `toxic`, counted over all labelled documents.
+) -> dict[str, int]:
+    """The words that explain why documents are labelled `toxic`, each with the number of toxic ones that have it.
 
     A word is a suspect if at least `min_precision` of its documents are toxic. Each toxic document is put down to
     its most widespread suspect. A suspect that merely travels with another one, as the rare words of a much copied
@@ -68,7 +67,7 @@ def offending_words(
     apart = F.col("apart")
     # A few shared documents are chance, unless nothing else explains them: those count twice.
     convicted = evidence.where((apart >= needed) & (4 * apart >= F.col("total")) & (apart + F.col("explained") >= 5))
-    return [row.word for row in convicted.orderBy(F.desc("apart"), "word").limit(max_words).collect()]
+    return {row.word: row.total for row in convicted.orderBy(F.desc("apart"), "word").limit(max_words).collect()}
 
 
 def label_tokens(
@@ -77,15 +76,22 @@ def label_tokens(
     """Sequences of `tokens` with boolean `tags`, from documents of which only the whole is labelled `toxic`.
 
     In toxic documents the `offending_words` are tagged; in clean ones nothing is. A null label is ignored.
+    Each word brings its sequences from about `examples_per_word` documents, so rare ones are learned too.
     """
     offending = offending_words(labelled)
-    sequences = labelled.where("toxic").select(F.explode(_in_sequences(tokens_of(F.col("text")))).alias("tokens"))
-    hits = F.array_distinct(F.filter("tokens", lambda token: token.isin(offending)))
-    by_word = sequences.select(
-        "tokens", F.explode(hits).alias("word"), random_bits(seed, "example", "tokens").alias("draw")
-    )
-    toxic = top_per_group(by_word, ["word"], ["draw"], examples_per_word).select(
-        "tokens", F.transform("tokens", lambda token: token.isin(offending)).alias("tags")
+    documents_with = F.create_map(
+        *(F.lit(part) for entry in offending.items() for part in entry)
+    ).cast("map<string,bigint>")
+
+    def is_drawn(token: Column) -> Column:
+        place = random_fraction(seed, "example", "doc_id", token) * documents_with[token]
+        return token.isin(*offending) & (place < examples_per_word)
+
+    toxic = (
+        labelled.where("toxic")
+        .select("doc_id", F.explode(_in_sequences(tokens_of(F.col("text")))).alias("tokens"))
+        .where(F.exists("tokens", is_drawn))
+        .select("tokens", F.transform("tokens", lambda token: token.isin(*offending)).alias("tags"))
     )
     clean_docs = labelled.where(~F.col("toxic")).select("doc_id", "text", F.col("toxic").alias("label"))
     clean = sample_passages(clean_docs, clean_passages, 160, seed).select(tokens_of(F.col("text")).alias("tokens"))
