@@ -49,8 +49,8 @@ def ngram_counts(texts: pa.Array) -> SparseRows:
 
 
 def tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
-    """Logarithmic term frequencies times `idf`, with each row scaled to unit length."""
-    values = (1 + np.log(counts.values.astype(np.float32))) * idf.take(counts.columns)
+    """Counts times `idf`, each row scaled to unit length. Damped counts would let a foreign quotation win."""
+    values = counts.values * idf.take(counts.columns)
     return replace(counts, values=values / np.sqrt(np.bincount(counts.rows, values**2)).take(counts.rows))
 
 

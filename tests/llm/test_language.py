@@ -65,6 +65,12 @@ def test_held_out_documents_get_their_language(outcome, documents):
     assert accuracy >= 0.98 and np.mean([row["score"] for row, _ in tested]) == pytest.approx(accuracy, abs=0.05)
 
 
+def test_a_foreign_quotation_does_not_decide_the_language(spark):
+    rows = [(n, prose(100, n), "la") for n in range(30)] + [(n, prose(100, n, "αβγδεζηθικλμ"), "el") for n in range(6)]
+    quoting = texts_table(spark, [f"{prose(4000, 77)} {prose(600, 78, 'αβγδεζηθικλμ')}"])
+    assert learn_languages(literal_table(spark, LABELLED, rows)).predict(quoting).first().lang_pred == "la"
+
+
 def test_odd_rows_have_defined_predictions(spark):
     rows = [(1, prose(900), "la"), (1, prose(900, letters="αβγδε"), "el"), (None, "123", "digits"), (2, "x", None)]
     texts = [None, "", "12 ?! 😀", "ΑΒΓ", prose(50) + prose(80_000, letters="αβγδε"), "tones"]
