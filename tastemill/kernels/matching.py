@@ -9,6 +9,7 @@ from difflib import SequenceMatcher
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tastemill.kernels.sparse import SparseRows, blocks, find
 
@@ -16,6 +17,7 @@ MATCH_SCHEMA = "query string, ratio double, title string, id bigint"
 
 _QUERY_BLOCK = 256
 _TITLE_BLOCK = 4096
+_PAIR_BLOCK = 16384
 _WORD_BITS = 64
 _CODE_POINT_BITS = 21
 
@@ -72,9 +74,15 @@ class _Search:
         """Score the titles, which come by ascending length, that can still reach a query's floor."""
         half_lengths = (titles.bag.lengths[:, None] + self._queries.bag.lengths) / 2
         bounds = titles.bag.dots(self._queries.bag) / half_lengths
-        title_rows, query_rows = pairs = np.nonzero(bounds >= self._floors)
-        subsequences = _subsequence_bound(self._queries, query_rows, titles, title_rows)
-        bounds = np.minimum(bounds[pairs], subsequences / half_lengths[pairs])
+        pairs = np.nonzero(bounds >= self._floors)
+        self.score(titles, ids, *pairs, bounds[pairs])
+
+    def score(
+        self, titles: _Texts, ids: np.ndarray, title_rows: np.ndarray, query_rows: np.ndarray, bounds: np.ndarray
+    ) -> None:
+        """Score the given pairs, which come by ascending title length and have ratios of at most `bounds`."""
+        half_lengths = (titles.bag.lengths[title_rows] + self._queries.bag.lengths[query_rows]) / 2
+        bounds = np.minimum(bounds, _subsequence_bound(self._queries, query_rows, titles, title_rows) / half_lengths)
         hopeful = np.flatnonzero(bounds >= self._floors[query_rows])
         for pair in hopeful[np.argsort(-bounds[hopeful])].tolist():
             query, row = query_rows[pair], title_rows[pair]
@@ -101,3 +109,19 @@ def best_matches(queries: pa.Table, titles: Iterable[pa.RecordBatch]) -> Iterato
         for search in searches:
             search.offer(by_length, batch["id"].to_numpy()[order])
     return (search.to_arrow() for search in searches)
+
+
+def _distinct(batch: pa.RecordBatch, column: str) -> tuple[pa.RecordBatch, np.ndarray]:
+    """One row per value of a column, and for each row of the batch the number of that row."""
+    _, firsts, numbers = np.unique(batch[column].dictionary_encode().indices, return_index=True, return_inverse=True)
+    return batch.take(firsts), numbers
+
+
+def best_of_pairs(pairs: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Like `best_matches`, for rows that each pair a query with one title. Every block gives its own best."""
+    for block in blocks(pairs, _PAIR_BLOCK):
+        by_length = block.take(pc.sort_indices(pc.utf8_length(block["title"])))
+        (queries, query_rows), (titles, title_rows) = _distinct(by_length, "query"), _distinct(by_length, "title")
+        search, texts = _Search(queries), _Texts(titles["title"].to_pylist())
+        search.score(texts, titles["id"].to_numpy(), title_rows, query_rows, np.ones(len(block)))
+        yield search.to_arrow()

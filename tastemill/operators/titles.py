@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.kernels.matching import MATCH_SCHEMA, best_matches, similarity_ratio
+from tastemill.kernels.matching import MATCH_SCHEMA, best_matches, best_of_pairs, similarity_ratio
 from tastemill.operators.blockwise import fits_one_scan, search_by_cell, search_by_scan
 from tastemill.operators.joins import Sized, lookup, materialize
 from tastemill.session import shuffle_partitions, spread
@@ -17,6 +17,8 @@ _LONGEST_FOR_TYPO_JOIN = 256
 _QUERIES_WORTH_A_JOIN = 64
 _QUERIES_WORTH_A_TYPO_JOIN = 1000
 _LENGTH_BAND_GROWTH = 1.05
+_SUBSTRING_WIDTHS = (3, 6, 12)
+_STRETCHES = 4
 
 
 def exact_titles(recipes: DataFrame, ignore_case: bool = True) -> DataFrame:
@@ -86,35 +88,76 @@ def _search(queries: Sized, titles: DataFrame) -> DataFrame:
     )
 
 
-def _settle_by_joins(asked: Sized, titles: DataFrame, cutoff: float, tolerance: float) -> DataFrame:
+def _with_substrings(texts: DataFrame, column: str) -> DataFrame:
+    """One row per substring of the indexed widths: its `width`, its hash as `key` and the `stretch` that it lies in."""
+    framed = F.concat(F.lit("^"), column, F.lit("$"))
+    by_width = F.array(
+        *(
+            F.struct(F.lit(n).alias("width"), F.regexp_extract_all(framed, F.lit(f"(?s)(?=(.{{{n}}}))")).alias("found"))
+            for n in _SUBSTRING_WIDTHS
+        )
+    )
+    stretch = F.floor(F.col("place") * _STRETCHES / F.col("places")).alias("stretch")
+    return (
+        texts.select("*", F.inline(by_width))
+        .select(*texts.columns, "width", F.size("found").alias("places"), F.posexplode("found").alias("place", "text"))
+        .select(*texts.columns, "width", stretch, F.xxhash64("text").alias("key"))
+    )
+
+
+def substring_candidates(queries: DataFrame, titles: DataFrame) -> DataFrame:
+    """Pair each (`query`, `floor`) with every (`title`, `id`) of fitting length that has one of its rare substrings.
+
+    For each width, each quarter of a query picks the substring that the fewest titles have, but at least one. So
+    a title is missed only if the query differs from it in every quarter. A pair comes once per substring.
+    """
+    postings = _with_substrings(titles, "title").select("title", "id", "key")
+    asked = _with_substrings(queries.select("query", F.xxhash64("query").alias("asker")), "query").drop("query")
+    counted = lookup(asked, postings.groupBy("key").count(), ["key"])
+    rarest = counted.groupBy("asker", "width", "stretch").agg(F.min(F.struct("count", "key"))["key"].alias("key"))
+    picks = queries.join(rarest.hint("merge"), F.xxhash64("query") == F.col("asker")).select("query", "floor", "key")
+    lengths = F.length("query"), F.length("title")
+    can_reach = 2 * F.least(*lengths) / sum(lengths) >= F.col("floor")
+    return lookup(postings, picks.distinct(), ["key"]).where(can_reach).drop("key")
+
+
+def _search_by_substrings(queries: Sized, titles: DataFrame) -> DataFrame:
+    """The best candidates of each query. Pairs are scored in the task that joins them, and are never shuffled."""
+    return substring_candidates(queries.rows, titles).mapInArrow(best_of_pairs, MATCH_SCHEMA)
+
+
+def _settle_by_joins(asked: Sized, titles: DataFrame, cutoff: float, tolerance: float | None) -> DataFrame:
     """Matches among which each query's best one is. Only the queries that joins leave open are searched for."""
     equal = titles.join(asked.for_join(), F.col("query") == F.col("title"))
     found = equal.select("query", F.lit(1.0).alias("ratio"), "title", "id")
     unsettled = materialize(asked.rows.join(asked.narrowed(found.select("query")).for_join(), "query", "left_anti"))
-    titles = spread(titles, "title")
-    if tolerance or unsettled.count >= _QUERIES_WORTH_A_TYPO_JOIN or not fits_one_scan(unsettled):
+    titles, is_exact = spread(titles, "title"), tolerance is None
+    if not is_exact or unsettled.count >= _QUERIES_WORTH_A_TYPO_JOIN or not fits_one_scan(unsettled):
         near = checkpoint(_single_typo_matches(unsettled.rows, titles)).where(F.col("ratio") >= cutoff)
-        found, unsettled = found.unionByName(near), materialize(_still_open(unsettled.rows, near, tolerance))
-    return found.unionByName(_search(unsettled, titles))
+        found, unsettled = found.unionByName(near), materialize(_still_open(unsettled.rows, near, tolerance or 0.0))
+    return found.unionByName((_search if is_exact else _search_by_substrings)(unsettled, titles))
 
 
 def closest_titles(
     queries: DataFrame,
     recipes: DataFrame,
     cutoff: float = CUTOFF,
-    tolerance: float = 0.0,
+    tolerance: float | None = None,
     search_from: float = 0.0,
 ) -> DataFrame:
     """For each distinct `query`, the `matched_title` of greatest `ratio` and its `id`, if that reaches `cutoff`.
 
     Queries are settled in three steps of rising cost: by equality; by an equi-join that finds single
     typing errors; and by a search in which the best ratio so far rules out most titles. A handful of
-    queries skip the joins. Ties go to the greatest title. The result is exact unless `tolerance` accepts a match
-    that close to the best one, or `search_from` excuses the last step from looking for matches weaker than that.
+    queries skip the joins. Ties go to the greatest title.
+
+    With a `tolerance` the result is approximate, and no step passes over all titles: a single typing error that close
+    to the best possible ratio is accepted, and the last step looks only at the `substring_candidates`. `search_from`
+    excuses that step from looking for weaker matches.
     """
     titles = recipes.groupBy("title").agg(F.min("id").alias("id"))
     asked = materialize(queries.where(F.col("query") != "").withColumn("floor", F.lit(max(cutoff, search_from))))
-    if not tolerance and not search_from and asked.count < _QUERIES_WORTH_A_JOIN and fits_one_scan(asked):
+    if tolerance is None and not search_from and asked.count < _QUERIES_WORTH_A_JOIN and fits_one_scan(asked):
         found = _search(asked, titles.repartition(shuffle_partitions(titles.sparkSession), "title"))
     else:
         found = _settle_by_joins(asked, checkpoint(titles), cutoff, tolerance)

@@ -5,12 +5,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tastemill.kernels.matching import best_matches, similarity_ratio
-from tastemill.operators.titles import closest_titles
+from tastemill.kernels.matching import best_matches, best_of_pairs, similarity_ratio
+from tastemill.operators.titles import closest_titles, substring_candidates
 from tastemill.plans import recommendations
 from tastemill.sources.tables import literal_table
 from tests.brute_force import closest_title, hybrid_catalogue
-from tests.support import assert_same_rows, runs
+from tests.support import assert_same_rows, rows_of, runs
 
 _TEXTS = st.lists(st.text("ab c🍲", max_size=8) | st.text("abc", min_size=60, max_size=80), unique=True, max_size=8)
 
@@ -34,6 +34,16 @@ def test_the_bounds_never_hide_the_best_title(queries, titles):
     assert _best(queries, titles) == {q: best for q in queries if (best := closest_title(q, titles))}
 
 
+@settings(max_examples=100, deadline=None)
+@given(_TEXTS, _TEXTS)
+def test_scoring_listed_pairs_finds_the_best_title(queries, titles):
+    queries = [query for query in queries if query]
+    pairs = [{"query": query, "floor": 0.6, "title": title, "id": 0} for query in queries for title in titles]
+    found = [row for batch in best_of_pairs([pa.RecordBatch.from_pylist(pairs)]) for row in batch.to_pylist()]
+    expected = {query: best for query in queries if (best := closest_title(query, titles))}
+    assert {row["query"]: (row["ratio"], row["title"]) for row in found} == expected
+
+
 @runs(recommendations.fuzzy_match_title)
 def test_users_get_the_best_title(tables, outcome):
     catalogue, expected = hybrid_catalogue(tables), []
@@ -56,6 +66,29 @@ def test_matching_stays_exact_for_more_queries_than_one_scan_takes(spark, at_sca
     assert_same_rows(closest_titles(asked, recipes), expected)
 
 
+@pytest.mark.on_tables("sf0.01")
+def test_rare_substrings_find_badly_typed_and_retired_titles_among_few_candidates(spark, tables, at_scale):
+    draw, titles = random.Random(7), sorted(hybrid_catalogue(tables).first_id)
+    draw.shuffle(titles)
+    retired, titles = titles[:150], titles[150:]
+
+    def mistyped(title):
+        # The typing errors are made up for the test.
+        letters = list(title)
+        for place in draw.sample(range(len(letters)), min(3, len(letters))):
+            letters[place] = draw.choice(["", "e", letters[place] + "🍲"])
+        return "".join(letters)
+
+    queries = sorted({*retired, *map(mistyped, titles[:150])} - {""})
+    asked = literal_table(spark, "query string, floor double", [(query, 0.8) for query in queries])
+    recipes = literal_table(spark, "id bigint, title string", list(enumerate(titles)))
+    matches = rows_of(closest_titles(asked.select("query"), recipes, tolerance=0.019, search_from=0.8))
+    found = {row["query"]: row["ratio"] for row in matches}
+    hits = [found.get(query, 0) >= best - 0.02 for query, (best, _) in _best(queries, titles).items() if best >= 0.8]
+    assert len(hits) > 100 and sum(hits) >= 0.98 * len(hits)
+    assert substring_candidates(asked, recipes).count() < 0.1 * len(queries) * len(titles)
+
+
 @runs(recommendations.approx_fuzzy_match)
 def test_approximate_matches_are_within_the_tolerance(tables, outcome):
     catalogue, requests = hybrid_catalogue(tables), {}
