@@ -1,6 +1,5 @@
 """Tagging toxic spans with a conditional random field, and deriving its token labels from document labels."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -40,34 +39,59 @@ def _in_sequences(items: Column) -> Column:
     return let(items, cut)
 
 
+def _words_in_context(tokens: Column) -> Column:
+    """Each token as `word`, with a hash of the two beside it as `context`."""
+
+    def in_context(word: Column, place: Column) -> Column:
+        context = F.xxhash64(F.get(tokens, place - 1), F.get(tokens, place + 1))
+        return F.struct(word.alias("word"), context.alias("context"))
+
+    return F.transform(tokens, in_context)
+
+
 def offending_words(
-    labelled: DataFrame, min_precision: float = 0.7, min_share: float = 0.002, max_words: int = 2000
+    labelled: DataFrame,
+    min_precision: float = 0.7,
+    min_share: float = 0.002,
+    max_words: int = 2000,
+    max_chance: float = 0.001,
 ) -> dict[str, int]:
     """The words that explain why documents are labelled `toxic`, each with the number of toxic ones that have it.
 
     A word is a suspect if at least `min_precision` of its documents are toxic. Each toxic document is put down to
-    its most widespread suspect. A suspect that merely travels with another one, as the rare words of a much copied
-    document do, is cleared: it must occur in `min_share` of the toxic documents apart from those of its main companion.
+    its most widespread suspect. Against its other suspects it is a witness only if no other document has the word
+    between the same neighbours, which clears the rare words of a much copied document. The witnesses must make up
+    `min_share` of the toxic documents, and be too many to be all toxic with a chance above `max_chance`.
     """
-    words = labelled.select("doc_id", "toxic", F.explode(F.array_distinct(tokens_of(F.col("text")))).alias("word"))
+    n_toxic, n_labelled = labelled.agg(F.count_if("toxic"), F.count("toxic")).first()
+    tokens = tokens_of(F.col("text"))
     suspects = (
-        words.groupBy("word")
+        labelled.select("toxic", F.explode(F.array_distinct(tokens)).alias("word"))
+        .groupBy("word")
         .agg(F.count_if("toxic").alias("in_toxic"), F.count("toxic").alias("in_all"))
-        .where((F.col("in_toxic") >= 2) & (F.col("in_toxic") >= min_precision * F.col("in_all")))
+        .where((F.col("in_toxic") > 2) & (F.col("in_toxic") >= min_precision * F.col("in_all")))
     )
+    occurrences = labelled.where("toxic").select("doc_id", F.inline(let(tokens, _words_in_context)))
     cause = F.max(F.struct("in_toxic", "word")).over(Window.partitionBy("doc_id"))["word"]
-    company = lookup(words.where("toxic"), suspects, ["word"]).select("word", cause.alias("cause"))
-    is_cause, documents = F.col("word") == F.col("cause"), F.col("count")
-    evidence = company.groupBy("word", "cause").count().groupBy("word").agg(
-        F.sum(documents).alias("total"),
-        F.max(F.when(is_cause, documents).otherwise(0)).alias("explained"),
-        (F.sum(documents) - F.max(F.when(is_cause, 0).otherwise(documents))).alias("apart"),
+    evidence = (
+        lookup(occurrences, suspects, ["word"])
+        .groupBy("doc_id", "word", "in_toxic")
+        .agg(F.min("context").alias("context"))
+        .withColumn("is_cause", F.col("word") == cause)
+        .groupBy("word")
+        .agg(
+            F.count("*").alias("total"),
+            F.count_if("is_cause").alias("explained"),
+            F.count_distinct(F.when(~F.col("is_cause"), F.col("context"))).alias("contexts"),
+        )
+    )
+    witnesses = F.col("explained") + F.col("contexts")
+    # A document that nothing else explains counts twice.
+    chance = F.pow((n_toxic + 1) / (n_labelled + 2), witnesses + F.col("explained"))
+    convicted = evidence.where(
+        (witnesses >= min_share * n_toxic) & (4 * witnesses >= F.col("total")) & (chance <= max_chance)
     )
-    needed = math.ceil(min_share * labelled.where("toxic").count())
-    apart = F.col("apart")
-    # A few shared documents are chance, unless nothing else explains them: those count twice.
-    convicted = evidence.where((apart >= needed) & (4 * apart >= F.col("total")) & (apart + F.col("explained") >= 5))
-    return {row.word: row.total for row in convicted.orderBy(F.desc("apart"), "word").limit(max_words).collect()}
+    return {row.word: row.total for row in convicted.orderBy(witnesses.desc(), "word").limit(max_words).collect()}
 
 
 def label_tokens(

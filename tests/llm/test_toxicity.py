@@ -53,6 +53,13 @@ def test_words_of_a_much_copied_toxic_document_are_not_blamed(spark):
     assert sorted(offending_words(literal_table(spark, LABELLED, rows))) == insults
 
 
+def test_a_rare_insult_is_found_beside_a_common_one_and_chance_words_are_not(spark):
+    rows = [(n, f"blorp {prose(20, n)} {'zib' * (n < 12)} {prose(20, -n)}", True) for n in range(100)]
+    rows += [(n, prose(40, n), False) for n in range(100, 200)]
+    rows += [(n, f"blorp {prose(5, n)} umbrella {prose(5, -n)}", True) for n in range(200, 206)]
+    assert sorted(offending_words(literal_table(spark, LABELLED, rows))) == ["blorp", "zib"]
+
+
 def test_calibration_spares_a_stray_word_in_a_long_text(spark):
     rows = [(n, f"{prose(40, n)} blorp {prose(5, n)} blorp or blorp", True) for n in range(150)]
     rows += [(n, prose(400, n) + " blorp" * (n % 5 == 0), False) for n in range(150, 350)]
@@ -73,6 +80,6 @@ def test_without_toxic_examples_nothing_is_found(spark):
 def test_held_out_documents_are_classified_well(tables, outcome):
     scored = by_id(outcome.rows)
     tested = [label | scored[label["doc_id"]] for label in tables.rows("labels") if scored[label["doc_id"]]["held_out"]]
-    # Some garbled documents kept their label but none of their offending words, so only intact ones can be caught.
+    assert np.mean([row["predicted"] for row in tested if row["toxic"]]) >= 0.93
     assert np.mean([row["predicted"] for row in tested if row["toxic"] and row["quality"]]) >= 0.93
     assert np.mean([row["predicted"] for row in tested if not row["toxic"]]) <= 0.01
