@@ -4,6 +4,7 @@ import inspect
 import math
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -36,8 +37,8 @@ class Tables:
 
     def sql(self, statement):
         with duckdb.connect() as connection:
-            for name in SCHEMAS:
-                connection.execute(f"CREATE VIEW {name} AS FROM '{self.folder}/{name}.parquet'")
+            for path in Path(self.folder).glob("*.parquet"):
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
             result = connection.sql(statement)
             return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
