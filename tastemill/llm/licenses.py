@@ -14,7 +14,12 @@ from tastemill.sources.tables import literal_table
 # Word stems of which legal notices have at least one.
 CUES = ("licen", "rights", "permission", "redistribut", "released under", "public domain")
 
-_LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying)(?:[-_][^/.]*)?(?:\.(?:txt|md|rst|lesser))?$"
+# Names of licence files, such as LICENSE, MIT-LICENSE, LICENSE-2.0.txt, LICENCE.BSD and COPYING.LESSER.
+_FAMILY = r"(?:apache|bsd|[al]?gpl|isc|mit|mpl|lesser|lib)(?:v?[0-9])?"
+_LICENSE_FILE = (
+    rf"(?i)(?:^|/)(?:{_FAMILY}[-_])?(?:(?:un)?licen[sc]e|copying[0-9]?)(?:\.{_FAMILY})?"
+    r"(?:[-_][^/.]*+(?:\.[0-9][^/.]*+)*+)?(?:\.(?:txt|md|rst))?\z"
+)
 _COMMENT_LINE = r"[ \t]*(?:#|//|/?\*|--|;)[^\n]*(?:\n|\z)"
 _COMMENT_SIGNS = r"(?m)^[ \t]*[#/*;-]+"
 _COPYRIGHT_HOLDER = r"copyright[ \t]*(?:\(c\)|©|[0-9])[^\n.]*"

@@ -80,5 +80,14 @@ def test_files_inherit_from_the_nearest_licence_file_of_their_repository(spark,
     assert_same_rows(found, [case[:2] + case[3:] for case in cases])
 
 
+def test_licence_files_are_known_by_their_usual_names(spark):
+    passing_on = ["LICENSE-2.0.txt", "LICENSE-APACHE-2.0", "MIT-LICENSE", "LICENCE.BSD", "COPYING.LIB", "COPYING3"]
+    passing_on += ["COPYING.LESSER", "LICENSE.GPLv3", "UNLICENSE"]
+    others = ["license.py", "license_check.c", "license-1.2.js", "check-license", "licenses", "LICENSE\n"]
+    rows = [row for name in passing_on + others for row in ((1, name, name, MIT), (2, name, "src/x.py", ""))]
+    inheriting = scan_licenses(literal_table(spark, FILES, rows)).where("inherited").select("repository", "stated_in")
+    assert_same_rows(inheriting, [(name, name) for name in passing_on])
+
+
 def test_no_files_give_no_rows(spark):
     assert scan_licenses(literal_table(spark, FILES)).count() == 0
