@@ -9,7 +9,7 @@ from tastemill.llm.jaccard_join import JaccardJoin
 from tastemill.llm.language import learn_languages
 from tastemill.llm.pieces import PieceModel
 from tastemill.llm.url_filter import judge_pages
-from tastemill.operators.joins import measure
+from tastemill.operators.joins import materialize
 from tastemill.sources.storage import checkpoint
 from tastemill.sources.tables import literal_table, read_table
 
@@ -32,9 +32,12 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_label(docs: DataFrame, data_dir: str, label: str) -> DataFrame:
-    """The documents that the `labels` table gives a value of `label`, with that column."""
+    """The documents that the `labels` table gives a value of `label`, with that column.
+
+    A label counts once however often it is repeated. A document with contradicting labels comes once with each.
+    """
     labels = docs.sparkSession.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", label).dropna()
-    return docs.drop(label).join(measure(labels).for_join(), "doc_id")
+    return docs.drop(label).join(materialize(labels.distinct()).for_join(), "doc_id")
 
 
 def held_out() -> Column:
