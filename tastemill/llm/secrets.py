@@ -98,8 +98,9 @@ def _candidates(docs: DataFrame) -> DataFrame:
         .select(_document(), F.inline(F.array(*(_matches(*numbered) for numbered in enumerate((*PARTS, _SCOPE_END))))))
         .select("*", F.posexplode("matches").alias("number", "match"))
         .select("key", "order", "kind", "role", "weak", "min_length", "number", "match.*")
-        .repartition("key")
+        # Copies of a row merge inside each task first, so that however many there are, no task receives them all.
         .distinct()
+        .repartition("key")
     )
     in_text_order = Window.partitionBy("key").orderBy("start", "order")
     return (
