@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tastemill.functions.draws import DEFAULT_SEED, random_bits, random_fraction
 from tastemill.llm import batches
 from tastemill.llm.crf import ChainField
-from tastemill.llm.rows import let
+from tastemill.llm.jaccard_join import JaccardJoin
+from tastemill.llm.rows import attach, let
 from tastemill.llm.sampling import sample_passages
 from tastemill.operators.joins import lookup
 
@@ -49,6 +50,18 @@ def _words_in_context(tokens: Column) -> Column:
     return F.transform(tokens, in_context)
 
 
+def _in_groups(labelled: DataFrame) -> DataFrame:
+    """The rows that have a label, each with a `group` that it shares with its copies and near copies.
+
+    `is_copy` marks all but the lowest id of a group. A row without an id is grouped with its like by its exact text.
+    """
+    docs = labelled.select("doc_id", "text", "toxic").dropna(subset="toxic")
+    copies = JaccardJoin.of(docs).components().where("component_id != doc_id")
+    docs = attach(docs, F.col("doc_id"), copies.select(F.col("doc_id").alias("key"), "component_id"))
+    group = F.coalesce("component_id", "doc_id", F.xxhash64("text")).alias("group")
+    return docs.select("doc_id", "text", "toxic", group, F.isnotnull("component_id").alias("is_copy"))
+
+
 def offending_words(
     labelled: DataFrame,
     min_precision: float = 0.7,
@@ -62,20 +75,23 @@ def offending_words(
     its most widespread suspect. Against its other suspects it is a witness only if no other document has the word
     between the same neighbours, which clears the rare words of a much copied document. The witnesses must make up
     `min_share` of the toxic documents, and be too many to be all toxic with a chance above `max_chance`.
+    Throughout, copies and near copies with the same label count as one document that has the words of them all.
     """
-    n_toxic, n_labelled = labelled.agg(F.count_if("toxic"), F.count("toxic")).first()
+    grouped = _in_groups(labelled)
+    n_toxic, n_labelled = grouped.select("group", "toxic").distinct().agg(F.count_if("toxic"), F.count("*")).first()
     tokens = tokens_of(F.col("text"))
     suspects = (
-        labelled.select("toxic", F.explode(F.array_distinct(tokens)).alias("word"))
+        grouped.select("group", "toxic", F.explode(F.array_distinct(tokens)).alias("word"))
+        .distinct()
         .groupBy("word")
         .agg(F.count_if("toxic").alias("in_toxic"), F.count("toxic").alias("in_all"))
         .where((F.col("in_toxic") > 2) & (F.col("in_toxic") >= min_precision * F.col("in_all")))
     )
-    occurrences = labelled.where("toxic").select("doc_id", F.inline(let(tokens, _words_in_context)))
-    cause = F.max(F.struct("in_toxic", "word")).over(Window.partitionBy("doc_id"))["word"]
+    occurrences = grouped.where("toxic").select("group", F.inline(let(tokens, _words_in_context)))
+    cause = F.max(F.struct("in_toxic", "word")).over(Window.partitionBy("group"))["word"]
     evidence = (
         lookup(occurrences, suspects, ["word"])
-        .groupBy("doc_id", "word", "in_toxic")
+        .groupBy("group", "word", "in_toxic")
         .agg(F.min("context").alias("context"))
         .withColumn("is_cause", F.col("word") == cause)
         .groupBy("word")

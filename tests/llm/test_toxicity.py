@@ -53,6 +53,16 @@ def test_words_of_a_much_copied_toxic_document_are_not_blamed(spark):
     assert sorted(offending_words(literal_table(spark, LABELLED, rows))) == insults
 
 
+def test_insults_survive_when_a_third_of_the_rows_copy_one_document(spark):
+    insults = ["blorp", "snargle", "zib"]
+    rows = [(n, f"{prose(30, n)} {insults[n % 3] * (n % 4 == 0)}", n % 4 == 0) for n in range(200)]
+    toxic, clean = f"{prose(60, -1, 'xyz')} blorp snargle zib xx", f"{prose(60, -2, 'jkq')} zib"
+    # Every other copy is a near copy.
+    rows += [(n, toxic + f" reply{n}" * (n % 2), True) for n in range(200, 400)]
+    rows += [(n, clean + f" reply{n}" * (n % 2), False) for n in range(400, 600)]
+    assert sorted(offending_words(literal_table(spark, LABELLED, rows))) == insults
+
+
 def test_a_rare_insult_is_found_beside_a_common_one_and_chance_words_are_not(spark):
     rows = [(n, f"blorp {prose(20, n)} {'zib' * (n < 12)} {prose(20, -n)}", True) for n in range(100)]
     rows += [(n, prose(40, n), False) for n in range(100, 200)]
