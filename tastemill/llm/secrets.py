@@ -36,7 +36,7 @@ def _assigned(names: str, value: str) -> str:
 _ASSIGNMENT = r"""["']?\x20*[:=]\x20*["']?"""
 _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]{0,252}[A-Za-z0-9](?::[0-9]{2,5})?"
 _BASE64 = "[A-Za-z0-9+/_-]"
-_MIXED = "".join(f"(?={_BASE64}{{0,127}}{kind})" for kind in ("[0-9]", "[A-Z]", "[a-z]"))
+_MIXED = "".join(f"(?={_BASE64}*?{kind})" for kind in ("[0-9]", "[A-Z]", "[a-z]"))
 
 # The shapes of credential parts. Findings that start at the same place are listed in this order.
 PARTS = (
@@ -48,12 +48,12 @@ PARTS = (
         "secret",
         _assigned(r"pass(?:word|wd|phrase)|secret|(?<![a-z])(?:pass|pwd|pin)", r"""[^\s"',;\[]+"""),
     ),
-    Part("opaque", "secret", f"(?<!{_BASE64})(?={_BASE64}{{32}}){_MIXED}({_BASE64}{{32,128}}+(?!{_BASE64})={{0,2}})"),
-    Part("url_password", "secret", r"://[^\s/:@]{1,128}:([^\s/@\[]{1,128})(?=@)"),
+    Part("opaque", "secret", f"(?<!{_BASE64})(?={_BASE64}{{32}}){_MIXED}({_BASE64}{{32,}}+={{0,2}})"),
+    Part("url_password", "secret", r"://[^\s/:@]++:([^\s/@\[]++)(?=@)"),
     Part("user", "identifier", _assigned("user(?:_?name|_?id)?|login|(?:client|account|key|app)_?id", r"[\w.@-]+")),
-    Part("url_user", "identifier", r"://([^\s/:@\[]{1,128})(?=(?::[^\s/@]{1,128})?@)"),
+    Part("url_user", "identifier", r"://([^\s/:@\[]++)(?=(?::[^\s/@]++)?@)"),
     Part("host", "endpoint", _assigned("host(?:_?name)?|server|endpoint", f"(?>{_HOST})(?!://)")),
-    Part("url_host", "endpoint", rf"://(?:[^\s/@]{{1,257}}@)?({_HOST})"),
+    Part("url_host", "endpoint", rf"://(?:[^\s/@]++@)?({_HOST})"),
 )
 STRONG_KINDS = tuple(part.kind for part in PARTS if not part.weak)
 

@@ -99,3 +99,15 @@ def test_odd_rows_are_scanned_one_by_one(spark):
     assert found.columns == docs.columns
     assert sorted([each["start"] for each in row["secrets"]] for row in rows_of(found)) == [[], [], [0], [2], [2]]
     assert with_secrets(docs.limit(0)).count() == 0
+
+
+def test_linked_parts_are_found_and_masked_whatever_their_length(spark):
+    cases = {}
+    for length in 128, 129, 1000, 100_000:
+        # Made-up tokens, with their only capital and digit at the very end.
+        token, password = "z" * (length - 2) + "Q7", "z!" * (length // 2) + "z" * (length % 2)
+        cases[f"client_id=app {token}"] = "client_id=# #"
+        cases[f"https://aws:{password}@repo.test/x"] = "https://#:#@#/x"
+        cases[f"https://{'u' * length}:pw1@repo.test/x"] = "https://#:#@#/x"
+        cases[token] = token
+    assert [row["masked"] for row in scan(spark, list(cases))] == list(cases.values())
