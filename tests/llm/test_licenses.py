@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from importlib import resources
 
 from pyspark.sql import functions as F
 
@@ -57,6 +58,32 @@ def test_notices_are_found_anywhere_and_told_apart(spark):
     assert [found[n]["license"] for n in range(len(cases))] == [name for _, name in cases]
 
 
+def test_full_texts_and_headers_are_known_with_and_without_blank_lines(spark):
+    folder = resources.files("tastemill.llm") / "license_texts"
+    texts = {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8") for file in folder.iterdir()}
+    headers = {
+        "Apache-2.0": ("Licensed under the Apache", "limitations under the License."),
+        "GPL-2.0": ("This program is free software;", "02110-1301 USA."),
+        "LGPL-2.1": ("This library is free software;", "USA"),
+    }
+    wordings = list(texts.items())
+    for name, (first, last) in headers.items():
+        wordings.append((name, first + texts[name].partition(first)[2].partition(last)[0] + last))
+    cases = [
+        (name, f"Copyright (c) 2020 A Made-up Holder\n{layout}")
+        for name, text in wordings
+        for layout in (text, "\n".join(filter(str.strip, text.splitlines())), " ".join(text.split()))
+    ]
+    rows = [
+        (n, str(n), path, text)
+        for n, (_, stated) in enumerate(cases)
+        for path, text in (("LICENSE", "All rights reserved."), ("lib/LICENSE", stated), ("lib/x.py", ""))
+    ]
+    found = scan_licenses(literal_table(spark, FILES, rows)).where("path = 'lib/x.py'")
+    expected = [(n, name, "lib/LICENSE") for n, (name, _) in enumerate(cases)]
+    assert_same_rows(found.select("doc_id", "license", "stated_in"), expected)
+
+
 def test_files_inherit_from_the_nearest_licence_file_of_their_repository(spark, at_scale):
     cases = [
         ("r", "LICENSE", MIT, "MIT", "LICENSE", False),
