@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tastemill.functions.draws import DEFAULT_SEED, random_index
-from tastemill.operators.joins import materialize
+from tastemill.sources.storage import checkpoint
 
 _BINS_PER_DOUBLING = 8
 _RESOLUTION = 1e-4
@@ -50,24 +50,31 @@ def _round_between(low: float, high: float) -> float:
     return next(value for value in rounded if abs(value - middle) <= (high - low) / 4)
 
 
+def _rows_with(condition: Column) -> Column:
+    return F.zeroifnull(F.sum(F.when(condition, F.col("_copies"))))
+
+
 def _histograms(rows: DataFrame, features: Sequence[str]) -> list[Row]:
-    """Per feature and bin on a logarithmic scale: the rows of each class and the extreme values."""
+    """Per feature and bin on a logarithmic scale: the rows of each class, the distinct bad ones and the extremes."""
     value = F.col("value")
-    values = rows.select("_reject", F.posexplode(F.array(*features)).alias("feature", "value"))
+    values = rows.select("_reject", "_copies", F.posexplode(F.array(*features)).alias("feature", "value"))
     scale = F.signum(value) * F.ceil(_BINS_PER_DOUBLING * F.log2(1 + F.abs(value) / _RESOLUTION))
     bins = values.where(F.abs(value) < math.inf).groupBy("feature", scale.alias("bin"))
-    counts = F.count_if("_reject").alias("bad"), F.count("*").alias("rows")
+    bad = F.col("_reject")
+    counts = _rows_with(bad).alias("bad"), F.sum("_copies").alias("rows"), F.count_if(bad).alias("support")
     return sorted(bins.agg(*counts, F.min(value).alias("low"), F.max(value).alias("high")).collect())
 
 
 def _splits(feature: str, bins: Sequence[Row], min_support: int) -> Iterator[tuple[float, float, Condition]]:
     """Each condition on a feature with its FOIL gain and the width of the gap around its threshold."""
     all_bad, all_rows = sum(each.bad for each in bins), sum(each.rows for each in bins)
-    bad_below = rows_below = 0
+    all_support = sum(each.support for each in bins)
+    below = 0, 0, 0
     for lower, upper in pairwise(bins):
-        bad_below, rows_below = bad_below + lower.bad, rows_below + lower.rows
-        for above, bad, rows in (False, bad_below, rows_below), (True, all_bad - bad_below, all_rows - rows_below):
-            if bad >= min_support and bad * all_rows > all_bad * rows:
+        below = below[0] + lower.bad, below[1] + lower.rows, below[2] + lower.support
+        beyond = all_bad - below[0], all_rows - below[1], all_support - below[2]
+        for above, (bad, rows, support) in (False, below), (True, beyond):
+            if support >= min_support and bad * all_rows > all_bad * rows:
                 gain = bad * math.log2(bad * all_rows / (all_bad * rows))
                 yield gain, upper.bin - lower.bin, Condition(feature, above, _round_between(lower.high, upper.low))
 
@@ -89,7 +96,7 @@ def _prune(rule: Rule, rows: DataFrame, min_precision: float) -> Rule:
     heads = [rule[:length] for length in range(1, len(rule) + 1)]
     bad, unseen = F.col("_reject"), F.col("_prune")
     parts = bad, F.lit(True), unseen & bad, unseen
-    counts = rows.agg(*(F.array(*(F.count_if(_covers(head) & part) for part in parts)) for head in heads)).first()
+    counts = rows.agg(*(F.array(*(_rows_with(_covers(head) & part) for part in parts)) for head in heads)).first()
     sound = [
         (2 * unseen_bad - unseen_rows, all_bad / all_rows if not unseen_rows else 0, head)
         for head, (all_bad, all_rows, unseen_bad, unseen_rows) in zip(heads, counts, strict=True)
@@ -110,25 +117,25 @@ class DecisionList:
         labelled: DataFrame,
         features: Sequence[str],
         reject: Column,
-        max_rules: int = 12,
         max_conditions: int = 4,
         min_precision: float = 0.8,
-        min_share: float = 0.001,
+        min_support: int = 2,
         seed: int = DEFAULT_SEED,
     ) -> Self:
         """Learn rules for the rows in which `reject` is true; rows in which it is null are ignored.
 
         Each rule is grown on two thirds of the rows that no earlier rule covers and pruned on the other third.
-        Learning ends when a rule would reject less than `min_share` of the rows or fall short of `min_precision`.
+        It is grown on at least `min_support` bad rows with distinct values, however many rows there are. Learning
+        ends when no rule can be grown or the next falls short of `min_precision`, so the list may have any length.
         Without rows to reject, the list is empty. Of equally good conditions, the one with the widest gap wins.
         """
         values = [F.col(feature).cast("double").alias(feature) for feature in features]
         rows = labelled.select(*values, reject.alias("_reject")).where(F.col("_reject").isNotNull())
+        distinct = rows.groupBy(*features, "_reject").agg(F.count("*").alias("_copies"))
         # Rows with equal statistics fall on the same side, so that copies cannot vouch for each other.
-        examples = materialize(rows.withColumn("_prune", random_index(3, seed, "prune", *features) == 0))
-        uncovered, rules = examples.rows, []
-        min_support = max(1, math.ceil(min_share * examples.count))
-        while len(rules) < max_rules:
+        uncovered = checkpoint(distinct.withColumn("_prune", random_index(3, seed, "prune", *features) == 0))
+        rules = []
+        while True:
             grown = _grow(uncovered.where(~F.col("_prune")), features, max_conditions, min_support)
             rule = grown and _prune(grown, uncovered, min_precision)
             if not rule:
