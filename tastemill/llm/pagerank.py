@@ -1,5 +1,7 @@
 """Personalised PageRank as joins and sums, for several walks at once."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +11,29 @@ from tastemill.sources.storage import checkpoint
 _STEPS_PER_CHECKPOINT = 4
 
 
+def _has_settled(ranks: DataFrame, earlier: DataFrame, tolerance: float) -> bool:
+    """Whether in every walk the changes of rank sum to at most `tolerance` of all its rank."""
+    both = ranks.withColumn("change", F.col("rank")).unionByName(
+        earlier.withColumns({"change": -F.col("rank"), "rank": F.lit(0.0)})
+    )
+    by_node = both.where(F.col("part") == 0).groupBy("walk", "node")
+    changes = by_node.agg(F.abs(F.sum("change")).alias("change"), F.sum("rank").alias("rank"))
+    walks = changes.groupBy("walk").agg(F.sum("change"), F.sum("rank")).collect()
+    return not any(change > tolerance * total for _, change, total in walks)
+
+
 def personalised_pagerank(
-    edges: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int = 20, edges_per_part: int = 100_000
+    edges: DataFrame,
+    seeds: DataFrame,
+    damping: float = 0.85,
+    steps: int | None = None,
+    edges_per_part: int = 100_000,
+    tolerance: float = 1e-9,
 ) -> DataFrame:
-    """The `rank` of every (`walk`, `node`) that can be reached from the seeds within `steps` power iterations.
+    """The `rank` of every (`walk`, `node`) that the walks reach from their seeds.
+
+    Power iteration goes on until each walk's ranks change by at most `tolerance` in sum between two checkpoints.
+    The number of iterations has no limit, unless a rough result after `steps` of them is asked for.
 
     `edges` has `walk`, `node`, `target` and a positive `weight`; `seeds` has `walk`, `node` and a positive `weight`.
     At a dead end, and otherwise with probability 1 - `damping`, a walk restarts at a seed. Each walk's ranks sum to 1.
@@ -31,10 +52,20 @@ def personalised_pagerank(
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     received = F.sum(F.col("given") + F.col("passed") * F.zeroifnull("rank")).alias("rank")
     with_ranks = moves.withColumn("rank", F.lit(0.0))
-    for remaining in reversed(range(steps + 1)):
+    earlier = None
+    for step in count():
         ranks = with_ranks.withColumn("part", every_part).groupBy(*key, "part").agg(received)
-        if remaining % _STEPS_PER_CHECKPOINT == 0:
+        if step == steps:
+            ranks = checkpoint(ranks)
+            break
+        if (step + 1) % _STEPS_PER_CHECKPOINT == 0:
+            if earlier is None:
+                # Any start has the same limit. One that already holds the rank still to come gets there sooner.
+                ranks = ranks.withColumn("rank", F.col("rank") / (1 - damping**_STEPS_PER_CHECKPOINT))
             ranks = checkpoint(ranks)
+            if earlier is not None and _has_settled(ranks, earlier, tolerance):
+                break
+            earlier = ranks
         origin = ["walk", "origin", "origin_part"]
         with_ranks = moves.join(ranks.toDF(*origin, "rank").hint("merge"), origin, "left")
     ranks = ranks.where((F.col("part") == 0) & (F.col("rank") > 0))
