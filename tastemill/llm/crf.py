@@ -1,6 +1,6 @@
 """A linear-chain conditional random field with two tags, for sequences that lie end to end in one array."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Self
 
 import numpy as np
@@ -57,32 +57,46 @@ def _features(vocabulary: np.ndarray, tokens: np.ndarray, is_first: np.ndarray)
     return np.stack([own, np.where(is_first, none, np.roll(own, 1)), np.where(is_last, none, np.roll(own, -1))])
 
 
+def _is_listed(lexicon: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Which tokens are in a sorted lexicon."""
+    if not len(lexicon):
+        return np.zeros(len(tokens), bool)
+    return lexicon.take(np.searchsorted(lexicon, tokens), mode="clip") == tokens
+
+
 def _scores(weights: np.ndarray, bias: float, features: np.ndarray) -> np.ndarray:
     return bias + sum(row.take(positions) for row, positions in zip(weights, features, strict=True))
 
 
 @dataclass(frozen=True)
 class ChainField:
-    """Weights for hashed tokens and their neighbours, a bias, and scores for the four tag transitions."""
+    """Weights for hashed tokens and their neighbours, a bias, and scores for the four tag transitions.
+
+    All tokens of the sorted `lexicon` share one more weight, which so reaches those that the fitted sequences lack.
+    """
 
     vocabulary: np.ndarray
     weights: np.ndarray
     bias: float
     transitions: np.ndarray
+    lexicon: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
+    lexicon_weight: float = 0.0
 
     @classmethod
-    def fit(cls, tokens: np.ndarray, is_first: np.ndarray, tags: np.ndarray, iterations: int = 50) -> Self:
+    def fit(
+        cls, tokens: np.ndarray, is_first: np.ndarray, tags: np.ndarray, lexicon: np.ndarray, iterations: int = 50
+    ) -> Self:
         """Maximise the penalised conditional likelihood of the tags by resilient propagation."""
         vocabulary = np.unique(tokens)
         features, size = _features(vocabulary, tokens, is_first), len(vocabulary) + 1
-        inner = np.flatnonzero(~is_first)
+        inner, listed = np.flatnonzero(~is_first), _is_listed(lexicon, tokens)
         seen_pairs = np.bincount(2 * tags[inner - 1] + tags[inner], minlength=4).reshape(2, 2)
 
         def unpacked(values: np.ndarray) -> Self:
-            return cls(vocabulary, values[5:].reshape(3, size), values[0], values[1:5].reshape(2, 2))
+            return cls(vocabulary, values[6:].reshape(3, size), values[0], values[1:5].reshape(2, 2), lexicon, values[5])
 
         def gradient(model: Self) -> np.ndarray:
-            scores = _scores(model.weights, model.bias, features)
+            scores = _scores(model.weights, model.bias, features) + model.lexicon_weight * listed
             steps, forward, backward = forward_backward(scores, model.transitions, is_first)
             errors = _marginals(forward, backward) - tags
             pairs = forward[:, None, :-1] * steps[..., 1:] * backward[:, 1:]
@@ -90,9 +104,10 @@ class ChainField:
             by_transition = expected_pairs - seen_pairs + _TRANSITION_PENALTY * model.transitions
             by_token = np.stack([np.bincount(row, errors, size) for row in features]) + _TOKEN_PENALTIES * model.weights
             by_token[:, -1] = 0
-            return np.concatenate([[errors.sum()], by_transition.ravel(), by_token.ravel()])
+            by_lexicon = errors[listed].sum() + _TOKEN_PENALTIES[0] * model.lexicon_weight
+            return np.concatenate([[errors.sum()], by_transition.ravel(), by_lexicon, by_token.ravel()])
 
-        values = np.zeros(5 + 3 * size)
+        values = np.zeros(6 + 3 * size)
         values[0] = np.log(tags.mean()) if tags.any() else -_LARGEST_SCORE
         strides, last_signs = np.full_like(values, 0.2), np.zeros_like(values)
         for _ in range(iterations if tags.any() else 0):
@@ -106,4 +121,5 @@ class ChainField:
     def marginals(self, tokens: np.ndarray, is_first: np.ndarray) -> np.ndarray:
         """Each token's probability of tag 1, given its whole sequence."""
         scores = _scores(self.weights, self.bias, _features(self.vocabulary, tokens, is_first))
+        scores = scores + self.lexicon_weight * _is_listed(self.lexicon, tokens)
         return _marginals(*forward_backward(scores, self.transitions, is_first)[1:])

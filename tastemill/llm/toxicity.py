@@ -16,6 +16,7 @@ from tastemill.llm.jaccard_join import JaccardJoin
 from tastemill.llm.rows import attach, let
 from tastemill.llm.sampling import sample_passages
 from tastemill.operators.joins import lookup
+from tastemill.sources.storage import checkpoint
 
 THRESHOLD = 0.5
 _SEQUENCE_TOKENS = 24
@@ -62,22 +63,20 @@ def _in_groups(labelled: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", "toxic", group, F.isnotnull("component_id").alias("is_copy"))
 
 
-def offending_words(
-    labelled: DataFrame,
-    min_precision: float = 0.7,
-    min_share: float = 0.002,
-    max_words: int = 2000,
-    max_chance: float = 0.001,
-) -> dict[str, int]:
-    """The words that explain why documents are labelled `toxic`, each with the number of toxic ones that have it.
+def offending_words(labelled: DataFrame, **settings) -> DataFrame:
+    """Every `word` that explains why documents are labelled `toxic`. The settings are those of `_convicted`."""
+    return _convicted(_in_groups(labelled), **settings)
+
+
+def _convicted(grouped: DataFrame, min_precision: float = 0.7, max_chance: float = 0.001) -> DataFrame:
+    """Every `word` against which the groups of documents hold enough evidence.
 
     A word is a suspect if at least `min_precision` of its documents are toxic. Each toxic document is put down to
     its most widespread suspect. Against its other suspects it is a witness only if no other document has the word
-    between the same neighbours, which clears the rare words of a much copied document. The witnesses must make up
-    `min_share` of the toxic documents, and be too many to be all toxic with a chance above `max_chance`.
+    between the same neighbours, which clears the rare words of a much quoted passage. The witnesses must make up
+    a quarter of the word's toxic documents, and be too many to be all toxic with a chance above `max_chance`.
     Throughout, copies and near copies with the same label count as one document that has the words of them all.
     """
-    grouped = _in_groups(labelled)
     n_toxic, n_labelled = grouped.select("group", "toxic").distinct().agg(F.count_if("toxic"), F.count("*")).first()
     tokens = tokens_of(F.col("text"))
     suspects = (
@@ -104,10 +103,7 @@ def offending_words(
     witnesses = F.col("explained") + F.col("contexts")
     # A document that nothing else explains counts twice.
     chance = F.pow((n_toxic + 1) / (n_labelled + 2), witnesses + F.col("explained"))
-    convicted = evidence.where(
-        (witnesses >= min_share * n_toxic) & (4 * witnesses >= F.col("total")) & (chance <= max_chance)
-    )
-    return {row.word: row.total for row in convicted.orderBy(witnesses.desc(), "word").limit(max_words).collect()}
+    return evidence.where((4 * witnesses >= F.col("total")) & (chance <= max_chance)).select("word")
 
 
 def label_tokens(
@@ -116,26 +112,23 @@ def label_tokens(
     """Sequences of `tokens` with boolean `tags`, from documents of which only the whole is labelled `toxic`.
 
     In toxic documents the `offending_words` are tagged; in clean ones nothing is. A null label is ignored.
-    Each word brings its sequences from about `examples_per_word` documents, so rare ones are learned too.
+    Each word brings about `examples_per_word` of its distinct sequences, or all if it has fewer.
     """
-    offending = offending_words(labelled)
-    documents_with = F.create_map(
-        *(F.lit(part) for entry in offending.items() for part in entry)
-    ).cast("map<string,bigint>")
-
-    def is_drawn(token: Column) -> Column:
-        place = random_fraction(seed, "example", "doc_id", token) * documents_with[token]
-        return token.isin(*offending) & (place < examples_per_word)
-
+    grouped = _in_groups(labelled)
+    sequences = grouped.where("toxic").select(F.explode(_in_sequences(tokens_of(F.col("text")))).alias("tokens"))
+    words = sequences.distinct().withColumn("word", F.explode(F.array_distinct("tokens")))
+    uses = checkpoint(lookup(words, _convicted(grouped), ["word"]))
+    is_drawn = random_fraction(seed, "example", "tokens", "word") * F.col("count") < examples_per_word
     toxic = (
-        labelled.where("toxic")
-        .select("doc_id", F.explode(_in_sequences(tokens_of(F.col("text")))).alias("tokens"))
-        .where(F.exists("tokens", is_drawn))
-        .select("tokens", F.transform("tokens", lambda token: token.isin(*offending)).alias("tags"))
+        lookup(uses, uses.groupBy("word").count(), ["word"])
+        .groupBy("tokens")
+        .agg(F.collect_set("word").alias("offending"), F.bool_or(is_drawn).alias("is_drawn"))
+        .where("is_drawn")
+        .select("tokens", F.transform("tokens", lambda token: F.array_contains("offending", token)).alias("tags"))
     )
-    clean_docs = labelled.where(~F.col("toxic")).select("doc_id", "text", F.col("toxic").alias("label"))
+    clean_docs = grouped.where("NOT toxic AND NOT is_copy").select("doc_id", "text", F.col("toxic").alias("label"))
     clean = sample_passages(clean_docs, clean_passages, 160, seed).select(tokens_of(F.col("text")).alias("tokens"))
-    return toxic.union(clean.withColumn("tags", F.array_repeat(F.lit(False), F.size("tokens"))))
+    return checkpoint(toxic.union(clean.withColumn("tags", F.array_repeat(F.lit(False), F.size("tokens")))))
 
 
 def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -147,6 +140,19 @@ def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return rows, starts - origins, ends - origins, hashes
 
 
+def _lexicon(sequences: DataFrame) -> np.ndarray:
+    """The sorted hashes of all words that are tagged toxic at least half of the time. Each takes eight bytes."""
+
+    def hashed(words: pa.Array) -> list[pa.Array]:
+        rows, _, _, hashes = _tokenize(words)
+        return [pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(words) + 1)), hashes.view(np.int64))]
+
+    uses = sequences.select(F.inline("sequence")).groupBy(F.col("tokens").alias("text"))
+    words = uses.agg((2 * F.count_if("tags") >= F.count("*")).alias("is_toxic")).where("is_toxic")
+    hashes = batches.map_last_column(batches.texts_of(words), hashed, "hashes array<bigint>")
+    return np.unique(hashes.select(F.explode("hashes")).toArrow()[0].to_numpy().view(np.uint64))
+
+
 def _amounts(expected_tokens: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
     """What a document's spans are weighed by: a constant, their expected number of tokens, and the text's length."""
     return np.column_stack([np.ones(len(n_tokens)), np.log(expected_tokens + 0.1), np.log((n_tokens + 1) / 200)])
@@ -167,12 +173,13 @@ class ToxicityTagger:
     def fit(cls, sequences: DataFrame, max_sequences: int = 20_000, seed: int = DEFAULT_SEED) -> Self:
         """Train on rows of `tokens` and boolean `tags`, from annotators or from `label_tokens`.
 
-        Rows are cut into sequences of up to 24 tokens, of which a seeded sample of at most `max_sequences` is used.
+        Rows are cut into sequences of up to 24 tokens, and the weights are fitted on a seeded sample of at most
+        `max_sequences`. The lexicon of toxic words comes from all rows, so a word outside the sample is found too.
         A null tag counts as clean. Without any toxic token, the tagger finds nothing.
         """
+        cut = sequences.select(F.explode(_in_sequences(F.arrays_zip("tokens", "tags"))).alias("sequence"))
         drawn = (
-            sequences.select(F.explode(_in_sequences(F.arrays_zip("tokens", "tags"))).alias("sequence"))
-            .orderBy(random_bits(seed, "sequence", "sequence"))
+            cut.orderBy(random_bits(seed, "sequence", "sequence"))
             .limit(max_sequences)
             .toArrow()["sequence"]
             .combine_chunks()
@@ -180,7 +187,8 @@ class ToxicityTagger:
         words, tags = drawn.flatten().flatten()
         places, _, _, hashes = _tokenize(words)
         is_first = np.diff(drawn.value_parent_indices().to_numpy()[places], prepend=-1) > 0
-        return cls(ChainField.fit(hashes, is_first, tags.fill_null(False).cast(pa.int64()).to_numpy()[places]))
+        tags = tags.fill_null(False).cast(pa.int64()).to_numpy()[places]
+        return cls(ChainField.fit(hashes, is_first, tags, _lexicon(cut)))
 
     def calibrated(self, labelled: DataFrame) -> Self:
         """Learn from all documents labelled `toxic` or not how many toxic tokens make a text of some length toxic.

@@ -17,6 +17,10 @@ from tests.support import rows_of
 LABELLED = "doc_id bigint, text string, toxic boolean"
 
 
+def blamed(spark, rows):
+    return sorted(row["word"] for row in rows_of(offending_words(literal_table(spark, LABELLED, rows))))
+
+
 @pytest.mark.parametrize("lengths", [[1], [2], [7], [3, 1, 6, 4]])
 def test_marginals_equal_the_sum_over_all_tag_sequences(lengths):
     draw, count = np.random.default_rng(0), sum(lengths)
@@ -50,7 +54,7 @@ def test_words_of_a_much_copied_toxic_document_are_not_blamed(spark):
     rows = [(n, f"{prose(30, n)} {draw.choice(insults) * (n % 4 == 0)}", n % 4 == 0) for n in range(200)]
     rows += [(n, f"{prose(30, -1, 'xyz')} blorp", True) for n in range(200, 300)]
     rows += [(None, None, True), (301, "zib", None)]
-    assert sorted(offending_words(literal_table(spark, LABELLED, rows))) == insults
+    assert blamed(spark, rows) == insults
 
 
 def test_insults_survive_when_a_third_of_the_rows_copy_one_document(spark):
@@ -60,14 +64,26 @@ def test_insults_survive_when_a_third_of_the_rows_copy_one_document(spark):
     # Every other copy is a near copy.
     rows += [(n, toxic + f" reply{n}" * (n % 2), True) for n in range(200, 400)]
     rows += [(n, clean + f" reply{n}" * (n % 2), False) for n in range(400, 600)]
-    assert sorted(offending_words(literal_table(spark, LABELLED, rows))) == insults
+    assert blamed(spark, rows) == insults
 
 
 def test_a_rare_insult_is_found_beside_a_common_one_and_chance_words_are_not(spark):
     rows = [(n, f"blorp {prose(20, n)} {'zib' * (n < 12)} {prose(20, -n)}", True) for n in range(100)]
     rows += [(n, prose(40, n), False) for n in range(100, 200)]
     rows += [(n, f"blorp {prose(5, n)} umbrella {prose(5, -n)}", True) for n in range(200, 206)]
-    assert sorted(offending_words(literal_table(spark, LABELLED, rows))) == ["blorp", "zib"]
+    assert blamed(spark, rows) == ["blorp", "zib"]
+
+
+def test_a_long_tail_of_rare_insults_is_tagged_also_beyond_the_fitting_sample(spark):
+    insults = [f"blorp{n}" for n in range(2100)]
+    rows = [(n, f"{prose(4, n)} {insults[n % 2100]} {prose(4, f'end {n}')}", True) for n in range(4 * 2100)]
+    # All other words occur in clean documents too, so that each insult is the only suspect in its documents.
+    rows += [(10_000 + n, f"{prose(4, n)} {prose(4, f'end {n}')}", False) for n in range(15_000)]
+    tagger = ToxicityTagger.fit(label_tokens(literal_table(spark, LABELLED, rows)), max_sequences=1000)
+    texts = [f"what a {insult} you are" for insult in insults]
+    tagged = by_id(tagger.tag(texts_table(spark, texts)))
+    found = [text[span["start"] : span["end"]] for n, text in enumerate(texts) for span in tagged[n]["spans"]]
+    assert found == insults
 
 
 def test_calibration_spares_a_stray_word_in_a_long_text(spark):
