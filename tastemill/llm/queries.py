@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.llm import mixing, quality, secrets, toxicity
+from tastemill.llm import mixing, quality, secrets, toxicity, whitening
+from tastemill.llm.byte_pairs import BytePairCodec
+from tastemill.llm.divergence import SourceAudit
 from tastemill.llm.hamming_search import nearest_codes, sign_code
 from tastemill.llm.jaccard_join import JaccardJoin
 from tastemill.llm.language import learn_languages
@@ -24,6 +26,8 @@ URL_RULES = (
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 MIX_EPOCHS = 1.5
 MAX_EPOCHS = 2.0
+# Embeddings are quantised to so many steps per unit, counted from this zero point.
+QUANTISATION_STEPS, ZERO_POINT = 64, 1_000_000
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,3 +131,42 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
         embeddings.select(F.col("vec_id").alias("id"), sign_code(F.col("embedding"), bits).alias("code"))
     )
     return nearest_codes(codes.where(F.col("id") % 100 == 0), codes, bits, k)
+
+
+def _quantised(entry: Column) -> Column:
+    """A whole number as a double. Beyond the range of `floor`, a double has no fraction anyway."""
+    steps = QUANTISATION_STEPS * entry.cast("double")
+    return F.when(F.abs(steps) < 2.0**62, F.floor(steps)).otherwise(steps) + ZERO_POINT
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = whitening.COMPONENTS) -> DataFrame:
+    """Quantise the usable embeddings and give each its whitened coordinate along every leading component."""
+    usable = whitening.usable_vectors(read_table(spark, data_dir, "embeddings"))
+    vectors = usable.withColumn("embedding", F.transform("embedding", _quantised))
+    fit = whitening.Whitening.fit(vectors, components=components)
+    measured = vectors.withColumn("deviation", whitening.scaled_deviation(vectors, "embedding"))
+    whitened = fit.apply(measured, keep=("vec_id", "deviation"))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fit.count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(fit.explained)[F.col("place")].alias("explained"),
+        F.lit(fit.identity_error).alias("identity_error"),
+    )
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank, for each source of each language, the other sources by distance and its fifty most overused terms."""
+    audit, shown = SourceAudit.of(read_documents(spark, data_dir)), ("lang", "source", "part", "item", "value", "rank")
+    pairs = audit.distances().select("lang", "source", F.lit("pair"), "peer", "distance", "rank")
+    terms = audit.overused_terms().select("lang", "source", F.lit("term"), "term", "excess", "rank")
+    return pairs.union(terms).toDF(*shown)
+
+
+def byte_pair_digests(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Encode each document as byte-level BPE ids and decode these again; give their number and a digest of both."""
+    encoded = BytePairCodec.load(tokenizer_path).encode(read_documents(spark, data_dir), packed=True, decoded=True)
+    digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    return encoded.select("doc_id", "n_tokens", *digests)

@@ -44,3 +44,35 @@ SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY distance, ne
     neighbour_id, distance::INT AS distance
 FROM distances QUALIFY rank <= 10
 """
+
+SOURCE_DIVERGENCES = r"""
+WITH texts AS (
+    SELECT row_number() OVER () AS document, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), occurrences AS MATERIALIZED (
+    SELECT document, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), vocabulary AS (
+    SELECT lang, term, 1 + 1000000000::HUGEINT * (count(*) + 5) // sum(count(*) + 5) OVER (PARTITION BY lang) AS q
+    FROM occurrences GROUP BY lang, term HAVING count(DISTINCT document) >= 30
+), sources AS (
+    SELECT DISTINCT lang, source FROM texts
+), counts AS (
+    SELECT lang, source, term, q, count(document) AS n
+    FROM sources JOIN vocabulary USING (lang) LEFT JOIN occurrences USING (lang, source, term) GROUP BY ALL
+), shares AS MATERIALIZED (
+    SELECT *, 1 + 1000000000::HUGEINT * (n + 5) // sum(n + 5) OVER (PARTITION BY lang, source) AS p FROM counts
+), gaps AS (
+    SELECT lang, a.source, b.source AS item, abs(a.p - b.p) AS gap FROM shares a JOIN shares b USING (lang, term)
+    UNION ALL
+    SELECT lang, a.source, b.source, 0 FROM sources a JOIN sources b USING (lang)
+), items AS (
+    SELECT lang, source, 'pair' AS part, item, sum(gap) AS value FROM gaps WHERE source <> item GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, p - q FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 50
+"""
