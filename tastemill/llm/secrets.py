@@ -3,7 +3,8 @@
 A credential has up to three parts: an identifier, a secret and an endpoint. Some parts give themselves away and
 are always reported. Others are weak: a user name, a host or a random-looking string is harmless by itself. A weak
 part is reported only if an interval join finds its complement nearby in the same scope: a secret for an identifier
-or an endpoint, and either of those for a secret.
+or an endpoint, and either of those for a secret. A password of which a strong part covers only the beginning needs
+no complement, since masking would otherwise leave its end behind.
 """
 
 from dataclasses import dataclass
@@ -34,20 +35,22 @@ def _assigned(names: str, value: str) -> str:
 
 
 _ASSIGNMENT = r"""["']?\x20*[:=]\x20*["']?"""
-_HOST = r"[A-Za-z0-9][A-Za-z0-9.-]{0,252}[A-Za-z0-9](?::[0-9]{2,5})?"
+_HOST = r"[A-Za-z0-9][A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]{2,5})?"
 _BASE64 = "[A-Za-z0-9+/_-]"
 _MIXED = "".join(f"(?={_BASE64}*?{kind})" for kind in ("[0-9]", "[A-Z]", "[a-z]"))
+_SECRET_WORD = "pass(?:word|wd|phrase)|secret"
+# What may follow in the name of a key, as in secret_access_key, secretKey and password2, but not in secretary.
+_NAME_SUFFIX = rf"(?:(?=[0-9_.-]|(?-i:(?<=[a-z])[A-Z]))(?:(?!{_SECRET_WORD})[\w.-])*+)?"
+_SECRET_NAME = rf"(?:{_SECRET_WORD}){_NAME_SUFFIX}|token|(?:api|private)_?key|(?<![a-z])(?:pass|pwd|pin)"
+_QUOTED = "|".join(rf"(?<={quote})(?:[^{quote}\\\n]++|\\.)++(?={quote})" for quote in "\"'")
+_PASSWORD = Part("password", "secret", _assigned(_SECRET_NAME, rf"""{_QUOTED}|[^\s"',;\[][^\s"',;]*+"""))
 
 # The shapes of credential parts. Findings that start at the same place are listed in this order.
 PARTS = (
     Part("assign", "secret", _assigned("password|passwd|secret|token|api_?key", "[A-Za-z0-9+/_.=-]+"), False, 6),
     Part("access", "identifier", "(AKIA[A-Z0-9]{16,})", False),
     Part("hex", "secret", "([0-9a-f]{24,})", False),
-    Part(
-        "password",
-        "secret",
-        _assigned(r"pass(?:word|wd|phrase)|secret|(?<![a-z])(?:pass|pwd|pin)", r"""[^\s"',;\[]+"""),
-    ),
+    _PASSWORD,
     Part("opaque", "secret", f"(?<!{_BASE64})(?={_BASE64}{{32}}){_MIXED}({_BASE64}{{32,}}+={{0,2}})"),
     Part("url_password", "secret", r"://[^\s/:@]++:([^\s/@\[]++)(?=@)"),
     Part("user", "identifier", _assigned("user(?:_?name|_?id)?|login|(?:client|account|key|app)_?id", r"[\w.@-]+")),
@@ -58,7 +61,7 @@ PARTS = (
 STRONG_KINDS = tuple(part.kind for part in PARTS if not part.weak)
 
 # A scope ends at an empty line, at the heading of a configuration section and at a document separator.
-_SCOPE_END = Part("scope_end", "none", r"(\n)(?=[\x20\t]*(?:\[[^\]\n]{1,80}\]|---)?[\x20\t\r]*\n)")
+_SCOPE_END = Part("scope_end", "none", r"(\n)(?=[\x20\t]*(?:\[[^\]\n]++\]|---)?[\x20\t\r]*\n)")
 _NO_FINDINGS = "array<struct<kind:string,start:bigint,end:bigint,value_start:bigint,linked_to:array<string>>>"
 
 
@@ -103,6 +106,7 @@ def _candidates(docs: DataFrame) -> DataFrame:
         .repartition("key")
     )
     in_text_order = Window.partitionBy("key").orderBy("start", "order")
+    extends_strong_part = (F.col("kind") == _PASSWORD.kind) & (F.col("start") < F.col("covered_to"))
     return (
         matches.withColumn(
             "end", F.sum(F.col("gap") + F.col("whole")).over(Window.partitionBy("key", "order").orderBy("number"))
@@ -113,6 +117,7 @@ def _candidates(docs: DataFrame) -> DataFrame:
         .withColumn("scope", F.count_if(F.col("kind") == _SCOPE_END.kind).over(in_text_order))
         .withColumn("covered_to", F.max(F.when(~F.col("weak"), F.col("end")).otherwise(0)).over(in_text_order))
         .where((F.col("kind") != _SCOPE_END.kind) & (~F.col("weak") | (F.col("end") > F.col("covered_to"))))
+        .withColumn("weak", F.col("weak") & ~extends_strong_part)
         .select("key", "scope", "order", "kind", "role", "weak", "start", "value_start", "end")
     )
 
@@ -150,7 +155,7 @@ def with_secrets(docs: DataFrame, reach: int = DEFAULT_REACH) -> DataFrame:
 
     Offsets count code points from 0 and `end` is exclusive. `linked_to` names the kinds of the complements found.
     Every row is scanned whole and by itself, also if its id is null or repeated. A null or empty text has no
-    findings. Other columns stay, except that one named `secrets` is replaced.
+    findings, and an empty table gives no rows. Other columns stay, except that one named `secrets` is replaced.
     """
     finding = F.struct("kind", "start", "end", "value_start", "linked_to").alias("finding")
     ordered = F.sort_array(F.collect_list(F.struct("start", "order", finding)))["finding"]

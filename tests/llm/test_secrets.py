@@ -1,12 +1,13 @@
 """All credentials in this file are made up for the tests."""
 
 import hashlib
+import random
 import re
 
 from pyspark.sql import functions as F
 
 from tastemill.llm import queries
-from tastemill.llm.secrets import redacted, with_secrets
+from tastemill.llm.secrets import PARTS, redacted, with_secrets
 from tests.llm.support import by_id, prose, texts_table
 from tests.support import rows_of
 
@@ -111,3 +112,57 @@ def test_linked_parts_are_found_and_masked_whatever_their_length(spark):
         cases[f"https://{'u' * length}:pw1@repo.test/x"] = "https://#:#@#/x"
         cases[token] = token
     assert [row["masked"] for row in scan(spark, list(cases))] == list(cases.values())
+
+
+def test_passwords_are_masked_to_their_end(spark):
+    without_digit = "madeUpMadeUp/madeUpMadeUp/madeUpMadeUpKEY"
+    cases = {
+        'user=ada password="correct horse battery"': 'user=# password="#"',
+        "user=ada passphrase: 'a \\'b\\', c' more": "user=# passphrase: '#' more",
+        'token = "correct horse" next': 'token = "#" next',
+        "password=Summer2024!#x[yz next": "password=# next",
+        f"aws_access_key_id={ACCESS}\naws_secret_access_key={without_digit}": (
+            "aws_access_key_id=#\naws_secret_access_key=#"
+        ),
+        "user=ada secretKey=a!c": "user=# secretKey=#",
+        "user=ada secretary: Grace": "user=ada secretary: Grace",
+        f"host={'a.' * 500}test pwd=abc": "host=# pwd=#",
+        f"user=ada\n[{'x' * 100}]\npwd=abc": f"user=ada\n[{'x' * 100}]\npwd=abc",
+    }
+    assert {row["text"]: row["masked"] for row in scan(spark, list(cases))} == cases
+
+
+def plain_findings(text, reach):
+    """Every part held against every other. Only empty lines end a scope."""
+    matches = [
+        (match.start(1 if part.weak else 0), order, match.end(), part)
+        for order, part in enumerate(PARTS)
+        for match in re.finditer(part.pattern, text, re.ASCII)
+        if len(match[1]) >= part.min_length
+    ]
+    strong = [(start, end) for start, _, end, part in matches if not part.weak]
+    parts = [
+        (start, end, part)
+        for start, _, end, part in sorted(matches)
+        if not (part.weak and any(first <= start and end <= last for first, last in strong))
+    ]
+    for start, end, part in parts:
+        linked = {
+            other.kind
+            for first, last, other in parts
+            if (part.role == "secret") != (other.role == "secret")
+            and 0 <= max(first - end, start - last) <= reach
+            and "\n\n" not in text[min(start, first) : max(start, first)]
+        }
+        if linked or not part.weak or (part.kind == "password" and any(a <= start < b for a, b in strong)):
+            yield part.kind, start, end, sorted(linked)
+
+
+def test_linking_equals_a_nested_loop_on_random_texts(spark):
+    pieces = [ACCESS, OPAQUE, HEX, "user=ada", "pwd=a!c", "token=abcdefg!", 'secret="a b"', "host: db1", "\n\n", "é😀"]
+    pieces += ["sql://ada:pw1@db.test/x", "https://example.test", prose(3), prose(7), prose(12)]
+    draw = random.Random(0)
+    texts = [" ".join(draw.choices(pieces, k=draw.randrange(15))) for _ in range(300)]
+    for row in rows_of(with_secrets(texts_table(spark, texts), reach=40)):
+        found = [(each["kind"], each["start"], each["end"], each["linked_to"]) for each in row["secrets"]]
+        assert found == list(plain_findings(row["text"], 40))
