@@ -4,6 +4,8 @@ import re
 from importlib.resources import files
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
+# Stands for a notice that fits no template.
+UNKNOWN = "LicenseRef-Unknown"
 
 _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met: Redistributions of source code must retain the above copyright notice,
@@ -12,6 +14,8 @@ notice, this list of conditions and the following disclaimer in the documentatio
 the distribution."""
 _BSD_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse
 or promote products derived from this software without specific prior written permission."""
+_BSD_ADVERTISING = """All advertising materials mentioning features or use of this software must display the following
+acknowledgement: This product includes software developed by the organization."""
 _BSD_DISCLAIMER = """This software is provided by the copyright holders and contributors "as is" and any express or
 implied warranties, including, but not limited to, the implied warranties of merchantability and fitness for a
 particular purpose are disclaimed. In no event shall the copyright holder or contributors be liable for any direct,
@@ -143,6 +147,10 @@ TEMPLATES = {
     ],
     "BSD-2-Clause": [*_notices("BSD 2-Clause License"), f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"],
     "BSD-3-Clause": [*_notices("BSD 3-Clause License"), f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}"],
+    "BSD-4-Clause": [
+        *_notices("BSD 4-Clause License"),
+        f"{_BSD_CONDITIONS} {_BSD_ADVERTISING} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}",
+    ],
     "Apache-2.0": [
         *_notices("Apache License, Version 2.0"),
         "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",

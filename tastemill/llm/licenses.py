@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tastemill.llm.license_templates import RESERVED, TEMPLATES
+from tastemill.llm.license_templates import RESERVED, TEMPLATES, UNKNOWN
 from tastemill.llm.rows import attach, key_of, let
 from tastemill.operators.joins import lookup, materialize
 from tastemill.sources.storage import checkpoint
@@ -22,7 +22,23 @@ _LICENSE_FILE = (
 )
 _COMMENT_LINE = r"[ \t]*(?:#|//|/?\*|--|;)[^\n]*(?:\n|\z)"
 _COMMENT_SIGNS = r"(?m)^[ \t]*[#/*;-]+"
-_COPYRIGHT_HOLDER = r"copyright[ \t]*(?:\(c\)|©|[0-9])[^\n.]*"
+_SENTENCE_END = r"(?<=[.!?])\s++(?![0-9])"
+
+# The holder's name ends at punctuation or where a notice begins. If it runs into the word "license", it is none.
+_GRANTING = r"licensed|released|distributed|published|available|provided"
+_NOTICE_START = rf"\b(?:{_GRANTING}|licen[sc]ed?|under|all rights|permission|redistribution|this)\b|\x20-"
+_COPYRIGHT_HOLDER = (
+    r"copyright[ \t]*+(?:\(c\)|©|[0-9])[0-9, \t-]*+" rf"(?:(?:(?!{_NOTICE_START})[^\n.,;(])*+(?!licen[sc]e\b))?"
+)
+_VERSION = r"(?i)(?:\b(?:version\s++|v\.?\s*+)|(?<![\w.])(?=[0-9]\.[0-9]))([0-9]++(?:\.[1-9][0-9]*+)?)"
+# What marks a passage as a licence notice, whichever licence it names.
+_ANY_NOTICE = (
+    r"(?im)\blicen[sc]ed\s++under\b|^[ \t#/*;@-]*+licen[sc]e:[ \t]*+\S"
+    rf"|\b(?:(?:{_GRANTING})\s++under|under\s++the\s++terms|subject\s++to\s++the|governed\s++by)"
+    rf"(?:\s++[^\s.]++){{0,7}}?\s++(?:licen[sc]e|{_FAMILY}|cc[ -]by)\b"
+)
+_SPDX_NAME = r"\(*+[A-Za-z0-9](?:[.:-]?+[A-Za-z0-9]++)*+\+?\)*+"
+_SPDX_TAG = rf"(?i)SPDX-License-Identifier:[ \t]*+({_SPDX_NAME}(?:[ \t]++(?:AND|OR|WITH)[ \t]++{_SPDX_NAME})*+)"
 
 
 def _has_cue(text: Column, cues: Sequence[str]) -> Column:
@@ -38,10 +54,12 @@ def _terms(text: Column) -> Column:
 
 
 def _passages(text: Column, is_license_file: Column, cues: Sequence[str]) -> Column:
-    """What could be a notice: any line, paragraph or comment block with a cue, and the whole of a licence file."""
+    """What could be a notice: any line, sentence, paragraph or comment block with a cue, and a whole licence file."""
+    uncommented = F.regexp_replace(text, _COMMENT_SIGNS, "")
     pieces = F.concat(
         F.split(text, "\n"),
-        F.split(F.regexp_replace(text, _COMMENT_SIGNS, ""), r"\n[ \t\r]*\n"),
+        F.split(uncommented, _SENTENCE_END),
+        F.split(uncommented, r"\n[ \t\r]*\n"),
         F.regexp_extract_all(text, F.lit(f"(?m)^(?:{_COMMENT_LINE})++"), 0),
         F.array(F.when(is_license_file, text)),
     )
@@ -49,8 +67,10 @@ def _passages(text: Column, is_license_file: Column, cues: Sequence[str]) -> Col
 
 
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
-    terms = texts.select(*keys, F.explode(_terms(F.col("text"))).alias("term"))
-    return terms.groupBy(*keys, "term").agg((1 + F.ln(F.count("*"))).alias("tf"))
+    """Each text's terms with their `tf`, and with the first `version` that the text names, which may be empty."""
+    versioned = texts.withColumn("version", F.regexp_extract("text", _VERSION, 1))
+    terms = versioned.select(*keys, "version", F.explode(_terms(F.col("text"))).alias("term"))
+    return terms.groupBy(*keys, "version", "term").agg((1 + F.ln(F.count("*"))).alias("tf"))
 
 
 def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -60,7 +80,8 @@ def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]
     ]
     texts = literal_table(
         spark, "template int, license string, text string", [(n, *row) for n, row in enumerate(wordings)]
-    )
+    ).coalesce(1)
+    posting = F.struct("template", "license", F.col("version").alias("wanted_version"), "weight")
     with_term = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     weight = F.col("tf") * F.col("idf")
     return (
@@ -68,7 +89,7 @@ def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]
         .withColumn("idf", _idf(with_term, len(templates)))
         .withColumn("weight", weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template"))))
         .groupBy("term", "idf")
-        .agg(F.collect_list(F.struct("template", "license", "weight")).alias("postings"))
+        .agg(F.collect_list(posting).alias("postings"))
     )
 
 
@@ -79,14 +100,17 @@ def _idf(with_term: Column, licenses: int) -> Column:
 def closest_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES) -> DataFrame:
     """For distinct (`passage`, `text`) rows, the cosine `similarity` to each `license` with which they share a term.
 
-    A term that no template has counts as the rarest, so other words around a notice lower its similarity.
+    A term that no template has counts as the rarest, so other words around a notice lower its similarity. If a
+    template names a version and the passage another or none, the similarity goes to UNKNOWN in place of its licence.
     """
     vectors = _template_vectors(passages.sparkSession, templates)
     value = F.col("tf") * F.coalesce("idf", _idf(F.lit(0), len(templates)))
+    versions_agree = F.col("wanted_version").isin("", F.col("version"))
     return (
         lookup(_term_frequencies(passages, "passage"), vectors, ["term"], "left")
         .withColumn("value", value / F.sqrt(F.sum(value * value).over(Window.partitionBy("passage"))))
-        .select("passage", "value", F.inline("postings"))
+        .select("passage", "version", "value", F.inline("postings"))
+        .withColumn("license", F.when(versions_agree, F.col("license")).otherwise(UNKNOWN))
         .groupBy("passage", "license", "template")
         .agg(F.sum(F.col("value") * F.col("weight")).alias("cosine"))
         .groupBy("passage", "license")
@@ -95,9 +119,32 @@ def closest_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]
 
 
 def _best(*precedence: Column) -> Column:
-    """Aggregate to the leading match: one that grants something, then the most similar, then by name and path."""
-    order = (F.col("license") == RESERVED).alias("grants_nothing"), (-F.col("similarity")).alias("distance")
-    return F.min(F.struct(*precedence, *order, F.struct("license", "similarity", "stated_in").alias("match")))["match"]
+    """Aggregate to the leading match: a known grant, then an unknown one; the most similar; by name and path."""
+    kind = F.array_position(F.lit([UNKNOWN, RESERVED]), F.col("license")).alias("kind")
+    match = F.struct("license", "similarity", "stated_in").alias("match")
+    return F.min(F.struct(*precedence, kind, (-F.col("similarity")).alias("distance"), match))["match"]
+
+
+def _own_statement(closest: Column, is_license_file: Column) -> Column:
+    """What a file's `passages` state, given the `closest` template that is similar enough to one of them, or null.
+
+    Identifiers differ in too few terms for a cosine to tell them apart, so SPDX tags are taken at their word.
+    """
+
+    def match(name: Column, similarity: float) -> Column:
+        return F.struct(name.alias("license"), F.lit(similarity).alias("similarity"))
+
+    by_passage = F.transform("passages", lambda text: F.regexp_extract_all(text, F.lit(_SPDX_TAG)))
+    tags = F.array_distinct(F.flatten(by_passage))
+    bracketed = F.transform(tags, lambda tag: F.when(tag.contains(" "), F.format_string("(%s)", tag)).otherwise(tag))
+    has_notice = F.exists("passages", lambda text: text.rlike(_ANY_NOTICE) | (is_license_file & closest.isNull()))
+    return (
+        F.when(F.size(tags) == 1, match(tags[0], 1.0))
+        .when(F.size(tags) > 1, match(F.array_join(bracketed, " AND "), 1.0))
+        .when(has_notice & (closest.isNull() | (closest["license"] == RESERVED)), match(F.lit(UNKNOWN), 0.0))
+        .otherwise(closest.dropFields("stated_in"))
+        .withField("stated_in", F.col("path"))
+    )
 
 
 def scan_licenses(
@@ -112,6 +159,10 @@ def scan_licenses(
     of the licence file in the nearest folder above it in its repository, and is `inherited`. `stated_in` is the path
     of the file with the notice. Where nothing applies, all are null. A null text states nothing, a null path inherits
     nothing, and a null repository is one of its own. Ids may be null or repeated, and other columns are ignored.
+
+    SPDX tags give their expression as written. A notice that fits no template, also by naming another version, gives
+    UNKNOWN, which is inherited like a licence. Of equally similar notices, the first by licence name and then by path
+    wins. An empty table gives no rows.
     """
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     folder = F.array_remove(F.array_remove(F.split(F.regexp_replace("path", r"(?:^|/)[^/]*\z", ""), "/"), ""), ".")
@@ -133,8 +184,8 @@ def scan_licenses(
         ["passage"],
     )
     own = matched.withColumn("stated_in", F.lit("")).groupBy(F.col("content").alias("key")).agg(_best().alias("own"))
-    stated = attach(listed.drop("passages"), F.col("content"), own, hot_keys=True)
-    stated = stated.withColumn("own", F.col("own").withField("stated_in", F.col("path")))
+    stated = attach(listed, F.col("content"), own, hot_keys=True)
+    stated = stated.withColumn("own", _own_statement(F.col("own"), is_license_file)).drop("passages")
 
     governing = stated.where(is_license_file & F.col("own").isNotNull()).select(key_of("repository", "folder"), "own.*")
     ancestors = (

@@ -4,7 +4,7 @@ from importlib import resources
 
 from pyspark.sql import functions as F
 
-from tastemill.llm.license_templates import RESERVED, TEMPLATES
+from tastemill.llm.license_templates import RESERVED, TEMPLATES, UNKNOWN
 from tastemill.llm.licenses import closest_templates, scan_licenses
 from tastemill.sources.tables import literal_table
 from tests.llm.support import by_id, prose
@@ -118,3 +118,38 @@ def test_licence_files_are_known_by_their_usual_names(spark):
 
 def test_no_files_give_no_rows(spark):
     assert scan_licenses(literal_table(spark, FILES)).count() == 0
+
+
+def test_a_file_with_any_notice_of_its_own_never_inherits(spark):
+    expressions = "GPL-2.0 WITH Linux-syscall-note", "MIT OR Apache-2.0", "EPL-2.0", "BSD-4-Clause", "LGPL-2.0+"
+    cases = {f"/* SPDX-License-Identifier: {expression} */\nint x;": expression for expression in expressions}
+    cases |= {
+        "# SPDX-License-Identifier: MIT OR ISC\n\n# SPDX-License-Identifier: Zlib": "(MIT OR ISC) AND Zlib",
+        "Copyright (c) 2020 Jane Doe, released under the MIT License.": "MIT",
+        "Copyright 2019, 2020 Jane Doe licensed under the Apache License, Version 2.0": "Apache-2.0",
+        f"{prose(30)}. {MIT} {prose(30, 1)}.": "MIT",
+        "Licensed under the Apache License, Version 1.1.": UNKNOWN,
+        "Licensed under the Apache License.": UNKNOWN,
+        "Released under the Mozilla Public License, Version 1.1.": UNKNOWN,
+        "Licensed under the GNU General Public License, version 1.": UNKNOWN,
+        "This work is licensed under the CC BY-NC 3.0.": UNKNOWN,
+        "All rights reserved.\nMade available under the terms of the Eclipse Public License v1.0": UNKNOWN,
+        "# License: house rules": UNKNOWN,
+        "The driver showed a license and was released.": "Unlicense",
+    }
+    rows = [(n, "r", f"{n}.c", text) for n, text in enumerate(cases)]
+    rows += [(-1, "r", "LICENSE", TEMPLATES["Unlicense"][0]), (-2, "r", "own/x.c", "")]
+    rows += [(-3, "r", "own/LICENSE", "Ask Jane Doe for permission first.")]
+    found = by_id(scan_licenses(literal_table(spark, FILES, rows)))
+    assert {text: found[n]["license"] for n, text in enumerate(cases)} == cases
+    assert (found[-2]["license"], found[-2]["stated_in"]) == (UNKNOWN, "own/LICENSE")
+
+
+def test_the_notices_of_the_corpus_are_found_and_no_others(spark, documents):
+    names = {"Apache License": "Apache", "MIT License": "MIT", "General Public": "GPL", "BY-NC": "CC-BY-NC"}
+    names["rights reserved"] = RESERVED
+    rows = [(row["doc_id"], row["source"], None, row["text"]) for row in documents]
+    found = by_id(scan_licenses(literal_table(spark, FILES, rows)))
+    for document in documents:
+        stated = tuple(name for words, name in names.items() if words in document["text"])
+        assert (found[document["doc_id"]]["license"] or "none").startswith(stated or "none")
