@@ -18,6 +18,8 @@ from tastemill.sources.storage import checkpoint
 
 _BINS_PER_DOUBLING = 8
 _RESOLUTION = 1e-4
+# Among some thousand thresholds, one reaches this log likelihood ratio by chance less than once in a hundred times.
+_BEYOND_CHANCE = 12.0
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,15 @@ def _histograms(rows: DataFrame, features: Sequence[str]) -> list[Row]:
     return sorted(bins.agg(*counts, F.min(value).alias("low"), F.max(value).alias("high")).collect())
 
 
-def _splits(feature: str, bins: Sequence[Row], min_support: int) -> Iterator[tuple[float, float, Condition]]:
+def _evidence(bad: int, rows: int, usual_share: float) -> float:
+    """The log likelihood ratio of so many bad rows at their own share and at the usual one."""
+    outcomes = (bad, usual_share), (rows - bad, 1 - usual_share)
+    return sum(count * math.log(count / (rows * share)) for count, share in outcomes if count)
+
+
+def _splits(
+    feature: str, bins: Sequence[Row], min_support: int, min_evidence: float
+) -> Iterator[tuple[float, float, Condition]]:
     """Each condition on a feature with its FOIL gain and the width of the gap around its threshold."""
     all_bad, all_rows = sum(each.bad for each in bins), sum(each.rows for each in bins)
     all_support = sum(each.support for each in bins)
@@ -74,17 +84,20 @@ def _splits(feature: str, bins: Sequence[Row], min_support: int) -> Iterator[tup
         below = below[0] + lower.bad, below[1] + lower.rows, below[2] + lower.support
         beyond = all_bad - below[0], all_rows - below[1], all_support - below[2]
         for above, (bad, rows, support) in (False, below), (True, beyond):
-            if support >= min_support and bad * all_rows > all_bad * rows:
+            is_worse = bad * all_rows > all_bad * rows
+            if is_worse and support >= min_support and _evidence(bad, rows, all_bad / all_rows) >= min_evidence:
                 gain = bad * math.log2(bad * all_rows / (all_bad * rows))
                 yield gain, upper.bin - lower.bin, Condition(feature, above, _round_between(lower.high, upper.low))
 
 
-def _grow(rows: DataFrame, features: Sequence[str], max_conditions: int, min_support: int) -> Rule:
+def _grow(rows: DataFrame, features: Sequence[str], max_conditions: int, min_support: int, min_evidence: float) -> Rule:
     """Add the condition with the highest gain until none gains anything."""
     rule: Rule = ()
     while len(rule) < max_conditions:
         by_feature = groupby(_histograms(rows.where(_covers(rule)), features), key=lambda each: each.feature)
-        splits = [split for n, bins in by_feature for split in _splits(features[n], list(bins), min_support)]
+        splits = [
+            split for n, bins in by_feature for split in _splits(features[n], list(bins), min_support, min_evidence)
+        ]
         if not splits:
             break
         rule += (max(splits, key=lambda split: split[:2])[2],)
@@ -125,8 +138,9 @@ class DecisionList:
         """Learn rules for the rows in which `reject` is true; rows in which it is null are ignored.
 
         Each rule is grown on two thirds of the rows that no earlier rule covers and pruned on the other third.
-        It is grown on at least `min_support` bad rows with distinct values, however many rows there are. Learning
-        ends when no rule can be grown or the next falls short of `min_precision`, so the list may have any length.
+        It is grown on at least `min_support` bad rows with distinct values, however many rows there are. Once a rule
+        has fallen short of `min_precision`, only conditions that chance cannot explain are tried, and the rows of a
+        further failure are set aside. Learning ends when no rule can be grown, so the list may have any length.
         Without rows to reject, the list is empty. Of equally good conditions, the one with the widest gap wins.
         """
         values = [F.col(feature).cast("double").alias(feature) for feature in features]
@@ -134,14 +148,15 @@ class DecisionList:
         distinct = rows.groupBy(*features, "_reject").agg(F.count("*").alias("_copies"))
         # Rows with equal statistics fall on the same side, so that copies cannot vouch for each other.
         uncovered = checkpoint(distinct.withColumn("_prune", random_index(3, seed, "prune", *features) == 0))
-        rules = []
-        while True:
-            grown = _grow(uncovered.where(~F.col("_prune")), features, max_conditions, min_support)
-            rule = grown and _prune(grown, uncovered, min_precision)
-            if not rule:
-                break
-            rules.append(rule)
-            uncovered = uncovered.where(~_covers(rule))
+        rules, is_growing, min_evidence = [], ~F.col("_prune"), -math.inf
+        while grown := _grow(uncovered.where(is_growing), features, max_conditions, min_support, min_evidence):
+            if rule := _prune(grown, uncovered, min_precision):
+                rules.append(rule)
+                uncovered = uncovered.where(~_covers(rule))
+            elif min_evidence < _BEYOND_CHANCE:
+                min_evidence = _BEYOND_CHANCE
+            else:
+                is_growing &= ~_covers(grown)
         return cls(tuple(rules))
 
     def first_match(self) -> Column:
