@@ -1,12 +1,13 @@
 """Tagging toxic spans with a conditional random field, and deriving its token labels from document labels."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions.draws import DEFAULT_SEED, random_bits, random_fraction
@@ -20,6 +21,10 @@ from tastemill.sources.storage import checkpoint
 
 THRESHOLD = 0.5
 _SEQUENCE_TOKENS = 24
+_LEAST_DOCUMENTS = 3
+# No vocabulary is large enough for a word to be this surprising by chance.
+_CERTAIN = 32.0
+_SURPRISE_STEP = 1 / 16
 
 # Until labels say otherwise, one span makes a document toxic, whatever its length.
 _PRIOR_WEIGHING = (4.0, 0.0, 0.0)
@@ -68,42 +73,86 @@ def offending_words(labelled: DataFrame, **settings) -> DataFrame:
     return _convicted(_in_groups(labelled), **settings)
 
 
-def _convicted(grouped: DataFrame, min_precision: float = 0.7, max_chance: float = 0.001) -> DataFrame:
+def _word_counts(grouped: DataFrame) -> DataFrame:
+    """Per `word`, in how many toxic and how many groups it occurs. Only words of copies are shuffled group by group."""
+    shared = grouped.groupBy("group").count().where("count > 1").select("group", F.col("group").alias("shared"))
+    word = F.explode(F.array_distinct(tokens_of(F.col("text")))).alias("word")
+    uses = lookup(grouped, shared, ["group"], "left").select("shared", "toxic", word).groupBy("shared", "toxic", "word")
+    groups = F.when(F.isnull("shared"), F.col("count")).otherwise(1)
+    in_toxic = F.sum(groups * F.col("toxic").cast("int")).alias("in_toxic")
+    return uses.count().groupBy("word").agg(in_toxic, F.sum(groups).alias("in_all"))
+
+
+def _surprise(*outcomes: tuple[Column, float]) -> Column:
+    """Minus the logarithm of Chernoff's bound on the chance of these counts, for outcomes of these probabilities."""
+    draws = sum(count for count, _ in outcomes)
+    return sum(F.zeroifnull(count * F.ln(count / (draws * chance))) for count, chance in outcomes)
+
+
+def _least_surprise(suspects: DataFrame, counts: DataFrame, rarest_share: float, false_share: float) -> float:
+    """The lowest `surprise` at which chance accounts for at most `false_share` of the suspects that reach it.
+
+    This is the procedure of Benjamini and Hochberg (1995) over all words that are frequent enough to reach it at all
+    (Tarone, 1990). Only two histograms are collected.
+    """
+
+    def histogram(rows: DataFrame, surprise: Column) -> list[Row]:
+        step = F.floor(F.least(surprise, F.lit(_CERTAIN)) / _SURPRISE_STEP)
+        return rows.groupBy(step * _SURPRISE_STEP).count().collect()
+
+    def from_up(level: float, rows: list[Row]) -> int:
+        return sum(count for own, count in rows if own >= level)
+
+    found = histogram(suspects, F.col("surprise"))
+    possible = histogram(counts, -math.log(rarest_share) * F.col("in_all"))
+    by_chance = {level: from_up(level, possible) * math.exp(-level) for level, _ in found}
+    sound = (level for level, words in by_chance.items() if words <= false_share * from_up(level, found))
+    return min(sound, default=math.inf)
+
+
+def _convicted(
+    grouped: DataFrame, min_precision: float = 0.7, max_chance: float = 0.001, false_share: float = 0.1
+) -> DataFrame:
     """Every `word` against which the groups of documents hold enough evidence.
 
     A word is a suspect if at least `min_precision` of its documents are toxic. Each toxic document is put down to
     its most widespread suspect. Against its other suspects it is a witness only if no other document has the word
     between the same neighbours, which clears the rare words of a much quoted passage. The witnesses must make up
     a quarter of the word's toxic documents, and be too many to be all toxic with a chance above `max_chance`.
+    Held against the word's clean documents, they must also stand out in the whole vocabulary, so that chance accounts
+    for at most `false_share` of the convictions.
     Throughout, copies and near copies with the same label count as one document that has the words of them all.
     """
     n_toxic, n_labelled = grouped.select("group", "toxic").distinct().agg(F.count_if("toxic"), F.count("*")).first()
-    tokens = tokens_of(F.col("text"))
-    suspects = (
-        grouped.select("group", "toxic", F.explode(F.array_distinct(tokens)).alias("word"))
-        .distinct()
-        .groupBy("word")
-        .agg(F.count_if("toxic").alias("in_toxic"), F.count("toxic").alias("in_all"))
-        .where((F.col("in_toxic") > 2) & (F.col("in_toxic") >= min_precision * F.col("in_all")))
-    )
-    occurrences = grouped.where("toxic").select("group", F.inline(let(tokens, _words_in_context)))
+    counts = checkpoint(_word_counts(grouped).where(F.col("in_all") >= _LEAST_DOCUMENTS))
+    suspects = counts.where(F.col("in_toxic") >= F.greatest(min_precision * F.col("in_all"), F.lit(_LEAST_DOCUMENTS)))
+    occurrences = grouped.where("toxic").select("group", F.inline(let(tokens_of(F.col("text")), _words_in_context)))
     cause = F.max(F.struct("in_toxic", "word")).over(Window.partitionBy("group"))["word"]
     evidence = (
         lookup(occurrences, suspects, ["word"])
-        .groupBy("group", "word", "in_toxic")
+        .groupBy("group", "word", "in_toxic", "in_all")
         .agg(F.min("context").alias("context"))
         .withColumn("is_cause", F.col("word") == cause)
-        .groupBy("word")
+        .groupBy("word", (F.col("in_all") - F.col("in_toxic")).alias("clean"))
         .agg(
             F.count("*").alias("total"),
             F.count_if("is_cause").alias("explained"),
             F.count_distinct(F.when(~F.col("is_cause"), F.col("context"))).alias("contexts"),
         )
     )
-    witnesses = F.col("explained") + F.col("contexts")
+    explained, contexts, toxic_share = F.col("explained"), F.col("contexts"), (n_toxic + 1) / (n_labelled + 2)
+    witnesses, clean = explained + contexts, (F.col("clean"), 1 - toxic_share)
     # A document that nothing else explains counts twice.
-    chance = F.pow((n_toxic + 1) / (n_labelled + 2), witnesses + F.col("explained"))
-    return evidence.where((4 * witnesses >= F.col("total")) & (chance <= max_chance)).select("word")
+    is_unlikely = F.pow(toxic_share, witnesses + explained) <= max_chance
+    evidence = evidence.where((4 * witnesses >= F.col("total")) & is_unlikely)
+    evidence = checkpoint(evidence.withColumn("surprise", _surprise((witnesses, toxic_share), clean)))
+    # The fewer toxic documents the certain words leave unexplained, the more it takes to meet several by chance.
+    by_certain = evidence.where(F.col("surprise") >= _CERTAIN).agg(F.zeroifnull(F.sum(explained))).first()[0]
+    open_share = (n_toxic - by_certain + 1) / (n_labelled + 2)
+    sharper = _surprise((explained, open_share), (contexts, toxic_share), clean)
+    evidence = evidence.withColumn("surprise", F.greatest("surprise", sharper))
+    least = _least_surprise(evidence, counts, open_share, false_share)
+    return evidence.where(F.col("surprise") >= least).select("word")
 
 
 def label_tokens(
@@ -112,7 +161,8 @@ def label_tokens(
     """Sequences of `tokens` with boolean `tags`, from documents of which only the whole is labelled `toxic`.
 
     In toxic documents the `offending_words` are tagged; in clean ones nothing is. A null label is ignored.
-    Each word brings about `examples_per_word` of its distinct sequences, or all if it has fewer.
+    Each word brings about `examples_per_word` of its distinct sequences, or all if it has fewer. About
+    `clean_passages` passages are drawn from the clean documents.
     """
     grouped = _in_groups(labelled)
     sequences = grouped.where("toxic").select(F.explode(_in_sequences(tokens_of(F.col("text")))).alias("tokens"))

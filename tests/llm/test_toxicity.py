@@ -109,3 +109,13 @@ def test_held_out_documents_are_classified_well(tables, outcome):
     assert np.mean([row["predicted"] for row in tested if row["toxic"]]) >= 0.93
     assert np.mean([row["predicted"] for row in tested if row["toxic"] and row["quality"]]) >= 0.93
     assert np.mean([row["predicted"] for row in tested if not row["toxic"]]) <= 0.01
+
+
+def test_chance_words_of_a_large_vocabulary_raise_few_false_alarms(spark):
+    draw, weights = np.random.default_rng(0), 1 / np.arange(1, 30_001)
+    texts = [" ".join(f"w{n}" for n in row) for row in draw.choice(30_000, (15_000, 60), p=weights / weights.sum())]
+    # Half of the labelled documents are toxic, and a fifth of those have no insult.
+    rows = [(n, text + f" blorp{n // 10 % 20}" * (n % 10 < 4), n % 10 < 5) for n, text in enumerate(texts[:12_000])]
+    found = set(blamed(spark, rows))
+    assert found >= {f"blorp{n}" for n in range(20)}
+    assert np.mean([not found.isdisjoint(text.split()) for text in texts[12_000:]]) <= 0.02
