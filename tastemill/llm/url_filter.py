@@ -10,10 +10,11 @@ from tastemill.llm.rows import let
 from tastemill.operators.joins import lookup, materialize
 from tastemill.sources.storage import checkpoint
 
+SITE_WEIGHT = 0.5
+
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _NOT_SHOWN = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z))"
 _LINKED_HOST = r"""(?i)<a(?=\s)(?![^<>]*nofollow)[^<>]*?\shref\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
-_MOST_LABELS = 127
 
 
 def _lower_ascii(text: Column) -> Column:
@@ -37,7 +38,9 @@ def match_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     The longest rule wins, and among equally long ones a block. Rules are joined by domain, so there may be millions.
     """
     urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    labels = F.least(F.size(F.split("host", r"\.")), F.lit(_MOST_LABELS))
+    own_labels = F.array_size(F.split("host", r"\."))
+    # A domain with more labels than any rule's host fits no rule.
+    labels = F.least(own_labels, F.lit(rules.agg(F.max(own_labels)).first()[0] or 1))
     domains = F.transform(
         F.sequence(F.lit(1), labels), lambda n: F.call_function("substring_index", "host", F.lit("."), -n)
     )
@@ -53,7 +56,7 @@ def match_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def host_edges(pages: DataFrame, site_weight: float = 0.5) -> DataFrame:
+def host_edges(pages: DataFrame, site_weight: float = SITE_WEIGHT) -> DataFrame:
     """Weighted edges from `node` to `target` between different hosts.
 
     A link counts once per page, and the weight grows with the logarithm of the pages, so that a link in every footer
@@ -90,14 +93,20 @@ def host_reputation(edges: DataFrame, seeds: DataFrame, **settings) -> DataFrame
 
 
 def judge_pages(
-    pages: DataFrame, rules: DataFrame, max_ratio: float = 4.0, min_distrust: float = 0.1, **settings
+    pages: DataFrame,
+    rules: DataFrame,
+    max_ratio: float = 4.0,
+    min_distrust: float = 0.1,
+    site_weight: float = SITE_WEIGHT,
+    **settings,
 ) -> DataFrame:
     """One row per input row of `page_id`, `url` and `html`: the columns of `match_rules`, `trust` and `distrust`.
 
     A host seeds trust by the share of its pages that rules allow, and distrust by the share that they block. A page
     without a rule is blocked if its host's distrust exceeds both `max_ratio` times its trust and `min_distrust` times
     the average over all reached hosts. All others are allowed, also those with no usable URL. Ids may be null or
-    repeated, a null body has no links, and other columns are ignored.
+    repeated, a null body has no links, other columns are ignored, and an empty table gives no rows. With a
+    `site_weight` of 0, reputation spreads over links alone, and never between hosts that only share a parent domain.
     """
     ruled = match_rules(pages, rules)
     shares = (
@@ -107,9 +116,8 @@ def judge_pages(
         for verdict in ("allow", "block")
     )
     seeds = ruled.where(F.col("host") != "").groupBy("host").agg(F.array(*shares).alias("shares"))
-    hosts = materialize(
-        host_reputation(checkpoint(host_edges(pages)), seeds.select("host", F.inline("shares")), **settings)
-    )
+    edges = checkpoint(host_edges(pages, site_weight))
+    hosts = materialize(host_reputation(edges, seeds.select("host", F.inline("shares")), **settings))
     limit = F.greatest(max_ratio * F.col("trust"), F.lit(min_distrust / max(hosts.count, 1)))
     by_reputation = F.when(F.col("distrust") > limit, "block").otherwise("allow")
     scored = lookup(ruled, hosts, ["host"], "left").fillna({"trust": 0.0, "distrust": 0.0})
