@@ -9,7 +9,6 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import sentencepiece
 from pyspark.sql import DataFrame
 
 from tastemill.llm import batches
@@ -64,6 +63,9 @@ class PieceModel:
         A unigram model's scores are used as they are. A BPE model stores whole-number merge ranks in their place,
         which are turned into log probabilities by Zipf's law. Its ids then differ from those of merging.
         """
+        # Only reading a model file needs this optional package.
+        import sentencepiece
+
         model = sentencepiece.SentencePieceProcessor(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
         byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         if not all(map(model.is_byte, byte_ids)):
