@@ -13,17 +13,16 @@ from tastemill.llm import mixing, quality, queries, secrets
 from tastemill.llm.jaccard_join import drop_near_duplicates
 from tastemill.llm.pieces import PieceModel
 from tastemill.session import build_session
-from tastemill.sources.storage import output_folder, store
+from tastemill.sources.storage import checkpoint, output_folder, store
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the fixed limits or the learned rules reject. Null and empty texts are too short."""
-    labelled = queries.with_label(docs.select("doc_id", "text"), sf_dir, "quality")
-    rules = quality.learn_rules(quality.with_statistics(labelled))
-    judged = quality.with_verdict(quality.with_statistics(docs.select(*DOCUMENT_COLUMNS)), rules)
-    return judged.where("kept").select(*DOCUMENT_COLUMNS)
+    statistics = checkpoint(quality.with_statistics(docs.select(*DOCUMENT_COLUMNS)))
+    rules = quality.learn_rules(queries.with_label(statistics.drop("text"), sf_dir, "quality"))
+    return quality.with_verdict(statistics, rules).where("kept").select(*DOCUMENT_COLUMNS)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
