@@ -1,29 +1,38 @@
 """Dividing vectors into cells of similar ones, and bounding how good a cell can be for a query.
 
-Only a vector's `outline` is used: its tags, then the lengths of its tag blocks, the length of its text
-block, and its numerics. Without the tags, an outline is as long as its vector, and the dot product of two
-outlines is at least that of the vectors, even after leaving out the blocks whose tags differ.
+A vector's `outline` is its tags, then the lengths of its tag blocks, the length of its text block, and its numerics.
+Without the tags, an outline is as long as its vector, and the dot product of two outlines is at least that of the
+vectors, even after leaving out the blocks whose tags differ. A cell's summary is the box around its outlines and the
+greatest weight that each term has in it, which tells how much of a query's text the cell can match.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
+import pyarrow as pa
 
-from tastemill.kernels.nearest import COSINE
+from tastemill.kernels.nearest import COSINE, EUCLIDEAN
+from tastemill.kernels.sparse import SparseRows, ranges, to_matrix
+
+# Term weights are rounded up to so many steps, so that a ceiling takes one byte.
+CEILING_STEPS = 255
+# A bound must exceed a query's worst cost by this much before a cell is skipped, since costs are rounded.
+COST_MARGIN = 1e-8
 
 _TINY = 1e-100
 
 
-def _best_cut(sample: np.ndarray, n_tags: int) -> tuple[int, float] | None:
-    """Cut near the median, on a tag while tags are mixed and on the widest of the numerics after that."""
+def _best_cut(sample: np.ndarray, n_tags: int, topic_gain: float) -> tuple[int, float] | None:
+    """Cut near the median: on a tag while tags are mixed, then on the widest numeric or on the topic, which is last."""
     varies = np.ptp(sample, axis=0) > 1e-9
     varies[n_tags : 2 * n_tags + 1] = False
     if not varies.any():
         return None
-    axis = int(np.argmax(varies) if varies[:n_tags].any() else np.argmax(sample.var(axis=0) * varies))
+    gains = np.where(varies, np.append(sample[:, :-1].var(axis=0), topic_gain), -np.inf)
+    axis = int(np.argmax(varies) if varies[:n_tags].any() else np.argmax(gains))
     values, counts = np.unique(sample[:, axis], return_counts=True)
     return axis, float(values[np.argmin(np.abs(np.cumsum(counts)[:-1] - len(sample) / 2))])
 
@@ -51,58 +60,105 @@ def _greatest_cosine(directions: np.ndarray, low: np.ndarray, high: np.ndarray)
     return np.minimum(reached + gain / np.maximum(shortest, _TINY), np.sqrt(_dot(directions, directions)))
 
 
-def least_cost(outlines: np.ndarray, low: np.ndarray, high: np.ndarray, n_tags: int, metric: str) -> np.ndarray:
-    """A lower bound on each query's cost for any vector whose outline lies between `low` and `high`."""
+def least_cost(
+    outlines: np.ndarray,
+    low: np.ndarray,
+    high: np.ndarray,
+    n_tags: int,
+    metric: str,
+    text_cosines: np.ndarray | float = 1.0,
+    other_tags: np.ndarray | float = 0.0,
+) -> np.ndarray:
+    """A lower bound on each query's cost for any vector whose outline lies between `low` and `high`.
+
+    `text_cosines` bound the similarity of the texts. A query that mixes several tags of a block is outlined by the
+    heaviest, and has the weight of the next one in `other_tags`.
+    """
     tags, shapes = outlines[:, :n_tags], outlines[:, n_tags:]
-    can_match = shapes.copy()
-    can_match[:, :n_tags] *= (low[..., :n_tags] <= tags) & (tags <= high[..., :n_tags])
+    can_match, in_range = shapes.copy(), (low[..., :n_tags] <= tags) & (tags <= high[..., :n_tags])
+    can_match[:, :n_tags] = np.where(in_range, shapes[:, :n_tags], other_tags)
+    can_match[:, n_tags] *= text_cosines
     low, high = low[..., n_tags:], high[..., n_tags:]
-    if metric == COSINE:
-        return -_greatest_cosine(can_match, low, high) / np.sqrt(_dot(shapes, shapes) + _TINY)
-    closest = np.clip(can_match, low, high)
-    return _dot(shapes, shapes) + _dot(closest, closest - 2 * can_match)
+    if metric == EUCLIDEAN:
+        closest = np.clip(can_match, low, high)
+        return _dot(shapes, shapes) + _dot(closest, closest - 2 * can_match)
+    return -_greatest_cosine(can_match, low, high) / (np.sqrt(_dot(shapes, shapes) + _TINY) if metric == COSINE else 1)
 
 
-@dataclass
-class CellTree:
-    """A k-d tree whose leaves are the cells. Like a range partitioner, it is fitted on a sample."""
+class Outlined:
+    """A block of vectors as the bounds see them: their `outlines`, their `texts` at unit length, and `other_tags`."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        texts = SparseRows.from_arrow(batch).last(batch["n_terms"].to_numpy())
+        self.outlines = to_matrix(batch["outline"])
+        self.texts = SparseRows(texts.lengths, texts.columns, texts.values / np.sqrt(texts.squares + _TINY)[texts.rows])
+        is_mixed = "other_tags" in batch.schema.names
+        self.other_tags = to_matrix(batch["other_tags"]) if is_mixed else np.zeros((len(batch), 1))
+
+
+class Summaries(NamedTuple):
+    """One row per cell: the corners of its box, and as `ceilings` the greatest weight of the terms in each slot."""
 
     n_tags: int
-    cell: int | None = None
+    low: np.ndarray
+    high: np.ndarray
+    ceilings: np.ndarray
+
+    def merged(self, cells: slice) -> Self:
+        """The one summary of several cells together."""
+        ends = self.low[cells].min(axis=0), self.high[cells].max(axis=0), self.ceilings[cells].max(axis=0)
+        return type(self)(self.n_tags, *(each[None] for each in ends))
+
+    def text_cosines(self, texts: SparseRows, rows: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """At least each row's cosine to any text of its cell: by the ceilings, or by the terms that occur there."""
+        lengths, n_slots = texts.lengths[rows], self.ceilings.shape[1]
+        entries, pairs = ranges(texts.starts[rows], lengths), np.repeat(np.arange(len(rows)), lengths)
+        ceilings, weights = self.ceilings[cells[pairs], texts.columns[entries] % n_slots], texts.values[entries]
+        by_ceilings = np.bincount(pairs, weights * ceilings, len(rows)) / CEILING_STEPS
+        return np.minimum(by_ceilings, np.sqrt(np.bincount(pairs, weights**2 * (ceilings > 0), len(rows))))
+
+    def least_costs(self, queries: Outlined, rows: np.ndarray, cells: np.ndarray, metric: str) -> np.ndarray:
+        """For listed pairs of a query and a cell, a lower bound on the query's cost for any vector of the cell."""
+        box, text_cosines = (self.low[cells], self.high[cells]), self.text_cosines(queries.texts, rows, cells)
+        return least_cost(queries.outlines[rows], *box, self.n_tags, metric, text_cosines, queries.other_tags[rows])
+
+
+@dataclass(frozen=True)
+class CellTree:
+    """A k-d tree over outlines and topics whose leaves are the `cells`. Like a range partitioner, it fits a sample."""
+
+    cells: slice
     cut: tuple[int, float] | None = None
     halves: tuple[Self, ...] = ()
-    box: tuple[np.ndarray, np.ndarray] | None = None
 
     @classmethod
-    def fit(cls, sample: np.ndarray, n_tags: int, leaf_size: int, numbers: Iterator[int] | None = None) -> Self:
-        """Cut until no cell holds more than `leaf_size` sampled outlines, or only equal ones."""
+    def fit(
+        cls, sample: np.ndarray, n_tags: int, leaf_size: int, topic_gain: float, numbers: Iterator[int] | None = None
+    ) -> Self:
+        """Cut until no cell holds more than `leaf_size` sampled points, or only equal ones."""
         numbers = numbers or count()
-        cut = _best_cut(sample, n_tags) if len(sample) > leaf_size else None
+        cut = _best_cut(sample, n_tags, topic_gain) if len(sample) > leaf_size else None
         if cut is None:
-            return cls(n_tags, cell=next(numbers))
+            return cls(slice(number := next(numbers), number + 1))
         lower = sample[:, cut[0]] <= cut[1]
-        halves = tuple(cls.fit(sample[side], n_tags, leaf_size, numbers) for side in (lower, ~lower))
-        return cls(n_tags, cut=cut, halves=halves)
-
-    def cells_of(self, outlines: np.ndarray) -> np.ndarray:
-        """The cell in which each outline lies."""
-        cells = np.full(len(outlines), self.cell or 0, np.int32)
-        if self.cut and len(outlines):
-            lower = outlines[:, self.cut[0]] <= self.cut[1]
+        halves = tuple(cls.fit(sample[side], n_tags, leaf_size, topic_gain, numbers) for side in (lower, ~lower))
+        return cls(slice(halves[0].cells.start, halves[1].cells.stop), cut, halves)
+
+    def cells_of(self, points: np.ndarray) -> np.ndarray:
+        """The cell in which each outline with its topic lies."""
+        cells = np.full(len(points), self.cells.start, np.int32)
+        if self.cut and len(points):
+            lower = points[:, self.cut[0]] <= self.cut[1]
             for half, side in zip(self.halves, (lower, ~lower)):
-                cells[side] = half.cells_of(outlines[side])
+                cells[side] = half.cells_of(points[side])
         return cells
 
-    def enclose(self, boxes: dict[int, tuple[np.ndarray, np.ndarray]]) -> None:
-        """Record the true extent of every cell, and from these that of every subtree."""
-        for half in self.halves:
-            half.enclose(boxes)
-        lows, highs = zip(*([half.box for half in self.halves] or [boxes[self.cell]]))
-        self.box = np.min(lows, axis=0), np.max(highs, axis=0)
-
-    def promising(self, outlines: np.ndarray, metric: str, limits: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    def promising(
+        self, summaries: Summaries, queries: Outlined, metric: str, limits: np.ndarray, rows: np.ndarray
+    ) -> np.ndarray:
         """Two arrays that pair each of the `rows` with every cell that may hold a vector within its limit."""
-        rows = rows[least_cost(outlines[rows], *self.box, self.n_tags, metric) <= limits[rows]]
+        costs = summaries.merged(self.cells).least_costs(queries, rows, np.zeros_like(rows), metric)
+        rows = rows[costs <= limits[rows]]
         if self.halves and len(rows):
-            return np.hstack([half.promising(outlines, metric, limits, rows) for half in self.halves])
-        return np.array([rows, np.full_like(rows, self.cell or 0)], np.int32)
+            return np.hstack([half.promising(summaries, queries, metric, limits, rows) for half in self.halves])
+        return np.array([rows, np.full_like(rows, self.cells.start)], np.int32)

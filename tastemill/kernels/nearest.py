@@ -5,9 +5,10 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from tastemill.kernels.sparse import SparseRows, blocks
+from tastemill.kernels.sparse import SparseRows, blocks, find
 
-COSINE, EUCLIDEAN = "cosine", "euclidean"
+# PROJECTION is the cosine times the query's length. For a mean of unit vectors, that is their mean cosine.
+COSINE, EUCLIDEAN, PROJECTION = "cosine", "euclidean", "projection"
 
 # `score` is the similarity or the distance. `cost` is what is ranked, lowest first: the negated
 # similarity or the squared distance, rounded.
@@ -22,6 +23,18 @@ def _inverse_lengths(vectors: SparseRows) -> np.ndarray:
     return np.divide(1, np.sqrt(vectors.squares), out=np.zeros(len(vectors)), where=vectors.squares > 0)
 
 
+def exact_costs(
+    metric: str, queries: SparseRows, query_rows: np.ndarray, items: SparseRows, item_rows: np.ndarray, decimals: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The costs and scores of listed pairs, the same to the last bit in whatever blocks they meet."""
+    dots, squared_distances = queries.compare(query_rows, items, item_rows)
+    if metric == EUCLIDEAN:
+        return squared_distances.round(decimals), np.sqrt(squared_distances)
+    lengths = np.sqrt((queries.squares[query_rows] if metric == COSINE else 1) * items.squares[item_rows])
+    similarities = np.divide(dots, lengths, out=np.zeros(len(dots)), where=lengths > 0).clip(-1, 1)
+    return 0.0 - similarities.round(decimals), similarities
+
+
 class _Shortlist:
     """Up to `k` hits per query of one block under one metric."""
 
@@ -30,25 +43,25 @@ class _Shortlist:
         self._metric, self._k, self._decimals = metric, k, decimals
         has_limits = "worst_cost" in batch.schema.names
         self._limits = batch["worst_cost"].to_numpy().copy() if has_limits else np.full(len(queries), np.inf)
+        self._excluded = batch["excluded"] if "excluded" in batch.schema.names else None
         self._hits = np.empty(0, [("query", "i8"), ("id", "i8"), ("cost", "f8"), ("score", "f8")])
 
     def _estimate(self, dots: np.ndarray, items: SparseRows) -> np.ndarray:
         if self._metric == COSINE:
             costs = dots * -_inverse_lengths(items)
             costs *= _inverse_lengths(self._queries)[:, None]
+        elif self._metric == PROJECTION:
+            costs = dots * -_inverse_lengths(items)
         else:
             costs = dots * -2.0
             costs += items.squares
             costs += self._queries.squares[:, None]
         return costs
 
-    def _exact(self, queries: np.ndarray, items: SparseRows, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        dots, squared_distances = self._queries.compare(queries, items, rows)
-        if self._metric == EUCLIDEAN:
-            return squared_distances.round(self._decimals), np.sqrt(squared_distances)
-        lengths = np.sqrt(self._queries.squares[queries] * items.squares[rows])
-        similarities = np.divide(dots, lengths, out=np.zeros(len(rows)), where=lengths > 0).clip(-1, 1)
-        return 0.0 - similarities.round(self._decimals), similarities
+    def _rule_out(self, ids: np.ndarray, costs: np.ndarray) -> None:
+        by_id = np.argsort(ids)
+        present, places = find(ids[by_id], self._excluded.flatten().to_numpy())
+        costs[self._excluded.value_parent_indices().to_numpy()[present], by_id[places]] = np.inf
 
     def _contenders(self, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The queries and item rows of the pairs that may be as good as a query's last hit after rounding."""
@@ -56,11 +69,13 @@ class _Shortlist:
         if n_items >= self._k and unbounded.any():
             self._limits[unbounded] = np.partition(costs[unbounded], self._k - 1)[:, self._k - 1]
         margin = 2 * 10.0**-self._decimals + _RELATIVE_ERROR * (self._queries.squares + np.abs(self._limits))
-        return np.divmod(np.flatnonzero(costs <= (self._limits + margin)[:, None]), n_items)
+        return np.divmod(np.flatnonzero(costs < (self._limits + margin)[:, None]), n_items)
 
     def offer(self, ids: np.ndarray, items: SparseRows, dots: np.ndarray) -> None:
         """Merge in the items that can still enter a list. Ties go to the lower id."""
         costs = self._estimate(dots, items)
+        if self._excluded is not None:
+            self._rule_out(ids, costs)
         queries, rows = self._contenders(costs)
         offered = np.empty(len(rows), self._hits.dtype)
         offered["query"], offered["id"] = queries, ids[rows]
@@ -72,7 +87,9 @@ class _Shortlist:
         places = np.arange(len(order)) - np.searchsorted(owners, owners)
         kept, last = order[places < self._k], order[places == self._k - 1]
         new = kept[kept < len(offered)]
-        pool["cost"][new], pool["score"][new] = self._exact(queries[new], items, rows[new])
+        pool["cost"][new], pool["score"][new] = exact_costs(
+            self._metric, self._queries, queries[new], items, rows[new], self._decimals
+        )
         self._limits[pool["query"][last]] = pool["cost"][last]
         self._hits = pool[kept]
 
@@ -87,8 +104,8 @@ def best_hits(
 ) -> Iterator[pa.RecordBatch]:
     """The best `k` items per query and metric, in `HIT_SCHEMA`. The metrics share their dot products.
 
-    Both sides have `id`, `columns` and `values`. Items that cost more than a query's `worst_cost`, if it
-    has one, are skipped.
+    Both sides have `id`, `columns` and `values`. A query may also have a `worst_cost` and an array of `excluded` ids;
+    items beyond the one or among the other are skipped.
     """
     searches = []
     for batch in blocks(queries.combine_chunks().to_batches(), _QUERY_BLOCK):

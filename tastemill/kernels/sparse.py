@@ -11,6 +11,7 @@ import pyarrow as pa
 _DENSE_FROM_ONE_IN = 250
 
 _COLUMN_BITS = 44
+_ROWS_AT_ONCE = 32
 
 
 def blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
@@ -68,11 +69,10 @@ class SparseRows:
         self.rows = np.repeat(np.arange(len(lengths)), lengths)
 
     @classmethod
-    def from_arrow(cls, batch: pa.RecordBatch) -> Self:
-        """Read the `columns` and `values` arrays of a batch."""
-        columns = batch["columns"]
-        lengths = columns.value_lengths().to_numpy().astype(np.int64)
-        return cls(lengths, columns.flatten().to_numpy(), batch["values"].flatten().to_numpy())
+    def from_arrow(cls, batch: pa.RecordBatch, columns: str = "columns", values: str = "values") -> Self:
+        """Read the two arrays of these names from a batch."""
+        lengths = batch[columns].value_lengths().to_numpy().astype(np.int64)
+        return cls(lengths, batch[columns].flatten().to_numpy(), batch[values].flatten().to_numpy())
 
     def __len__(self) -> int:
         return len(self.lengths)
@@ -122,6 +122,25 @@ class SparseRows:
         np.add.at(products.reshape(-1), cells, np.repeat(self.values[left], repeats) * other.values[right])
         return products
 
+    def paired_dots(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The dot products of listed pairs of rows. `ones` ascend, and a few of them at a time are laid out densely."""
+        width, dots = len(self.used_columns), np.zeros(len(ones))
+        places, laid_out = np.searchsorted(self.used_columns, self.columns), np.zeros(_ROWS_AT_ONCE * width)
+        for first in range(0, len(self), _ROWS_AT_ONCE):
+            own, pairs = (slice(*np.searchsorted(rows, [first, first + _ROWS_AT_ONCE])) for rows in (self.rows, ones))
+            filled, lengths = (self.rows[own] - first) * width + places[own], self.lengths[others[pairs]]
+            laid_out[filled] = self.values[own]
+            entries = ranges(self.starts[others[pairs]], lengths)
+            terms = laid_out[np.repeat((ones[pairs] - first) * width, lengths) + places[entries]] * self.values[entries]
+            dots[pairs][lengths > 0] = np.add.reduceat(terms, (np.cumsum(lengths) - lengths)[lengths > 0])
+            laid_out[filled] = 0
+        return dots
+
+    def last(self, counts: np.ndarray) -> Self:
+        """The rows with only so many of their last entries."""
+        entries = ranges(self.starts + self.lengths - counts, counts)
+        return type(self)(counts, self.columns[entries], self.values[entries])
+
     def minus(self, columns: np.ndarray, amounts: np.ndarray) -> Self:
         """The rows with an amount taken from every entry that they have in each of the ascending `columns`."""
         found, places = find(columns, self.columns)

@@ -1,5 +1,6 @@
 """Ways to run a NumPy kernel over distributed rows while keeping each task's share bounded."""
 
+import logging
 import math
 from collections.abc import Callable, Iterable, Iterator
 
@@ -18,6 +19,8 @@ TILE_SETTING = "spark.tastemill.tileRows"
 _DEFAULT_TILE_ROWS = 8192
 _PAIRS_PER_TASK = 500_000_000
 
+_log = logging.getLogger(__name__)
+
 
 def _tile_rows(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(TILE_SETTING, str(_DEFAULT_TILE_ROWS)))
@@ -47,7 +50,9 @@ def search_by_cell(queries: DataFrame, items: DataFrame, kernel: SearchKernel, s
     sizes = sides.groupBy("cell").agg(F.count_if("asks"), F.count_if(~F.col("asks"))).collect()
     cuts = [(cell, math.ceil(q / tile_rows), math.ceil(i / tile_rows)) for cell, q, i in sizes if q and i]
     grid = F.broadcast(literal_table(spark, "cell int, query_parts int, item_parts int", cuts))
-    tasks = tasks_for(spark, sum(q * i for _, q, i in sizes), _PAIRS_PER_TASK)
+    pairs = sum(q * i for _, q, i in sizes)
+    _log.info("%d pairs meet in %d cells", pairs, len(cuts))
+    tasks = tasks_for(spark, pairs, _PAIRS_PER_TASK)
     tile = ["cell", "query_part", "item_part"]
 
     def in_tiles(df: DataFrame, own: str, other: str) -> GroupedData:

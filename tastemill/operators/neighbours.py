@@ -7,32 +7,30 @@ the result is exact. A `recall` below 1 always takes the cells, and visits fewer
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tastemill.functions.draws import DEFAULT_SEED, random_fraction
-from tastemill.kernels.cells import CellTree, least_cost
+from tastemill.kernels.cells import COST_MARGIN, Outlined
 from tastemill.kernels.nearest import COSINE, HIT_SCHEMA, best_hits
-from tastemill.kernels.sparse import lists_by_row, to_matrix
+from tastemill.kernels.sparse import lists_by_row
 from tastemill.operators.blockwise import SearchKernel, fits_one_scan, search_by_cell, search_by_scan
+from tastemill.operators.cells import SEARCH_COLUMNS, Cells, outlined
 from tastemill.operators.joins import Sized, lookup, materialize
 from tastemill.operators.ordering import SCORE_DECIMALS, top_per_group
-from tastemill.operators.vectors import NO_TAG, as_sparse, squared_length
+from tastemill.operators.vectors import as_sparse, squared_length
 from tastemill.session import concurrently
 from tastemill.sources.storage import checkpoint
 from tastemill.sources.tables import literal_table
 
 _VECTOR = ("id", "columns", "values")
-_MAX_CELLS = 16_384
-_ITEMS_PER_CELL = 512
-_SAMPLED_PER_CELL = 64
 _CALIBRATION_QUERIES = 600
-_COST_MARGIN = 1e-8
 
 # Two unit texts without a shared term are at squared distance 2, so more slack than that is never due.
 _MOST_SLACK = 2.0
@@ -58,51 +56,17 @@ def _fingerprint() -> Column:
 
 def _first_copies(vectors: DataFrame, copies: int) -> DataFrame:
     """The `copies` lowest ids of every distinct vector, in sparse form and with the outline of `kernels.cells`."""
-    outline = F.concat(
-        F.col("tags").cast("array<double>"),
-        F.transform("tags", lambda tag: (tag != NO_TAG).cast("double")),
-        F.array(F.sqrt(squared_length("weights"))),
-        "numerics",
-    )
     kept = top_per_group(vectors.select("*", _fingerprint()), ["fingerprint"], ["id"], copies)
-    outlined = kept.withColumns({"outline": outline, "n_tags": F.size("tags")})
-    return as_sparse(outlined).select(*_VECTOR, "fingerprint", "outline", "n_tags", F.col("rank").alias("copy_no"))
-
-
-class _Cells:
-    """Non-empty items divided into cells, each with the box that encloses its outlines."""
-
-    def __init__(self, items: DataFrame, n_items: int):
-        # Larger cells mean fewer visits per query, but more wasted comparisons per visit.
-        n_cells = min(math.ceil(max(math.sqrt(n_items) / 3, n_items / _ITEMS_PER_CELL)), _MAX_CELLS)
-        sampled = _sample(items, n_cells * _SAMPLED_PER_CELL / n_items, "cells")
-        sample = sampled.select("id", "outline", "n_tags").toArrow().sort_by("id")
-        outlines = to_matrix(sample["outline"])
-        self.tree = CellTree.fit(outlines, sample["n_tags"][0].as_py(), _SAMPLED_PER_CELL)
-        self.items = self.place(items)
-        axes = [F.col("outline")[axis] for axis in range(outlines.shape[1])]
-        extents = self.items.groupBy("cell").agg(F.array(*map(F.min, axes)), F.array(*map(F.max, axes)))
-        self.boxes = {cell: (np.array(low), np.array(high)) for cell, low, high in extents.collect()}
-        self.tree.enclose(self.boxes)
-
-    def place(self, vectors: DataFrame) -> DataFrame:
-        """The vectors, checkpointed, with the `cell` in which each lies."""
-        tree = self.tree
-
-        @F.arrow_udf("int")
-        def cell_of(outlines: pa.Array) -> pa.Array:
-            return pa.array(tree.cells_of(to_matrix(outlines)))
-
-        return checkpoint(vectors.withColumn("cell", cell_of("outline")))
+    return outlined(kept).select(*SEARCH_COLUMNS, "fingerprint", F.col("rank").alias("copy_no"))
 
 
 class _CellSearch:
     """The search of `cells` for the best `k` hits under one metric."""
 
-    def __init__(self, cells: _Cells, metric: str, k: int):
+    def __init__(self, cells: Cells, metric: str, k: int):
         self._cells, self._metric, self._k = cells, metric, k
         self._kernel = _kernel([metric], k)
-        n_tags = cells.tree.n_tags
+        n_tags = cells.summaries.n_tags
         text = F.pow(F.col("outline")[2 * n_tags], 2)
         whole = squared_length(F.slice("outline", n_tags + 1, F.size("outline")))
         self._text_share = F.zeroifnull(F.try_divide(text, whole)) if metric == COSINE else text
@@ -112,18 +76,19 @@ class _CellSearch:
 
     def _further_visits(self, queries: DataFrame) -> DataFrame:
         """One row per query and cell, other than its own, that may hold a hit within its `limit`."""
-        tree, metric, passed_on = self._cells.tree, self._metric, [*_VECTOR, "worst_cost"]
+        promising = partial(self._cells.tree.promising, self._cells.summaries)
+        metric, passed_on = self._metric, [*_VECTOR, "worst_cost", *{"excluded"}.intersection(queries.columns)]
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 own, limits = batch["cell"].to_numpy(), batch["limit"].to_numpy()
-                rows, cells = tree.promising(to_matrix(batch["outline"]), metric, limits, np.arange(len(own)))
+                rows, cells = promising(Outlined(batch), metric, limits, np.arange(len(own)))
                 visits = np.flatnonzero(cells != own[rows])
                 visits = visits[np.argsort(rows[visits])]
                 to_visit = lists_by_row(rows[visits], cells[visits], len(own))
                 yield batch.select(passed_on).append_column("cells", to_visit)
 
-        schema = "id bigint, columns array<bigint>, values array<double>, worst_cost double, cells array<int>"
+        schema = queries.select(passed_on).schema.toNullable().add("cells", T.ArrayType(T.IntegerType()))
         return checkpoint(queries.mapInArrow(route, schema)).select(*passed_on, F.explode("cells").alias("cell"))
 
     def _true_cells(self, queries: DataFrame) -> Sized:
@@ -144,26 +109,31 @@ class _CellSearch:
 
         The exact bound assumes that a cell holds the query's very text, which it hardly ever does.
         """
-        columns = ["cell", "true_cell", "limit", self._text_share.alias("text"), "outline"]
+        columns = ["cell", "true_cell", "limit", self._text_share.alias("text"), *SEARCH_COLUMNS]
         pairs = queries.join(true_cells.for_join(), "id").select(columns).toArrow()
         if not len(pairs):
             return 0.0
         own, cells, limits, text = (column.to_numpy() for column in pairs.columns[:4])
-        low, high = map(np.array, zip(*(self._cells.boxes[cell] for cell in cells)))
-        spare = limits - least_cost(to_matrix(pairs["outline"]), low, high, self._cells.tree.n_tags, self._metric)
+        askers = Outlined(pairs.combine_chunks().to_batches()[0])
+        spare = limits - self._cells.summaries.least_costs(askers, np.arange(len(pairs)), cells, self._metric)
         slack = np.divide(spare, text, out=np.full(len(pairs), _MOST_SLACK), where=(text > 0) & (cells != own))
-        return float(np.clip(np.quantile(slack, 1 - recall, method="lower") - _COST_MARGIN, 0, _MOST_SLACK))
+        return float(np.clip(np.quantile(slack, 1 - recall, method="lower") - COST_MARGIN, 0, _MOST_SLACK))
+
+    def within(self, queries: DataFrame) -> DataFrame:
+        """The best hits of outlined queries that bring a `worst_cost` along, from all cells that can meet it."""
+        bounded = queries.withColumns({"cell": F.lit(-1), "limit": F.col("worst_cost") + COST_MARGIN})
+        return _best(self._visit(self._further_visits(bounded)), self._k)
 
     def run(self, queries: DataFrame, recall: float) -> DataFrame:
         """The best hits of every placed query: first from its own cell, then from all other promising ones."""
         at_home, true_cells = concurrently(
             queries.sparkSession,
-            lambda: checkpoint(_best(self._visit(queries.select(*_VECTOR, "cell")), self._k)),
+            lambda: checkpoint(_best(self._visit(queries.drop("outline", "fingerprint")), self._k)),
             lambda: self._true_cells(queries) if recall < 1 else None,
         )
         last = at_home.where(F.col("rank") == self._k).selectExpr("query_id AS id", "cost AS worst_cost")
         bounded = queries.join(last, "id", "left").fillna({"worst_cost": math.inf})
-        bounded = bounded.withColumn("limit", F.col("worst_cost") + _COST_MARGIN)
+        bounded = bounded.withColumn("limit", F.col("worst_cost") + COST_MARGIN)
         if true_cells:
             slack = self._affordable_slack(bounded, true_cells, recall)
             bounded = bounded.withColumn("limit", F.col("limit") - slack * self._text_share)
@@ -180,7 +150,7 @@ def _search_cells(queries: DataFrame, items: DataFrame, metrics: Sequence[str],
     n_items = candidates.count()
     if not n_items:
         return literal_table(spark, HIT_SCHEMA)
-    cells = _Cells(candidates, n_items)
+    cells = Cells(candidates, n_items)
     askers = cells.items.where(F.col("copy_no") == 1) if queries is items else cells.place(_first_copies(queries, 1))
     searches = (partial(_CellSearch(cells, metric, k).run, askers, recall) for metric in metrics)
     hit = ("id", "cost", "score")
@@ -216,3 +186,34 @@ def nearest(
         hits = _search_cells(queries.rows, items, metrics, k + 1, recall)
     others = hits.where(F.col("id") != F.col("query_id"))
     return _best(others, k).select("metric", "query_id", "rank", "id", "score")
+
+
+def nearest_outside(queries: Sized, items: DataFrame, k: int, metric: str) -> DataFrame:
+    """The exact best `k` hits of outlined queries that are no items themselves, and may have `excluded` ids."""
+    if fits_one_scan(queries):
+        return _best(search_by_scan(queries, as_sparse(items).select(*_VECTOR), _kernel([metric], k), HIT_SCHEMA), k)
+    most_excluded = queries.rows.agg(F.max(F.size("excluded"))).first()[0] if "excluded" in queries.rows.columns else 0
+    candidates = materialize(_first_copies(items, k + most_excluded))
+    if not candidates.count:
+        return _best(literal_table(items.sparkSession, HIT_SCHEMA), k)
+    cells = Cells(candidates.rows, candidates.count)
+    return _CellSearch(cells, metric, k).run(cells.place(queries.rows), recall=1.0)
+
+
+def nearer_than(queries: DataFrame, items: Sized, k: int, metric: str = COSINE) -> DataFrame:
+    """For any number of vectors with a `worst_cost`, the best `k` of those items that cost no more after rounding.
+
+    A few items are sent to where the queries are. Otherwise only the queries move that some cell can satisfy.
+    """
+    if not fits_one_scan(items):
+        candidates = materialize(_first_copies(items.rows, k))
+        search = _CellSearch(Cells(candidates.rows, candidates.count), metric, k)
+        return search.within(outlined(queries).select(*SEARCH_COLUMNS, "worst_cost"))
+    kernel = _kernel([metric], k)
+
+    def swapped(shipped: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from kernel(pa.Table.from_batches([batch]), shipped.combine_chunks().to_batches())
+
+    shipped = items.narrowed(as_sparse(items.rows).select(*_VECTOR))
+    return search_by_scan(shipped, as_sparse(queries).select(*_VECTOR, "worst_cost"), swapped, HIT_SCHEMA)

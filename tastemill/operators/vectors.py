@@ -8,6 +8,8 @@ size does not grow with the vocabulary.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+VECTOR_COLUMNS = ("id", "terms", "weights", "tags", "numerics")
+VECTOR_SCHEMA = "id bigint, terms array<bigint>, weights array<double>, tags array<bigint>, numerics array<double>"
 NO_TAG = -1
 
 # The blocks of a hybrid vector, and the recipe column behind each one-hot block.
@@ -61,8 +63,8 @@ def without_block(vectors: DataFrame, block: str) -> DataFrame:
     return vectors.withColumns({name: F.slice(name, 1, 0) for name in emptied})
 
 
-def as_sparse(vectors: DataFrame) -> DataFrame:
-    """Lay the blocks side by side as `columns` and `values`: numerics first, then tags and terms."""
+def with_sparse(vectors: DataFrame) -> DataFrame:
+    """Add the blocks laid side by side as `columns` and `values`: numerics first, then tags and terms."""
     width = F.size("numerics")
     tags = F.array_remove("tags", NO_TAG)
     columns = F.concat(
@@ -70,4 +72,9 @@ def as_sparse(vectors: DataFrame) -> DataFrame:
         F.transform(F.concat(tags, "terms"), lambda feature_no: feature_no + width),
     )
     values = F.concat("numerics", F.array_repeat(F.lit(1.0), F.size(tags)), "weights")
-    return vectors.withColumns({"columns": columns, "values": values}).drop("terms", "weights", "tags", "numerics")
+    return vectors.withColumns({"columns": columns, "values": values})
+
+
+def as_sparse(vectors: DataFrame) -> DataFrame:
+    """Replace the blocks by the `columns` and `values` of `with_sparse`."""
+    return with_sparse(vectors).drop(*VECTOR_COLUMNS[1:])
