@@ -15,7 +15,8 @@ from tastemill.functions.text import strip
 from tastemill.kernels.nearest import COSINE, EUCLIDEAN
 from tastemill.operators import list_metrics
 from tastemill.operators.features import HybridSpace, WordCounts
-from tastemill.operators.joins import Sized, lookup, materialize
+from tastemill.operators.joins import Sized, lookup, materialize, measure
+from tastemill.operators.neighbour_graph import neighbour_graph
 from tastemill.operators.neighbours import nearest
 from tastemill.operators.titles import exact_titles, match_closest, match_exactly
 from tastemill.operators.vectors import block_products, vector_length, without_block
@@ -47,8 +48,11 @@ def similar_recipes(
 
 
 def neighbour_table(vectors: Sized, k: int = LIST_LENGTH, recall: float = 1.0) -> DataFrame:
-    """The `k` most similar other recipes of every recipe: `id`, `rank`, `neighbour_id` and `similarity`."""
-    hits = nearest(vectors, vectors.rows, k, recall=recall)
+    """The `k` most similar other recipes of every recipe: `id`, `rank`, `neighbour_id` and `similarity`.
+
+    With a `recall` below 1 they come from a neighbour graph, at a cost per recipe that hardly grows with their number.
+    """
+    hits = nearest(vectors, vectors.rows, k) if recall == 1 else neighbour_graph(vectors, k, recall=recall).lists
     return hits.select("query_id", "rank", "id", "score").toDF("id", "rank", "neighbour_id", "similarity")
 
 
@@ -128,6 +132,14 @@ class Recommender:
         how = "left" if keep_unanswered else "inner"
         return lookup(self.seeds.rows, self.per_seed(attributes, **options), ["seed_id"], how).fillna({"rank": 0})
 
+    def from_graph(self, metric: str, recall: float, k: int = LIST_LENGTH) -> DataFrame:
+        """Everyone's list from a neighbour graph of the catalogue, refined until the seeds' lists reach `recall`."""
+        seeds = self.seed_vectors()
+        graph = neighbour_graph(measure(self.vectors), k, metric, recall, judged_on=seeds)
+        lists = graph.lists.withColumnRenamed("query_id", "seed_id")
+        wanted = seeds.narrowed(seeds.rows.select(F.col("id").alias("seed_id")))
+        return lookup(self.seeds.rows, lists.join(wanted.for_join(), "seed_id", "left_semi"), ["seed_id"])
+
     def by_method(self, k: int = LIST_LENGTH) -> DataFrame:
         """Both hybrid recommenders' lists from one search. Nearest-neighbour lists show stripped titles."""
         is_knn = F.col("metric") == EUCLIDEAN
