@@ -16,6 +16,29 @@ from tastemill.session import concurrently
 from tastemill.sources.storage import StoredFit
 from tastemill.sources.tables import NUMERIC_FIELDS, literal_table
 
+_TERMS = "ingredient_terms"
+
+
+def tokenized(recipes: DataFrame) -> DataFrame:
+    """Recipes with their ingredients cut into terms, for callers that turn them into hybrid vectors repeatedly."""
+    return recipes.withColumn(_TERMS, ingredient_terms(recipes)).drop("ingredients")
+
+
+def ingredient_terms(recipes: DataFrame) -> Column:
+    """The terms of the ingredients, whether or not the recipes are `tokenized` already."""
+    return F.col(_TERMS) if _TERMS in recipes.columns else terms(F.col("ingredients"))
+
+
+def tag_entries(recipes: DataFrame, *keep: str) -> DataFrame:
+    """One row per recipe and one-hot `block`, with the recipe's value as `term`."""
+    tags = [F.col(column).alias(block) for block, column in TAG_BLOCKS.items()]
+    return recipes.unpivot(list(keep), tags, "block", "term")
+
+
+def numbered_features(entries: DataFrame) -> Sized:
+    """Give each `block` and `term` its `feature_no`, by falling `doc_freq`."""
+    return number_in_order(entries.orderBy(F.desc("doc_freq"), "block", "term"), "feature_no")
+
 
 class WordCounts:
     """Term counts over all fields of a recipe, for terms that at least `min_df` recipes hold."""
@@ -84,16 +107,15 @@ class HybridSpace(StoredFit):
     ) -> Self:
         """Fit on recipes that have ingredients, tags and the `numerics` columns."""
         words = fit_vocabulary(recipes, F.col("ingredients"), stop_words, min_df)
-        tags = [F.col(column).alias(block) for block, column in TAG_BLOCKS.items()]
         entries = (
-            recipes.unpivot([], tags, "block", "term")
+            tag_entries(recipes)
             .groupBy("block", "term")
             .agg(F.count("*").alias("doc_freq"))
             .unionByName(words.withColumn("block", F.lit(TEXT_BLOCK)))
         )
         dictionary, (n_recipes, scales) = concurrently(
             recipes.sparkSession,
-            lambda: number_in_order(entries.orderBy(F.desc("doc_freq"), "block", "term"), "feature_no"),
+            lambda: numbered_features(entries),
             lambda: fit_scales(recipes, numerics),
         )
         return cls(dictionary, scales, n_recipes)
@@ -115,7 +137,7 @@ class HybridSpace(StoredFit):
 
     def _with_text(self, recipes: DataFrame, keep: Sequence[Column | str], code: str) -> DataFrame:
         weight = idf(F.col("doc_freq"), self.n_recipes).alias("weight")
-        words = recipes.select("id", *keep, terms(F.col("ingredients")).alias("words"))
+        words = recipes.select("id", *keep, ingredient_terms(recipes).alias("words"))
         tallied = tally_words(words, self._block(TEXT_BLOCK, "term", "feature_no", weight), code)
         return tallied.withColumn("weights", unit_length("weights"))
 
