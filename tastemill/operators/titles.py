@@ -1,14 +1,19 @@
 """Resolving typed titles to recipes. Where recipes share a title, the lowest id stands for it."""
 
+from collections.abc import Sequence
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tastemill.kernels.hashing import band_keys
 from tastemill.kernels.matching import MATCH_SCHEMA, best_matches, best_of_pairs, similarity_ratio
+from tastemill.kernels.sparse import to_lists
 from tastemill.operators.blockwise import fits_one_scan, search_by_cell, search_by_scan
 from tastemill.operators.joins import Sized, lookup, materialize
 from tastemill.session import shuffle_partitions, spread
 from tastemill.sources.storage import checkpoint
+from tastemill.sources.tables import literal_table
 
 CUTOFF = 0.6
 
@@ -17,8 +22,11 @@ _LONGEST_FOR_TYPO_JOIN = 256
 _QUERIES_WORTH_A_JOIN = 64
 _QUERIES_WORTH_A_TYPO_JOIN = 1000
 _LENGTH_BAND_GROWTH = 1.05
-_SUBSTRING_WIDTHS = (3, 6, 12)
-_STRETCHES = 4
+_BANDS = 24
+_HASHES_PER_BAND = 5
+_TITLES_PER_BUCKET = 24
+_SEGMENT_WIDTHS = (3, 5, 8)
+_MOST_SEGMENTS = 16
 
 
 def exact_titles(recipes: DataFrame, ignore_case: bool = True) -> DataFrame:
@@ -58,9 +66,9 @@ def _single_typo_matches(queries: DataFrame, titles: DataFrame) -> DataFrame:
     return pairs.select("query", ratio("title", "query").alias("ratio"), "title", "id")
 
 
-def _still_open(queries: DataFrame, typo_matches: DataFrame, tolerance: float) -> DataFrame:
-    """The queries for which another title may beat their typo matches, with the `floor` that it must reach."""
-    to_beat = typo_matches.groupBy("query").agg((F.max("ratio") + tolerance).alias("to_beat"))
+def _still_open(queries: DataFrame, matches: DataFrame, tolerance: float) -> DataFrame:
+    """After the typo join: the queries whose `matches` another title may beat, with the `floor` that it must reach."""
+    to_beat = matches.groupBy("query").agg((F.max("ratio") + tolerance).alias("to_beat"))
     raised = queries.join(to_beat, "query", "left").select("query", F.greatest("floor", "to_beat").alias("floor"))
     # At best, a title that the typo join missed is the query with two more characters.
     length = F.length("query")
@@ -88,42 +96,86 @@ def _search(queries: Sized, titles: DataFrame) -> DataFrame:
     )
 
 
-def _with_substrings(texts: DataFrame, column: str) -> DataFrame:
-    """One row per substring of the indexed widths: its `width`, its hash as `key` and the `stretch` that it lies in."""
-    framed = F.concat(F.lit("^"), column, F.lit("$"))
-    by_width = F.array(
-        *(
-            F.struct(F.lit(n).alias("width"), F.regexp_extract_all(framed, F.lit(f"(?s)(?=(.{{{n}}}))")).alias("found"))
-            for n in _SUBSTRING_WIDTHS
-        )
-    )
-    stretch = F.floor(F.col("place") * _STRETCHES / F.col("places")).alias("stretch")
-    return (
-        texts.select("*", F.inline(by_width))
-        .select(*texts.columns, "width", F.size("found").alias("places"), F.posexplode("found").alias("place", "text"))
-        .select(*texts.columns, "width", stretch, F.xxhash64("text").alias("key"))
+def _with_band_keys(texts: DataFrame, column: str) -> DataFrame:
+    """One row per MinHash `key` of a text. Its `place` counts through the bands and, within each, the key's length."""
+
+    @F.arrow_udf("array<bigint>")
+    def keys(values: pa.Array) -> pa.Array:
+        return to_lists(band_keys(values.to_pylist(), _BANDS, _HASHES_PER_BAND).reshape(len(values), -1))
+
+    return texts.select("*", F.posexplode(keys(column)).alias("place", "key"))
+
+
+def _can_reach_floor() -> Column:
+    lengths = F.length("query"), F.length("title")
+    return 2 * F.least(*lengths) / sum(lengths) >= F.col("floor")
+
+
+def banded_candidates(queries: DataFrame, titles: DataFrame) -> DataFrame:
+    """Pair each (`query`, `floor`) with those (`title`, `id`) of fitting length that share a MinHash band with it.
+
+    In every band a query uses as many hashes as it takes to leave only a few titles in its bucket. So it meets about
+    as many titles in a large catalogue as in a small one. A pair comes once per band.
+    """
+    keys = _with_band_keys(queries.select("query"), "query")
+    asked = materialize(keys.select(F.xxhash64("query").alias("asker"), "place", "key"))
+    wanted = asked.narrowed(asked.rows.select("key").distinct())
+    indexed = _with_band_keys(titles.select("title", "id"), "title").drop("place")
+    postings = checkpoint(lookup(indexed, wanted, ["key"], "left_semi"))
+    is_longest = (F.col("place") + 1) % _HASHES_PER_BAND == 0
+    usable = lookup(asked.rows, postings.groupBy("key").count(), ["key"]).where(
+        (F.col("count") <= _TITLES_PER_BUCKET) | is_longest
     )
+    by_band = usable.groupBy("asker", F.floor(F.col("place") / _HASHES_PER_BAND))
+    shortest = by_band.agg(F.min_by("key", "place").alias("key"))
+    picks = queries.join(shortest.hint("merge"), F.xxhash64("query") == F.col("asker")).select("query", "floor", "key")
+    return lookup(postings, picks, ["key"]).where(_can_reach_floor()).drop("key")
 
 
-def substring_candidates(queries: DataFrame, titles: DataFrame) -> DataFrame:
-    """Pair each (`query`, `floor`) with every (`title`, `id`) of fitting length that has one of its rare substrings.
+def _with_segments(queries: DataFrame) -> DataFrame:
+    """Add the number of `segments` of which a title that reaches the `floor` must hold one, and their usable `width`.
 
-    For each width, each quarter of a query picks the substring that the fewest titles have, but at least one. So
-    a title is missed only if the query differs from it in every quarter. A pair comes once per substring.
+    Such a title differs from the query by at most 2 * length * (1 - floor) / floor insertions and deletions, and
+    each of those spoils one segment at most. `width` is null where segments would be too short or too many to pay off.
     """
-    postings = _with_substrings(titles, "title").select("title", "id", "key")
-    asked = _with_substrings(queries.select("query", F.xxhash64("query").alias("asker")), "query").drop("query")
-    counted = lookup(asked, postings.groupBy("key").count(), ["key"])
-    rarest = counted.groupBy("asker", "width", "stretch").agg(F.min(F.struct("count", "key"))["key"].alias("key"))
-    picks = queries.join(rarest.hint("merge"), F.xxhash64("query") == F.col("asker")).select("query", "floor", "key")
-    lengths = F.length("query"), F.length("title")
-    can_reach = 2 * F.least(*lengths) / sum(lengths) >= F.col("floor")
-    return lookup(postings, picks.distinct(), ["key"]).where(can_reach).drop("key")
+    edits = F.floor(F.try_divide(2 * F.length("query") * (1 - F.col("floor")), F.col("floor")) + 1e-9)
+    fitting = F.filter(F.lit(list(_SEGMENT_WIDTHS)), lambda width: width * (edits + 1) <= F.length("query"))
+    return queries.withColumns({"segments": edits + 1, "width": F.when(edits < _MOST_SEGMENTS, F.array_max(fitting))})
+
 
+def segment_candidates(queries: DataFrame, titles: DataFrame) -> DataFrame:
+    """Pair (`query`, `floor`) with (`title`, `id`) without losing any title that reaches the floor (Li et al., 2011).
 
-def _search_by_substrings(queries: Sized, titles: DataFrame) -> DataFrame:
+    A title is a candidate if it holds one of the query's segments, no further from its place than the edits allow.
+    Queries whose floor is too low for their length get no pairs.
+    """
+
+    def key(text: str, start: Column, place: Column) -> Column:
+        return F.xxhash64(F.substr(text, start + 1, "width"), place.cast("int")).alias("key")
+
+    def each(first: Column | int, last: Column) -> Column:
+        return F.explode(F.sequence(F.lit(first), last))
+
+    edits, start = F.col("segments") - 1, F.floor(F.col("segment") * F.length("query") / F.col("segments"))
+    probes = (
+        _with_segments(queries)
+        .dropna(subset="width")
+        .withColumn("segment", each(0, edits))
+        .withColumn("shift", each(-F.least(edits, start), edits))
+        .select("query", "floor", key("query", start, start + F.col("shift")))
+    )
+    postings = (
+        titles.withColumn("width", F.explode(F.lit(list(_SEGMENT_WIDTHS))))
+        .where(F.col("width") <= F.length("title"))
+        .withColumn("place", each(0, F.length("title") - F.col("width")))
+        .select("title", "id", key("title", F.col("place"), F.col("place")))
+    )
+    return lookup(postings, probes, ["key"]).where(_can_reach_floor()).drop("key")
+
+
+def _scored(pairs: DataFrame) -> DataFrame:
     """The best candidates of each query. Pairs are scored in the task that joins them, and are never shuffled."""
-    return substring_candidates(queries.rows, titles).mapInArrow(best_of_pairs, MATCH_SCHEMA)
+    return pairs.mapInArrow(best_of_pairs, MATCH_SCHEMA)
 
 
 def _settle_by_joins(asked: Sized, titles: DataFrame, cutoff: float, tolerance: float | None) -> DataFrame:
@@ -132,10 +184,19 @@ def _settle_by_joins(asked: Sized, titles: DataFrame, cutoff: float, tolerance:
     found = equal.select("query", F.lit(1.0).alias("ratio"), "title", "id")
     unsettled = materialize(asked.rows.join(asked.narrowed(found.select("query")).for_join(), "query", "left_anti"))
     titles, is_exact = spread(titles, "title"), tolerance is None
-    if not is_exact or unsettled.count >= _QUERIES_WORTH_A_TYPO_JOIN or not fits_one_scan(unsettled):
-        near = checkpoint(_single_typo_matches(unsettled.rows, titles)).where(F.col("ratio") >= cutoff)
-        found, unsettled = found.unionByName(near), materialize(_still_open(unsettled.rows, near, tolerance or 0.0))
-    return found.unionByName((_search if is_exact else _search_by_substrings)(unsettled, titles))
+    if is_exact and unsettled.count < _QUERIES_WORTH_A_TYPO_JOIN and fits_one_scan(unsettled):
+        return found.unionByName(_search(unsettled, titles))
+
+    near = checkpoint(_single_typo_matches(unsettled.rows, titles)).where(F.col("ratio") >= cutoff)
+    still_open = checkpoint(_still_open(unsettled.rows, near, tolerance or 0.0))
+    similar = checkpoint(_scored(banded_candidates(still_open, titles)))
+    found = found.unionByName(near).unionByName(similar)
+    if not is_exact:
+        return found
+    unproven = checkpoint(_still_open(still_open, similar, 0.0))
+    far_from_all = _with_segments(unproven).where(F.isnull("width")).select(unproven.columns)
+    proofs = _scored(segment_candidates(unproven, titles)).unionByName(_search(materialize(far_from_all), titles))
+    return found.unionByName(proofs)
 
 
 def closest_titles(
@@ -147,12 +208,13 @@ def closest_titles(
 ) -> DataFrame:
     """For each distinct `query`, the `matched_title` of greatest `ratio` and its `id`, if that reaches `cutoff`.
 
-    Queries are settled in three steps of rising cost: by equality; by an equi-join that finds single
-    typing errors; and by a search in which the best ratio so far rules out most titles. A handful of
-    queries skip the joins. Ties go to the greatest title.
+    Queries are settled in steps of rising cost: by equality; by an equi-join that finds single typing errors; and by
+    the `banded_candidates`. The better the match so far, the fewer `segment_candidates` can still beat it. Only a query
+    that is far from every title is searched for among all of fitting length. A handful of queries skip the joins.
+    Ties go to the greatest title.
 
-    With a `tolerance` the result is approximate, and no step passes over all titles: a single typing error that close
-    to the best possible ratio is accepted, and the last step looks only at the `substring_candidates`. `search_from`
+    With a `tolerance` the result is approximate, and no step compares a query with all titles: a single typing error
+    that close to the best possible ratio is accepted, and the banded candidates are the last step. `search_from`
     excuses that step from looking for weaker matches.
     """
     titles = recipes.groupBy("title").agg(F.min("id").alias("id"))
@@ -171,3 +233,22 @@ def match_closest(requests: DataFrame, column: str, recipes: DataFrame, cutoff:
     keyed = requests.withColumn("query", F.col(column))
     matches = closest_titles(keyed.select("query").distinct(), recipes, cutoff)
     return lookup(keyed, matches, ["query"], "left").drop("query")
+
+
+def find_few(texts: Sequence[str], recipes: DataFrame, forgiving: bool = True) -> dict[str, Row]:
+    """For those of a few texts that match a `title`, the row with that title and the lowest `id`.
+
+    Equal titles are found by a filter that reaches the scan. Only if `forgiving` are the other texts searched for.
+    """
+
+    def equal_to(titles: Sequence[str]) -> dict[str, Row]:
+        matching = recipes.where(F.col("title").isin(*titles)).groupBy("title")
+        return dict(matching.agg(F.min_by(F.struct(*recipes.columns), "id")).collect()) if titles else {}
+
+    found = equal_to([text for text in texts if text or not forgiving])
+    if forgiving and (others := set(texts) - found.keys()):
+        queries = literal_table(recipes.sparkSession, "query string", [(text,) for text in others])
+        closest = dict(closest_titles(queries, recipes).select("query", "matched_title").collect())
+        rows = equal_to(list(closest.values()))
+        found |= {text: rows[title] for text, title in closest.items()}
+    return found

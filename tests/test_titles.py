@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tastemill.kernels.matching import best_matches, best_of_pairs, similarity_ratio
-from tastemill.operators.titles import closest_titles, substring_candidates
+from tastemill.operators.titles import banded_candidates, closest_titles, segment_candidates
 from tastemill.plans import recommendations
 from tastemill.sources.tables import literal_table
 from tests.brute_force import closest_title, hybrid_catalogue
@@ -67,7 +67,7 @@ def test_matching_stays_exact_for_more_queries_than_one_scan_takes(spark, at_sca
 
 
 @pytest.mark.on_tables("sf0.01")
-def test_rare_substrings_find_badly_typed_and_retired_titles_among_few_candidates(spark, tables, at_scale):
+def test_minhash_bands_find_badly_typed_and_retired_titles_among_few_candidates(spark, tables, at_scale):
     draw, titles = random.Random(7), sorted(hybrid_catalogue(tables).first_id)
     draw.shuffle(titles)
     retired, titles = titles[:150], titles[150:]
@@ -86,7 +86,7 @@ def test_rare_substrings_find_badly_typed_and_retired_titles_among_few_candidate
     found = {row["query"]: row["ratio"] for row in matches}
     hits = [found.get(query, 0) >= best - 0.02 for query, (best, _) in _best(queries, titles).items() if best >= 0.8]
     assert len(hits) > 100 and sum(hits) >= 0.98 * len(hits)
-    assert substring_candidates(asked, recipes).count() < 0.1 * len(queries) * len(titles)
+    assert banded_candidates(asked, recipes).count() < 0.1 * len(queries) * len(titles)
 
 
 @runs(recommendations.approx_fuzzy_match)
@@ -104,3 +104,36 @@ def test_approximate_matches_are_within_the_tolerance(tables, outcome):
         if row["matched_title"] is not None:
             assert row["ratio"] == pytest.approx(similarity_ratio(row["matched_title"], row["query_title"]))
             assert row["ratio"] >= 0.6 and row["id"] == catalogue.first_id[row["matched_title"]]
+
+
+def test_segments_lose_no_title_that_reaches_the_floor(spark):
+    draw = random.Random(3)
+
+    def edited(text, edits):
+        for _ in range(edits):
+            place = draw.randrange(len(text))
+            text = text[:place] + draw.choice(["", "🍲", text[place] + "x"]) + text[place + 1 :]
+        return text
+
+    texts = ["".join(draw.choices("abcdefg ", k=draw.randint(12, 40))) for _ in range(60)]
+    queries = [(text, draw.choice([0.9, 0.95, 1])) for text in texts]
+    titles = sorted({edited(query, n % 4) for query, _ in queries for n in range(12)})
+    pairs = segment_candidates(
+        literal_table(spark, "query string, floor double", queries),
+        literal_table(spark, "id bigint, title string", list(enumerate(titles))),
+    )
+    found = {tuple(pair) for pair in pairs.select("query", "title").collect()}
+    assert found >= {(q, title) for q, floor in queries for title in titles if similarity_ratio(title, q) >= floor}
+    assert len(found) < 0.1 * len(queries) * len(titles)
+
+
+def test_a_query_meets_about_as_many_titles_in_a_tenfold_catalogue(spark):
+    draw = random.Random(0)
+    words = ["".join(draw.choices("aeioubcdklmnrst", k=6)) for _ in range(100)]
+    titles = [(n, " ".join(draw.sample(words, 4))) for n in range(10_100)]
+    asked = literal_table(spark, "query string, floor double", [(title, 0.8) for _, title in titles[-100:]])
+    small, large = (
+        banded_candidates(asked, literal_table(spark, "id bigint, title string", titles[:size])).count()
+        for size in (1000, 10_000)
+    )
+    assert large < 1.5 * small
