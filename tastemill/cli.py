@@ -12,9 +12,11 @@ from tastemill.operators.title_index import METHODS, TitleIndex
 from tastemill.plans.registry import JOBS
 from tastemill.session import build_session
 from tastemill.sources import imports
-from tastemill.sources.csv_files import export_csv, read_csv
+from tastemill.sources.csv_files import export_csv
+from tastemill.sources.csv_tables import ImportedCsv, read_csv
 from tastemill.sources.storage import store
 from tastemill.sources.tables import SCHEMAS, literal_table, read_table
+from tastemill.streaming.neighbours import similar_to
 
 # The settings that some jobs take.
 _SETTINGS = {
@@ -46,6 +48,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("table", choices=SCHEMAS)
     load.add_argument("source", help="CSV or HTML file or folder; for stop_words also 'english'")
 
+    infer = commands.add_parser("import-csv", parents=[on_spark], help="store any CSV file as a typed table")
+    infer.add_argument("source", help="CSV file of any size, with a header")
+    infer.add_argument("--output", required=True, help="folder for the table, its columns and the rejected records")
+
     index = commands.add_parser("index", parents=[on_tables], help="store what the recommenders need to answer titles")
     index.add_argument("--index", required=True, help="folder for the index")
 
@@ -54,6 +60,10 @@ def _parser() -> argparse.ArgumentParser:
     ask.add_argument("--index", required=True, help="folder of the index")
     ask.add_argument("--method", choices=METHODS, default=VECTOR_SPACE)
     ask.add_argument("--top-n", type=int, default=LIST_LENGTH, help=_SETTINGS["top_n"])
+
+    similar = commands.add_parser("similar", parents=[on_spark], help="look a title up in the kept neighbour table")
+    similar.add_argument("title")
+    similar.add_argument("--table", required=True, help="output folder of the job neighbour_table_upkeep")
     return parser
 
 
@@ -94,9 +104,17 @@ def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
     table.write.parquet(f"{arguments.data}/{arguments.table}.parquet")
 
 
+def _import_csv(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    ImportedCsv.of(spark, arguments.source).save(spark, arguments.output)
+    stored = ImportedCsv.load(spark, arguments.output)
+    print(f"{stored.records.count()} records stored, {stored.quarantine.count()} rejected")
+    for _, name, kind in sorted(stored.columns.collect()):
+        print(f"{kind:8} {name}")
+
+
 def _index(spark: SparkSession, arguments: argparse.Namespace) -> None:
     recipes, stop_words = (read_table(spark, arguments.data, name) for name in ("recipes", "stop_words"))
-    TitleIndex.build(recipes, stop_words).save(spark, arguments.index)
+    TitleIndex.build(recipes, stop_words, arguments.index)
 
 
 def _ask(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -109,11 +127,27 @@ def _ask(spark: SparkSession, arguments: argparse.Namespace) -> None:
             print(f"{row.rank:4}  {row.score:7.4f}  {row.title} (id {row.id})")
 
 
+def _similar(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    rows = similar_to(spark, arguments.table, arguments.title).orderBy("rank").collect()
+    print(f"{rows[0].title}:" if rows else f"{arguments.title}: not found")
+    for row in rows:
+        print(f"{row.rank:4}  {row.similarity:7.4f}  {row.neighbour_title} (id {row.neighbour_id})")
+
+
+_COMMANDS = {
+    "run": _run,
+    "import": _import,
+    "import-csv": _import_csv,
+    "index": _index,
+    "ask": _ask,
+    "similar": _similar,
+}
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
         for name, job in JOBS.items():
             print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
     else:
-        command = {"run": _run, "import": _import, "index": _index, "ask": _ask}[arguments.command]
-        command(build_session(arguments.local_cores), arguments)
+        _COMMANDS[arguments.command](build_session(arguments.local_cores), arguments)

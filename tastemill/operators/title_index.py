@@ -1,48 +1,73 @@
-"""Stored vectors and titles, from which any title is answered without fitting anything again."""
+"""Stored vectors and titles, from which any title is answered without fitting anything again.
+
+The titles are sorted and the vectors lie in one folder per cell. So asking for a few titles reads some Parquet row
+groups of the one and some files of the other, however large the catalogue is.
+"""
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.text import strip
 from tastemill.kernels.nearest import COSINE, EUCLIDEAN
+from tastemill.operators.cell_store import CellStore
 from tastemill.operators.cleaning import TEXT_FIELDS, drop_missing
 from tastemill.operators.features import HybridSpace, WordCounts
 from tastemill.operators.recommenders import KNN, LIST_LENGTH, VECTOR_SPACE, Recommender, exact_seeds, fuzzy_seeds
-from tastemill.operators.titles import exact_titles
+from tastemill.operators.titles import exact_titles, find_few
 from tastemill.session import concurrently
-from tastemill.sources.storage import StoredFit
+from tastemill.sources.storage import StoredTable
+from tastemill.sources.tables import literal_table
 
 BOW = "bow"
 METHODS = (BOW, VECTOR_SPACE, KNN)
 
+# More titles than this would visit most cells anyway, so they are answered together in one pass.
+FEW_TITLES = 64
+
+_WORD_COUNTS, _HYBRID = "word_counts", "hybrid"
+_TITLE_SCHEMA = "title string, id bigint, cell int"
+
+
+def _write_part(vectors: DataFrame, title_key: Column, folder: str) -> None:
+    """Store vectors by cell, and for each distinct title, in order, the first recipe that has it and its cell."""
+    firsts = CellStore.write(vectors, folder).groupBy(title_key.alias("title"))
+    titles = firsts.agg(F.min("id").alias("id"), F.min_by("cell", "id").alias("cell"))
+    titles.orderBy("title").write.parquet(f"{folder}/titles")
+
 
 @dataclass(frozen=True)
-class TitleIndex(StoredFit):
-    """The word-count and the hybrid vectors of a catalogue, each with the recipes' titles."""
+class TitleIndex:
+    """The stored word-count and hybrid vectors of a catalogue, each with the recipes' titles."""
 
-    word_counts: DataFrame
-    hybrid: DataFrame
+    word_counts: CellStore
+    hybrid: CellStore
 
     @classmethod
-    def build(cls, recipes: DataFrame, stop_words: DataFrame) -> Self:
-        """Fit both representations, each on the recipes that have the fields it needs."""
-        with_text, complete = drop_missing(recipes, TEXT_FIELDS), drop_missing(recipes)
-        tables = concurrently(
-            recipes.sparkSession,
-            lambda: WordCounts(with_text, stop_words).vectors(carry=["title"]),
-            lambda: HybridSpace.fit(complete, stop_words).vectors(complete, carry=["title"]),
-        )
-        return cls(*tables)
-
-    def as_tables(self, spark: SparkSession) -> dict[str, DataFrame]:
-        return {"word_counts": self.word_counts, "hybrid": self.hybrid}
+    def build(cls, recipes: DataFrame, stop_words: DataFrame, path: str) -> None:
+        """Fit both representations, each on the recipes that have the fields it needs; store them as one version."""
+        with_text, complete, title = drop_missing(recipes, TEXT_FIELDS), drop_missing(recipes), F.col("title")
+
+        def write_word_counts(version: str) -> None:
+            vectors = WordCounts(with_text, stop_words).vectors(carry=["title"])
+            _write_part(vectors, F.lower(title), f"{version}/{_WORD_COUNTS}")
+
+        def write_hybrid(version: str) -> None:
+            vectors = HybridSpace.fit(complete, stop_words).vectors(complete, carry=["title"])
+            _write_part(vectors, title, f"{version}/{_HYBRID}")
+
+        with StoredTable(recipes.sparkSession, path).new_version() as version:
+            steps = partial(write_word_counts, version), partial(write_hybrid, version)
+            concurrently(recipes.sparkSession, *steps)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> Self:
-        return cls(spark.read.parquet(f"{folder}/word_counts"), spark.read.parquet(f"{folder}/hybrid"))
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The index that was last built at `path`."""
+        version = StoredTable(spark, path).current_folder()
+        return cls(*(CellStore.open(spark, f"{version}/{part}") for part in (_WORD_COUNTS, _HYBRID)))
 
     def answer(self, titles: DataFrame, method: str, top_n: int = LIST_LENGTH) -> DataFrame:
         """Each distinct `query_title` with `top_n` recipes: `rank`, the matched `seed_id`, `id`, `title` and `score`.
@@ -53,22 +78,23 @@ class TitleIndex(StoredFit):
         """
         if method not in METHODS or top_n < 1:
             raise ValueError(f"The method must be one of {', '.join(METHODS)}, and top_n at least 1")
-        askers = (
-            titles.select("query_title")
-            .dropna()
-            .distinct()
-            .select("query_title", "query_title")
-            .toDF("user_id", "liked_title")
-        )
-        table = self.word_counts if method == BOW else self.hybrid
-        recipes = table.select("id", "title")
-        if method == BOW:
-            seeds = exact_seeds(askers, "user_id", "liked_title", exact_titles(recipes))
-        else:
-            seeds = fuzzy_seeds(askers, recipes)
+        store = self.word_counts if method == BOW else self.hybrid
+        known = store.spark.read.schema(_TITLE_SCHEMA).parquet(f"{store.folder}/titles")
         metric, title = (EUCLIDEAN, strip(F.col("title"))) if method == KNN else (COSINE, F.col("title"))
-        lists = Recommender(recipes, table.drop("title"), seeds).lists(
-            ["title"], keep_unanswered=True, k=top_n, metrics=[metric]
-        )
+        key = F.lower("query_title") if method == BOW else F.col("query_title")
+        askers = titles.select("query_title", key).dropna().distinct().toDF("user_id", "liked_title")
+
+        if len(asked := askers.take(FEW_TITLES + 1)) <= FEW_TITLES:
+            found = find_few([text for _, text in asked], known, forgiving=method != BOW)
+            seeds = [(user, found[text].id if text in found else None) for user, text in asked]
+            hits = store.nearest({seed.id: seed.cell for seed in found.values()}, metric, top_n)
+            lists = literal_table(store.spark, "user_id string, seed_id bigint", seeds).join(
+                hits.withColumnRenamed("query_id", "seed_id"), "seed_id", "left"
+            )
+        else:
+            by_case = partial(exact_seeds, askers, "user_id", "liked_title")
+            seeds, table = by_case(exact_titles(known)) if method == BOW else fuzzy_seeds(askers, known), store.read()
+            lists = Recommender(table, table.drop("title"), seeds).lists(["title"], True, k=top_n, metrics=[metric])
         seed_id = F.when(F.col("rank") > 0, F.col("seed_id")).alias("seed_id")
-        return lists.select(F.col("user_id").alias("query_title"), "rank", seed_id, "id", title.alias("title"), "score")
+        shown = F.col("user_id").alias("query_title"), "rank", seed_id, "id", title.alias("title"), "score"
+        return lists.fillna({"rank": 0}).select(*shown)

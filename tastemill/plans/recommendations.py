@@ -13,7 +13,8 @@ from tastemill.operators.classifier import labelled
 from tastemill.operators.cleaning import drop_missing
 from tastemill.operators.diversity import diversify
 from tastemill.operators.features import HybridSpace
-from tastemill.operators.joins import materialize
+from tastemill.operators.histories import history_lists
+from tastemill.operators.joins import lookup, materialize
 from tastemill.operators.recommenders import LIST_LENGTH, Recommender, list_changes, neighbour_table, similar_recipes
 from tastemill.operators.revisions import apply_revisions, new_recipes
 from tastemill.operators.title_index import METHODS, TitleIndex
@@ -93,9 +94,7 @@ def stored_title_recommendations(
     Rank 0 marks a title that was not found. `TitleIndex.load` and the `ask` command answer any other title.
     """
     path = f"{output_folder(spark, output_dir)}/title_index"
-    TitleIndex.build(
-        spread(read_table(spark, data_dir, "recipes"), "id"), stop_words(spark, data_dir)
-    ).save(spark, path)
+    TitleIndex.build(spread(read_table(spark, data_dir, "recipes"), "id"), stop_words(spark, data_dir), path)
     index = TitleIndex.load(spark, path)
     asked = read_table(spark, data_dir, TEST_PANEL).select(F.col("liked_title").alias("query_title"))
 
@@ -110,11 +109,31 @@ def stored_title_recommendations(
 
 def approx_knn_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten near recipes for every user, of which at least nine in ten are among the truly nearest."""
-    recommender = hybrid_recommender(spark, data_dir, ALL_USERS)
-    lists = recommender.lists(metrics=(EUCLIDEAN,), recall=APPROXIMATE_RECALL)
+    lists = hybrid_recommender(spark, data_dir, ALL_USERS).from_graph(EUCLIDEAN, APPROXIMATE_RECALL)
     return lists.select("user_id", "rank", "seed_id", "id", F.col("score").alias("distance"))
 
 
+def recommend_from_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, top_n: int = LIST_LENGTH
+) -> DataFrame:
+    """Store one list per user from the request log: the recipes most similar, on average, to all they have asked for.
+
+    Guests have no history. The titles that matched nothing are stored too, with their number of requests.
+    """
+    output_dir, recipes = output_folder(spark, output_dir), hybrid_catalogue(spark, data_dir)
+    requests = read_table(spark, data_dir, "title_requests").select("request_id", "user_id", "query_title").distinct()
+    vectors, matched = concurrently(
+        spark,
+        lambda: checkpoint(HybridSpace.fit(recipes, stop_words(spark, data_dir)).vectors(recipes)),
+        lambda: checkpoint(titles.match_closest(requests, "query_title", recipes).drop("matched_title", "ratio")),
+    )
+    misses = matched.where(F.isnull("id")).groupBy("query_title").agg(F.count("*").alias("n_requests"))
+    store(misses, output_dir, "titles_not_found")
+    lists = history_lists(matched.select("user_id", F.col("id").alias("seed_id")).dropna(), vectors, top_n)
+    titled = lookup(checkpoint(lists), recipes.select("id", "title"), ["id"])
+    return store(titled.select("user_id", "n_requests", "rank", "id", "title", "score"), output_dir, "history_lists")
+
+
 def recommend_tasty_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each test user, the ten most similar recipes among those that are reliably rated and tasty."""
     recommender = hybrid_recommender(spark, data_dir, TEST_PANEL)

@@ -1,8 +1,7 @@
-"""Folders of CSV files that all share one header. For files that differ, see `deliveries`."""
+"""The meaning of CSV fields, and writing tables as CSV. For reading, see `csv_tables` and `deliveries`."""
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tastemill.functions.numbers import is_decimal, parse_double, parse_integer, parse_whole
 from tastemill.sources.storage import publish
@@ -10,9 +9,6 @@ from tastemill.sources.storage import publish
 # Field values that stand for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN", "nan", "None")
 
-# Names under which a row index that was saved by mistake shows up; Spark calls a blank first name _c0.
-INDEX_COLUMNS = ("Unnamed: 0", "_c0")
-
 # Inferred column types from the narrowest to the widest.
 TYPE_LADDER = ("empty", "bigint", "double", "string")
 
@@ -43,22 +39,6 @@ def narrowest_type(text: Column) -> Column:
     return F.lit(list(TYPE_LADDER))[F.coalesce(F.max(rung), F.lit(0))]
 
 
-def read_csv(spark: SparkSession, paths: str | list[str], schema: str | None = None) -> DataFrame:
-    """Read CSV files from other tools, treating missing-value tokens as null and dropping a saved index.
-
-    Columns are taken by name. Without a `schema`, types are inferred from all rows in an extra pass.
-    """
-    text = spark.read.csv(paths, multiLine=True, **_DIALECT).drop(*INDEX_COLUMNS)
-    columns = {name: F.col(f"`{name.replace('`', '``')}`") for name in text.columns}
-    if schema:
-        kinds = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
-    else:
-        inferred = text.agg(*map(narrowest_type, columns.values())).collect()[0]
-        kinds = {name: "string" if kind == "empty" else kind for name, kind in zip(columns, inferred)}
-    absent = F.lit(None).cast("string")
-    return text.select(*(typed(columns.get(name, absent), kind).alias(name) for name, kind in kinds.items()))
-
-
 def write_csv(df: DataFrame, folder: str) -> None:
     """Write UTF-8 CSV files with a header into a new folder. Null, NaN and empty text become empty fields."""
     blanked = {name: F.nanvl(name, F.lit(None)) for name, kind in df.dtypes if kind == "double"}

@@ -7,7 +7,6 @@ A malformed file can then never affect another one. `large_csv` cuts files that
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tastemill.operators.ordering import number_in_order
 from tastemill.session import scan_tasks, spread
@@ -19,7 +18,7 @@ from tastemill.sources.tables import NUMERIC_FIELDS, RECIPE_FIELDS
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
 _RECORD = rf"(?:\A\x{{FEFF}})?+({_FIELD}(?:,{_FIELD})*+)\r?(?:\n|\z)"
 
-REJECTED_SCHEMA = "file_id bigint, record_no int, record string, reason string"
+REJECTED_SCHEMA = "file_id bigint, record_no bigint, record string, reason string"
 
 _SHELVES_PER_CORE = 8
 
@@ -34,15 +33,9 @@ def write_folder(files: DataFrame, folder: str) -> None:
     shelved.write.mode("append").partitionBy("shelf", "file_id").text(folder)
 
 
-def landed_file_id() -> Column:
-    """The id of the file that a scan is reading, if that lies in a `file_id=<id>/` of its own."""
-    return F.regexp_extract("_metadata.file_path", r"/file_id=(-?\d+)/[^/]+$", 1).try_cast("bigint")
-
-
-def read_folder(reader: DataStreamReader, folder: str) -> DataFrame:
-    """The deliveries at any depth of a folder as a stream of whole files."""
-    files = reader.text(folder, wholetext=True, recursiveFileLookup=True)
-    return files.select(landed_file_id().alias("file_id"), F.col("value").alias("csv_text"))
+def landed_file_id(path: str = "_metadata.file_path") -> Column:
+    """The id of a file that lies in a `file_id=<id>/` of its own; by default of the one that a scan is reading."""
+    return F.regexp_extract(path, r"/file_id=(-?\d+)/[^/]+$", 1).try_cast("bigint")
 
 
 def _fields(record: Column) -> Column:
@@ -82,13 +75,22 @@ def _split_fields(records: DataFrame) -> DataFrame:
     return with_fields.withColumn("accepted", F.array_size("fields") == F.col("n_columns"))
 
 
+def _with_texts(records: DataFrame, texts: dict[str, Column]) -> DataFrame:
+    rejection = {"record": F.when(~F.col("accepted"), F.col("record")), "n_fields": F.array_size("fields")}
+    return _split_fields(records).withColumns(texts | rejection).drop("fields")
+
+
 def _pick_fields(records: DataFrame) -> DataFrame:
     texts = {
         name: F.when(F.col("accepted"), _unquote(F.get("fields", F.col("positions")[number])))
         for number, name in enumerate(RECIPE_FIELDS)
     }
-    rejection = {"record": F.when(~F.col("accepted"), F.col("record")), "n_fields": F.array_size("fields")}
-    return _split_fields(records).withColumns(texts | rejection).drop("fields")
+    return _with_texts(records, texts)
+
+
+def split_records(files: DataFrame) -> DataFrame:
+    """Like `parse_records`, but with all fields of every record as `texts`, and without a row for an empty file."""
+    return _with_texts(_split_records(files).dropna(subset="record"), {"texts": F.transform("fields", _unquote)})
 
 
 def parse_records(files: DataFrame) -> DataFrame:
@@ -142,10 +144,15 @@ def audit(files: DataFrame) -> DataFrame:
     )
 
 
-def infer_schemas(files: DataFrame) -> DataFrame:
-    """One row per file and column with its name and the narrowest type that holds all its values."""
+def column_names(files: DataFrame) -> DataFrame:
+    """One row per file and header field. An empty name becomes 'Unnamed: ' and the `column_no`."""
     name = F.when(F.col("name") == "", F.format_string("Unnamed: %d", "column_no")).otherwise(F.col("name"))
     columns = _split_header(files).select("file_id", F.posexplode("header").alias("column_no", "name"))
+    return columns.select("file_id", "column_no", name.alias("column_name"))
+
+
+def infer_schemas(files: DataFrame) -> DataFrame:
+    """One row per file and column with its name and the narrowest type that holds all its values."""
     types = (
         _split_fields(_split_records(files))
         .where("accepted")
@@ -158,7 +165,7 @@ def infer_schemas(files: DataFrame) -> DataFrame:
         )
     )
     return (
-        columns.select("file_id", "column_no", name.alias("column_name"))
+        column_names(files)
         .join(types, ["file_id", "column_no"], "left")
         .fillna({"inferred_type": "empty", "n_values": 0})
     )

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from tastemill.operators.joins import lookup, materialize
 from tastemill.operators.ordering import position_in_partition
+from tastemill.sources.deliveries import rejected_records
 from tastemill.sources.storage import checkpoint
 
 _LINES_PER_RUN = 4096
+# A quote that stays open for more characters than this, or to the end of its file, is taken for a stray one.
+_LONGEST_RECORD = 2**28
 
 # A quote opens a field only at the field's start. The quantifiers are possessive, so matching needs no stack.
 _REST_OF_QUOTED = r'(?:[^"]++|"")*+"'
@@ -25,11 +28,17 @@ def _joined(order: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "").alias("text")
 
 
-def _runs(scan: DataFrame, file: Column, lines_per_run: int) -> DataFrame:
+def lines_of(scan: DataFrame, file: Column | None = None) -> DataFrame:
+    """The lines that a text scan or a text stream reads, with their `split` and their `file`, by default its path."""
+    file = F.col("_metadata.file_path") if file is None else file
+    return scan.select(file.alias("file"), F.col("_metadata.file_block_start").alias("split"), "value")
+
+
+def _runs(scan: DataFrame, lines_per_run: int) -> DataFrame:
     """The `text` of consecutive lines, with a `run` of file, split and number that sorts in file order."""
     lines = scan.select(
-        file.alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
+        "file",
+        "split",
         position_in_partition().alias("position"),
         F.concat(F.make_valid_utf8("value"), F.lit("\n")).alias("text"),
     )
@@ -54,22 +63,22 @@ def _borders(runs: DataFrame) -> DataFrame:
     settled = F.when(F.col("opens") == F.col("stays_open"), F.col("opens").cast("int") + F.col("swaps"))
     starts_inside = (F.zeroifnull(F.last(settled, ignorenulls=True).over(earlier)) + F.col("swaps")) % 2 == 1
     lender = F.last(F.when(F.col("borrowed") < F.col("length"), F.col("run")), ignorenulls=True).over(earlier)
+    of_record = Window.partitionBy("run.file", "lender")
+    is_record = (F.count("to_record_end").over(of_record) > 0) & (F.sum("borrowed").over(of_record) <= _LONGEST_RECORD)
     return (
         outcomes.withColumn("swaps", swaps)
         .withColumn("borrowed", F.when(starts_inside, F.coalesce("to_record_end", "length")).otherwise(0))
-        .select("run", "borrowed", lender.alias("lender"))
+        .withColumn("lender", lender)
+        .select("run", F.when(is_record, F.col("borrowed")).otherwise(0).alias("borrowed"), "lender")
     )
 
 
-def as_deliveries(
-    spark: SparkSession, path: str, pattern: str = "*", file: Column | None = None, lines_per_run: int = _LINES_PER_RUN
-) -> DataFrame:
-    """A CSV file, or the files of a folder that match `pattern`, as rows of `csv_text` in the order of `file_id`.
+def cut_lines(lines: DataFrame, lines_per_run: int = _LINES_PER_RUN) -> DataFrame:
+    """The `lines_of` CSV files, in the order of their scan, as rows of `csv_text` in the order of `file_id`.
 
-    `file_id` holds the `file`, by default its path, and the place in it. Bytes that are not UTF-8 become U+FFFD.
+    `file_id` holds the `file` and the place in it. Bytes that are not UTF-8 become U+FFFD.
     """
-    scan = spark.read.text(path, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
-    runs = checkpoint(_runs(scan, F.col("_metadata.file_path") if file is None else file, lines_per_run))
+    runs = checkpoint(_runs(lines, lines_per_run))
     borrowed = F.struct(F.col("lender").alias("file_id"), F.left("text", "borrowed").alias("text"))
     own = F.struct(F.col("run").alias("file_id"), F.substr("text", F.col("borrowed") + 1).alias("text"))
     parts = runs.join(materialize(_borders(runs)).for_join(), "run").select("run", F.inline(F.array(borrowed, own)))
@@ -81,3 +90,23 @@ def as_deliveries(
     firsts = with_records.groupBy("file").agg(F.min(F.struct("file_id", "header")).alias("first"))
     header = F.when(F.col("file_id") > F.col("first.file_id"), F.col("first.header"))
     return lookup(pieces, firsts, ["file"]).select("file_id", F.concat_ws("", header, "text").alias("csv_text"))
+
+
+def as_deliveries(
+    spark: SparkSession,
+    path: str | list[str],
+    pattern: str = "*",
+    file: Column | None = None,
+    lines_per_run: int = _LINES_PER_RUN,
+) -> DataFrame:
+    """Do `cut_lines` for a CSV file, or for the files below a folder that match `pattern`."""
+    scan = spark.read.text(path, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
+    return cut_lines(lines_of(scan, file), lines_per_run)
+
+
+def rejected_by_file(records: DataFrame) -> DataFrame:
+    """The rejected ones among the records of cut files, with their `file` and their `record_no` in the whole of it."""
+    earlier = Window.partitionBy("file_id.file").orderBy("file_id").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.zeroifnull(F.sum(F.count("accepted")).over(earlier)).alias("before")
+    placed = rejected_records(records).join(records.groupBy("file_id").agg(before), "file_id")
+    return placed.select("file_id.file", (F.col("before") + F.col("record_no")).alias("record_no"), "record", "reason")

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tastemill.operators.cleaning import drop_missing, is_significant
 from tastemill.session import concurrently, spread
-from tastemill.sources import deliveries
+from tastemill.sources import deliveries, large_csv
 from tastemill.sources.storage import checkpoint
 from tastemill.streaming.append_table import AppendTable
 from tastemill.streaming.jobs import FolderJob
@@ -36,7 +36,7 @@ def _merge_moments(moments: DataFrame) -> DataFrame:
 
 
 class CategoryRatings(FolderJob):
-    """Keeps rating statistics per category for a folder of CSV files, and quarantines rejected records."""
+    """Keeps rating statistics per category for a folder of CSV files of any size, and quarantines rejected records."""
 
     input_table = "recipe_files"
     arrival_column = "landed_at"
@@ -47,13 +47,15 @@ class CategoryRatings(FolderJob):
         self.quarantine = AppendTable(spark, f"{self.output_dir}/quarantine", deliveries.REJECTED_SCHEMA)
 
     def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        return deliveries.read_folder(reader, inbox)
+        return large_csv.lines_of(reader.text(inbox, lineSep="\n", recursiveFileLookup=True))
 
     def deliver(self, rows: DataFrame, inbox: str) -> None:
         deliveries.write_folder(spread(rows, "file_id"), inbox)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        records = checkpoint(deliveries.parse_records(batch))
+        records = checkpoint(deliveries.parse_records(large_csv.cut_lines(batch)))
+        file_id = deliveries.landed_file_id("file").alias("file_id")
+        rejected = large_csv.rejected_by_file(records).select(file_id, "record_no", "record", "reason")
         moments = (
             drop_missing(deliveries.accepted_recipes(records))
             .groupBy("category")
@@ -69,7 +71,7 @@ class CategoryRatings(FolderJob):
         concurrently(
             self.spark,
             lambda: self.moments.apply(batch_no, moments),
-            lambda: self.quarantine.append(batch_no, deliveries.rejected_records(records)),
+            lambda: self.quarantine.append(batch_no, rejected),
         )
 
     def result(self) -> DataFrame:

@@ -4,11 +4,13 @@ import re
 
 from tastemill.plans import catalogue
 from tastemill.session import session_with
-from tastemill.sources.csv_files import export_csv, read_csv
+from tastemill.sources.csv_files import export_csv
+from tastemill.sources.csv_tables import ImportedCsv, read_csv
 from tastemill.sources.deliveries import numbered_recipes, records_in_order
 from tastemill.sources.imports import import_recipes
 from tastemill.sources.large_csv import as_deliveries
 from tastemill.sources.storage import load
+from tastemill.streaming.deliveries import CategoryRatings
 from tests.awkward import BOM, NBSP, at
 from tests.brute_force import FIELDS, MISSING, NUMBER, csv_fields, csv_value, delivered_recipes, split_csv
 from tests.support import assert_same_rows, runs, write_tables
@@ -134,3 +136,48 @@ def test_an_import_keeps_the_files_of_a_folder_apart_and_can_be_rerun(spark, tmp
     import_recipes(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert_same_rows(load(spark, f"{tmp_path}/out", "recipes").select("id", "title", "cuisine"), [(0, "Pie", None)])
     assert_same_rows(load(spark, f"{tmp_path}/out", "quarantine").select("record"), [('"never closed,x,y',)])
+
+
+def test_an_import_infers_types_from_all_accepted_records(spark, tmp_path):
+    rows = [("", "n", "N", "flag", "none", "record_no", "a.b `c`")]
+    rows += [(n, n, n, "TRUE" if n else "false", "NA", f" {n}\n", 2**63 - 1) for n in range(5000)]
+    rows += [("short", "record"), (5000, "0.1", "x", "", "", "y", -(2**63))]
+    with (tmp_path / "any.csv").open("w", newline="") as file:
+        csv.writer(file).writerows(rows)
+    in_small_splits = session_with(spark, {"spark.sql.files.maxPartitionBytes": 40_000})
+    ImportedCsv.of(in_small_splits, f"{tmp_path}/any.csv").save(spark, f"{tmp_path}/table")
+    stored = ImportedCsv.load(spark, f"{tmp_path}/table")
+    kinds = "bigint", "double", "string", "boolean", "empty", "string", "bigint"
+    assert_same_rows(stored.columns, list(zip(range(7), ("Unnamed: 0", *rows[0][1:]), kinds)))
+    expected = [(n, float(n), str(n), n > 0, None, f" {n}\n", 2**63 - 1, n) for n in range(5000)]
+    assert_same_rows(stored.records, [*expected, (5000, 0.1, "x", None, None, "y", -(2**63), 5000)])
+    assert_same_rows(stored.quarantine.drop("file"), [(5000, "short,record", "2 fields where the header has 7")])
+
+
+def test_files_without_records_are_imported_as_empty_tables(spark, tmp_path):
+    for name, text in ("empty", ""), ("header", "a,b\n"):
+        (tmp_path / name).write_text(text)
+        imported = ImportedCsv.of(spark, str(tmp_path / name))
+        assert imported.cells().isEmpty() and imported.columns.where("inferred_type = 'empty'").count() == len(text) / 2
+
+
+def test_a_quote_that_never_closes_does_not_swallow_the_rest_of_a_file(spark, tmp_path):
+    # The file is corrupted on purpose.
+    (tmp_path / "a.csv").write_text('title,cuisine\n"open,x,y\n' + "Pie,Thai\n" * 2000)
+    parts = as_deliveries(spark, f"{tmp_path}/a.csv", lines_per_run=50)
+    assert max(len(part.csv_text) for part in parts.collect()) < 500
+    assert records_in_order(parts).where("accepted").count() == 2000
+
+
+def test_a_stream_reads_one_large_file_in_many_tasks(spark, tmp_path):
+    job = CategoryRatings(session_with(spark, {"spark.sql.files.maxPartitionBytes": 8000}), f"{tmp_path}/out")
+    rows = [("Pie", 'leek,\n"kale"\nPie,rice,Soup,Thai,1,1,1', "Main", "Thai", n % 2 + 4, 5, 10) for n in range(2000)]
+    (tmp_path / "in").mkdir()
+    with (tmp_path / "in" / "large.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([FIELDS, *rows, ["short"]])
+    tasks, apply = [], job.apply
+    job.apply = lambda batch, batch_no: tasks.append(batch.rdd.getNumPartitions()) or apply(batch, batch_no)
+    job.start(f"{tmp_path}/in").awaitTermination()
+    assert_same_rows(job.result().select("category", "n", "mean"), [("Main", 2000, 4.5)])
+    assert_same_rows(job.quarantine.read().select("record_no", "record"), [(2000, "short")])
+    assert tasks[0] > 10
