@@ -8,6 +8,7 @@ Distances are computed like a sparse matrix product by Gustavson's algorithm (19
 in a term-major index of its peers and scattered into one dense accumulator. Pairs of postings never become rows.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -16,12 +17,13 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemill.llm import batches
+from tastemill.llm import batches, parcels
 from tastemill.operators.joins import Sized, lookup, materialize
 from tastemill.operators.ordering import top_per_group
+from tastemill.session import shuffle_partitions
 from tastemill.sources.storage import checkpoint
 
 MIN_DOCUMENTS = 30
@@ -31,6 +33,9 @@ TOP_TERMS = 50
 
 _GROUP = ["lang", "source"]
 _CHUNK_BYTES = 4 * batches.CHUNK_BYTES
+_COUNTS = pa.schema(dict.fromkeys([*_GROUP, "term"], pa.string()) | dict.fromkeys(["count", "documents"], pa.int64()))
+_TEXT_BYTES_PER_PART = 2**24
+_ENTRIES_BEFORE_MERGING = 2**18
 _GROUPS_PER_BLOCK = 256
 _LEAST_POSTINGS_PER_TILE = 4096
 
@@ -64,17 +69,47 @@ def _labelled(docs: DataFrame) -> DataFrame:
     return docs.select(*(F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in (*_GROUP, "text")))
 
 
-def term_counts(docs: DataFrame) -> DataFrame:
-    """Per `lang`, `source` and `term`: its `count`, and the number of `documents` that hold it.
+def _added_up(entries: pa.Table, keys: list[str]) -> pa.Table:
+    sums = entries.group_by(keys, use_threads=False).aggregate([("count", "sum"), ("documents", "sum")])
+    return sums.select([*keys, "count_sum", "documents_sum"]).rename_columns([*keys, "count", "documents"])
 
-    A term is a run of ASCII letters and characters beyond ASCII, with only A to Z lower-cased.
+
+def _kept_terms(part: pa.Table, min_documents: int) -> pa.Table:
+    counts = pa.Table.from_batches([parcels.unpacked(batch, _COUNTS) for batch in part.to_batches()])
+    frequent = _added_up(counts, ["lang", "term"]).filter(pc.field("documents") >= min_documents)
+    totals = frequent.drop_columns("documents")
+    totals = totals.rename_columns({"count": "in_lang"}).append_column("number", pa.array(np.arange(len(totals))))
+    kept = counts.join(totals, ["lang", "term"], join_type="inner", use_threads=False).sort_by("number")
+    is_first = np.diff(kept["number"].to_numpy(), prepend=-1) > 0
+    return kept.select([*_GROUP, "term", "count", "documents", "in_lang"]).append_column("is_first", pa.array(is_first))
+
+
+def term_counts(docs: DataFrame, min_documents: int = 1) -> DataFrame:
+    """Per `lang`, `source` and `term` in `min_documents` of the language: its `count`, `documents` and count `in_lang`.
+
+    A term is a run of ASCII letters and characters beyond ASCII, with only A to Z lower-cased. One of its rows
+    `is_first`. Counts travel as parcels, by group and term and then by term, and only those of kept terms become rows.
     """
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_parts = max(shuffle_partitions(docs.sparkSession), math.ceil(text_bytes / _TEXT_BYTES_PER_PART))
+    keys, schema = [*_GROUP, "term"], parcels.schema_of(_COUNTS)
 
     def counted(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_count_chunk, batches.chunks(stream, _CHUNK_BYTES))
+        for chunk in batches.chunks(stream, _CHUNK_BYTES):
+            yield parcels.packed(_count_chunk(chunk), keys, n_parts)
 
-    partial = _labelled(docs).mapInArrow(counted, "lang string, source string, term string, count long, documents long")
-    return partial.groupBy(*_GROUP, "term").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
+    def merged(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_distinct = _COUNTS.empty_table(), 0
+        for batch in stream:
+            held = pa.concat_tables([held, pa.table(parcels.unpacked(batch, _COUNTS))])
+            if len(held) > 2 * n_distinct + _ENTRIES_BEFORE_MERGING:
+                n_distinct = len(held := _added_up(held, keys))
+        for entries in (held if len(held) == n_distinct else _added_up(held, keys)).combine_chunks().to_batches():
+            yield parcels.packed(entries, ["lang", "term"], n_parts)
+
+    by_term = _labelled(docs).mapInArrow(counted, schema).groupBy("part").applyInArrow(merged, schema).groupBy("part")
+    kept = "lang string, source string, term string, count long, documents long, in_lang long, is_first boolean"
+    return by_term.applyInArrow(lambda part: _kept_terms(part, min_documents), kept)
 
 
 class _Block:
@@ -116,19 +151,21 @@ def _shared_mass(groups: _Block, peers: _Block) -> np.ndarray:
     return shared
 
 
-def _tile_distances(key: tuple[pa.Scalar, ...], group_rows: pa.Table, peer_rows: pa.Table) -> pa.Table:
-    """One shard's part of the distance from each group of one block to each of another.
+def _tile_distances(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+    """One shard's part of the distance between each group of one block and each of another. A pair comes once.
 
     The first shard counts every term as absent on both sides. Each shard then corrects that for its own postings.
     """
-    (lang, n_terms, shard, *_), groups, peers = key, _Block(group_rows), _Block(peer_rows)
+    lang, n_terms, shard, low, high = key
+    groups = _Block(rows.filter(pc.field("block") == low))
+    peers = groups if low == high else _Block(rows.filter(pc.field("block") == high))
     parts = groups.against_baselines(peers.baselines) + peers.against_baselines(groups.baselines).T
     parts -= 2 * _shared_mass(groups, peers)
     if shard.as_py() == 0:
         parts += n_terms.as_py() * np.abs(groups.baselines[:, None] - peers.baselines)
-    group, peer = np.divmod(np.arange(parts.size), len(peers.rows))
+    group, peer = np.triu_indices(len(parts), 1) if peers is groups else np.indices(parts.shape).reshape(2, -1)
     names = {"source": groups.sources.take(group), "peer": peers.sources.take(peer)}
-    return pa.table({"lang": pa.repeat(lang, parts.size), **names, "distance": parts.ravel()})
+    return pa.table({"lang": pa.repeat(lang, len(group)), **names, "distance": parts[group, peer]})
 
 
 @dataclass(frozen=True)
@@ -158,19 +195,15 @@ class SourceAudit:
             whole = F.greatest(F.col(total) + smoothing * F.col("n_terms"), F.lit(1))
             return 1 + F.call_function("div", (count + smoothing).cast("decimal(20, 0)") * SCALE, whole)
 
-        counts = checkpoint(term_counts(docs))
-        by_term = counts.groupBy("lang", "term").agg(F.sum("count").alias("in_lang"), F.sum("documents").alias("n"))
-        vocabulary = materialize(by_term.where(F.col("n") >= min_documents).drop("n"))
-        kept = checkpoint(lookup(counts.drop("documents"), vocabulary, ["lang", "term"]))
-
-        langs = vocabulary.rows.groupBy("lang").agg(F.count("*").alias("n_terms"), F.sum("in_lang").alias("lang_total"))
-        sizes = (
-            kept.select(*_GROUP, "count")
+        kept = checkpoint(term_counts(docs, min_documents).drop("documents"))
+        sizes = checkpoint(
+            kept.select(*_GROUP, "count", "is_first")
             .unionByName(_labelled(docs).select(_GROUP), allowMissingColumns=True)
             .groupBy(_GROUP)
-            .agg(F.count("count").alias("n_postings"), F.sum("count").alias("total"))
+            .agg(F.count("count").alias("n_postings"), F.sum("count").alias("total"), F.count_if("is_first").alias("n"))
         )
-        sizes = lookup(sizes, langs, ["lang"], "left").fillna(0)
+        langs = sizes.groupBy("lang").agg(F.sum("n").alias("n_terms"), F.sum("total").alias("lang_total"))
+        sizes = lookup(sizes.drop("n"), langs, ["lang"]).fillna(0)
         groups = materialize(sizes.withColumn("baseline", probability(F.lit(0), "total")))
         p, q = probability(F.col("count"), "total"), probability(F.col("in_lang"), "lang_total")
         return cls(groups, lookup(kept, groups, _GROUP).select(*_GROUP, "term", p.alias("p"), q.alias("q")))
@@ -199,20 +232,17 @@ class SourceAudit:
             baselines.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))),
             allowMissingColumns=True,
         )
-        tile = ["lang", "n_terms", "shard", "group_block", "peer_block"]
-
-        def in_tiles(own: str, other: str) -> GroupedData:
-            # Both sides stem from one table. The aliases give each its own columns, which a cogroup needs.
-            return (
-                rows.withColumn(own, F.pmod(F.xxhash64("source"), F.col("blocks")))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                .select(*(F.col(name).alias(name) for name in (*tile, "source", "term", "p")))
-                .groupBy(tile)
-            )
-
-        tiles = in_tiles("group_block", "peer_block").cogroup(in_tiles("peer_block", "group_block"))
+        tiles = (
+            rows.withColumn("block", F.pmod(F.xxhash64("source"), F.col("blocks")))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+            .drop("blocks", "shards", "other")
+            .groupBy("lang", "n_terms", "shard", "low", "high")
+        )
         parts = tiles.applyInArrow(_tile_distances, "lang string, source string, peer string, distance long")
-        pairs = parts.where(F.col("source") != F.col("peer")).groupBy(*_GROUP, "peer")
+        swapped = F.struct(F.col("peer").alias("source"), F.col("source").alias("peer"))
+        both_ways = F.array(F.struct("source", "peer"), swapped)
+        pairs = parts.select("lang", F.inline(both_ways), "distance").groupBy(*_GROUP, "peer")
         farthest_first = Window.partitionBy(_GROUP).orderBy(F.desc("distance"), "peer")
         return pairs.agg(F.sum("distance").alias("distance")).withColumn("rank", F.row_number().over(farthest_first))
 
