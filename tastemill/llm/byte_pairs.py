@@ -3,7 +3,6 @@
 import json
 import os
 import re
-import struct
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
@@ -17,14 +16,15 @@ from pyspark.sql import DataFrame
 
 from tastemill.llm import batches
 from tastemill.llm.pre_split import word_cuts
-from tastemill.llm.token_automaton import TokenAutomaton
+from tastemill.llm.token_automaton import NO_TOKEN, TokenAutomaton
+from tastemill.llm.transition_tables import TransitionTables
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _ID_BYTES = 4
-_CHUNK_BYTES = 2 * batches.CHUNK_BYTES
-_REMEMBERED_WORDS = 2**18
-_LONGEST_REMEMBERED = 32
+_CHUNK_BYTES = 4 * batches.CHUNK_BYTES
+# Longer words are too few to gain from taking their steps together.
+_LONGEST_IN_STEP = 64
 
 
 def _byte_alphabet() -> dict[int, int]:
@@ -57,12 +57,16 @@ def _unpacked(packed: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(batches.bounds_of(counts), ids.view("<i4"))
 
 
-@dataclass(frozen=True)
+@dataclass
 class BytePairCodec:
     """An automaton for ordinary words, and the ids of `special` tokens, which are found in a text before it is cut."""
 
     automaton: TokenAutomaton
     special: dict[bytes, int] = field(default_factory=dict)
+    tables: TransitionTables = field(init=False)
+
+    def __post_init__(self) -> None:
+        self.tables = TransitionTables.of(self.automaton)
 
     @classmethod
     def load(cls, path: str | None = None) -> Self:
@@ -90,24 +94,28 @@ class BytePairCodec:
         texts = pairwise(bounds.tolist()) if present else ()
         return np.array([found.span() for text in texts for found in pattern.finditer(data, *text)], int).reshape(-1, 2)
 
-    def _encode_word(self, word: bytes, remembered: dict[bytes, bytes]) -> bytes:
-        ids = [self.special[word]] if word in self.special else self.automaton.encode(word)
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(word) <= _LONGEST_REMEMBERED and len(remembered) < _REMEMBERED_WORDS:
-            remembered[word] = packed
-        return packed
-
-    def encode_texts(self, texts: pa.Array, remembered: dict[bytes, bytes] | None = None) -> pa.Array:
-        """The packed ids of a chunk of texts. Each distinct word that is not `remembered` runs the automaton once."""
-        remembered = {} if remembered is None else remembered
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word."""
+        units, bounds = batches.utf8_bytes(words)
+        starts, ends, tokens = bounds[:-1], bounds[1:], np.full(len(units), NO_TOKEN, "<i4")
+        is_special = pc.is_in(words, pa.array(self.special.keys(), words.type)).to_numpy(zero_copy_only=False)
+        goes_alone = is_special | (ends - starts > _LONGEST_IN_STEP)
+        self.tables.encode(units, starts[~goes_alone], ends[~goes_alone], tokens)
+        for start, word in zip(starts[goes_alone], words.filter(goes_alone).to_pylist()):
+            ids = [self.special[word]] if word in self.special else self.automaton.encode(word)
+            tokens[start : start + len(ids)] = ids
+        places = np.flatnonzero(tokens != NO_TOKEN)
+        return _binaries(np.searchsorted(places, bounds) * _ID_BYTES, tokens[places])
+
+    def encode_texts(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of a chunk of texts. Each distinct word runs through the automaton once."""
         units, bounds = batches.utf8_bytes(texts)
         starts, ends = self._special_spans(units, bounds).T
         is_cut = word_cuts(units, np.concatenate([bounds, starts, ends]))
         is_cut[batches.ranges(starts + 1, ends - starts - 1)] = False
         cuts = np.flatnonzero(is_cut)
         words = _binaries(cuts, units).dictionary_encode()
-        encoded = [remembered.get(word) or self._encode_word(word, remembered) for word in words.dictionary.to_pylist()]
-        ids, word_bounds = batches.utf8_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+        ids, word_bounds = batches.utf8_bytes(self._encode_words(words.dictionary).take(words.indices))
         return _binaries(word_bounds[np.searchsorted(cuts, bounds)], ids).cast(pa.binary())
 
     def decode_ids(self, sequences: pa.Array) -> pa.Array:
@@ -129,10 +137,9 @@ class BytePairCodec:
         are not UTF-8 are read as U+FFFD, and time is linear in the length of a word. Among equal pairs the leftmost
         merges first. Ids of documents may be null or repeated, and an empty table gives no rows.
         """
-        remembered = {}
 
         def results(texts: pa.Array) -> list[pa.Array]:
-            as_bytes = self.encode_texts(texts, remembered)
+            as_bytes = self.encode_texts(texts)
             as_lists = _unpacked(as_bytes)
             columns = [as_bytes if packed else as_lists, pc.list_value_length(as_lists).cast(pa.int64())]
             return [*columns, self.decode_ids(as_lists)] if decoded else columns

@@ -130,3 +130,19 @@ def test_broken_input_has_a_defined_result(spark, codec, library):
     # The text is corrupted on purpose.
     docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xffb").cast("string").alias("text"))
     assert codec.encode(docs, decoded=True).first().decoded == "a�b"
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.randoms(use_true_random=False))
+def test_words_in_step_take_the_same_paths_as_one_by_one(draw):
+    vocabulary, parts, merges = {bytes([byte]): byte for byte in range(256)}, [b"a", b"b"], []
+    for _ in range(draw.randrange(15)):
+        left, right = draw.choice(parts), draw.choice(parts)
+        if left + right not in vocabulary:
+            vocabulary[left + right] = len(vocabulary)
+            parts.append(left + right)
+            merges.append((left, right))
+    automaton = TokenAutomaton.compile(vocabulary, merges)
+    words = ["".join(draw.choice("ab") for _ in range(draw.randrange(70))) for _ in range(6)]
+    packed = BytePairCodec(automaton).encode_texts(pa.array(words)).to_pylist()
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in packed] == [automaton.encode(word.encode()) for word in words]
