@@ -3,22 +3,38 @@
 The global order of the shingles is cut into fragments, and each document into one segment per fragment. The overlap
 of two documents is counted for every fragment separately and summed per pair. Only pairs that lossless filters
 cannot rule out are counted: they must meet in the prefixes of the order and pass length, position and parity bounds.
+
+Documents made from one template pass all those bounds with each other. Such a crowd is never listed pair by pair.
+Its sets are sent once to each tile that they belong to, where a matrix product counts each fragment's overlaps.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tastemill.llm import shingles
 from tastemill.llm.components import connected_components
+from tastemill.llm.fragment_tiles import LINK_SCHEMA, links_between
 from tastemill.llm.rows import attach, one_row_per_id
-from tastemill.operators.joins import lookup, materialize
+from tastemill.operators.joins import Sized, lookup, materialize
 from tastemill.session import shuffle_partitions
 from tastemill.sources.storage import checkpoint
+from tastemill.sources.tables import literal_table
 
 _SIZE_CLASS_GROWTH = 1.1
+_SMALLEST_CROWD = 16
+_SHINGLES_PER_BLOCK = 2**19
+
+
+def _tiles(own: str, other: str) -> tuple[Column, Column]:
+    """A row's own block on one side of a grid of tiles, with every block of the other side."""
+    return (
+        F.pmod(F.xxhash64("id"), f"{own}_tiles").alias(f"{own}_tile"),
+        F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1)).alias(f"{other}_tile"),
+    )
 
 
 @dataclass(frozen=True)
@@ -28,7 +44,7 @@ class JaccardJoin:
     Words are separated by ASCII white space and A-Z is lower-cased. A text with fewer words than a shingle is one
     shingle; one that is null or has no word is linked to nothing. Rows that share an id are one document, with the
     greatest of their texts, and rows without an id are left out. Other columns are ignored. Shingles are compared
-    by hash, so two of them are mistaken for each other with a chance of 2^-57.
+    by hash, so two of them are mistaken for each other with a chance of 2^-57. An empty table gives no rows.
 
     `members` gives each `doc_id` its `n_shingles` and its `class_id`, the lowest id with the very same set.
     Only these representatives take part in the join, so copies cost no pairs.
@@ -122,8 +138,7 @@ class JaccardJoin:
             return rows.select(
                 "rank",
                 F.struct("id", "group", "size", "shared", "parity", "previous", "remaining").alias(own),
-                F.pmod(F.xxhash64("id"), f"{own}_tiles").alias(f"{own}_tile"),
-                F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1)).alias(f"{other}_tile"),
+                *_tiles(own, other),
             )
 
         a, b = F.col("asking"), F.col("asked")
@@ -149,12 +164,52 @@ class JaccardJoin:
         by_size = self._prefixes().groupBy("rank", F.floor(F.log(_SIZE_CLASS_GROWTH, "size")))
         leaders = by_size.agg(F.count("*").alias("n"), F.max(standing).alias("leader")).groupBy("rank")
         centres = leaders.agg(F.max(F.struct("n", "leader"))["leader"].alias("centre"))
-        chosen = lookup(self._prefixes().select("id", "rank"), centres, ["rank"]).groupBy(F.col("id").alias("left"))
+        met = lookup(self._prefixes().select("id", "shared", "rank"), centres, ["rank"])
+        chosen = met.groupBy(F.col("id").alias("left"), "shared")
         return chosen.agg(F.max("centre")["id"].alias("right")).where(F.col("left") != F.col("right"))
 
+    def _crowds(self, around_centres: DataFrame) -> Sized:
+        """Of the `_central_candidates`, those around a centre of which many have still to find partners (`asks`).
+
+        Each `id` comes with its `crowd`, the `first` id in it, and the number of blocks on either side of its tiles.
+        """
+
+        def blocks(is_counted: Column) -> Column:
+            load = F.greatest(F.col("shared") / _SHINGLES_PER_BLOCK, F.lit(1 / self.tile_rows))
+            return F.ceil(F.sum(F.when(is_counted, F.least(load, F.lit(1.0)))))
+
+        members = around_centres.withColumnsRenamed({"left": "id", "right": "crowd"})
+        grids = members.groupBy("crowd").agg(
+            F.count_if("asks").alias("n_asking"),
+            F.min("id").alias("first"),
+            blocks(F.col("asks")).alias("asking_tiles"),
+            blocks(F.lit(True)).alias("asked_tiles"),
+        )
+        return materialize(lookup(members, grids.where(F.col("n_asking") >= _SMALLEST_CROWD), ["crowd"]))
+
+    def _links_within(self, crowds: Sized) -> DataFrame:
+        """Every link between two sets of one crowd of which at least one asks."""
+        if not crowds.count:
+            return literal_table(self.sets.sparkSession, LINK_SCHEMA)
+        sets, percent = self.sets.drop("shared").join(crowds.for_join(), "id"), self.percent
+
+        def in_tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
+            # Both sides stem from one table. The aliases give each its own columns, which a cogroup needs.
+            columns = (F.col(name).alias(name) for name in ("crowd", "id", "asks", "size", "shared", "segments"))
+            return rows.select(*columns, *_tiles(own, other)).groupBy("crowd", "asking_tile", "asked_tile")
+
+        tiles = in_tiles(sets.where("asks"), "asking", "asked").cogroup(in_tiles(sets, "asked", "asking"))
+        return tiles.applyInArrow(lambda asking, asked: links_between(asking, asked, percent), LINK_SCHEMA)
+
+    def _links_across(self, groups: Sized) -> DataFrame:
+        """Every link between sets of different groups. `groups` gives some ids theirs; any other set is its own."""
+        entries = self._prefixes().join(groups.for_join().toDF("id", "group"), "id", "left")
+        return self._count_overlaps(self._candidates(entries.withColumn("group", F.coalesce("group", "id"))))
+
     def pairs(self) -> DataFrame:
         """Every link between class representatives: `left` below `right`, their `overlap` and `jaccard`."""
-        return self._count_overlaps(self._candidates(self._prefixes().withColumn("group", F.col("id"))))
+        crowds = self._crowds(checkpoint(self._central_candidates()).withColumn("asks", F.lit(True)))
+        return self._links_across(crowds.narrowed(crowds.rows.select("id", "first"))).union(self._links_within(crowds))
 
     def link_counts(self) -> DataFrame:
         """The `members` with `n_links`, the number of other documents that each is linked to, copies included."""
@@ -173,10 +228,14 @@ class JaccardJoin:
         one central set. Those that link to the same centre are connected already, and all other pairs are then
         searched exhaustively. The components are exactly those of `pairs`.
         """
-        central = materialize(self._count_overlaps(self._central_candidates()).select("left", "right"))
-        entries = self._prefixes().join(central.for_join().toDF("id", "group"), "id", "left")
-        further = self._count_overlaps(self._candidates(entries.withColumn("group", F.coalesce("group", "id"))))
-        reached = connected_components(central.rows.union(further.select("left", "right"))).toDF("class_id", "lowest")
+        around_centres = checkpoint(self._central_candidates())
+        central = materialize(self._count_overlaps(around_centres).select("left", "right", "overlap"))
+        tried = around_centres.join(central.for_join(), ["left", "right"], "left")
+        crowds = self._crowds(tried.withColumn("asks", F.isnull("overlap")).drop("overlap"))
+        grouped = central.rows.drop("overlap").union(crowds.rows.where("asks").select("id", "crowd"))
+        across = self._links_across(Sized(grouped, central.count + crowds.count, central.bytes + crowds.bytes))
+        links = (each.select("left", "right") for each in (central.rows, across, self._links_within(crowds)))
+        reached = connected_components(reduce(DataFrame.union, links)).toDF("class_id", "lowest")
         component = F.coalesce("lowest", "class_id").alias("component_id")
         return lookup(self.members, reached, ["class_id"], "left").select("doc_id", "n_shingles", component, "class_id")
 

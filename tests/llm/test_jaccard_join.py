@@ -88,6 +88,20 @@ def test_a_large_group_of_near_copies_costs_few_pairs(spark, monkeypatch):
     assert sum(counted) < 2 * len(texts)
 
 
+def test_documents_from_one_template_are_never_listed_as_pairs(spark, monkeypatch):
+    counted, count_overlaps = [], JaccardJoin._count_overlaps
+    monkeypatch.setattr(
+        JaccardJoin, "_count_overlaps", lambda join, pairs: counted.append(pairs.count()) or count_overlaps(join, pairs)
+    )
+    draw, stretches = random.Random(0), [prose(24, n) for n in range(24)]
+    texts = [" ".join(f"{stretch} choice{draw.randrange(4)}" for stretch in stretches) for _ in range(300)]
+    sets, join = plain_sets(dict(enumerate(texts))), JaccardJoin.of(texts_table(spark, texts), tile_rows=100)
+    links = plain_links(sets)
+    assert_same_rows(join.pairs().drop("jaccard"), [(*pair, overlap) for pair, overlap in links.items()])
+    assert_same_rows(join.components().select("doc_id", "component_id"), list(plain_components(sets, links).items()))
+    assert len(links) > 20 and sum(counted) < 3 * len(texts)
+
+
 def test_odd_rows_have_defined_groups(spark):
     long_text = prose(60_000)
     texts = [None, "", " \n", "One two", "one\tTWO ", "two one", "É", "é", "a b c d e f g h", "a b c d e f g h i"]
