@@ -88,7 +88,7 @@ class Mix:
         return planned.withColumn("copies", F.coalesce("copies.whole_epochs", F.lit(0)) + once_more)
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """The mixed corpus: every row as often as it is taken, with its columns unchanged."""
+        """The mixed corpus: every row as often as it is taken, with its columns unchanged. No rows give none."""
         counted = self.with_copies(docs.select("doc_id", "source", F.struct("*").alias("document")))
         repeated = counted.select("document", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
         return repeated.select("document.*")

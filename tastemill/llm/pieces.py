@@ -156,7 +156,7 @@ class PieceModel:
 
         An empty text has no ids; a null text has null for them and counts 0. Ids of documents may be null or
         repeated. Of equally good segmentations, the one whose last piece is longest wins. With `verify`, the ids are
-        decoded again, and `round_trip` tells whether that gave the text.
+        decoded again, and `round_trip` tells whether that gave the text. An empty table gives no rows.
         """
 
         def encoded(texts: pa.Array) -> list[pa.Array]:

@@ -6,12 +6,12 @@ import pyarrow as pa
 import pytest
 
 from tastemill.llm import queries
-from tastemill.llm.language import inverse_document_frequencies, learn_languages, ngram_counts
+from tastemill.llm.language import LanguageIdentifier, inverse_document_frequencies, learn_languages, ngram_counts
 from tastemill.llm.sampling import sample_passages
 from tastemill.llm.softmax import Ftrl, SparseRows, fit_temperature, log_softmax
 from tastemill.sources.tables import literal_table
 from tests.llm.support import by_id, prose, runs_on_corpus, texts_table
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 LABELLED = "doc_id bigint, text string, lang string"
 
@@ -40,6 +40,39 @@ def test_the_l1_penalty_zeroes_the_weights_of_noise():
     assert not sparse[3:].any() and dense[3:].any()
 
 
+def test_training_equals_the_update_rule_applied_weight_by_weight():
+    draw, rule = np.random.default_rng(0), Ftrl(epochs=1, batch_rows=1)
+    matrix, labels = draw.random((40, 5)) * (draw.random((40, 5)) < 0.7) + np.eye(5)[0], draw.integers(3, size=40)
+    z, n = np.zeros((2, 5, 3))
+
+    def weight(i, c):
+        shrunk = 0 if abs(z[i, c]) <= rule.l1 else np.sign(z[i, c]) * rule.l1 - z[i, c]
+        return shrunk / ((rule.smoothing + n[i, c] ** 0.5) / rule.rate + rule.l2)
+
+    for row, label in zip(matrix, labels):
+        odds = [np.exp(sum(row[i] * weight(i, c) for i in range(5))) for c in range(3)]
+        for i, c in np.ndindex(5, 3):
+            gradient = (odds[c] / sum(odds) - (c == label)) * row[i]
+            z[i, c] += gradient - ((n[i, c] + gradient**2) ** 0.5 - n[i, c] ** 0.5) / rule.rate * weight(i, c)
+            n[i, c] += gradient**2
+    fitted = rule.fit(SparseRows(40, *np.nonzero(matrix), matrix[matrix != 0]), labels, 5, 3)
+    assert fitted.ravel() == pytest.approx([weight(i, c) for i, c in np.ndindex(5, 3)])
+
+
+def test_predictions_equal_a_dense_softmax_with_repeated_rows_and_ties(spark):
+    texts = ["some words", "other letters", "some words"]
+    idf, counts = inverse_document_frequencies(texts_table(spark, texts)), ngram_counts(pa.array(texts))
+    buckets, columns = np.unique(counts.columns, return_inverse=True)
+    dense = np.zeros((3, len(buckets)))
+    dense[counts.rows, columns] = counts.values * idf[counts.columns]
+    # Each language has the very same weights as the next one.
+    weights = np.random.default_rng(0).normal(size=(len(buckets), 2)).repeat(2, axis=1)
+    odds = np.exp(dense / np.linalg.norm(dense, axis=1, keepdims=True) @ weights / 0.5)
+    expected = [(1, "abcd"[row.round(9).argmax()], row.max() / row.sum()) for row in odds]
+    model = LanguageIdentifier(tuple("abcd"), idf, buckets, weights, 0.5)
+    assert_same_rows(model.predict(texts_table(spark, [(1, text) for text in texts])), expected, tolerance=1e-5)
+
+
 def test_the_temperature_undoes_overconfidence():
     draw = np.random.default_rng(0)
     logits = 2 * draw.normal(size=(5000, 3))

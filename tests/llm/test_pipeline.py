@@ -59,5 +59,13 @@ def test_odd_rows_pass_through_all_stages(spark, tmp_path):
     assert texts == {leaky.replace("madeup123", "[REDACTED]"), prose(40)}
 
 
+def test_a_very_long_text_passes_through_all_stages_whole(spark, tmp_path):
+    # The password is made up for the test.
+    text = f'{prose(60_000)} password="correct horse battery" {prose(10, 1)}'
+    encoded = run_on(spark, tmp_path, [(1, text, "en", "s", 0), (2, f"{text} again", "en", "s", 0)])
+    found = {(row["doc_id"], row["text"]) for row in rows_of(PieceModel.load().decode(encoded))}
+    assert found == {(1, text.replace("correct horse battery", "[REDACTED]"))}
+
+
 def test_no_documents_give_no_tokens(spark, tmp_path):
     assert run_on(spark, tmp_path, []).count() == 0
