@@ -22,7 +22,7 @@ from tastemill.operators.recall import RecallGauge
 from tastemill.operators.vectors import as_sparse
 from tastemill.session import concurrently, tasks_for
 
-_SPARE_LINKS = 8
+_SPARE_LINKS = 14
 _HUBS_PER_BLOCK = 256
 _HUBS_PER_TASK = 25_000
 # The descent has stalled once a round replaces a smaller share of the links.

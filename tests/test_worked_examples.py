@@ -2,12 +2,13 @@
 
 import math
 from datetime import date
+from statistics import NormalDist
 
 import pytest
 from pyspark.sql import functions as F
 
 from tastemill.operators.features import fit_scales
-from tastemill.plans import catalogue, crawl, evaluation, features, learning, ratings
+from tastemill.plans import catalogue, crawl, evaluation, features, learning, ratings, recommendations
 from tests.awkward import at
 from tests.support import assert_same_rows, write_tables
 
@@ -38,7 +39,41 @@ _FETCHES = [
     (5, "unlisted", at(3), at(3), 404, None, ""),
 ]
 
+_TITLES_OF_MAIN = [(1, "Pie", 5.0, 10), (2, "Soup ", 3.0, 45)]
+_TERMS = {
+    **dict.fromkeys((1, 2), "title_pie rating_5 reviews_5 time_30 cat_main cuisine_thai ingr_leek"),
+    3: "rating_3 reviews_45 time_30 cat_main cuisine_thai",
+    4: "rating_3 reviews_45 time_30",
+}
+
+
+def _density_point(number):
+    """Two recipes each lie at ln 6 and ln 46, so their standard deviation is that distance over the root of 3."""
+    distance = math.log(46 / 6)
+    step, bell = distance * (number - 1) / 199, NormalDist(0, distance / math.sqrt(3) / 4**0.2)
+    density = (bell.pdf(step) + bell.pdf(distance - step)) / 2
+    return number, math.log(6) + step, density, density * 4 * distance / 30
+
+
 _EXPECTED = {
+    ratings.title_rating_totals: [("Pie", 5.0, 10, 2), ("Soup ", 3.0, 45, 1), ("Tart", 3.0, 45, 1)],
+    ratings.title_rating_scatter: [("Pie", 5.0, 2, False), ("Soup ", 3.0, 1, False), ("Tart", 3.0, 1, False)],
+    ratings.top_rated_by_group: [
+        *((*group, *title) for group in (("category", "Main"), ("cuisine", "Thai")) for title in _TITLES_OF_MAIN),
+        *((*group, 1, "Tart", 3.0, 45) for group in (("category", "cake"), ("cuisine", ""))),
+    ],
+    ratings.rating_count_bins: [
+        (1, 5, 1, "1-5"), (2, 5, 1, "1-5"), (3, 45, 4, "21-50"), (4, 45, 4, "21-50"), (5, -1, None, None)
+    ],
+    ratings.log_rating_density: [_density_point(number) for number in range(1, 201)],
+    features.combined_feature_text: [
+        *((n, "title_Pie rating_5.0 reviews_5 time_30 cat_Main cuisine_Thai ingr_leek") for n in (1, 2)),
+        (3, "title_Soup  rating_3.0 reviews_45 time_30 cat_Main cuisine_Thai ingr_kale"),
+        (4, "title_Tart rating_3.0 reviews_45 time_30 cat_cake cuisine_ ingr_"),
+    ],
+    features.bow_count_vectors: [(n, term, 1) for n, terms in _TERMS.items() for term in terms.split()],
+    features.ingredient_vocabulary: [("leek", 2, 2, math.log(5 / 3) + 1)],
+    recommendations.lookup_title: [(1, 1, "Pie", 2), (2, 4, "Tart", 1), (3, None, None, 0)],
     features.standardized_numerics: [
         (1, 1.0, -1.0, 0.0), (2, 1.0, -1.0, 0.0), (3, -1.0, 1.0, 0.0), (4, -1.0, 1.0, 0.0)
     ],
@@ -89,6 +124,17 @@ def test_job_gives_the_rows_worked_out_by_hand(spark, data_dir, job):
     assert_same_rows(job(spark, data_dir), _EXPECTED[job])
 
 
+def test_term_weights_and_outliers_worked_out_by_hand(spark, tmp_path):
+    recipes = zip(["Leek, leek, kale", "leek kale", "leek rice", "", ""], [1.0, 4.0, 4.2, 4.4, 5.0])
+    rows = [(n, "Pie", text, "Main", "Thai", stars, 7, 30) for n, (text, stars) in enumerate(recipes)]
+    data, leek, kale = write_tables(tmp_path, recipes=rows).folder, math.log(6 / 4) + 1, math.log(6 / 3) + 1
+    weights = [(0, "leek", 2 * leek), (0, "kale", kale), (1, "leek", leek), (1, "kale", kale), (2, "leek", leek)]
+    lengths = math.hypot(2 * leek, kale), math.hypot(leek, kale), leek
+    assert_same_rows(features.ingredient_tfidf(spark, data), [(n, term, raw / lengths[n]) for n, term, raw in weights])
+    # The quartiles are 4 and 4.4, so five stars lie on the upper fence.
+    assert_same_rows(ratings.rating_box_outliers(spark, data), [(0, "6-10", 1.0, "low", 3.4, 5.0)])
+
+
 def test_constant_columns_have_no_deviation_however_they_are_partitioned(spark):
     constants = {f"c{tenths}": F.lit(tenths / 10) for tenths in range(10, 51)}
     rows = spark.range(2718).repartition(4, "id").withColumns(constants)
