@@ -67,7 +67,7 @@ class Cells:
         points, n_tags = np.column_stack([to_matrix(sample["outline"]), sample["topic"]]), sample["n_tags"][0].as_py()
         self.tree = CellTree.fit(points, n_tags, _SAMPLED_PER_CELL, topics.gain)
         self.items = self.place(items)
-        self.summaries = self._summaries(int(self.tree.cells_of(points).max()) + 1, n_tags, points.shape[1] - 1)
+        self.summaries = self._summaries(self.tree.cells.stop, n_tags, points.shape[1] - 1)
 
     def place(self, vectors: DataFrame) -> DataFrame:
         """`outlined` vectors, checkpointed, with the `cell` in which each lies."""

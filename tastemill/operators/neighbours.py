@@ -3,7 +3,8 @@
 Pairs are scored as matrix products inside tasks, and only the best few per query become rows. A few
 queries are answered in one scan of the items. For many queries the items are divided into cells, and a
 query visits only the cells that can hold something better than what it found in its own. Either way
-the result is exact. A `recall` below 1 always takes the cells, and visits fewer of them.
+the result is exact. A `recall` below 1 always takes the cells, and visits fewer of them. That suits queries
+from outside the items; for the items' own neighbours, `neighbour_graph` scales better.
 """
 
 import math
@@ -31,6 +32,9 @@ from tastemill.sources.tables import literal_table
 
 _VECTOR = ("id", "columns", "values")
 _CALIBRATION_QUERIES = 600
+# The number of a cell that holds all items.
+_EVERYWHERE = -1
+_NEARLY_ALL = 0.8
 
 # Two unit texts without a shared term are at squared distance 2, so more slack than that is never due.
 _MOST_SLACK = 2.0
@@ -72,21 +76,25 @@ class _CellSearch:
         self._text_share = F.zeroifnull(F.try_divide(text, whole)) if metric == COSINE else text
 
     def _visit(self, visits: DataFrame) -> DataFrame:
-        return search_by_cell(visits, self._cells.items.select(*_VECTOR, "cell"), self._kernel, HIT_SCHEMA)
+        items = self._cells.items.select(*_VECTOR, F.explode(F.array("cell", F.lit(_EVERYWHERE))).alias("cell"))
+        return search_by_cell(visits, items, self._kernel, HIT_SCHEMA)
 
     def _further_visits(self, queries: DataFrame) -> DataFrame:
-        """One row per query and cell, other than its own, that may hold a hit within its `limit`."""
-        promising = partial(self._cells.tree.promising, self._cells.summaries)
+        """One row per query and cell, other than its own, that may hold a hit within its `limit`.
+
+        A query that would visit nearly all cells visits _EVERYWHERE instead, which takes far fewer copies of it.
+        """
+        promising, n_cells = partial(self._cells.tree.promising, self._cells.summaries), self._cells.tree.cells.stop
         metric, passed_on = self._metric, [*_VECTOR, "worst_cost", *{"excluded"}.intersection(queries.columns)]
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 own, limits = batch["cell"].to_numpy(), batch["limit"].to_numpy()
-                rows, cells = promising(Outlined(batch), metric, limits, np.arange(len(own)))
-                visits = np.flatnonzero(cells != own[rows])
-                visits = visits[np.argsort(rows[visits])]
-                to_visit = lists_by_row(rows[visits], cells[visits], len(own))
-                yield batch.select(passed_on).append_column("cells", to_visit)
+                visits = promising(Outlined(batch), metric, limits, np.arange(len(own)))
+                rows, cells = visits[:, visits[1] != own[visits[0]]]
+                cells[np.bincount(rows)[rows] > _NEARLY_ALL * n_cells] = _EVERYWHERE
+                rows, cells = np.divmod(np.unique(rows.astype(np.int64) * (n_cells + 1) + cells + 1), n_cells + 1)
+                yield batch.select(passed_on).append_column("cells", lists_by_row(rows, np.int32(cells - 1), len(own)))
 
         schema = queries.select(passed_on).schema.toNullable().add("cells", T.ArrayType(T.IntegerType()))
         return checkpoint(queries.mapInArrow(route, schema)).select(*passed_on, F.explode("cells").alias("cell"))
@@ -121,7 +129,7 @@ class _CellSearch:
 
     def within(self, queries: DataFrame) -> DataFrame:
         """The best hits of outlined queries that bring a `worst_cost` along, from all cells that can meet it."""
-        bounded = queries.withColumns({"cell": F.lit(-1), "limit": F.col("worst_cost") + COST_MARGIN})
+        bounded = queries.withColumns({"cell": F.lit(_EVERYWHERE), "limit": F.col("worst_cost") + COST_MARGIN})
         return _best(self._visit(self._further_visits(bounded)), self._k)
 
     def run(self, queries: DataFrame, recall: float) -> DataFrame:
@@ -137,7 +145,10 @@ class _CellSearch:
         if true_cells:
             slack = self._affordable_slack(bounded, true_cells, recall)
             bounded = bounded.withColumn("limit", F.col("limit") - slack * self._text_share)
-        return _best(at_home.drop("rank").unionByName(self._visit(self._further_visits(bounded))), self._k)
+        further = self._further_visits(bounded)
+        coming_back = further.where(F.col("cell") == _EVERYWHERE).selectExpr("id AS query_id").hint("merge")
+        only_at_home = at_home.drop("rank").join(coming_back, "query_id", "left_anti")
+        return _best(only_at_home.unionByName(self._visit(further)), self._k)
 
 
 def _search_cells(queries: DataFrame, items: DataFrame, metrics: Sequence[str], k: int, recall: float) -> DataFrame:
