@@ -141,9 +141,12 @@ def _quantised(entry: Column) -> Column:
 
 def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = whitening.COMPONENTS) -> DataFrame:
     """Quantise the usable embeddings and give each its whitened coordinate along every leading component."""
-    usable = whitening.usable_vectors(read_table(spark, data_dir, "embeddings"))
-    vectors = usable.withColumn("embedding", F.transform("embedding", _quantised))
-    fit = whitening.Whitening.fit(vectors, components=components)
+    embeddings = read_table(spark, data_dir, "embeddings")
+    dimension = whitening.common_dimension(embeddings)
+    # A generator quantises once. From a projection, later filters would copy the whole expression.
+    quantised = F.explode(F.array(F.transform("embedding", _quantised))).alias("embedding")
+    vectors = whitening.usable_vectors(embeddings, dimension=dimension).select("vec_id", quantised)
+    fit = whitening.Whitening.fit(vectors, components=components, dimension=dimension)
     measured = vectors.withColumn("deviation", whitening.scaled_deviation(vectors, "embedding"))
     whitened = fit.apply(measured, keep=("vec_id", "deviation"))
     return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(

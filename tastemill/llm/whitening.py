@@ -4,6 +4,7 @@ The covariance matrix is never formed. The eigensolver asks for its products wit
 is one pass over the embeddings, of which only an array of dimensions x vectors comes back.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -30,22 +31,28 @@ _BYTES_PER_TASK = 2**27
 _RANK_TOLERANCE = 1e-12
 
 
+def _is_whole(vector: Column) -> Column:
+    """True if a vector has entries, all finite. Unlike `forall` this compiles; a null entry makes the search null."""
+    return is_finite(F.array_min(vector)) & is_finite(F.array_max(vector)) & ~F.array_contains(vector, math.nan)
+
+
 def _is_usable(vector: Column, dimension: int) -> Column:
-    return (F.array_size(vector) == dimension) & F.forall(vector, is_finite)
+    return (F.array_size(vector) == dimension) & _is_whole(vector)
 
 
-def _common_dimension(rows: DataFrame, column: str) -> int:
-    finite = rows.where(F.forall(column, is_finite)).select(F.array_size(column).alias("length")).where("length > 0")
+def common_dimension(rows: DataFrame, column: str = "embedding") -> int:
+    """The most common length of the vectors whose entries are all finite; on ties the shortest."""
+    finite = rows.where(_is_whole(F.col(column))).select(F.array_size(column).alias("length"))
     commonest = finite.groupBy("length").count().orderBy(F.desc("count"), "length").first()
     return commonest.length if commonest else 1
 
 
-def usable_vectors(rows: DataFrame, column: str = "embedding") -> DataFrame:
-    """The rows whose vector has only finite entries and the most common length, on ties the shortest.
+def usable_vectors(rows: DataFrame, column: str = "embedding", dimension: int | None = None) -> DataFrame:
+    """The rows whose vector has only finite entries and that `dimension`, by default the `common_dimension`.
 
     Null and empty vectors, and those with a null entry, are not usable.
     """
-    return rows.where(_is_usable(F.col(column), _common_dimension(rows, column)))
+    return rows.where(_is_usable(F.col(column), dimension or common_dimension(rows, column)))
 
 
 def scaled_deviation(rows: DataFrame, column: str) -> Column:
@@ -137,7 +144,9 @@ class Whitening:
     identity_error: float = 0.0
 
     @classmethod
-    def fit(cls, rows: DataFrame, column: str = "embedding", components: int = COMPONENTS) -> Self:
+    def fit(
+        cls, rows: DataFrame, column: str = "embedding", components: int = COMPONENTS, dimension: int | None = None
+    ) -> Self:
         """Fit up to `components` directions on all `usable_vectors`. Repeated rows count each time.
 
         Directions without variance cannot be whitened and are left out, so an empty table and one of equal vectors
@@ -145,8 +154,8 @@ class Whitening:
         """
         if components < 1:
             raise ValueError(f"At least one component is needed, not {components}")
-        dimension = _common_dimension(rows, column)
-        vectors = rows.where(_is_usable(F.col(column), dimension)).select(F.col(column).cast("array<double>"))
+        dimension = dimension or common_dimension(rows, column)
+        vectors = usable_vectors(rows, column, dimension).select(F.col(column).cast("array<double>"))
         first = vectors.first()
         origin = np.array(first[0]) if first else np.zeros(dimension)
         blocks = _CentredBlocks(vectors, origin) if first else None

@@ -111,3 +111,11 @@ def test_a_deviation_is_exact_or_null(spark):
 
     assert deviations([2.0**62, 0.0], [2.0**62, 3e9 + 1]) == [(3 * 10**9 + 1) ** 2] * 2
     assert deviations([0.0], [4e9]) == deviations([0.0], [1e40]) == [None, None]
+
+
+def test_wide_embeddings_are_whitened_by_inner_solves_over_distributed_products(spark):
+    matrix = np.random.default_rng(0).normal(size=(400, 120)) @ _symmetric(0.8 ** np.arange(120)) + 1000
+    fit = Whitening.fit(_table(spark, matrix.tolist()), components=3)
+    values, vectors = np.linalg.eigh(np.cov(matrix.T, ddof=0))
+    assert fit.variances == pytest.approx(values[:-4:-1], rel=1e-12) and fit.residuals.max() < 1e-13
+    assert np.abs(np.abs(fit.directions.T @ vectors[:, :-4:-1]) - np.eye(3)).max() < 1e-11
