@@ -22,13 +22,14 @@ _PAIRS_PER_TASK = 500_000_000
 _log = logging.getLogger(__name__)
 
 
-def _tile_rows(df: DataFrame) -> int:
+def tile_rows(df: DataFrame) -> int:
+    """The most vectors or texts of either side that one search task holds at once."""
     return int(df.sparkSession.conf.get(TILE_SETTING, str(_DEFAULT_TILE_ROWS)))
 
 
 def fits_one_scan(queries: Sized) -> bool:
     """Whether the queries are few and small enough for every task to hold all of them."""
-    return queries.is_small and queries.count <= _tile_rows(queries.rows)
+    return queries.is_small and queries.count <= tile_rows(queries.rows)
 
 
 def search_by_scan(queries: Sized, items: DataFrame, kernel: SearchKernel, schema: str) -> DataFrame:
@@ -45,10 +46,10 @@ def search_by_cell(queries: DataFrame, items: DataFrame, kernel: SearchKernel, s
     A cell with many queries or many items is cut into tiles, by hashing `id`, so that a task holds a
     bounded number of each however skewed the cells are. Callers use a bounded number of cells.
     """
-    spark, tile_rows = items.sparkSession, _tile_rows(items)
+    spark, most = items.sparkSession, tile_rows(items)
     sides = queries.select("cell", F.lit(True).alias("asks")).union(items.select("cell", F.lit(False)))
     sizes = sides.groupBy("cell").agg(F.count_if("asks"), F.count_if(~F.col("asks"))).collect()
-    cuts = [(cell, math.ceil(q / tile_rows), math.ceil(i / tile_rows)) for cell, q, i in sizes if q and i]
+    cuts = [(cell, math.ceil(q / most), math.ceil(i / most)) for cell, q, i in sizes if q and i]
     grid = F.broadcast(literal_table(spark, "cell int, query_parts int, item_parts int", cuts))
     pairs = sum(q * i for _, q, i in sizes)
     _log.info("%d pairs meet in %d cells", pairs, len(cuts))

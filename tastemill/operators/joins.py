@@ -2,6 +2,7 @@
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,8 +15,9 @@ from tastemill.sources.storage import checkpoint
 
 BROADCAST_SETTING = "spark.tastemill.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 * 2**20
-_MOST_HOT_KEYS = 100
 _PIECES_PER_PARTITION = 64
+# The range of sizes of Spark's sketch of frequent items: its default, and the most that it accepts.
+_LEAST_TRACKED_KEYS, _MOST_TRACKED_KEYS = 10_000, 1_000_000
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -74,14 +76,22 @@ def materialize(df: DataFrame) -> Sized:
 
 
 def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Into how many pieces a row's key is to be cut, so that each is a small part of a shuffle partition."""
-    key_hash = F.xxhash64(*keys)
-    sketch = F.call_function("approx_top_k", key_hash, F.lit(_MOST_HOT_KEYS))
+    """Into how many pieces a row's key is to be cut, so that each is a small part of a shuffle partition.
+
+    The sketch grows with the partitions, so it misses no key that could fill one. Counts are powers of two, which
+    leaves a row a few hash sets to look in however many keys are hot.
+    """
+    partitions, key_hash = shuffle_partitions(rows.sparkSession), f"xxhash64(`{'`, `'.join(keys)}`)"
+    pieces = partitions * _PIECES_PER_PARTITION
+    tracked = min(max(8 * partitions, _LEAST_TRACKED_KEYS), _MOST_TRACKED_KEYS)
+    sketch = F.expr(f"approx_top_k({key_hash}, {min(pieces, tracked)}, {tracked})")
     total, hottest = rows.agg(F.count("*"), sketch).collect()[0]
-    pieces = shuffle_partitions(rows.sparkSession) * _PIECES_PER_PARTITION
-    salts = {key: math.ceil(count * pieces / total) for key, count in hottest if count * pieces > total}
-    by_key = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values()))).cast("map<bigint, bigint>")
-    return F.coalesce(by_key[key_hash], F.lit(1))
+    by_salts = defaultdict(list)
+    for key, count in hottest:
+        if count * pieces > total:
+            by_salts[2 ** math.ceil(math.log2(count * pieces / total))].append(f"{key}L")
+    cases = " ".join(f"WHEN {key_hash} IN ({', '.join(hot)}) THEN {salts}" for salts, hot in by_salts.items())
+    return F.expr(f"CASE {cases} ELSE 1 END") if cases else F.lit(1)
 
 
 def lookup(rows: DataFrame, table: DataFrame | Sized, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -6,18 +6,21 @@ import threading
 import uuid
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Container, Iterable, Iterator
+from collections.abc import Callable, Container, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastemill.session import concurrently
+from tastemill.session import concurrently, session_with
 
 _MARKER = "_COMMITTED"
+# Parquet checks a longer IN list only by its least and greatest value.
+_LONGEST_PUSHED_LIST = 10
 _setup_lock = threading.Lock()
 
 
@@ -57,6 +60,9 @@ class _Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        return self._system.makeQualified(self._path(path)).toString()
+
     def folders_holding(self, pattern: str) -> list[str]:
         """The names of the folders in which the files that match a glob pattern lie."""
         return [path.split("/")[-2] for path in self.matching(pattern)]
@@ -97,6 +103,34 @@ class _Files:
             self._made.remove(folder)
 
 
+@contextmanager
+def bucketed(df: DataFrame, keys: Sequence[str], buckets: int) -> Iterator[DataFrame]:
+    """Shuffle and sort rows by `keys` once, into the shared folder, for any number of joins and groupings by them.
+
+    The yielded rows belong to a session that shuffles into as many partitions as there are buckets, so plans that
+    start from them move only the other side. They are removed when the block ends: checkpoint what is to outlast it.
+    """
+    spark, table, parent = df.sparkSession, f"tastemill_{uuid.uuid4().hex}", shared_folder(df.sparkSession)
+    settings = {"spark.sql.shuffle.partitions": buckets, "spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+    files = _Files(spark, parent)
+    with files.new_folder(f"{files.qualified(parent)}/buckets") as folder:
+        writer = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+        writer.saveAsTable(table, format="parquet", path=folder)
+        try:
+            yield session_with(spark, settings).table(f"`{spark.catalog.currentDatabase()}`.{table}")
+        finally:
+            spark.sql(f"DROP TABLE {table}")
+    files.remove_own([folder])
+
+
+def is_any_of(column: str, numbers: Sequence[int]) -> Column:
+    """Like `isin`, in a form that lets a scan of sorted Parquet files skip the pages between the whole numbers."""
+    if len(numbers) <= _LONGEST_PUSHED_LIST:
+        return F.col(column).isin(*numbers)
+    half = len(numbers) // 2
+    return is_any_of(column, numbers[:half]) | is_any_of(column, numbers[half:])
+
+
 def ensure_folder(spark: SparkSession, path: str) -> str:
     """Return `path`, after creating that folder if it is absent."""
     _Files(spark, path).make_folder(path)
