@@ -1,7 +1,8 @@
 """Stored vectors and titles, from which any title is answered without fitting anything again.
 
 The titles are sorted and the vectors lie in one folder per cell. So asking for a few titles reads some Parquet row
-groups of the one and some files of the other, however large the catalogue is.
+groups of the one and some files of the other, however large the catalogue is. A title with a typing error or two
+is first looked up in an index of spellings.
 """
 
 from dataclasses import dataclass
@@ -17,8 +18,8 @@ from tastemill.operators.cell_store import CellStore
 from tastemill.operators.cleaning import TEXT_FIELDS, drop_missing
 from tastemill.operators.features import HybridSpace, WordCounts
 from tastemill.operators.recommenders import KNN, LIST_LENGTH, VECTOR_SPACE, Recommender, exact_seeds, fuzzy_seeds
-from tastemill.operators.titles import exact_titles, find_few
-from tastemill.session import concurrently
+from tastemill.operators.titles import SpellingIndex, exact_titles, find_few
+from tastemill.session import concurrently, spread
 from tastemill.sources.storage import StoredTable
 from tastemill.sources.tables import literal_table
 
@@ -39,6 +40,10 @@ def _write_part(vectors: DataFrame, title_key: Column, folder: str) -> None:
     titles.orderBy("title").write.parquet(f"{folder}/titles")
 
 
+def _stored_titles(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_TITLE_SCHEMA).parquet(f"{folder}/titles")
+
+
 @dataclass(frozen=True)
 class TitleIndex:
     """The stored word-count and hybrid vectors of a catalogue, each with the recipes' titles."""
@@ -57,7 +62,9 @@ class TitleIndex:
 
         def write_hybrid(version: str) -> None:
             vectors = HybridSpace.fit(complete, stop_words).vectors(complete, carry=["title"])
-            _write_part(vectors, title, f"{version}/{_HYBRID}")
+            folder = f"{version}/{_HYBRID}"
+            _write_part(vectors, title, folder)
+            SpellingIndex.write(spread(_stored_titles(recipes.sparkSession, folder), "title"), f"{folder}/spellings")
 
         with StoredTable(recipes.sparkSession, path).new_version() as version:
             steps = partial(write_word_counts, version), partial(write_hybrid, version)
@@ -79,13 +86,14 @@ class TitleIndex:
         if method not in METHODS or top_n < 1:
             raise ValueError(f"The method must be one of {', '.join(METHODS)}, and top_n at least 1")
         store = self.word_counts if method == BOW else self.hybrid
-        known = store.spark.read.schema(_TITLE_SCHEMA).parquet(f"{store.folder}/titles")
+        known = _stored_titles(store.spark, store.folder)
         metric, title = (EUCLIDEAN, strip(F.col("title"))) if method == KNN else (COSINE, F.col("title"))
         key = F.lower("query_title") if method == BOW else F.col("query_title")
         askers = titles.select("query_title", key).dropna().distinct().toDF("user_id", "liked_title")
 
         if len(asked := askers.take(FEW_TITLES + 1)) <= FEW_TITLES:
-            found = find_few([text for _, text in asked], known, forgiving=method != BOW)
+            spellings = SpellingIndex(store.spark, f"{self.hybrid.folder}/spellings")
+            found = find_few([text for _, text in asked], known, forgiving=method != BOW, spellings=spellings)
             seeds = [(user, found[text].id if text in found else None) for user, text in asked]
             hits = store.nearest({seed.id: seed.cell for seed in found.values()}, metric, top_n)
             lists = literal_table(store.spark, "user_id string, seed_id bigint", seeds).join(

@@ -1,18 +1,22 @@
 """Resolving typed titles to recipes. Where recipes share a title, the lowest id stands for it."""
 
 from collections.abc import Sequence
+from dataclasses import astuple, dataclass
+from typing import Self
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.kernels.covering import MOST_EDITS, LetterSets, sets_surviving
 from tastemill.kernels.hashing import band_keys
 from tastemill.kernels.matching import MATCH_SCHEMA, best_matches, best_of_pairs, similarity_ratio
-from tastemill.kernels.sparse import to_lists
+from tastemill.kernels.sparse import lists_by_row, to_lists
 from tastemill.operators.blockwise import fits_one_scan, search_by_cell, search_by_scan
 from tastemill.operators.joins import Sized, lookup, materialize
 from tastemill.session import shuffle_partitions, spread
-from tastemill.sources.storage import checkpoint
+from tastemill.sources.storage import checkpoint, is_any_of
 from tastemill.sources.tables import literal_table
 
 CUTOFF = 0.6
@@ -27,6 +31,11 @@ _HASHES_PER_BAND = 5
 _TITLES_PER_BUCKET = 24
 _SEGMENT_WIDTHS = (3, 5, 8)
 _MOST_SEGMENTS = 16
+_BALANCED_LETTERS = 256
+# Two wrong or swapped letters are four insertions and deletions. That takes 31 stored keys per title.
+_STORED_EDITS = 4
+_KEYS_PER_PAGE = 2000
+_LETTER_SETS_SCHEMA = "letters array<int>, choices array<array<int>>"
 
 
 def exact_titles(recipes: DataFrame, ignore_case: bool = True) -> DataFrame:
@@ -132,13 +141,58 @@ def banded_candidates(queries: DataFrame, titles: DataFrame) -> DataFrame:
     return lookup(postings, picks, ["key"]).where(_can_reach_floor()).drop("key")
 
 
+def _most_edits(ratio: str = "floor") -> Column:
+    """By how many insertions and deletions a title can differ from the `query` and still reach this ratio."""
+    return F.floor(F.try_divide(2 * F.length("query") * (1 - F.col(ratio)), F.col(ratio)) + 1e-9)
+
+
+def _letter_sets(titles: DataFrame) -> LetterSets:
+    """Letter sets that are balanced for the most frequent letters of these titles."""
+    letters = titles.select(F.explode(F.split("title", "")).alias("letter")).where(F.length("letter") == 1)
+    counts = letters.groupBy("letter").count().orderBy(F.desc("count"), "letter")
+    return LetterSets.balanced(dict(counts.take(_BALANCED_LETTERS)))
+
+
+def _with_covering_keys(titles: DataFrame, letter_sets: LetterSets, numbers: Sequence[int]) -> DataFrame:
+    """One row per title and numbered letter set, with the title's `key` under it."""
+
+    @F.arrow_udf("array<bigint>")
+    def keys(texts: pa.Array) -> pa.Array:
+        return to_lists(letter_sets.keys(texts.to_pylist(), numbers))
+
+    return titles.where(F.isnotnull("title")).withColumn("key", F.explode(keys("title")))
+
+
+def covering_candidates(queries: DataFrame, titles: DataFrame) -> DataFrame:
+    """Pair (`query`, `floor`) with (`title`, `id`) without losing any title that reaches the floor.
+
+    A title is a candidate if it equals the query once both are reduced to one of the query's `LetterSets`. Such a key
+    draws on every word, so a common word alone makes no pair. Queries whose floor allows more than `MOST_EDITS` edits
+    get no pairs. A pair comes once per shared key.
+    """
+    near = queries.withColumn("edits", _most_edits()).where(F.col("edits").between(0, MOST_EDITS))
+    needed = sorted({n for (edits,) in near.select("edits").distinct().collect() for n in sets_surviving(edits)})
+    if not needed:
+        return literal_table(titles.sparkSession, "title string, id bigint, query string, floor double")
+    letter_sets = _letter_sets(titles)
+    is_probed = np.array([np.isin(needed, sets_surviving(edits)) for edits in range(MOST_EDITS + 1)])
+
+    @F.arrow_udf("array<bigint>")
+    def keys(texts: pa.Array, edits: pa.Array) -> pa.Array:
+        rows, columns = np.nonzero(is_probed[edits.to_numpy()])
+        return lists_by_row(rows, letter_sets.keys(texts.to_pylist(), needed)[rows, columns], len(texts))
+
+    probes = near.select("query", "floor", F.explode(keys("query", "edits")).alias("key"))
+    postings = _with_covering_keys(titles.select("title", "id"), letter_sets, needed)
+    return lookup(postings, probes, ["key"]).where(_can_reach_floor()).drop("key")
+
+
 def _with_segments(queries: DataFrame) -> DataFrame:
     """Add the number of `segments` of which a title that reaches the `floor` must hold one, and their usable `width`.
 
-    Such a title differs from the query by at most 2 * length * (1 - floor) / floor insertions and deletions, and
-    each of those spoils one segment at most. `width` is null where segments would be too short or too many to pay off.
+    Each edit spoils one segment at most. `width` is null where segments would be too short or too many to pay off.
     """
-    edits = F.floor(F.try_divide(2 * F.length("query") * (1 - F.col("floor")), F.col("floor")) + 1e-9)
+    edits = _most_edits()
     fitting = F.filter(F.lit(list(_SEGMENT_WIDTHS)), lambda width: width * (edits + 1) <= F.length("query"))
     return queries.withColumns({"segments": edits + 1, "width": F.when(edits < _MOST_SEGMENTS, F.array_max(fitting))})
 
@@ -194,9 +248,10 @@ def _settle_by_joins(asked: Sized, titles: DataFrame, cutoff: float, tolerance:
     if not is_exact:
         return found
     unproven = checkpoint(_still_open(still_open, similar, 0.0))
-    far_from_all = _with_segments(unproven).where(F.isnull("width")).select(unproven.columns)
-    proofs = _scored(segment_candidates(unproven, titles)).unionByName(_search(materialize(far_from_all), titles))
-    return found.unionByName(proofs)
+    uncovered = unproven.where(F.coalesce(_most_edits() > MOST_EDITS, F.lit(True)))
+    far_from_all = _with_segments(uncovered).where(F.isnull("width")).select(unproven.columns)
+    rivals = covering_candidates(unproven, titles).unionByName(segment_candidates(uncovered, titles))
+    return found.unionByName(_scored(rivals)).unionByName(_search(materialize(far_from_all), titles))
 
 
 def closest_titles(
@@ -209,9 +264,9 @@ def closest_titles(
     """For each distinct `query`, the `matched_title` of greatest `ratio` and its `id`, if that reaches `cutoff`.
 
     Queries are settled in steps of rising cost: by equality; by an equi-join that finds single typing errors; and by
-    the `banded_candidates`. The better the match so far, the fewer `segment_candidates` can still beat it. Only a query
-    that is far from every title is searched for among all of fitting length. A handful of queries skip the joins.
-    Ties go to the greatest title.
+    the `banded_candidates`. The better the match so far, the fewer `covering_candidates`, or for a long text with
+    many errors `segment_candidates`, can still beat it. Only a query that is far from every title is searched for
+    among all of fitting length. A handful of queries skip the joins. Ties go to the greatest title.
 
     With a `tolerance` the result is approximate, and no step compares a query with all titles: a single typing error
     that close to the best possible ratio is accepted, and the banded candidates are the last step. `search_from`
@@ -235,10 +290,46 @@ def match_closest(requests: DataFrame, column: str, recipes: DataFrame, cutoff:
     return lookup(keyed, matches, ["query"], "left").drop("query")
 
 
-def find_few(texts: Sequence[str], recipes: DataFrame, forgiving: bool = True) -> dict[str, Row]:
+@dataclass(frozen=True)
+class SpellingIndex:
+    """Titles stored in the order of their covering keys, so that a mistyped one is found in a few Parquet pages."""
+
+    spark: SparkSession
+    folder: str
+
+    @classmethod
+    def write(cls, titles: DataFrame, folder: str) -> Self:
+        """Index a table of distinct values of `title` in a folder that does not exist yet."""
+        spark, letter_sets = titles.sparkSession, _letter_sets(titles)
+        literal_table(spark, _LETTER_SETS_SCHEMA, [astuple(letter_sets)]).write.parquet(f"{folder}/letters")
+        keyed = _with_covering_keys(titles.select("title"), letter_sets, sets_surviving(_STORED_EDITS))
+        keyed.orderBy("key").write.option("parquet.page.row.count.limit", _KEYS_PER_PAGE).parquet(f"{folder}/keys")
+        return cls(spark, folder)
+
+    def candidates(self, texts: Sequence[str], cutoff: float = CUTOFF) -> DataFrame:
+        """Each of a few texts as `query`, paired with every `title` that is at most four edits away and a few more."""
+        letter_sets = LetterSets(*self.spark.read.schema(_LETTER_SETS_SCHEMA).parquet(f"{self.folder}/letters").first())
+        keys = letter_sets.keys(texts, sets_surviving(_STORED_EDITS)).tolist()
+        probes = [(text, cutoff, key) for text, own in zip(texts, keys, strict=True) for key in own]
+        asked = F.broadcast(literal_table(self.spark, "query string, floor double, key bigint", probes))
+        stored = self.spark.read.schema("title string, key bigint").parquet(f"{self.folder}/keys")
+        pairs = stored.where(is_any_of("key", [key for _, _, key in probes])).join(asked, "key")
+        return pairs.where(_can_reach_floor()).drop("key")
+
+    def closest(self, texts: Sequence[str], cutoff: float = CUTOFF) -> dict[str, str]:
+        """What `closest_titles` would match, for those of a few texts whose best candidate no other title can beat."""
+        scored = _scored(self.candidates([text for text in texts if text], cutoff).withColumn("id", F.lit(0)))
+        proven = scored.where(_most_edits("ratio") <= _STORED_EDITS)
+        return dict(proven.groupBy("query").agg(F.max(F.struct("ratio", "title"))["title"]).collect())
+
+
+def find_few(
+    texts: Sequence[str], recipes: DataFrame, forgiving: bool = True, spellings: SpellingIndex | None = None
+) -> dict[str, Row]:
     """For those of a few texts that match a `title`, the row with that title and the lowest `id`.
 
-    Equal titles are found by a filter that reaches the scan. Only if `forgiving` are the other texts searched for.
+    Equal titles are found by a filter that reaches the scan. Only if `forgiving` are the other texts searched for:
+    first in the `spellings` of these titles, if there are any, and what those leave open among all titles.
     """
 
     def equal_to(titles: Sequence[str]) -> dict[str, Row]:
@@ -247,8 +338,10 @@ def find_few(texts: Sequence[str], recipes: DataFrame, forgiving: bool = True) -
 
     found = equal_to([text for text in texts if text or not forgiving])
     if forgiving and (others := set(texts) - found.keys()):
-        queries = literal_table(recipes.sparkSession, "query string", [(text,) for text in others])
-        closest = dict(closest_titles(queries, recipes).select("query", "matched_title").collect())
+        closest = spellings.closest(sorted(others)) if spellings else {}
+        if far := others - closest.keys():
+            queries = literal_table(recipes.sparkSession, "query string", [(text,) for text in far])
+            closest |= dict(closest_titles(queries, recipes).select("query", "matched_title").collect())
         rows = equal_to(list(closest.values()))
         found |= {text: rows[title] for text, title in closest.items()}
     return found

@@ -1,13 +1,23 @@
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tastemill.kernels.covering import MOST_EDITS, LetterSets, sets_surviving
 from tastemill.kernels.matching import best_matches, best_of_pairs, similarity_ratio
-from tastemill.operators.titles import banded_candidates, closest_titles, segment_candidates
+from tastemill.operators.titles import (
+    SpellingIndex,
+    banded_candidates,
+    closest_titles,
+    covering_candidates,
+    find_few,
+    segment_candidates,
+)
 from tastemill.plans import recommendations
+from tastemill.session import session_with
 from tastemill.sources.tables import literal_table
 from tests.brute_force import closest_title, hybrid_catalogue
 from tests.support import assert_same_rows, rows_of, runs
@@ -137,3 +147,73 @@ def test_a_query_meets_about_as_many_titles_in_a_tenfold_catalogue(spark):
         for size in (1000, 10_000)
     )
     assert large < 1.5 * small
+
+
+def _made_up_titles(count):
+    """Distinct titles of four out of a hundred words, so that every word is common."""
+    draw = random.Random(0)
+    words = ["".join(draw.choices("aaeeiioubcdfghklmnprstvy", k=6)) for _ in range(100)]
+    return list(dict.fromkeys(" ".join(draw.sample(words, 4)) for _ in range(count)))
+
+
+def _with_edits(text, edits, draw):
+    """The text after so many insertions and deletions, which are made up for the test."""
+    for _ in range(edits):
+        place = draw.randint(0, len(text))
+        text = text[:place] + draw.choice([text[place + 1 :], draw.choice("aez 🍲") + text[place:]])
+    return text
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text(max_size=40), st.text("abcde 🍲", max_size=20), st.integers(0, MOST_EDITS), st.randoms())
+def test_texts_share_a_covering_key_whatever_letters_the_sets_were_balanced_for(text, sample, edits, draw):
+    own, other = LetterSets.balanced(Counter(sample)).keys([text, _with_edits(text, edits, draw)], sets_surviving(edits))
+    assert (own == other).any()
+
+
+def test_covering_keys_lose_no_title_that_reaches_the_floor(spark):
+    draw = random.Random(3)
+    queries = [(text, draw.choice([0.85, 0.87, 0.9, 0.95, 1])) for text in _made_up_titles(40)]
+    titles = sorted({_with_edits(query, edits, draw) for query, _ in queries for edits in range(12)} | {""})
+    pairs = covering_candidates(
+        literal_table(spark, "query string, floor double", [*queries, ("far from all" * 9, 0.6)]),
+        literal_table(spark, "id bigint, title string", list(enumerate([*titles, None]))),
+    )
+    found = {tuple(pair) for pair in pairs.select("query", "title").collect()}
+    assert found >= {(q, title) for q, floor in queries for title in titles if similarity_ratio(title, q) >= floor}
+    assert len(found) < 0.05 * len(queries) * len(titles)
+
+
+def test_proving_a_match_takes_about_as_many_titles_in_a_tenfold_catalogue(spark):
+    draw, titles = random.Random(1), list(enumerate(_made_up_titles(10_000)))
+    queries = [(_with_edits(title, 3, draw), 0.93) for _, title in titles[:100]]
+    asked = literal_table(spark, "query string, floor double", queries)
+    small, large = (
+        covering_candidates(asked, literal_table(spark, "id bigint, title string", titles[:size])).count()
+        for size in (1000, 10_000)
+    )
+    assert len(queries) <= small <= large < 1.5 * small
+
+
+def test_stored_spellings_give_the_closest_title_and_leave_far_texts_to_the_search(spark, tmp_path, monkeypatch):
+    draw, titles = random.Random(2), [*_made_up_titles(300), "soup a", "soup b", ""]
+    recipes = literal_table(spark, "id bigint, title string", list(enumerate(titles)))
+    spellings = SpellingIndex.write(recipes, f"{tmp_path}/full")
+
+    def check(texts):
+        found = {text: row.title for text, row in find_few(texts, recipes, spellings=spellings).items()}
+        assert found == {text: best[1] for text in texts if text and (best := closest_title(text, titles))}
+
+    check([*(_with_edits(title, n % 12, draw) for n, title in enumerate(titles[:60])), "", "?", "x" * 5000])
+    monkeypatch.setattr("tastemill.operators.titles.closest_titles", lambda *_: pytest.fail("All titles were read"))
+    check([*(_with_edits(title, 3, draw) for title in titles[:20]), "soup x"])
+    assert SpellingIndex.write(recipes.limit(0), f"{tmp_path}/empty").closest(["soup"]) == {} == spellings.closest([""])
+
+
+def test_a_mistyped_title_reads_few_of_the_stored_spellings(spark, tmp_path):
+    titles, session = _made_up_titles(20_000), session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    index = SpellingIndex.write(literal_table(session, "title string", [(title,) for title in titles]), str(tmp_path))
+    pairs = index.candidates([titles[0][1:]])
+    assert titles[0] in {pair.title for pair in pairs.collect()}
+    scan = pairs._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 0.15 * session.read.parquet(f"{tmp_path}/keys").count()
