@@ -59,6 +59,11 @@ def session_with(spark: SparkSession, settings: dict[str, str | int]) -> SparkSe
     return session
 
 
+def in_session(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Rows from a `session_with` other settings, for plans that are to run with those of `spark` again."""
+    return spark.range(0).limit(0).select().unionByName(df, allowMissingColumns=True)
+
+
 def tasks_for(spark: SparkSession, work: float, work_per_task: float) -> int:
     """Enough tasks to use every core and to keep each task's share of the work bounded."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(work / work_per_task))
