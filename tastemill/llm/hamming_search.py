@@ -2,12 +2,12 @@
 
 Codes are cut into m segments with one hash table each. A code that differs from a query by more than r bits in every
 segment differs by at least m(r + 1) in all. So the radius r grows until a query's kth verified distance lies below
-that. Spark holds each table as pages, by the leading bits of the segment, and sends a query only to the pages
-within its radius.
+that. Each table is cut into pages, by the leading bits of the segment, which are shuffled into buckets once. At
+every radius only the queries move, and only to the pages within that radius.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -18,16 +18,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.llm import batches
-from tastemill.operators.blockwise import search_by_cell
+from tastemill.operators.blockwise import tile_rows
 from tastemill.operators.joins import materialize
 from tastemill.operators.ordering import top_per_group
-from tastemill.sources.storage import checkpoint
+from tastemill.session import in_session, tasks_for
+from tastemill.sources.storage import bucketed, checkpoint
 from tastemill.sources.tables import literal_table
 
 _FOUND = "id bigint, neighbour_id bigint, distance int"
-_CODES_PER_PAGE = 4096
+# A code is far smaller than the vectors for which a tile is sized.
+_TILES_PER_PAGE = 4
+_TILES_OF_QUERIES_PER_PAGE = 64
+_CODES_PER_BUCKET = 2_000_000
 _MOST_PAGE_BITS = 16
-_QUERIES_PER_BLOCK = 128
+_QUERIES_PER_BLOCK = 32
 
 
 def sign_code(vector: Column, bits: int) -> Column:
@@ -66,10 +70,10 @@ class _Segment:
         return (self.values(codes) & (2**self.slot_bits - 1)).astype(np.intp)
 
 
-def _segments(bits: int, codes: int) -> list[_Segment]:
+def _segments(bits: int, codes: int, codes_per_page: int) -> list[_Segment]:
     """Segments of about log2(codes) bits, at which a slot holds about one code."""
     wanted = min(max(math.log2(max(codes, 1)), 8), 32)
-    page_bits = min(max(math.ceil(math.log2(max(codes, 1) / _CODES_PER_PAGE)), 2), _MOST_PAGE_BITS)
+    page_bits = min(max(math.ceil(math.log2(max(codes, 1) / codes_per_page)), 2), _MOST_PAGE_BITS)
     segments = []
     for word, first in enumerate(range(0, bits, 64)):
         used = min(64, bits - first)
@@ -131,37 +135,70 @@ def _one_code_per_id(rows: DataFrame, bits: int) -> DataFrame:
     return usable.groupBy(F.col("id").cast("bigint").alias("id")).agg(F.min("code").alias("code"))
 
 
+def _requests(waiting: DataFrame, segments: Sequence[_Segment], radius: int) -> DataFrame:
+    """Each query once per `cell` within `radius` of its own, with the bits `spent` on getting there."""
+    page_bits = max(segment.width - segment.slot_bits for segment in segments)
+    flips = np.flatnonzero(np.bitwise_count(np.arange(2**page_bits)) <= radius).astype(np.int32)
+    cell = F.col("home").bitwiseXOR(F.col("flip"))
+    return (
+        waiting.withColumn("home", F.explode(_cells(segments)))
+        .withColumn("flip", F.explode(F.lit(flips)))
+        .select("id", "code", "bound", cell.alias("cell"), F.bit_count("flip").alias("spent"))
+    )
+
+
+def _visits(
+    pages: DataFrame, parts: DataFrame, requests: DataFrame, probe: Callable[..., Iterator[pa.RecordBatch]]
+) -> Iterator[DataFrame]:
+    """What the requests find in the bucketed pages. A page in great demand gets its requests in several waves.
+
+    `parts` says into how many parts each cell is cut. A table has at most 2^16 cells, which bounds the broadcasts.
+    """
+
+    def search(page: pa.Table, asking: pa.Table) -> pa.Table:
+        found = list(probe(asking, page.to_batches())) if len(page) and len(asking) else []
+        return pa.Table.from_batches(found) if found else pa.table({})
+
+    waves = F.ceil(F.count("*") / (_TILES_OF_QUERIES_PER_PAGE * tile_rows(pages))).alias("waves")
+    demand = checkpoint(requests.groupBy("cell").agg(waves).join(F.broadcast(parts), "cell"))
+    for wave in range(demand.agg(F.max("waves")).first()[0] or 0):
+        wanted = demand.where(F.col("waves") > wave)
+        due = requests.join(F.broadcast(wanted), "cell").where(F.pmod(F.xxhash64("id"), "waves") == wave)
+        every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+        asking = due.select(*requests.columns, every_part).groupBy("cell", "part")
+        visited = pages.join(F.broadcast(wanted), "cell", "left_semi").groupBy("cell", "part")
+        yield visited.cogroup(asking).applyInArrow(search, _FOUND)
+
+
 def nearest_codes(queries: DataFrame, items: DataFrame, bits: int, k: int = 10) -> DataFrame:
     """For each query the k nearest items: `query_id`, `rank` from 1, `neighbour_id` and Hamming `distance`.
 
     Both tables have an `id` and a `code` of `bits` bits as `sign_code` packs them. Ties go to the lower id, and a
     query that is also an item finds itself. With fewer than k items, all are listed. Rows without an id or a whole
-    code are left out, of several codes with one id the least counts, and other columns are ignored.
+    code are left out, of several codes with one id the least counts, and other columns are ignored. If either table
+    is empty, so is the result.
     """
     # Of any number of equal codes, only the k lowest ids can be in a list.
     indexed = materialize(top_per_group(_one_code_per_id(items, bits), ["code"], ["id"], k).drop("rank"))
-    segments, k = _segments(bits, indexed.count), min(k, indexed.count)
-    pages = indexed.rows.withColumn("cell", F.explode(_cells(segments)))
-    page_bits = max(segment.width - segment.slot_bits for segment in segments)
+    spark, codes_per_page = items.sparkSession, _TILES_PER_PAGE * tile_rows(items)
+    segments, k = _segments(bits, indexed.count, codes_per_page), min(k, indexed.count)
+    entries = indexed.rows.withColumn("cell", F.explode(_cells(segments)))
+    # Pages vary in size, so only one that is over twice as full as planned is cut.
+    n_parts = F.ceil(F.count("*") / (2 * codes_per_page)).cast("int")
+    parts = checkpoint(entries.groupBy("cell").agg(n_parts.alias("parts")))
+    part = F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part")
+    in_parts = entries.join(F.broadcast(parts), "cell").select("id", "code", "cell", part)
+    buckets = tasks_for(spark, indexed.count * len(segments), _CODES_PER_BUCKET)
     waiting = materialize(_one_code_per_id(queries, bits).withColumn("bound", F.lit(bits)))
-    best, radius = literal_table(items.sparkSession, f"{_FOUND}, rank int"), 0
-    while waiting.count and k:
-        flips = np.flatnonzero(np.bitwise_count(np.arange(2**page_bits)) <= radius).astype(np.int32)
-        requests = (
-            waiting.rows.withColumn("home", F.explode(_cells(segments)))
-            .withColumn("flip", F.explode(F.lit(flips)))
-            .select(
-                "id",
-                "code",
-                "bound",
-                F.col("home").bitwiseXOR(F.col("flip")).alias("cell"),
-                F.bit_count("flip").alias("spent"),
-            )
-        )
-        found = search_by_cell(requests, pages, partial(_probe_page, segments, radius, k), _FOUND)
-        best = checkpoint(top_per_group(best.drop("rank").union(found), ["id"], ["distance", "neighbour_id"], k))
-        radius += 1
-        with_kth = waiting.rows.join(best.where(F.col("rank") == k).hint("merge"), "id", "left")
-        unproven = with_kth.select("id", "code", F.coalesce("distance", "bound").alias("bound"))
-        waiting = materialize(unproven.where(F.col("bound") >= len(segments) * radius))
-    return best.select(F.col("id").alias("query_id"), "rank", "neighbour_id", "distance")
+    best, radius = literal_table(spark, f"{_FOUND}, rank int"), 0
+    with bucketed(in_parts, ["cell", "part"], buckets) as pages:
+        while waiting.count and k:
+            requests = _requests(waiting.rows, segments, radius)
+            for found in _visits(pages, parts, requests, partial(_probe_page, segments, radius, k)):
+                seen = found.union(best.drop("rank"))
+                best = checkpoint(top_per_group(seen, ["id"], ["distance", "neighbour_id"], k))
+            radius += 1
+            with_kth = waiting.rows.join(best.where(F.col("rank") == k).hint("merge"), "id", "left")
+            unproven = with_kth.select("id", "code", F.coalesce("distance", "bound").alias("bound"))
+            waiting = materialize(unproven.where(F.col("bound") >= len(segments) * radius))
+    return in_session(spark, best).select(F.col("id").alias("query_id"), "rank", "neighbour_id", "distance")

@@ -2,8 +2,10 @@ import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tastemill.llm import queries
+from tastemill.llm import hamming_search, queries
 from tastemill.llm.hamming_search import nearest_codes, sign_code
+from tastemill.operators.blockwise import TILE_SETTING
+from tastemill.session import session_with
 from tastemill.sources.tables import literal_table
 from tests.llm.support import runs_on_corpus
 from tests.support import assert_same_rows
@@ -42,6 +44,24 @@ def test_long_clustered_and_repeated_codes_equal_brute_force_in_small_tiles(spar
     assert_same_rows(nearest_codes(codes.where("id % 10 = 0"), codes, 70, k=7), list(expected))
 
 
+def test_crowded_pages_are_visited_in_waves_and_the_index_never_moves(spark, monkeypatch, capsys):
+    vectors, waves, visits = np.random.default_rng(1).normal(1, size=(300, 16)), [], hamming_search._visits
+    monkeypatch.setattr(hamming_search, "_visits", lambda *given: waves.append(list(visits(*given))) or waves[-1])
+    codes = coded(session_with(spark, {TILE_SETTING: 1}), vectors.tolist(), 16)
+
+    def explained(df):
+        df.explain()
+        return df.checkpoint()
+
+    monkeypatch.setattr(hamming_search, "checkpoint", explained)
+    assert_same_rows(nearest_codes(codes, codes, 16, k=3), list(plain_lists(list(range(300)), vectors, range(300), 3)))
+    searches = capsys.readouterr().out.split("FlatMapCoGroupsInArrow")[1:]
+    assert len(waves[0]) > 1 and len(searches) == sum(map(len, waves))
+    for plan in searches:
+        above_scan, is_bucketed, _ = plan.partition("Bucketed: true")
+        assert is_bucketed and "Exchange" not in above_scan
+
+
 def test_odd_vectors_have_defined_codes(spark):
     vectors = [None, [], [1.0, None, float("nan"), 0.0, 2.0], [-1.0] * 63 + [1.0, 1.0]]
     assert_same_rows(coded(spark, vectors, 65), [(0, None), (1, None), (2, [17, 0]), (3, [-(2**63), 1])])
