@@ -1,14 +1,18 @@
 """Personalised PageRank as joins and sums, for several walks at once."""
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.joins import lookup
-from tastemill.sources.storage import checkpoint
+from tastemill.operators.joins import lookup, materialize
+from tastemill.session import in_session, tasks_for
+from tastemill.sources.storage import bucketed, checkpoint
 
 _STEPS_PER_CHECKPOINT = 4
+_LEAST_MOVES_PER_BUCKET, _MOST_MOVES_PER_BUCKET = 50_000, 2_000_000
+_ORIGIN = ["walk", "origin", "origin_part"]
 
 
 def _has_settled(ranks: DataFrame, earlier: DataFrame, tolerance: float) -> bool:
@@ -22,6 +26,26 @@ def _has_settled(ranks: DataFrame, earlier: DataFrame, tolerance: float) -> bool
     return not any(change > tolerance * total for _, change, total in walks)
 
 
+def _iterate(moves: DataFrame, damping: float, steps: int | None, tolerance: float) -> DataFrame:
+    """The checkpointed ranks, not yet scaled, that power iteration over these moves arrives at."""
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    received = F.sum(F.col("given") + F.col("passed") * F.zeroifnull("rank")).alias("rank")
+    with_ranks, earlier = moves.withColumn("rank", F.lit(0.0)), None
+    for step in count():
+        ranks = with_ranks.withColumn("part", every_part).groupBy("walk", "node", "part").agg(received)
+        if step == steps:
+            return checkpoint(ranks)
+        if (step + 1) % _STEPS_PER_CHECKPOINT == 0:
+            if earlier is None:
+                # Any start has the same limit. One that already holds the rank still to come gets there sooner.
+                ranks = ranks.withColumn("rank", F.col("rank") / (1 - damping**_STEPS_PER_CHECKPOINT))
+            ranks = checkpoint(ranks)
+            if earlier is not None and _has_settled(ranks, earlier, tolerance):
+                return ranks
+            earlier = ranks
+        with_ranks = moves.join(ranks.toDF(*_ORIGIN, "rank").hint("merge"), _ORIGIN, "left")
+
+
 def personalised_pagerank(
     edges: DataFrame,
     seeds: DataFrame,
@@ -38,6 +62,7 @@ def personalised_pagerank(
     `edges` has `walk`, `node`, `target` and a positive `weight`; `seeds` has `walk`, `node` and a positive `weight`.
     At a dead end, and otherwise with probability 1 - `damping`, a walk restarts at a seed. Each walk's ranks sum to 1.
     The edges of a hub are cut into parts that receive its rank separately, so no task has to hold them all.
+    Edges are bucketed by their origin once, and a step shuffles only ranks.
     """
     key = ["walk", "node"]
     degrees = checkpoint(
@@ -47,27 +72,12 @@ def personalised_pagerank(
     along_edges = lookup(edges, degrees, key).select(*key, part, "target", passed, F.lit(0.0))
     # A restart is a move that gives a fixed amount. So each step is one join and one sum, which share a shuffle.
     restarts = seeds.select(*key, F.lit(0), "node", F.lit(0.0), "weight")
-    moves = along_edges.union(restarts).toDF("walk", "origin", "origin_part", "node", "passed", "given")
-    moves = checkpoint(lookup(moves, degrees.drop("total"), key, "left").fillna({"parts": 1}))
-    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    received = F.sum(F.col("given") + F.col("passed") * F.zeroifnull("rank")).alias("rank")
-    with_ranks = moves.withColumn("rank", F.lit(0.0))
-    earlier = None
-    for step in count():
-        ranks = with_ranks.withColumn("part", every_part).groupBy(*key, "part").agg(received)
-        if step == steps:
-            ranks = checkpoint(ranks)
-            break
-        if (step + 1) % _STEPS_PER_CHECKPOINT == 0:
-            if earlier is None:
-                # Any start has the same limit. One that already holds the rank still to come gets there sooner.
-                ranks = ranks.withColumn("rank", F.col("rank") / (1 - damping**_STEPS_PER_CHECKPOINT))
-            ranks = checkpoint(ranks)
-            if earlier is not None and _has_settled(ranks, earlier, tolerance):
-                break
-            earlier = ranks
-        origin = ["walk", "origin", "origin_part"]
-        with_ranks = moves.join(ranks.toDF(*origin, "rank").hint("merge"), origin, "left")
+    moves = along_edges.union(restarts).toDF(*_ORIGIN, "node", "passed", "given")
+    moves = materialize(lookup(moves, degrees.drop("total"), key, "left").fillna({"parts": 1}))
+    spark, worthwhile = edges.sparkSession, max(math.ceil(moves.count / _LEAST_MOVES_PER_BUCKET), 1)
+    buckets = min(tasks_for(spark, moves.count, _MOST_MOVES_PER_BUCKET), worthwhile)
+    with bucketed(moves.rows, _ORIGIN, buckets) as by_origin:
+        ranks = in_session(spark, _iterate(by_origin, damping, steps, tolerance))
     ranks = ranks.where((F.col("part") == 0) & (F.col("rank") > 0))
     # What dead ends lose would restart at the seeds, which only scales all ranks of a walk alike.
     totals = ranks.groupBy("walk").agg(F.sum("rank").alias("total"))
