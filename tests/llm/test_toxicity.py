@@ -2,14 +2,16 @@
 
 import itertools
 import random
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tastemill.llm import queries
 from tastemill.llm.crf import ChainField
-from tastemill.llm.toxicity import ToxicityTagger, label_tokens, offending_words
+from tastemill.llm.toxicity import ToxicityTagger, _tokenize, label_tokens, offending_words
 from tastemill.sources.tables import literal_table
 from tests.llm.support import by_id, prose, runs_on_corpus, texts_table
 from tests.support import rows_of
@@ -35,6 +37,49 @@ def test_marginals_equal_the_sum_over_all_tag_sequences(lengths):
     assert field.marginals(np.arange(count), is_first) == pytest.approx(expected)
 
 
+def enumerated(field, tokens):
+    """Every tag sequence for these tokens of the field's vocabulary, and its probability."""
+    at = [-1, *np.searchsorted(field.vocabulary, tokens), -1]
+    scores = [
+        field.bias + field.lexicon_weight * (token in field.lexicon) + field.weights[[1, 0, 2], at[n : n + 3]].sum()
+        for n, token in enumerate(tokens)
+    ]
+    paths = np.array(list(itertools.product([0, 1], repeat=len(tokens))))
+    weights = np.exp(paths @ scores + field.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1))
+    return paths, weights / weights.sum()
+
+
+def test_training_ends_where_the_enumerated_likelihood_is_flat():
+    draw = np.random.default_rng(0)
+    tokens = draw.integers(4, size=(12, 5)).astype(np.uint64)
+    tags = (draw.random(tokens.shape) < 0.15 + 0.2 * tokens).astype(np.int64)
+    field = ChainField.fit(tokens.ravel(), np.arange(60) % 5 == 0, tags.ravel(), np.array([3], np.uint64), 3000)
+
+    def objective(model):
+        chances = (enumerated(model, own) for own in tokens)
+        fit = sum(np.log(each[(paths == seen).all(axis=1)][0]) for (paths, each), seen in zip(chances, tags))
+        squares = (model.weights**2).sum(axis=1) @ [0.02, 3, 3] + 0.02 * model.lexicon_weight**2
+        return fit - (squares + (model.transitions**2).sum()) / 2
+
+    for name in ("bias", "lexicon_weight", "transitions", "weights") * 3:
+        value = getattr(field, name)
+        step = 1e-5 * draw.normal(size=np.shape(value)) * (np.arange(5) < 4 if name == "weights" else 1)
+        above, below = (objective(replace(field, **{name: value + sign * step})) for sign in (1, -1))
+        assert abs(above - below) / 2e-5 < 1e-3
+
+
+def test_document_scores_equal_those_from_enumerated_marginals(spark):
+    draw, texts = np.random.default_rng(1), ["blorp", "a fine day", "a blorp zib day a day"]
+    tokens = [_tokenize(pa.array([text], pa.large_string()))[3] for text in texts]
+    field = ChainField(np.unique(np.concatenate(tokens)), draw.normal(size=(3, 6)), -0.5, draw.normal(size=(2, 2)))
+    tagged = by_id(ToxicityTagger(field, (0.3, 1.5, -0.5)).tag(texts_table(spark, texts)))
+    for n, own in enumerate(tokens):
+        paths, chances = enumerated(field, own)
+        marginals = chances @ paths
+        odds = np.exp(0.3) * (marginals.sum() + 0.1) ** 1.5 * ((len(own) + 1) / 200) ** -0.5
+        assert tagged[n]["score"] == pytest.approx(marginals.max() * odds / (1 + odds))
+
+
 def test_spans_have_code_point_offsets_anywhere_in_a_text(spark):
     sequences = [
         (prose(6, n).split() + ["utter", "blorp"] * (n % 2), [False] * 6 + [True] * 2 * (n % 2)) for n in range(80)
