@@ -82,3 +82,11 @@ def test_ids_that_spell_no_text_are_decoded_leniently(model):
     assert model.decode_ids(
         pa.array([[1, 2, None, -5, 10**6], [int(model.byte_ids[0xC3])]])
     ).to_pylist() == ["", "\ufffd"]
+
+
+def test_of_equally_good_segmentations_the_one_with_the_longest_last_piece_wins():
+    scores = {"▁": -1.0, "a": -1.0, "b": -1.0, "ab": -2.0, "ba": -2.0}
+    model = PieceModel.of(dict(enumerate(scores.items(), start=256)), range(256))
+    encoded = model.encode_texts(pa.array(["ab", "aba", "bab"], pa.large_string())).to_pylist()
+    spelt = [[list(scores)[piece - 256] for piece in ids] for ids in encoded]
+    assert spelt == [["▁", "ab"], ["▁", "a", "ba"], ["▁", "b", "ab"]]
