@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from tastemill.kernels.covering import MOST_EDITS, LetterSets, sets_surviving
 from tastemill.kernels.matching import best_matches, best_of_pairs, similarity_ratio
+from tastemill.operators.joins import BROADCAST_SETTING
 from tastemill.operators.titles import (
     SpellingIndex,
     banded_candidates,
@@ -21,6 +22,7 @@ from tastemill.session import session_with
 from tastemill.sources.tables import literal_table
 from tests.brute_force import closest_title, hybrid_catalogue
 from tests.support import assert_same_rows, rows_of, runs
+from tests.traffic import traffic
 
 _TEXTS = st.lists(st.text("ab c🍲", max_size=8) | st.text("abc", min_size=60, max_size=80), unique=True, max_size=8)
 
@@ -217,3 +219,18 @@ def test_a_mistyped_title_reads_few_of_the_stored_spellings(spark, tmp_path):
     assert titles[0] in {pair.title for pair in pairs.collect()}
     scan = pairs._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert 0 < scan.metrics().apply("numOutputRows").value() < 0.15 * session.read.parquet(f"{tmp_path}/keys").count()
+
+
+@pytest.mark.parametrize("candidates", [banded_candidates, covering_candidates, segment_candidates])
+def test_keys_that_no_query_has_are_not_shuffled(spark, candidates):
+    titles, draw = _made_up_titles(3000), random.Random(0)
+    queries = [(_with_edits(title, 2, draw), 0.9) for title in titles[:20]]
+
+    def pairs(session):
+        asked = literal_table(session, "query string, floor double", queries)
+        known = literal_table(session, "id bigint, title string", list(enumerate(titles)))
+        return sorted(candidates(asked, known).select("query", "id").collect())
+
+    with traffic(spark) as moved:
+        found = pairs(session_with(spark, {BROADCAST_SETTING: 10_000}))
+    assert found and found == pairs(spark) and 0 < moved.rows < 10 * len(titles)
