@@ -14,8 +14,12 @@ from pyspark.sql import types as T
 from tastemill.functions import jsonld
 from tastemill.functions.numbers import first_decimal, parse_count, parse_stars, round_significant, shortest_decimal
 from tastemill.kernels.markup import Field, PageReader, Selector
+from tastemill.kernels.sparse import blocks
 from tastemill.operators.cleaning import fill_defaults
 
+# As Python strings, pages take up to four times the bytes that they have in a batch.
+_PAGES_AT_ONCE = 256
+
 # Where the fields are found in the default page layout.
 _RATING_BLOCK = Selector("div", attribute=("data-testid", "recipe-rating"))
 RECIPE_LAYOUT = (
@@ -70,7 +74,7 @@ def select_fields(pages: DataFrame, fields: Sequence[Field], keep: Sequence[str]
 
     def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = PageReader(fields)
-        for batch in batches:
+        for batch in blocks(batches, _PAGES_AT_ONCE):
             rows = [reader.read(html) for html in batch["html"].to_pylist()]
             result = batch.drop_columns(["html"])
             for position, field in enumerate(fields):

@@ -1,4 +1,5 @@
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from decimal import Decimal
 from statistics import fmean
@@ -15,6 +16,7 @@ from tastemill.operators.extraction import (
     RECORD_FIELDS,
     as_export_text,
     extract,
+    select_fields,
 )
 from tastemill.plans import crawl, reports
 from tests import awkward
@@ -156,3 +158,26 @@ def test_export_text_of_a_page_with_nothing_but_a_cuisine(spark):
         "Title Not Found,Time Not Found,Image Not Found,Ingredients Not Found,N/A,N/A,"
         "Not Found (No JSON-LD detected),Thai,Diet Info Not Found,False,False,u"
     )
+
+
+def test_a_large_batch_of_pages_is_never_held_as_python_strings(spark, monkeypatch):
+    class WeighingReader:
+        """Gives the bytes that Python holds in place of a page's field."""
+
+        def __init__(self, _):
+            tracemalloc.start()
+
+        def __del__(self):
+            tracemalloc.stop()
+
+        def read(self, _):
+            return [str(tracemalloc.get_traced_memory()[0])]
+
+    def reader(fields):
+        return (WeighingReader if fields[0].name == "held" else PageReader)(fields)
+
+    monkeypatch.setattr("tastemill.operators.extraction.PageReader", reader)
+    pages = spark.range(5000, numPartitions=1).selectExpr("id AS page_id", "repeat('x', 2000) AS html")
+    held = [int(row.held) for row in select_fields(pages, [Field("held", Selector("p"))]).collect()]
+    # The batch itself takes the pages' bytes once.
+    assert len(held) == 5000 and max(held) < 1.5 * 5000 * 2000
