@@ -21,16 +21,20 @@ _RECORD = rf"(?:\A\x{{FEFF}})?+({_FIELD}(?:,{_FIELD})*+)\r?(?:\n|\z)"
 REJECTED_SCHEMA = "file_id bigint, record_no bigint, record string, reason string"
 
 _SHELVES_PER_CORE = 8
+# On a local disk Hadoop would add a checksum file to every delivery, which costs as much as the delivery itself.
+_PLAIN_LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def write_folder(files: DataFrame, folder: str) -> None:
     """Add each delivery to `folder` as a text file of its own, under `shelf=<n>/file_id=<id>/`.
 
-    With the shelves in between, Spark lists the folder with a few tasks per core, not one per file.
+    With the shelves in between, Spark lists the folder with a few tasks per core, not one per file. One task writes
+    a whole shelf, so the commit renames new shelves and not each of their files.
     """
     shelves = files.sparkSession.sparkContext.defaultParallelism * _SHELVES_PER_CORE
     shelved = files.select(F.pmod("file_id", F.lit(shelves)).alias("shelf"), "file_id", "csv_text")
-    shelved.write.mode("append").partitionBy("shelf", "file_id").text(folder)
+    by_shelf = shelved.repartitionById(shelves, F.col("shelf").cast("int"))
+    by_shelf.write.mode("append").options(**_PLAIN_LOCAL_FILES).partitionBy("shelf", "file_id").text(folder)
 
 
 def landed_file_id(path: str = "_metadata.file_path") -> Column:

@@ -6,7 +6,7 @@ from tastemill.plans import catalogue
 from tastemill.session import session_with
 from tastemill.sources.csv_files import export_csv
 from tastemill.sources.csv_tables import ImportedCsv, read_csv
-from tastemill.sources.deliveries import numbered_recipes, records_in_order
+from tastemill.sources.deliveries import numbered_recipes, records_in_order, write_folder
 from tastemill.sources.imports import import_recipes
 from tastemill.sources.large_csv import as_deliveries
 from tastemill.sources.storage import load
@@ -181,3 +181,12 @@ def test_a_stream_reads_one_large_file_in_many_tasks(spark, tmp_path):
     assert_same_rows(job.result().select("category", "n", "mean"), [("Main", 2000, 4.5)])
     assert_same_rows(job.quarantine.read().select("record_no", "record"), [(2000, "short")])
     assert tasks[0] > 10
+
+
+def test_each_shelf_of_deliveries_is_written_by_one_task(spark, tmp_path):
+    files = spark.range(100, numPartitions=4).selectExpr("id AS file_id", "string(id) AS csv_text")
+    write_folder(files, str(tmp_path))
+    written = list(tmp_path.glob("shelf=*/file_id=*/*"))
+    assert sorted(int(path.read_text()) for path in written) == list(range(100))
+    writers = {(path.parent.parent, path.name.split("-")[1]) for path in written}
+    assert len(writers) == len(list(tmp_path.glob("shelf=*")))
