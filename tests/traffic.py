@@ -28,3 +28,18 @@ def traffic(spark):
 def is_on_disk(stored):
     """Whether the files of a checkpoint still exist."""
     return Path(urlparse(stored._jdf.logicalPlan().rdd().getCheckpointFile().get()).path).exists()
+
+
+def noted_checkpoints(spark, monkeypatch):
+    """A list to which every checkpoint of this session is added from now on."""
+    frame, made = type(spark.range(0)), []
+    store = frame.checkpoint
+
+    def noted(rows):
+        stored = store(rows)
+        if rows.sparkSession is spark:
+            made.append(stored)
+        return stored
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    return made
