@@ -13,12 +13,12 @@ from tests.support import Outcome, Tables, write_tables
 # No job may depend on the session's time zone, so the tests run in one that is far from UTC.
 _TIME_ZONE = "Asia/Kathmandu"
 
-# Thousands of tiny stages need room for generated code, and gain nothing from a record of past stages.
+# Thousands of tiny stages need room for generated code, and a record of only as many as one search runs.
 _SETTINGS = {
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms4g",
-    "spark.ui.retainedJobs": "50",
-    "spark.ui.retainedStages": "50",
+    "spark.ui.retainedJobs": "500",
+    "spark.ui.retainedStages": "500",
     "spark.sql.ui.retainedExecutions": "20",
 }
 
