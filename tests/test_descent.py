@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 from tastemill.kernels.nearest import COSINE
 from tastemill.operators import neighbour_graph
 from tastemill.operators.hash_tables import HashTables, best_distinct
+from tastemill.operators.joins import measure
 from tastemill.sources.storage import checkpoint
 from tests.support import assert_same_rows
 from tests.vectors import Vectors
@@ -20,3 +21,14 @@ def test_the_blocks_of_a_region_report_each_link_once(spark, monkeypatch):
     repeats = in_small_blocks.groupBy("query_id", "id").count().agg(F.max("count")).first()[0]
     assert repeats <= spark.sparkContext.defaultParallelism
     assert_same_rows(best_distinct(in_small_blocks, 12), best_distinct(found(600), 12), tolerance=0)
+
+
+def test_a_few_vectors_get_their_lists_of_the_whole_graph_for_fewer_pairs(spark):
+    table = Vectors.hybrid(1000).table(spark)
+    few = measure(table.rows.where("id < 20"))
+    whole, part = (
+        neighbour_graph.neighbour_graph(table, recall=1.0, judged_on=few, bucket_rows=20, only_judged=only_judged)
+        for only_judged in (False, True)
+    )
+    assert_same_rows(part.lists, whole.lists.where("query_id < 20"), tolerance=0)
+    assert part.recall == whole.recall and part.pairs < whole.pairs
