@@ -5,11 +5,18 @@ by itself whether it starts inside quotes. So each run of lines is scanned under
 these outcomes, a row per run, settles which is true.
 """
 
+from collections.abc import Iterator
+from itertools import chain, groupby
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastemill.operators.joins import lookup, materialize
 from tastemill.operators.ordering import position_in_partition
+from tastemill.session import spread
 from tastemill.sources.deliveries import rejected_records
 from tastemill.sources.storage import checkpoint
 
@@ -34,6 +41,22 @@ def lines_of(scan: DataFrame, file: Column | None = None) -> DataFrame:
     return scan.select(file.alias("file"), F.col("_metadata.file_block_start").alias("split"), "value")
 
 
+def _by_run(lines: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a non-empty batch wherever the `run` changes."""
+    changes = [np.asarray(pc.not_equal(field[1:], field[:-1])) for field in lines["run"].flatten()]
+    starts = [0, *np.flatnonzero(np.any(changes, axis=0)) + 1]
+    return (lines[start:stop] for start, stop in zip(starts, [*starts[1:], len(lines)]))
+
+
+def _whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the `text` of each `run` as its lines stream past, so that a task holds one run at a time."""
+    stretches = chain.from_iterable(map(_by_run, filter(len, batches)))
+    for _, of_run in groupby(stretches, lambda stretch: stretch["run"][0].as_py()):
+        lines = pa.concat_batches(list(of_run))
+        text = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines["text"].cast(pa.string())), "")
+        yield pa.record_batch({"run": lines["run"][:1], "text": text.cast(lines["text"].type)})
+
+
 def _runs(scan: DataFrame, lines_per_run: int) -> DataFrame:
     """The `text` of consecutive lines, with a `run` of file, split and number that sorts in file order."""
     lines = scan.select(
@@ -43,7 +66,8 @@ def _runs(scan: DataFrame, lines_per_run: int) -> DataFrame:
         F.concat(F.make_valid_utf8("value"), F.lit("\n")).alias("text"),
     )
     run = F.struct("file", "split", F.floor(F.col("position") / lines_per_run).alias("number"))
-    return lines.select(run.alias("run"), "position", "text").repartition("run").groupBy("run").agg(_joined("position"))
+    lines = lines.select(run.alias("run"), "text")
+    return spread(lines.mapInArrow(_whole_runs, lines.schema.toNullable()), "run")
 
 
 def _borders(runs: DataFrame) -> DataFrame:
