@@ -103,12 +103,13 @@ def cut_lines(lines: DataFrame, lines_per_run: int = _LINES_PER_RUN) -> DataFram
     `file_id` holds the `file` and the place in it. Bytes that are not UTF-8 become U+FFFD.
     """
     runs = checkpoint(_runs(lines, lines_per_run))
-    borrowed = F.struct(F.col("lender").alias("file_id"), F.left("text", "borrowed").alias("text"))
-    own = F.struct(F.col("run").alias("file_id"), F.substr("text", F.col("borrowed") + 1).alias("text"))
-    parts = runs.join(materialize(_borders(runs)).for_join(), "run").select("run", F.inline(F.array(borrowed, own)))
-    pieces = checkpoint(
-        parts.where(F.col("text") != "").groupBy("file_id").agg(_joined("run")).select("*", "file_id.file")
-    )
+    bordered = runs.join(materialize(_borders(runs)).for_join(), "run")
+    # Only the ends of records that cross a border are moved, to the run in which they began.
+    borrowed = bordered.where("borrowed > 0").withColumn("text", F.left("text", "borrowed"))
+    ends = materialize(borrowed.groupBy("lender").agg(_joined("run")).toDF("run", "end"))
+    text = F.concat_ws("", F.substr("text", F.col("borrowed") + 1), "end").alias("text")
+    completed = bordered.where(F.col("borrowed") < F.length("text")).join(ends.for_join(), "run", "left")
+    pieces = checkpoint(completed.select(F.col("run").alias("file_id"), text, "run.file"))
     first_record = F.regexp_extract("text", rf"\A(?:\r?\n)*+({_REST_OF_RECORD})", 1).alias("header")
     with_records = pieces.select("file", "file_id", first_record).where(F.col("header") != "")
     firsts = with_records.groupBy("file").agg(F.min(F.struct("file_id", "header")).alias("first"))

@@ -21,3 +21,8 @@ def _cut(spark, tmp_path):
 def test_lines_are_joined_where_they_are_read(spark, tmp_path):
     _, moved = _cut(spark, tmp_path)
     assert moved.rows < 400
+
+
+def test_only_the_ends_of_records_are_moved_between_runs(spark, tmp_path):
+    size, moved = _cut(spark, tmp_path)
+    assert moved.bytes < 1.5 * size
