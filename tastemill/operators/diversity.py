@@ -1,13 +1,13 @@
 """Re-ranking all users' lists together, for wider coverage at a bounded cost in relevance."""
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions.draws import DEFAULT_SEED, random_fraction, random_index
-from tastemill.operators.joins import lookup, materialize
+from tastemill.operators.joins import lookup, materialize, measure
+from tastemill.operators.neighbours import nearest
 from tastemill.operators.ordering import top_per_group
 from tastemill.operators.recommenders import LIST_LENGTH, Recommender
 from tastemill.session import tasks_for
@@ -18,17 +18,22 @@ _POOL_GROWTH = 4
 
 
 def _pools(recommender: Recommender, k: int, size: int, max_loss: float) -> DataFrame:
-    """Each seed's recipes within `max_loss` of its kth: `size` of them, or more until there are `k` for each user."""
-    users = recommender.seeds.rows.dropna(subset="seed_id").groupBy("seed_id").agg(F.count("*").alias("n_users"))
-    growing, pools, found = materialize(users), [], 0
-    kth = F.min(F.when(F.col("rank") <= k, F.col("score"))).over(Window.partitionBy("seed_id"))
+    """Each seed's recipes within `max_loss` of its kth: `size` of them, or more until there are `k` for each user.
+
+    The first search tells how similar a recipe must be. Later ones take that along, so that tasks drop the others.
+    """
+    users = recommender.seeds.rows.groupBy(F.col("seed_id").alias("id")).agg(F.count("*").alias("n_users"))
+    growing, pools, found = recommender.seed_vectors(), [], 0
+    kth = F.min(F.when(F.col("rank") <= k, F.col("score"))).over(Window.partitionBy("query_id"))
     while growing.count or not pools:
-        hits = replace(recommender, seeds=growing).per_seed(["title"], k=size).withColumn("kth", kth)
-        pools.append(checkpoint(hits.where((F.col("rank") > found) & (F.col("score") >= F.col("kth") - max_loss))))
-        full = pools[-1].where(F.col("rank") == size)
-        growing = materialize(growing.rows.where(F.col("n_users") * k > size).join(full, "seed_id", "left_semi"))
+        hits = nearest(growing, recommender.vectors, size).withColumn("least", kth - max_loss)
+        pools.append(checkpoint(hits.where((F.col("rank") > found) & (F.col("score") >= F.col("least")))))
+        full = pools[-1].where(F.col("rank") == size).selectExpr("query_id AS id", "-least AS worst_cost")
+        wanting = full.join(users.where(F.col("n_users") * k > size), "id", "left_semi")
+        growing = materialize(growing.rows.drop("worst_cost").join(wanting, "id"))
         found, size = size, size * _POOL_GROWTH
-    return reduce(DataFrame.union, pools)
+    pooled = measure(reduce(DataFrame.union, pools).selectExpr("query_id AS seed_id", "rank", "id", "score"))
+    return recommender.recipes.select("id", "title").join(pooled.for_join(), "id")
 
 
 def diversify(
