@@ -66,8 +66,13 @@ def summarize_weights(weights: DataFrame, group: str) -> DataFrame:
 
 
 def evaluate(lists: DataFrame, group: str, groups: Sequence[str], n_recipes: int) -> DataFrame:
-    """Users, titles, coverage and personalization for each of `groups`, also for one without any list."""
-    metrics = summarize_weights(title_weights(title_sets(lists, group), group), group)
+    """Users, titles, coverage and personalization for each of `groups`, also for one without any list.
+
+    A user has one list per group, so their titles travel together and tell the size of their set without a join.
+    """
+    sets = lists.dropna(subset=["user_id", "title"]).groupBy(group, "user_id").agg(F.collect_set("title").alias("set"))
+    sized = sets.withColumn("size", F.size("set")).select(group, "size", F.explode("set").alias("title"))
+    metrics = summarize_weights(_per_title(sized.withColumn("own_weight", 1 / F.sqrt("size")), group), group)
     return (
         literal_table(lists.sparkSession, f"{group} string", [(name,) for name in groups])
         .join(metrics, group, "left")
