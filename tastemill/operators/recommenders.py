@@ -15,7 +15,7 @@ from tastemill.functions.text import strip
 from tastemill.kernels.nearest import COSINE, EUCLIDEAN
 from tastemill.operators import list_metrics
 from tastemill.operators.features import HybridSpace, WordCounts
-from tastemill.operators.joins import Sized, lookup, materialize, measure
+from tastemill.operators.joins import Sized, lookup, materialize, measure, sifted
 from tastemill.operators.neighbour_graph import neighbour_graph
 from tastemill.operators.neighbours import nearest
 from tastemill.operators.titles import exact_titles, match_closest, match_exactly
@@ -44,7 +44,12 @@ def similar_recipes(
     if attributes is None:
         return hits
     most_hits = queries.count * k * len(metrics)
-    return attributes.join(Sized(hits, most_hits, most_hits * _BYTES_PER_HIT).for_join(), "id")
+    found = Sized(hits, most_hits, most_hits * _BYTES_PER_HIT)
+    if not found.is_small:
+        # Most recipes are in no list, and their attributes need not be shuffled.
+        found = found.narrowed(checkpoint(hits))
+        attributes = sifted(attributes, found, "id")
+    return attributes.join(found.for_join(), "id")
 
 
 def neighbour_table(vectors: Sized, k: int = LIST_LENGTH, recall: float = 1.0) -> DataFrame:
